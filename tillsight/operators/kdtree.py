@@ -1,0 +1,81 @@
+"""K-d trees as flat arrays, used to split space into regions and to search inside a region."""
+
+from collections.abc import Sequence
+from typing import NamedTuple
+
+import numpy as np
+
+
+class KdTrees(NamedTuple):
+    """One or more trees, with one entry per node in every array. Node ``i`` is the root of tree ``i``.
+
+    A node covers the box from ``low`` to ``high`` and the points from ``start`` to ``stop`` in tree
+    order. Points below ``cut`` on ``axis`` belong to node ``child``, the others to the node after it.
+    Leaves have child -1.
+    """
+
+    start: np.ndarray
+    stop: np.ndarray
+    low: np.ndarray
+    high: np.ndarray
+    axis: np.ndarray
+    cut: np.ndarray
+    child: np.ndarray
+
+    def leaf_of(self, points: np.ndarray, roots: np.ndarray | int = 0) -> np.ndarray:
+        """The leaf that holds each point."""
+        nodes = np.full(len(points), roots)
+        while len(rows := np.flatnonzero(self.child[nodes] >= 0)):
+            at = nodes[rows]
+            nodes[rows] = self.child[at] + (points[rows, self.axis[at]] >= self.cut[at])
+        return nodes
+
+    def leaves_within(
+        self, points: np.ndarray, radius: np.ndarray, root: int = 0
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Every pair of a point's position and a leaf whose box lies within that point's radius."""
+        rows, nodes = np.arange(len(points)), np.full(len(points), root)
+        found_rows, found_leaves = [], []
+        while len(rows):
+            is_leaf = self.child[nodes] < 0
+            found_rows.append(rows[is_leaf])
+            found_leaves.append(nodes[is_leaf])
+            lower = self.child[nodes[~is_leaf]]
+            rows, nodes = np.tile(rows[~is_leaf], 2), np.concatenate([lower, lower + 1])
+            at = points[rows]
+            gaps = at - np.clip(at, self.low[nodes], self.high[nodes])
+            near = np.sqrt(np.einsum("ij,ij->i", gaps, gaps)) <= radius[rows]
+            rows, nodes = rows[near], nodes[near]
+        return np.concatenate(found_rows), np.concatenate(found_leaves)
+
+
+def build_trees(
+    points: np.ndarray, sizes: Sequence[int], leaf_size: int
+) -> tuple[KdTrees, np.ndarray]:
+    """A tree for each run of ``sizes`` consecutive points, and the points' positions in tree order.
+
+    Nodes are halved along their widest axis. Equal points always share a leaf.
+    """
+    order = np.arange(len(points))
+    everywhere = np.full(points.shape[1], np.inf)
+    stops = np.cumsum(sizes)
+    boxes = [(stop - size, stop, -everywhere, everywhere) for size, stop in zip(sizes, stops)]
+    splits = []
+    while len(splits) < len(boxes):
+        start, stop, low, high = boxes[len(splits)]
+        inside = points[order[start:stop]]
+        widths = np.ptp(inside, axis=0) if len(inside) > leaf_size else np.zeros(1)
+        if not widths.any():
+            splits.append((0, 0.0, -1))
+            continue
+        axis = widths.argmax()
+        along = np.argsort(inside[:, axis])
+        values = inside[along, axis]
+        order[start:stop] = order[start:stop][along]
+        middle = values.searchsorted(values[len(values) // 2])
+        middle = middle or values.searchsorted(values[0], side="right")
+        ceiling, floor = high.copy(), low.copy()
+        ceiling[axis] = floor[axis] = values[middle]
+        splits.append((axis, values[middle], len(boxes)))
+        boxes += [(start, start + middle, low, ceiling), (start + middle, stop, floor, high)]
+    return KdTrees(*map(np.array, zip(*boxes)), *map(np.array, zip(*splits))), order

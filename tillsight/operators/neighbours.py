@@ -1,0 +1,267 @@
+"""Exact nearest neighbours in a few dimensions, within any number of groups at once.
+
+1. Equal points become one *site*, which remembers only the few members that anyone could choose.
+2. A k-d tree, built on a bounded sample, splits each group's sites into regions of similar size.
+3. Each region bounds how far its sites have to look, and sends a probe to every region in reach.
+4. Each region answers its own sites and the probes; the answers are merged and joined to the rows.
+
+Work and shuffle grow with the number of rows, not with the number of pairs. Dense areas simply get
+more regions, and a site with very many members gets its answer back through a salted join.
+"""
+
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
+
+from tillsight.functions.seeded import random_fraction
+from tillsight.operators.kdtree import KdTrees, build_trees
+from tillsight.runtime import checkpointed, task_count
+
+# Regions are sized so that every task gets a few. The sample that lays them out has at most about
+# MAX_REGIONS * SAMPLES_PER_REGION rows.
+REGIONS_PER_TASK = 3
+MAX_REGION_ROWS = 65_536
+MAX_REGIONS = 32_768
+SAMPLES_PER_REGION = 24
+
+# A site with this many members has its answer copied to as many salts.
+CROWD = 512
+
+LEAF_SIZE = 32
+QUERIES_PER_STEP = 1024
+
+
+def nearest_neighbours(
+    rows: DataFrame,
+    coordinates: Sequence[str],
+    count: int,
+    *,
+    key: Sequence[str] = ("customer_id",),
+    by: Sequence[str] = (),
+    carry: Sequence[str] = (),
+    decimals: int = 9,
+    reach: float = 1.0,
+) -> DataFrame:
+    """Add ``neighbours``: the ``count`` nearest other rows of the same group, nearest first.
+
+    Args:
+        rows: Rows with finite coordinates, and with no nulls in ``key`` or ``by``.
+        coordinates: The columns that span the space.
+        count: Neighbours per row; a row gets fewer only if its group is too small.
+        key: Integer columns that identify a row within its group. The smaller key wins a tie.
+        by: The columns that name a row's group.
+        carry: Further columns to report of each neighbour, beside its key and ``distance``.
+        decimals: Distances that agree to this many decimals are tied.
+        reach: Below 1 the search is approximate and cheaper: other parts of space are searched only
+            if they are nearer than this share of the distance to the candidates already found.
+    """
+    spark = rows.sparkSession
+    result_columns = rows.columns
+    site = [*by, *coordinates]
+    crowd = max(CROWD, count + 1)
+    marks = {"_group": F.xxhash64(F.lit(0), *by), "_salt": F.pmod(F.hash(*key), F.lit(crowd))}
+    rows = checkpointed(rows.withColumns(marks))
+
+    n_rows = rows.count()
+    tasks = task_count(spark, 2 * n_rows)
+    region_rows = max(min(n_rows / tasks / REGIONS_PER_TASK, MAX_REGION_ROWS), n_rows / MAX_REGIONS)
+    sampled = random_fraction(0, "regions", *by, *key) * region_rows < SAMPLES_PER_REGION
+    regions = _Regions.fit(rows.where(sampled).select("_group", *coordinates).toArrow())
+    # One more than asked for is found, because each row is among the nearest to its own site.
+    search = _Search(regions, tuple(coordinates), tuple(key), count + 1, decimals, reach)
+
+    rank = F.row_number().over(Window.partitionBy(*site).orderBy(*key))
+    member = F.when(F.col("_rank") <= search.count, F.struct(*key, *carry))
+    all_salts = F.sequence(F.lit(0), F.lit(crowd - 1))
+    salts = F.when(F.count("*") < crowd, F.collect_set("_salt")).otherwise(all_salts)
+    sites = (
+        rows.withColumn("_rank", rank)
+        .where(F.col("_rank") <= crowd)
+        .groupBy(*site, "_group")
+        .agg(salts.alias("_salts"), F.collect_list(member).alias("_members"))
+    )
+
+    def by_region(frame: DataFrame):
+        return frame.repartition(tasks, *by, "_region").groupBy(*by, "_region")
+
+    fields = sites.schema.fields
+    candidate = StructType(StructType().add("rounded", "double").fields + fields[-1].dataType.elementType.fields)
+    placed = sites.mapInArrow(search.place, StructType([*fields]).add("_region", "long"))
+    probes = by_region(placed).applyInArrow(
+        search.send_probes, StructType([*fields]).add("_region", "long").add("_radius", "double")
+    )
+    answers = by_region(probes).applyInArrow(
+        search.answer,
+        StructType(fields[:-1]).add("_found", ArrayType(candidate.add("distance", "double"))),
+    )
+
+    merged = (
+        answers.withColumn("_salt", F.explode("_salts"))
+        .groupBy(*site, "_salt")
+        .agg(F.sort_array(F.flatten(F.collect_list("_found"))).alias("_found"))
+    )
+    is_other = " OR ".join(f"found.`{name}` != `{name}`" for name in key)
+    others = F.expr(f"slice(filter(slice(_found, 1, {count + 1}), found -> {is_other}), 1, {count})")
+    joined = rows.join(merged.hint("merge"), [*site, "_salt"])
+    return joined.select(*result_columns, others.alias("neighbours"))
+
+
+def neighbour_list(rows: DataFrame, key: str = "customer_id") -> DataFrame:
+    """One row per entry of ``neighbours``, numbered from 1."""
+    return rows.select(key, F.posexplode("neighbours")).selectExpr(
+        key, "pos + 1 AS neighbour_no", f"col.`{key}` AS neighbour_id", "col.distance"
+    )
+
+
+def neighbour_graph(rows: DataFrame, key: str = "customer_id") -> DataFrame:
+    """The edges of ``neighbours`` in both directions, weighing 1 if mutual and else 0.5."""
+    both_ways = f"stack(2, `{key}`, neighbour_id, neighbour_id, `{key}`) AS (`{key}`, neighbour_id)"
+    return (
+        neighbour_list(rows, key)
+        .selectExpr(both_ways, "distance")
+        .groupBy(key, "neighbour_id")
+        .agg((F.count("*") / 2).alias("weight"), F.min("distance").alias("distance"))
+    )
+
+
+def _matrix(table: pa.Table | pa.RecordBatch, columns: Sequence[str]) -> np.ndarray:
+    return np.column_stack([np.asarray(table[name], dtype=float) for name in columns])
+
+
+@dataclass(frozen=True)
+class _Regions:
+    """A tree for each group that is large enough to split. All other groups share a bare root."""
+
+    groups: np.ndarray
+    trees: KdTrees
+
+    @classmethod
+    def fit(cls, sample: pa.Table) -> "_Regions":
+        sample = sample.sort_by("_group")
+        groups, sizes = np.unique(np.asarray(sample["_group"]), return_counts=True)
+        large = sizes > SAMPLES_PER_REGION
+        points = _matrix(sample, sample.column_names[1:])[np.repeat(large, sizes)]
+        return cls(groups[large], build_trees(points, [*sizes[large], 0], SAMPLES_PER_REGION)[0])
+
+    def roots(self, table: pa.Table | pa.RecordBatch) -> np.ndarray:
+        groups = np.asarray(table["_group"])
+        known = np.isin(groups, self.groups)
+        return np.where(known, self.groups.searchsorted(groups), len(self.groups))
+
+
+@dataclass(frozen=True)
+class _Search:
+    """The three steps that run in tasks."""
+
+    regions: _Regions
+    coordinates: tuple[str, ...]
+    key: tuple[str, ...]
+    count: int
+    decimals: int
+    reach: float
+
+    def place(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Add the region that each site lies in."""
+        for sites in batches:
+            points = _matrix(sites, self.coordinates)
+            region = self.regions.trees.leaf_of(points, self.regions.roots(sites))
+            yield sites.append_column("_region", pa.array(region))
+
+    def send_probes(self, sites: pa.Table) -> pa.Table:
+        """Copy each site to the regions in its reach. Away from home it travels without members."""
+        points = _matrix(sites, self.coordinates)
+        radius = self._index(sites)[0].radius(points)
+        root = self.regions.roots(sites.slice(0, 1))[0]
+        rows, region = self.regions.trees.leaves_within(points, radius * self.reach, root)
+        away = region != sites["_region"][0].as_py()
+        return (
+            sites.drop_columns(["_members", "_region"])
+            .take(rows)
+            .append_column("_members", sites["_members"].take(pa.array(rows, mask=away)))
+            .append_column("_region", pa.array(region))
+            .append_column("_radius", pa.array(radius[rows]))
+        )
+
+    def answer(self, sites: pa.Table) -> pa.Table:
+        """Find this region's nearest members for every site and probe in it."""
+        index, members = self._index(sites)
+        points, radius = _matrix(sites, self.coordinates), np.asarray(sites["_radius"])
+        rows, chosen, distance = index.nearest(points, radius, self.reach)
+        found = pa.StructArray.from_arrays(
+            [distance.round(self.decimals), *members.take(chosen).flatten(), distance],
+            ["rounded", *(field.name for field in members.type), "distance"],
+        )
+        answered, starts = np.unique(rows, return_index=True)
+        lists = pa.ListArray.from_arrays(np.append(starts, len(rows)), found)
+        sites = sites.drop_columns(["_members", "_region", "_radius"])
+        return sites.take(answered).append_column("_found", lists)
+
+    def _index(self, sites: pa.Table) -> tuple["_Index", pa.StructArray]:
+        """The members of a region in the order of their keys, and an index of where they lie."""
+        lists = sites["_members"].combine_chunks()
+        members = lists.flatten()
+        order = np.lexsort([np.asarray(members.field(name)) for name in reversed(self.key)])
+        points = _matrix(sites, self.coordinates)[np.asarray(lists.value_parent_indices())]
+        return _Index(points[order], self.count, self.decimals), members.take(order)
+
+
+class _Index:
+    """Finds the ``count`` nearest of one region's points. The earlier point wins a tie."""
+
+    def __init__(self, points: np.ndarray, count: int, decimals: int) -> None:
+        self.tree, self.order = build_trees(points, [len(points)], LEAF_SIZE)
+        self.axes = np.ascontiguousarray(points[self.order].T)
+        self.count, self.decimals = count, decimals
+        self.width = min(len(points), max(LEAF_SIZE, 4 * count))
+
+    def radius(self, queries: np.ndarray) -> np.ndarray:
+        """For each query, a distance within which its nearest points, ties included, must lie."""
+        if self.width < self.count:
+            return np.full(len(queries), np.inf)
+        rows = np.arange(len(queries))[:, None]
+        distances = self._distances(queries, rows, self._nearby(queries))
+        enough = np.partition(distances, self.count - 1, axis=1)[:, self.count - 1]
+        return enough * (1 + 1e-12) + 10.0**-self.decimals
+
+    def nearest(self, queries: np.ndarray, radius: np.ndarray, reach: float) -> list[np.ndarray]:
+        """The positions of query and point, and their distance, for the nearest points in radius."""
+        parts = []
+        for first in range(0, len(queries), QUERIES_PER_STEP):
+            step = slice(first, first + QUERIES_PER_STEP)
+            rows, points, distances = self._nearest(queries[step], radius[step], reach)
+            parts.append((rows + first, points, distances))
+        return [np.concatenate(column) for column in zip(*parts)]
+
+    def _nearest(self, queries: np.ndarray, radius: np.ndarray, reach: float) -> list[np.ndarray]:
+        radius = np.minimum(radius, self.radius(queries))
+        rows, leaves = self.tree.leaves_within(queries, radius * reach)
+        sizes = self.tree.stop[leaves] - self.tree.start[leaves]
+        rows = np.repeat(rows, sizes)
+        slots = np.arange(len(rows)) + np.repeat(self.tree.stop[leaves] - sizes.cumsum(), sizes)
+
+        nearby = self._nearby(queries)
+        new = (slots < nearby[:, :1].sum(axis=1)[rows]) | (slots > nearby[:, -1:].sum(axis=1)[rows])
+        rows = np.concatenate([rows[new], np.repeat(np.arange(len(queries)), self.width)])
+        slots = np.concatenate([slots[new], nearby.ravel()])
+
+        distances = self._distances(queries, rows, slots)
+        close = distances <= radius[rows]
+        rows, points, distances = rows[close], self.order[slots[close]], distances[close]
+        ranked = np.lexsort([points, distances.round(self.decimals), rows])
+        place = np.arange(len(ranked)) - rows[ranked].searchsorted(rows[ranked])
+        return [column[ranked[place < self.count]] for column in (rows, points, distances)]
+
+    def _nearby(self, queries: np.ndarray) -> np.ndarray:
+        """The slots of the points around each query's leaf, which are always candidates."""
+        leaves = self.tree.leaf_of(queries)
+        first = (self.tree.start[leaves] + self.tree.stop[leaves] - self.width) // 2
+        return np.clip(first, 0, len(self.order) - self.width)[:, None] + np.arange(self.width)
+
+    def _distances(self, queries: np.ndarray, rows: np.ndarray, slots: np.ndarray) -> np.ndarray:
+        gaps = (ours[rows] - theirs[slots] for ours, theirs in zip(queries.T, self.axes))
+        return np.sqrt(sum(gap * gap for gap in gaps))
