@@ -6,13 +6,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # day.month.year hour:minute, as in "07.03.2023 09:05" or "7.3.2023 9:05". There is no year 0.
-INVOICE_DATE_PATTERN = r"\A([0-9]{1,2})\.([0-9]{1,2})\.(?!0000)([0-9]{4}) ([0-9]{1,2}):([0-9]{2})\z"
+INVOICE_DATE_PATTERN = r"([0-9]{1,2})\.([0-9]{1,2})\.(?!0000)([0-9]{4}) ([0-9]{1,2}):([0-9]{2})"
 
 
 def parse_invoice_date(text: Column) -> Column:
     """The time that ``text`` states; null if it has another form or names no real day and time."""
-    iso = F.regexp_replace(text, INVOICE_DATE_PATTERN, "$3-$2-$1 $4:$5")
-    return F.when(text.rlike(INVOICE_DATE_PATTERN), iso.try_cast("timestamp_ntz"))
+    # Any other text matches the second branch and becomes "-- :", which is not a time.
+    iso = F.regexp_replace(text, rf"(?s)\A(?:{INVOICE_DATE_PATTERN}\z|.*)", "$3-$2-$1 $4:$5")
+    return iso.try_cast("timestamp_ntz")
 
 
 def wall_clock(moment: datetime | None) -> Column:

@@ -1,6 +1,6 @@
 """Euclidean distances from rows to a small set of centres."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 import numpy as np
 import pandas as pd
@@ -13,29 +13,43 @@ from tillsight.functions.numeric import double_sql
 PIECE_SIZE = 65_536
 
 
+def double_array(expressions: Iterable[str]) -> Column:
+    """An array of SQL expressions that has the right type even if there are none."""
+    return F.expr(f"cast(array({', '.join(expressions)}) AS array<double>)")
+
+
+def squared_distances_to(centres: np.ndarray, columns: Sequence[str]) -> Column:
+    """An array of the row's squared distance to each centre, computed in generated code."""
+    return double_array(_squared_distance_sql(centre, columns) for centre in centres)
+
+
 def distances_to(centres: np.ndarray, columns: Sequence[str]) -> Column:
-    """An array of the row's distance to each centre. Generated code, for tens of centres."""
+    """An array of the row's distance to each centre, computed in generated code."""
+    return double_array(f"sqrt({_squared_distance_sql(centre, columns)})" for centre in centres)
+
 
-    def distance(centre: np.ndarray) -> str:
-        gaps = [f"(`{name}` - {double_sql(value)})" for name, value in zip(columns, centre)]
-        return f"sqrt({' + '.join(f'{gap} * {gap}' for gap in gaps)})"
+def _squared_distance_sql(centre: np.ndarray, columns: Sequence[str]) -> str:
+    gaps = [f"(`{name}` - {double_sql(value)})" for name, value in zip(columns, centre)]
+    return " + ".join(f"{gap} * {gap}" for gap in gaps)
 
-    return F.expr(f"cast(array({', '.join(map(distance, centres))}) AS array<double>)")
 
+def in_billionths(array: str, length: int) -> Column:
+    """An array's values as whole billionths, so that those which agree to nine decimals tie."""
+    return double_array(f"rint(`{array}`[{i}] * 1e9)" for i in range(length))
 
-def position_of_least(array: str, length: int, sign: int = 1) -> Column:
-    """The position, from 0, of an array's first least value, compared at nine decimals."""
-    rounded = ", ".join(f"rint(`{array}`[{i}] * {sign}e9)" for i in range(length))
-    return F.expr(f"int(array_position(array({rounded}), array_min(array({rounded}))) - 1)")
 
+def position_of_least(values: Column) -> Column:
+    """The position, from 0, of an array's first least value."""
+    return (F.array_position(values, F.array_min(values)) - 1).cast("int")
 
-def position_of_greatest(array: str, length: int) -> Column:
-    """The position, from 0, of an array's first greatest value, compared at nine decimals."""
-    return position_of_least(array, length, sign=-1)
+
+def position_of_greatest(values: Column) -> Column:
+    """The position, from 0, of an array's first greatest value."""
+    return (F.array_position(values, F.array_max(values)) - 1).cast("int")
 
 
 def nearest_of_many(centres: np.ndarray, columns: Sequence[str]) -> Column:
-    """The position of the row's nearest centre, where there are too many for generated code."""
+    """The position of the row's nearest centre, where there may be too many for generated code."""
 
     @F.pandas_udf("int")
     def nearest(rows: pd.DataFrame) -> pd.Series:
@@ -58,6 +72,16 @@ def squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return result
 
 
+def distance_factors(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Two matrices such that one set's first times another's second gives squared distances.
+
+    That product is several times faster than ``squared_distances``, but only right to about 1e-16
+    of the points' squared lengths.
+    """
+    lengths, ones = np.einsum("ij,ij->i", points, points), np.ones(len(points))
+    return np.column_stack([-2 * points, lengths, ones]), np.vstack([points.T, ones, lengths])
+
+
 def pieces(n_rows: int, n_columns: int) -> list[slice]:
     """Row ranges that cut a matrix of this shape into pieces of about ``PIECE_SIZE`` entries."""
     step = max(1, PIECE_SIZE // max(1, n_columns))

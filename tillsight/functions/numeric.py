@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Adding this number and taking it away again rounds a double to a multiple of 2^-16.
+# Adding this number and taking it away again leaves a multiple of 2^-16.
 _SPLITTER = 1.5 * 2.0**36
 
 
@@ -19,7 +19,12 @@ def all_of(conditions: Iterable[Column]) -> Column:
 
 def all_finite(columns: Iterable[str]) -> Column:
     """True where no column is null, NaN or infinite. Spark sorts NaN above infinity."""
-    return all_of(F.abs(F.col(name).cast("double")) < math.inf for name in columns)
+    return F.expr(" AND ".join(f"abs(double(`{name}`)) < double('inf')" for name in columns))
+
+
+def as_doubles(columns: Iterable[str]) -> list[Column]:
+    """The columns as doubles, under their own names."""
+    return [F.expr(f"double(`{name}`) AS `{name}`") for name in columns]
 
 
 def clamp(value: Column, low: float, high: float) -> Column:
@@ -33,6 +38,11 @@ def percentage(part: Column, whole: Column) -> Column:
     return F.try_divide(100.0 * part, whole)
 
 
+def log_bucket(column: str, per_log_unit: int) -> list[Column]:
+    """Grouping keys for ranges of equal relative width. Their number is bounded for any data."""
+    return [F.signum(column), F.expr(f"floor(ln(abs(`{column}`)) * {per_log_unit})")]
+
+
 def stable_sum(value: Column) -> Column:
     """A sum of doubles whose last digits do not depend on the order of the rows.
 

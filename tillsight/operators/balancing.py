@@ -8,15 +8,19 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillsight.functions.numeric import as_doubles
 from tillsight.functions.seeded import random_fraction
 from tillsight.operators.neighbours import nearest_neighbours
 from tillsight.operators.splitting import MODEL_FEATURES, shuffle_classes, smaller_class
-from tillsight.runtime import checkpointed
+from tillsight.runtime import checkpointed, task_count
 from tillsight.settings import SEED
 
 SMOTE_NEIGHBOURS = 5
 LINK_DECIMALS = 6
 
+# Identifies a row once synthetic ones have been added.
+ROW_KEY = ("customer_id", "copy_no")
+
 # A very rare class needs very many copies per example; they are made in batches across tasks.
 COPIES_PER_BATCH = 10_000
 
@@ -29,11 +33,11 @@ def oversample(
 ) -> DataFrame:
     """Add synthetic examples of each segment's smaller class until both classes are equally large.
 
-    A synthetic row has the ``customer_id`` of its base and a ``copy_no`` from 1, and lies ``gap`` of
+    A synthetic row has the ``customer_id`` of its base and a ``copy_no`` from 1. It lies ``gap`` of
     the way to ``neighbour_id``, one of the base's five nearest of its class (Chawla et al., 2002).
     Real rows have ``copy_no`` 0. A class of one example has no neighbours and stays as it is.
     """
-    return _oversample(examples, features, by, seed).drop("_balanced")
+    return _oversample(examples, features, by, seed).drop("can_balance")
 
 
 def mark_links(
@@ -61,10 +65,11 @@ def rebalance(
     by: Sequence[str] = (),
     seed: int = SEED,
 ) -> DataFrame:
-    """The rows of ``oversample``, with ``removed`` marking links. The others are the balanced set."""
-    rows = _oversample(examples, features, by, seed)
-    linked = mark_links(rows, features, by, key=["customer_id", "copy_no"])
-    return linked.withColumn("removed", F.expr("removed AND _balanced")).drop("nearest", "_balanced")
+    """The rows of ``oversample`` with ``removed`` marking links. The rest is the balanced set."""
+    rows = checkpointed(_oversample(examples, features, by, seed))
+    linked = mark_links(rows, features, by, ROW_KEY)
+    removed = F.col("removed") & F.col("can_balance")
+    return linked.withColumn("removed", removed).drop("nearest", "can_balance")
 
 
 def class_counts(rebalanced: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -77,30 +82,49 @@ def class_counts(rebalanced: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 def _oversample(
     examples: DataFrame, features: Sequence[str], by: Sequence[str], seed: int
 ) -> DataFrame:
-    doubles = [F.col(name).cast("double").alias(name) for name in features]
-    examples = examples.select(*by, "customer_id", *doubles, "will_return")
-    placed = shuffle_classes(examples, by, seed, "bases").withColumn("m", smaller_class())
-    # Every example of the smaller class is a base equally often; the first in a random order once more.
-    copies = """if(m >= 2 AND will_return = int(n_returned = m),
-                   (n - 2 * m) DIV m + int(place < (n - 2 * m) % m), 0) AS copies"""
-    planned = checkpointed(placed.selectExpr(*examples.columns, "m >= 2 AS _balanced", copies, """m >= 2 AND will_return = int(n_returned = m) AND 2 * m < n AS is_rare"""))
-
+    examples = examples.select(*by, "customer_id", *as_doubles(features), "will_return")
+    planned = checkpointed(_with_copies(examples, by, seed))
     rare = planned.where("is_rare")
     bases = nearest_neighbours(rare, features, SMOTE_NEIGHBOURS, by=by, carry=features)
+    tasks = task_count(examples.sparkSession, planned.count())
+
+    choice = F.floor(random_fraction(seed, "neighbour", *ROW_KEY) * F.size("neighbours"))
+    synthetic = (
+        _numbered_copies(bases, tasks)
+        .withColumn("to", F.get("neighbours", choice.cast("int")))
+        .withColumn("neighbour_id", F.col("to.customer_id"))
+        .withColumn("gap", random_fraction(seed, "gap", *ROW_KEY))
+        .withColumns({f: F.expr(f"`{f}` + gap * (to.`{f}` - `{f}`)") for f in features})
+    )
+    real = planned.withColumn("copy_no", F.lit(0))
+    return real.unionByName(synthetic, allowMissingColumns=True).select(
+        *by, *ROW_KEY, "neighbour_id", "gap", *features, "will_return", "can_balance"
+    )
+
+
+def _with_copies(examples: DataFrame, by: Sequence[str], seed: int) -> DataFrame:
+    """Add whether the example ``is_rare`` in its segment, and its number of ``copies``.
+
+    Every rare example is a base equally often, and the first few in a random order once more.
+    """
+    share_of_missing = "missing DIV smaller + int(place < missing % smaller)"
+    return (
+        shuffle_classes(examples, by, seed, "bases")
+        .withColumn("smaller", smaller_class())
+        .selectExpr("*", "n - 2 * smaller AS missing", "smaller >= 2 AS can_balance")
+        .selectExpr("*", "will_return = int(2 * n_returned < n) AS in_smaller")
+        .withColumn("is_rare", F.expr("can_balance AND missing > 0 AND in_smaller"))
+        .withColumn("copies", F.expr(f"if(is_rare, {share_of_missing}, 0)"))
+        .select(*examples.columns, "can_balance", "is_rare", "copies")
+    )
+
+
+def _numbered_copies(bases: DataFrame, tasks: int) -> DataFrame:
+    """Each base as often as it has ``copies``, with ``copy_no`` from 1."""
     last_copy = f"least(first_copy + {COPIES_PER_BATCH - 1}, copies)"
-    copy = ["customer_id", "copy_no"]
-    choice = F.floor(random_fraction(seed, "neighbour", *copy) * F.size("neighbours")).cast("int")
-    drawn = (
+    return (
         bases.where("copies > 0")
         .selectExpr("*", f"explode(sequence(1, copies, {COPIES_PER_BATCH})) AS first_copy")
-        .repartition(examples.sparkSession.sparkContext.defaultParallelism, *by, "customer_id", "first_copy")
+        .repartition(tasks, "customer_id", "first_copy")
         .selectExpr("*", f"explode(sequence(int(first_copy), int({last_copy}))) AS copy_no")
-        .withColumns({"to": F.get("neighbours", choice), "gap": random_fraction(seed, "gap", *copy)})
-    )
-    blends = [f"`{name}` + gap * (to.`{name}` - `{name}`)" for name in features]
-    synthetic = drawn.selectExpr(
-        *by, *copy, "to.customer_id", "gap", *blends, "will_return", "_balanced"
     )
-    blank = ["0 AS copy_no", "bigint(NULL) AS neighbour_id", "double(NULL) AS gap"]
-    real = planned.selectExpr(*by, "customer_id", *blank, *features, "will_return", "_balanced")
-    return real.union(synthetic)

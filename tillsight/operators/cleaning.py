@@ -54,7 +54,7 @@ def clean_lines(lines: DataFrame, noise_codes: Sequence[str] = NOISE_CODES) -> D
     return _with_invoice_ts(distinct).where("invoice_ts IS NOT NULL")
 
 
-def judge_lines(lines: DataFrame, noise_codes: Sequence[str] = NOISE_CODES) -> DataFrame:
+def audit_lines(lines: DataFrame, noise_codes: Sequence[str] = NOISE_CODES) -> DataFrame:
     """Each distinct line with its ``copies`` and the first rule that it fails, as ``reason``.
 
     The clean lines, the funnel and the audit table can all be read off this one shuffle.
@@ -66,25 +66,25 @@ def judge_lines(lines: DataFrame, noise_codes: Sequence[str] = NOISE_CODES) -> D
     return _with_invoice_ts(distinct).withColumn("reason", reason)
 
 
-def kept_lines(judged: DataFrame) -> DataFrame:
-    """The judged lines that are clean; the same rows as ``clean_lines`` gives."""
-    return judged.where("reason IS NULL").drop("copies", "reason")
+def kept_lines(audited: DataFrame) -> DataFrame:
+    """The audited lines that are clean; the same rows as ``clean_lines`` gives."""
+    return audited.where("reason IS NULL").drop("copies", "reason")
 
 
-def removed_lines(judged: DataFrame) -> DataFrame:
+def removed_lines(audited: DataFrame) -> DataFrame:
     """One row per distinct line and reason, with the copies removed for it as ``n_rows``."""
     removals = """inline(array(
         named_struct('reason', reason, 'n_rows', if(customer_id IS NULL, copies, 1)),
         named_struct('reason', 'duplicate', 'n_rows', if(customer_id IS NULL, 0, copies - 1))))"""
-    return judged.selectExpr(*LINE_COLUMNS, removals).where("reason IS NOT NULL AND n_rows > 0")
+    return audited.selectExpr(*LINE_COLUMNS, removals).where("reason IS NOT NULL AND n_rows > 0")
 
 
-def funnel(judged: DataFrame) -> DataFrame:
+def funnel(audited: DataFrame) -> DataFrame:
     """The rows that each rule removes and leaves, starting from the raw count as step 0."""
     removed = {reason: f"count_if(reason = '{reason}')" for reason in REASONS}
     removed["no_customer"] = "sum(copies) FILTER (WHERE customer_id IS NULL)"
     removed["duplicate"] = "sum(copies - 1) FILTER (WHERE customer_id IS NOT NULL)"
-    totals = judged.selectExpr(
+    totals = audited.selectExpr(
         "coalesce(sum(copies), 0) AS raw",
         *(f"coalesce({count}, 0) AS {reason}" for reason, count in removed.items()),
     )

@@ -2,12 +2,18 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import Self
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillsight.functions.distances import distances_to, position_of_greatest, position_of_least
+from tillsight.functions.distances import (
+    distances_to,
+    in_billionths,
+    position_of_greatest,
+    position_of_least,
+)
 from tillsight.functions.numeric import all_finite
 from tillsight.operators.clustering.fuzzy import with_memberships
 from tillsight.runtime import collect_bounded
@@ -25,7 +31,7 @@ class Centres:
     columns: list[str]
 
     @classmethod
-    def from_frame(cls, frame: DataFrame, columns: Sequence[str]) -> "Centres":
+    def from_frame(cls, frame: DataFrame, columns: Sequence[str]) -> Self:
         """Read ``centre_id`` and the coordinates of the rows in which these are all finite."""
         usable = frame.where(all_finite(columns)).select("centre_id", *columns)
         rows = sorted(collect_bounded(usable, MAX_CENTRES, "segment centres"))
@@ -37,28 +43,27 @@ class Centres:
         return (
             points.where(F.lit(bool(self.ids)))
             .withColumn("_distances", distances_to(self.coordinates, self.columns))
-            .withColumn("_nearest", position_of_least("_distances", len(self.ids)))
+            .withColumn("_nearest", position_of_least(in_billionths("_distances", len(self.ids))))
             .withColumn("centre_id", self._id_at("_nearest"))
             .withColumn("distance", F.get("_distances", "_nearest"))
             .drop("_distances", "_nearest")
         )
 
-    def memberships(self, points: DataFrame, key: str = "customer_id") -> DataFrame:
+    def memberships(self, points: DataFrame) -> DataFrame:
         """One row per point and centre, with the fuzzy ``membership`` and whether it ``is_top``."""
         return (
-            with_memberships(points, self.coordinates, self.columns)
-            .withColumn("top", position_of_greatest("membership", len(self.ids)))
-            .select(key, "top", F.posexplode_outer("membership"))
-            .where("pos IS NOT NULL")
+            with_memberships(points.where(F.lit(bool(self.ids))), self.coordinates, self.columns)
+            .withColumn("top", position_of_greatest(in_billionths("membership", len(self.ids))))
+            .select("customer_id", "top", F.posexplode_outer("membership"))
             .withColumn("centre_id", self._id_at("pos"))
-            .selectExpr(key, "centre_id", "col AS membership", "pos = top AS is_top")
+            .selectExpr("customer_id", "centre_id", "col AS membership", "pos = top AS is_top")
         )
 
-    def migration(self, earlier: DataFrame, present: DataFrame, key: str = "customer_id") -> DataFrame:
+    def migration(self, earlier: DataFrame, present: DataFrame) -> DataFrame:
         """How many customers went from each centre to each other. Newcomers come from -1."""
-        before = self.assign(earlier).selectExpr(key, "centre_id AS from_centre")
-        after = self.assign(present).selectExpr(key, "centre_id AS to_centre")
-        moves = after.join(before, key, "left").fillna({"from_centre": NO_CENTRE})
+        before = self.assign(earlier).selectExpr("customer_id", "centre_id AS from_centre")
+        after = self.assign(present).selectExpr("customer_id", "centre_id AS to_centre")
+        moves = after.join(before, "customer_id", "left").fillna({"from_centre": NO_CENTRE})
         counts = moves.groupBy("from_centre", "to_centre").agg(F.count("*").alias("n_customers"))
         leaving = F.sum("n_customers").over(Window.partitionBy("from_centre"))
         return counts.withColumn("from_share", F.col("n_customers") / leaving)

@@ -1,18 +1,24 @@
 """Fuzzy c-means: every customer belongs to every cluster to some degree.
 
-The membership matrix is never stored. Each pass derives the old and the new memberships from the old
-and the new centres, so the whole state of an iteration is two sets of centres.
+The membership matrix is never stored. Each pass derives the old and the new memberships from the
+old and the new centres, so the whole state of an iteration is two sets of centres.
 """
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
+from operator import attrgetter
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillsight.functions.distances import distances_to, squared_distances
+from tillsight.functions.distances import (
+    double_array,
+    position_of_greatest,
+    squared_distances,
+    squared_distances_to,
+)
 from tillsight.functions.numeric import double_sql
 from tillsight.operators.points import PointSet, Statistic
 from tillsight.settings import N_CLUSTERS, SEED
@@ -23,7 +29,7 @@ TOLERANCE = 0.005
 MAX_ITERATIONS = 1000
 
 STARTS = 5
-SEEDING_SAMPLE = 1024
+SEEDING_SAMPLE = 2048
 STEPS_PER_JUMP = 5
 
 
@@ -42,9 +48,8 @@ class FuzzyFit:
     def label(self, frame: DataFrame, columns: Sequence[str]) -> DataFrame:
         """Add the array ``membership``, largest cluster first, and the greatest as ``cluster``."""
         order = np.argsort(-self.sizes, kind="stable")
-        top = "int(array_position(membership, array_max(membership)) - 1)"
         frame = with_memberships(frame, self.centres[order], columns, self.fuzzifier)
-        return frame.withColumn("cluster", F.expr(top))
+        return frame.withColumn("cluster", position_of_greatest(F.col("membership")))
 
 
 @dataclass(frozen=True)
@@ -61,14 +66,14 @@ class FuzzyCMeans:
 
     def fit(self, points: PointSet, k: int = N_CLUSTERS, seed: int = SEED) -> FuzzyFit:
         """Settle a few random starts on a small sample, then converge the best on all points."""
-        sample = points.sample(SEEDING_SAMPLE, seed, "fuzzy c-means")[1]
+        sample = np.asfortranarray(points.sample(SEEDING_SAMPLE, seed, "fuzzy c-means"))
         random = np.random.default_rng(seed % 2**64)
         trials = []
         for _ in range(STARTS):
             weights = random.dirichlet(np.ones(k), len(sample)).T ** self.fuzzifier
             start = weights / weights.sum(axis=1, keepdims=True) @ sample
             trials.append(self._converge(lambda statistic: statistic(sample), start, jump=False))
-        best = min(trials, key=lambda trial: trial.objective)
+        best = min(trials, key=attrgetter("objective"))
         return self._converge(points.total, best.centres, jump=True)
 
     def refit(self, points: PointSet, centres: np.ndarray) -> FuzzyFit:
@@ -88,7 +93,7 @@ class FuzzyCMeans:
             trail.append(state)
             if jump and len(trail) == STEPS_PER_JUMP:
                 ahead = _extrapolate(trail)
-                state = min(state, self._evaluate(total, ahead, ahead), key=lambda s: s.objective)
+                state = min(state, self._evaluate(total, ahead, ahead), key=attrgetter("objective"))
                 trail = [state]
         return state
 
@@ -113,21 +118,16 @@ def with_memberships(
     frame: DataFrame, centres: np.ndarray, columns: Sequence[str], fuzzifier: float = FUZZIFIER
 ) -> DataFrame:
     """Add ``membership``, an array that sums to 1. Centres at distance 0 share all of it."""
-
-    def each_centre(template: str):
-        items = ", ".join(template.format(i=i) for i in range(len(centres)))
-        return F.expr(f"cast(array({items}) AS array<double>)")
-
-    exponent = double_sql(2 / (fuzzifier - 1))
-    pull = f"if(_distance[{{i}}] = 0, 1D, power(_least / _distance[{{i}}], {exponent}))"
-    all_pulls = " + ".join(["0D", *(f"_pull[{i}]" for i in range(len(centres)))])
+    each = range(len(centres))
+    exponent = double_sql(1 / (fuzzifier - 1))
+    pulls = (f"if(_squared[{i}] = 0, 1D, power(_least / _squared[{i}], {exponent}))" for i in each)
     return (
-        frame.withColumn("_distance", distances_to(centres, columns))
-        .withColumn("_least", F.array_min("_distance"))
-        .withColumn("_pull", each_centre(pull))
-        .withColumn("_total", F.expr(all_pulls))
-        .withColumn("membership", each_centre("_pull[{i}] / _total"))
-        .drop("_distance", "_least", "_pull", "_total")
+        frame.withColumn("_squared", squared_distances_to(centres, columns))
+        .withColumn("_least", F.array_min("_squared"))
+        .withColumn("_pull", double_array(pulls))
+        .withColumn("_total", F.expr(" + ".join(["0D", *(f"_pull[{i}]" for i in each)])))
+        .withColumn("membership", double_array(f"_pull[{i}] / _total" for i in each))
+        .drop("_squared", "_least", "_pull", "_total")
     )
 
 
@@ -140,6 +140,7 @@ def _memberships(squared: np.ndarray, fuzzifier: float) -> np.ndarray:
 def _centre_sums(
     previous: np.ndarray, centres: np.ndarray, fuzzifier: float, block: np.ndarray
 ) -> np.ndarray:
+    """For every centre, the five sums that ``_evaluate`` names and its weighted coordinates."""
     squared = squared_distances(centres, block)
     memberships = _memberships(squared, fuzzifier)
     changes = memberships - _memberships(squared_distances(previous, block), fuzzifier)

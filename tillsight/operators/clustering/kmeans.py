@@ -9,20 +9,29 @@ import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
+from typing import Self
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillsight.functions.distances import distances_to, squared_distances
+from tillsight.functions.distances import (
+    distances_to,
+    position_of_least,
+    squared_distances,
+    squared_distances_to,
+)
 from tillsight.operators.points import PointSet, Statistic
 from tillsight.settings import N_CLUSTERS, SEED
 
 STARTS = 10
+SEEDING_SAMPLE = 1024
 MAX_ITERATIONS = 300
-# A run has converged when the squared movements of its centres sum to no more than this.
+
+# A run has converged when the squared movements of its centres sum to no more than this. Costs
+# settle early; clusters that will be used as labels are taken further, until few points change.
 TOLERANCE = 1e-4
-SEEDING_SAMPLE = 1024
+LABELLING_TOLERANCE = 2e-5
 
 ELBOW_RANGE = range(2, 11)
 
@@ -37,24 +46,26 @@ class KMeansFit:
     means: np.ndarray
 
     @classmethod
-    def of(cls, centres: np.ndarray, sums: np.ndarray) -> "KMeansFit":
+    def of(cls, centres: np.ndarray, sums: np.ndarray) -> Self:
+        """The fit that one pass's sums describe. A centre without points is its own mean."""
         sizes, costs = sums[:, 0], sums[:, 1]
         means = sums[:, 2:] / np.maximum(sizes, 1)[:, None]
         return cls(centres, sizes, costs, np.where(costs[:, None] > 0, means, centres))
 
     @property
     def inertia(self) -> float:
+        """The summed squared distance of all points to their centres."""
         return float(self.costs.sum())
 
     def label(self, frame: DataFrame, columns: Sequence[str]) -> DataFrame:
-        """Add ``cluster``, numbered from the largest, and the ``distance`` to that cluster's mean."""
-        order = np.lexsort([*self.means.round(9).T, -self.sizes])
-        nearest = "int(array_position(_to_centres, array_min(_to_centres)) - 1)"
+        """Add ``cluster``, numbered from the largest, and the ``distance`` to its mean."""
+        numbers = np.lexsort([*self.means.round(9).T, -self.sizes]).argsort().tolist()
         return (
-            frame.withColumn("_to_centres", distances_to(self.centres[order], columns))
-            .withColumn("cluster", F.expr(nearest))
-            .withColumn("distance", F.get(distances_to(self.means[order], columns), "cluster"))
-            .drop("_to_centres")
+            frame.withColumn("_squared", squared_distances_to(self.centres, columns))
+            .withColumn("_nearest", position_of_least(F.col("_squared")))
+            .withColumn("cluster", F.get(F.lit(numbers).cast("array<int>"), "_nearest"))
+            .withColumn("distance", F.get(distances_to(self.means, columns), "_nearest"))
+            .drop("_squared", "_nearest")
         )
 
 
@@ -67,31 +78,35 @@ class Elbow:
     gaps: list[float]
     chosen: int
 
+    @classmethod
+    def of(cls, ks: Sequence[int], inertias: Sequence[float], fallback: int = N_CLUSTERS) -> Self:
+        """Choose the k at which the curve sags most (the Kneedle rule of Satopaa et al., 2011).
+
+        With both axes scaled to run from 0 to 1, a sag of no more than one step of k is no elbow.
+        """
+        gaps = np.zeros(len(ks))
+        if np.ptp(inertias) > 0:
+            across, up = ((np.array(axis) - min(axis)) / np.ptp(axis) for axis in (ks, inertias))
+            gaps = 1 - across - up
+        chosen = ks[gaps.argmax()] if gaps.max() * (len(ks) - 1) > 1 else fallback
+        return cls(list(ks), list(inertias), gaps.tolist(), chosen)
+
 
 def fit_kmeans(points: PointSet, k: int = N_CLUSTERS, seed: int = SEED) -> KMeansFit:
-    """The best of ten k-means++ starts. Has fewer than k centres only for lack of distinct points."""
-    return _best_fits(points, [k], seed)[0]
+    """The best of ten k-means++ starts. It has fewer than k centres only for lack of points."""
+    return _best_fits(points, [k], seed, LABELLING_TOLERANCE)[0]
 
 
 def find_elbow(
     points: PointSet, ks: Sequence[int] = ELBOW_RANGE, fallback: int = N_CLUSTERS, seed: int = SEED
 ) -> Elbow:
-    """Choose the k at which the cost curve sags most (the Kneedle rule of Satopaa et al., 2011).
-
-    With both axes scaled to run from 0 to 1, a sag of no more than one step of k is no elbow.
-    """
-    inertias = np.array([fit.inertia for fit in _best_fits(points, ks, seed)])
-    gaps = np.zeros(len(ks))
-    if np.ptp(inertias) > 0:
-        scaled_ks = (np.array(ks) - min(ks)) / np.ptp(ks)
-        gaps = 1 - scaled_ks - (inertias - inertias.min()) / np.ptp(inertias)
-    chosen = ks[gaps.argmax()] if gaps.max() * (len(ks) - 1) > 1 else fallback
-    return Elbow(list(ks), inertias.tolist(), gaps.tolist(), chosen)
+    """Fit every k, and choose among them by the shape of the cost curve."""
+    return Elbow.of(ks, [fit.inertia for fit in _best_fits(points, ks, seed, TOLERANCE)], fallback)
 
 
 def refit_kmeans(points: PointSet, centres: np.ndarray) -> KMeansFit:
     """Let given centres follow the data. They keep their order, and one without points stays."""
-    final = _lloyd(points.total, [centres])[0].means
+    final = _converge(points.total, [centres], TOLERANCE)[0].means
     return KMeansFit.of(final, points.total(partial(_cluster_sums, [final])))
 
 
@@ -99,35 +114,34 @@ def weighted_starts(points: np.ndarray, weights: np.ndarray, k: int, seed: int)
     """The distinct results of ten converged k-means++ starts on a small set of weighted points."""
     random = np.random.default_rng([seed % 2**64, k])
     starts = [_plus_plus(points, weights, k, random) for _ in range(STARTS)]
-    fits = _lloyd(lambda statistic: statistic(points, weights), starts, spare=points)
+    fits = _converge(lambda statistic: statistic(points, weights), starts, TOLERANCE, spare=points)
     return list({round(fit.inertia, 9): fit for fit in fits}.values())
 
 
-def _best_fits(points: PointSet, ks: Sequence[int], seed: int) -> list[KMeansFit]:
+def _best_fits(points: PointSet, ks: Sequence[int], seed: int, tolerance: float) -> list[KMeansFit]:
     width = len(points.columns)
     if points.count == 0:
         return [KMeansFit.of(np.empty((0, width)), np.empty((0, width + 2))) for _ in ks]
-    sample = points.sample(SEEDING_SAMPLE, seed, "k-means")[1]
+    sample = points.sample(SEEDING_SAMPLE, seed, "k-means")
     if len(np.unique(sample, axis=0)) < max(ks):
         rare = points.frame.select(*points.columns).distinct().orderBy(*points.columns)
         sample = np.vstack([sample, rare.take(max(ks))])
     sample, weights = np.unique(sample, axis=0, return_counts=True)
 
     starts = [(k, fit.means) for k in ks for fit in weighted_starts(sample, weights, k, seed)]
-    fits = _lloyd(points.total, [centres for _, centres in starts], spare=sample)
-    runs = [(k, fit) for (k, _), fit in zip(starts, fits)]
-    return [min((fit for of, fit in runs if of == k), key=_rounded_inertia) for k in ks]
-
-
-def _rounded_inertia(fit: KMeansFit) -> float:
-    """The inertia without the last digits, which depend on the order of summation."""
-    return float(f"{fit.inertia:.10g}")
+    fits = _converge(points.total, [centres for _, centres in starts], tolerance, spare=sample)
+    best: dict[int, KMeansFit] = {}
+    for (k, _), fit in zip(starts, fits):
+        # The last digits of a sum must not decide between starts that found the same clusters.
+        if k not in best or fit.inertia < best[k].inertia * (1 - 1e-10):
+            best[k] = fit
+    return [best[k] for k in ks]
 
 
 def _plus_plus(
     points: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator
 ) -> np.ndarray:
-    """Greedy k-means++: each next centre is the best of a few draws weighted by squared distance."""
+    """Greedy k-means++: each next centre is the best of a few draws that favour remote points."""
     centres = points[random.choice(len(points), 1, p=weights / weights.sum())]
     costs = squared_distances(centres, points)[0] * weights
     while len(centres) < k and costs.any():
@@ -138,12 +152,13 @@ def _plus_plus(
     return centres
 
 
-def _lloyd(
+def _converge(
     total: Callable[[Statistic], np.ndarray],
     starts: Sequence[np.ndarray],
+    tolerance: float,
     spare: np.ndarray | None = None,
 ) -> list[KMeansFit]:
-    """Run all starts in step. A centre that loses its points moves to the farthest ``spare`` one."""
+    """Run all starts in step. A centre without points moves to the farthest ``spare`` point."""
     fits: dict[int, KMeansFit] = {}
     moving = dict(enumerate(starts))
     for _ in range(MAX_ITERATIONS):
@@ -155,7 +170,7 @@ def _lloyd(
             if spare is not None and not fit.sizes.all():
                 farthest = squared_distances(fit.means, spare).min(axis=0).argmax()
                 moving[run][fit.sizes.argmin()] = spare[farthest]
-            elif ((fit.means - centres) ** 2).sum() <= TOLERANCE:
+            elif ((fit.means - centres) ** 2).sum() <= tolerance:
                 del moving[run]
         if not moving:
             break
@@ -166,7 +181,7 @@ def _cluster_sums(
     runs: Sequence[np.ndarray], block: np.ndarray, weights: np.ndarray | float = 1.0
 ) -> np.ndarray:
     """For every centre of every run: its points' number, squared distances and coordinates."""
-    weights = np.broadcast_to(weights, len(block))
+    weights = np.full(len(block), weights, float)
     weighted = block.T * weights
     parts = []
     for centres in runs:

@@ -13,7 +13,12 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillsight.functions.distances import nearest_of_many, pieces, squared_distances
+from tillsight.functions.distances import (
+    distance_factors,
+    nearest_of_many,
+    pieces,
+    squared_distances,
+)
 from tillsight.operators.points import PointSet
 from tillsight.runtime import small_frame
 from tillsight.settings import BANDWIDTH_QUANTILE, SEED
@@ -25,6 +30,7 @@ TOLERANCE = 1e-3
 
 STARTS_PER_BATCH = 4096
 MAX_SUMMITS = 200_000
+POINTS_PER_RUN = 512
 
 
 @dataclass(frozen=True)
@@ -48,7 +54,7 @@ class MeanShiftFit:
         return frame.withColumn("cluster", nearest_of_many(self.modes, columns))
 
     def with_mode(self, labelled: DataFrame) -> DataFrame:
-        """Add ``mode_z``, the coordinates of each row's mode. There are at most ``MAX_SUMMITS``."""
+        """Add ``mode_z``, the coordinates of each row's mode, of at most ``MAX_SUMMITS``."""
         rows = enumerate(self.modes.tolist())
         modes = small_frame(labelled.sparkSession, rows, "cluster int, mode_z array<double>")
         return labelled.join(F.broadcast(modes), "cluster", "left")
@@ -57,11 +63,11 @@ class MeanShiftFit:
 def estimate_bandwidth(
     points: PointSet,
     quantile: float = BANDWIDTH_QUANTILE,
-    sample_size: int = BANDWIDTH_SAMPLE,
     seed: int = SEED,
+    sample_size: int = BANDWIDTH_SAMPLE,
 ) -> Bandwidth:
     """The typical radius that holds ``quantile`` of the points, estimated from a sample."""
-    sample = points.sample(sample_size, seed, "bandwidth")[1]
+    sample = points.sample(sample_size, seed, "bandwidth")
     rank = max(1, int(round(len(sample) * quantile, 9)))
     radii = (
         np.sqrt(np.partition(squared_distances(sample[piece], sample), rank - 1)[:, rank - 1]).sum()
@@ -71,7 +77,7 @@ def estimate_bandwidth(
 
 
 def fit_meanshift(points: PointSet, bandwidth: float) -> MeanShiftFit:
-    """Climb from every start, then keep each summit that has no higher mode within the bandwidth."""
+    """Climb from every start, and keep each summit that has no higher mode within the bandwidth."""
     bandwidth = bandwidth or 1.0
     summits = np.empty((0, 1 + len(points.columns)))
     for starts in _start_batches(points, bandwidth):
@@ -114,6 +120,11 @@ def _window_sums(centres: np.ndarray, bandwidth: float, block: np.ndarray) -> np
     """The number and the summed coordinates of the points within the bandwidth of each centre."""
     counted = np.column_stack([np.ones(len(block)), block])
     sums = np.zeros((len(centres), counted.shape[1]))
-    for piece in pieces(len(centres), len(block)):
-        sums[piece] = (squared_distances(centres[piece], block) <= bandwidth**2) @ counted
+    ours, theirs = distance_factors(centres)[0], distance_factors(block)[1]
+    # Blocks are sorted, so a run of points fills a thin box that few windows touch.
+    for start in range(0, len(block), POINTS_PER_RUN):
+        run = slice(start, start + POINTS_PER_RUN)
+        gaps = centres - centres.clip(block[run].min(axis=0), block[run].max(axis=0))
+        near = (gaps**2).sum(axis=1) <= bandwidth**2
+        sums[near] += (ours[near] @ theirs[:, run] <= bandwidth**2).astype(float) @ counted[run]
     return sums

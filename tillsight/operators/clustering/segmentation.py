@@ -3,16 +3,18 @@
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
+from typing import Self
 
 from pyspark.sql import DataFrame
 
+from tillsight.operators import profiles
 from tillsight.operators.clustering.fuzzy import FuzzyCMeans
 from tillsight.operators.clustering.kmeans import find_elbow, fit_kmeans
 from tillsight.operators.clustering.meanshift import estimate_bandwidth, fit_meanshift
 from tillsight.operators.clustering.silhouette import estimated_silhouettes, rank_schemes
 from tillsight.operators.clustering.spectral import spectral_labels
 from tillsight.operators.points import PointSet
-from tillsight.operators.scaling import Scaler
+from tillsight.operators.scaling import Scaler, principal_components
 from tillsight.reporting import log
 from tillsight.runtime import checkpointed, concurrently
 from tillsight.settings import DEFAULTS, Settings
@@ -43,7 +45,7 @@ class Segmentation:
         features: Sequence[str],
         methods: Sequence[str] = tuple(METHOD_NAMES),
         settings: Settings = DEFAULTS,
-    ) -> "Segmentation":
+    ) -> Self:
         """Cap and scale the features once, then run the methods side by side on one cache."""
         scaler = Scaler.fit(customers, features)
         labelled = scaler.transform(customers)
@@ -58,10 +60,24 @@ class Segmentation:
             labelled = label(labelled).selectExpr(*labelled.columns, f"cluster AS {method}_cluster")
         return cls(checkpointed(labelled), scaler, k)
 
+    def table(self) -> DataFrame:
+        """The capped features and the labels side by side."""
+        return self.customers.drop(*self.scaler.columns)
+
     def members(self) -> DataFrame:
-        """One row per customer and method, named in ``scheme``, with the label as ``segment_id``."""
+        """One row per customer and method, named in ``scheme``, with the label ``segment_id``."""
         return stack_labels(self.customers, METHOD_NAMES)
 
+    def sizes(self) -> DataFrame:
+        """Each cluster's customers, and their percentage of all."""
+        names = {"scheme": "algorithm", "segment_id": "cluster"}
+        return profiles.sizes(self.members()).withColumnsRenamed(names)
+
+    def scatter(self) -> DataFrame:
+        """Each customer's labels, and their place on the first two principal components."""
+        projected = principal_components(self.customers, self.scaler.columns)
+        return projected.drop(*self.scaler.features, *self.scaler.columns)
+
     def silhouettes(self) -> DataFrame:
         """The methods that found at least two clusters, ranked by their mean silhouette."""
         segments = estimated_silhouettes(self.members(), self.scaler.columns)
@@ -71,7 +87,7 @@ class Segmentation:
 def stack_labels(customers: DataFrame, names: Mapping[str, str]) -> DataFrame:
     """Turn whichever ``<method>_cluster`` columns there are into ``scheme`` and ``segment_id``."""
     columns = {name: f"{method}_cluster" for method, name in names.items()}
-    pairs = [f"'{name}', {column}" for name, column in columns.items() if column in customers.columns]
+    pairs = [f"'{name}', {label}" for name, label in columns.items() if label in customers.columns]
     stacked = f"stack({len(pairs)}, {', '.join(pairs)}) AS (scheme, segment_id)"
     return customers.selectExpr("*", stacked).drop(*columns.values())
 

@@ -16,14 +16,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillsight.functions.distances import pieces
+from tillsight.functions.distances import distance_factors, pieces
 from tillsight.functions.ranking import rank_descending
 from tillsight.operators.lookups import join_lookup
+from tillsight.operators.segments import SEGMENT
 from tillsight.runtime import checkpointed
 
-MIN_BLOCK_ITEMS = 2048
-MAX_BLOCK_ITEMS = 16_384
-TILES_PER_TASK = 16
+MIN_BLOCK_ROWS = 4_096
+MAX_BLOCK_ROWS = 131_072
+TILES_PER_CORE = 3
+MAX_TASKS = 100_000
 
 # The summary's grid, in units of a segment's root mean square radius: steps of CELL_GROWTH times
 # CORE_RADIUS near the segment's mean, and of CELL_GROWTH times the distance from it farther out.
@@ -32,21 +34,14 @@ CELL_GROWTH = 0.5
 # Segments up to this size keep every distinct point.
 UNSUMMARISED_SIZE = 256
 
+_ITEM = ["scheme", "item", "segment_id", "weight"]
 _TILE_SCHEMA = """scheme string, item bigint, segment_id bigint, weight bigint,
                   other_segment bigint, other_weight double, distance_sum double"""
 
 
 def exact_silhouettes(members: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Each member's mean distance ``a`` to its own and ``b`` to the next segment, and silhouette."""
-    items = members.selectExpr(
-        "'' AS space",
-        "scheme",
-        "customer_id AS item",
-        "bigint(segment_id) AS segment_id",
-        "1L AS weight",
-        "0D AS blur",
-        *columns,
-    )
+    """Each member's mean distance ``a`` to its own and ``b`` to the next segment, and its value."""
+    items = members.selectExpr(*SEGMENT, "customer_id item", "1L weight", "0D blur", *columns)
     return _silhouettes(items, columns).selectExpr(
         "scheme", "item AS customer_id", "segment_id", "a", "b", "silhouette"
     )
@@ -57,139 +52,151 @@ def estimated_silhouettes(members: DataFrame, columns: Sequence[str]) -> DataFra
 
     Every point counts: points are merged by grid cell into their number, mean and variance.
     """
-    segment = ["scheme", "segment_id"]
-    variance = " + ".join(f"var_pop(`{name}`)" for name in columns)
-    members = members.selectExpr("scheme", "bigint(segment_id) AS segment_id", *columns)
-    shapes = members.groupBy(*segment).agg(
+    variance = F.expr(" + ".join(f"var_pop(`{name}`)" for name in columns))
+    members = members.select(*SEGMENT, "customer_id", *columns)
+    shapes = members.groupBy(*SEGMENT).agg(
         F.array(*map(F.avg, columns)).alias("middle"),
-        F.expr(f"{CORE_RADIUS}D * sqrt({variance}) AS core"),
-        F.expr(f"if(count(*) > {UNSUMMARISED_SIZE}, {CELL_GROWTH}D, 1e-12) AS growth"),
+        (CORE_RADIUS * F.sqrt(variance)).alias("core"),
+        F.when(F.count("*") > UNSUMMARISED_SIZE, CELL_GROWTH).otherwise(1e-12).alias("growth"),
     )
     cell = [
         F.expr(f"rint(asinh(try_divide(`{name}` - middle[{i}], core)) / growth) AS cell_{i}")
         for i, name in enumerate(columns)
     ]
-    # Scatter across the line between two cells lengthens the mean distance; scatter along it does not.
+    # Only the scatter across the line between two cells lengthens their mean distance.
     across = 1 - 1 / len(columns)
     cells = (
-        join_lookup(members, shapes, segment, spread_by=columns)
-        .groupBy(*segment, *cell)
+        join_lookup(members, shapes, SEGMENT, spread_by=["customer_id"])
+        .groupBy(*SEGMENT, *cell)
         .agg(
+            F.min("customer_id").alias("item"),
             F.count("*").alias("weight"),
-            (across * F.expr(variance)).alias("blur"),
+            (across * variance).alias("blur"),
             *(F.avg(name).alias(name) for name in columns),
         )
     )
-    items = cells.selectExpr(
-        "scheme AS space", "monotonically_increasing_id() AS item", *segment, "weight", "blur", *columns
-    )
-    sums = _silhouettes(items, columns).groupBy(*segment)
-    sums = sums.agg(F.expr("sum(weight) AS n_customers"), F.expr("sum(weight * silhouette) AS total"))
     scheme = Window.partitionBy("scheme")
-    return sums.withColumns(
-        {
-            "segment_silhouette": F.col("total") / F.col("n_customers"),
-            "scheme_silhouette": F.sum("total").over(scheme) / F.sum("n_customers").over(scheme),
-        }
-    ).drop("total")
+    return (
+        _silhouettes(cells, columns, apart=["scheme"])
+        .groupBy(*SEGMENT)
+        .agg(F.expr("sum(weight) AS n_customers"), F.expr("sum(weight * silhouette) AS total"))
+        .withColumn("segment_silhouette", F.col("total") / F.col("n_customers"))
+        .withColumn(
+            "scheme_silhouette", F.sum("total").over(scheme) / F.sum("n_customers").over(scheme)
+        )
+        .drop("total")
+    )
 
 
 def segment_means(silhouettes: DataFrame) -> DataFrame:
     """The size and mean silhouette of each segment, from the exact values."""
-    return silhouettes.groupBy("scheme", "segment_id").agg(
+    return silhouettes.groupBy(*SEGMENT).agg(
         F.count("*").alias("n_customers"), F.avg("silhouette").alias("segment_silhouette")
     )
 
 
 def rank_schemes(segments: DataFrame) -> DataFrame:
     """Rank schemes by their mean silhouette at four decimals, given their segments' means."""
-    mean = "round(sum(n_customers * segment_silhouette) / sum(n_customers), 4) AS silhouette"
     schemes = segments.groupBy("scheme").agg(
-        F.expr("sum(n_customers) AS n_customers"), F.expr("int(count(*)) AS n_clusters"), F.expr(mean)
+        F.expr("sum(n_customers) AS n_customers"),
+        F.expr("int(count(*)) AS n_clusters"),
+        F.expr("round(sum(n_customers * segment_silhouette) / sum(n_customers), 4) AS silhouette"),
     )
     return schemes.withColumn("silhouette_rank", rank_descending("silhouette", ["scheme"]))
 
 
-def _silhouettes(items: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The silhouettes of weighted items. Schemes of one ``space`` share items, and so distances."""
-    items = checkpointed(items)
-    parallelism = items.sparkSession.sparkContext.defaultParallelism
-    sizes = items.groupBy("space").agg(F.approx_count_distinct("item").alias("n"))
-    n_spaces, n_items = sizes.selectExpr("count(*)", "coalesce(max(n), 0)").first()
-    enough_tiles = min(math.ceil(math.sqrt(8 * parallelism)), n_items // MIN_BLOCK_ITEMS)
-    n_blocks = max(1, enough_tiles, math.ceil(n_items / MAX_BLOCK_ITEMS))
-    n_tiles = n_spaces * n_blocks * (n_blocks + 1) // 2
+def _silhouettes(items: DataFrame, columns: Sequence[str], apart: Sequence[str] = ()) -> DataFrame:
+    """The silhouettes of items that each stand for ``weight`` points, scattered by ``blur``.
 
-    def tile_sums(tile: pa.Table) -> pa.Table:
+    Items are hashed into blocks, and a tile holds two blocks. Schemes share their tiles, and with
+    them the distances of shared items, unless they are set ``apart``.
+    """
+    whole_numbers = [F.col(name).cast("bigint") for name in _ITEM[1:]]
+    items = checkpointed(items.select("scheme", *whole_numbers, *columns, "blur"))
+    n_rows, cores = items.count(), items.sparkSession.sparkContext.defaultParallelism
+    enough_blocks = min(math.isqrt(2 * TILES_PER_CORE * cores), n_rows // MIN_BLOCK_ROWS)
+    n_blocks = max(1, enough_blocks, math.ceil(n_rows / MAX_BLOCK_ROWS))
+    tasks = min(n_blocks * (n_blocks + 1) // 2, MAX_TASKS)
+
+    def sum_tile(tile: pa.Table) -> pa.Table:
         return _tile_sums(tile, columns)
 
-    tile = ["space", "low_block", "high_block"]
-    sums = (
+    means = (
         items.withColumn("block", F.pmod(F.xxhash64("item"), F.lit(n_blocks)))
         .selectExpr("*", f"explode(sequence(0L, {n_blocks - 1}L)) AS partner")
-        .selectExpr("*", "least(block, partner) low_block", "greatest(block, partner) high_block")
-        .repartition(max(min(4 * parallelism, 4 * n_tiles), n_tiles // TILES_PER_TASK, 1), *tile)
-        .groupBy(*tile)
-        .applyInArrow(tile_sums, _TILE_SCHEMA)
-    )
-    item = ["scheme", "item", "segment_id", "weight"]
-    totals = sums.groupBy(*item, "other_segment").agg(
-        F.sum("distance_sum").alias("total"), F.sum("other_weight").alias("n")
-    )
-    means = totals.groupBy(*item).agg(
-        F.expr("min(try_divide(total, n - 1)) FILTER (WHERE other_segment = segment_id) AS a"),
-        F.expr("min(total / n) FILTER (WHERE other_segment != segment_id) AS b"),
+        .selectExpr("*", "least(block, partner) AS low", "greatest(block, partner) AS high")
+        .selectExpr("*", f"int((high * (high + 1) DIV 2 + low) % {tasks}) AS task")
+        .repartitionById(tasks, "task")
+        .groupBy("task", "low", "high", *apart)
+        .applyInArrow(sum_tile, _TILE_SCHEMA)
+        .groupBy(*_ITEM, "other_segment")
+        .agg(F.sum("distance_sum").alias("total"), F.sum("other_weight").alias("n"))
+        .groupBy(*_ITEM)
+        .agg(
+            F.expr("min(try_divide(total, n - 1)) FILTER (WHERE other_segment = segment_id) AS a"),
+            F.expr("min(total / n) FILTER (WHERE other_segment != segment_id) AS b"),
+        )
     )
     silhouette = F.expr("coalesce(try_divide(b - a, greatest(a, b)), 0D)")
     return means.where("b IS NOT NULL").withColumn("silhouette", silhouette)
 
 
+class _Block:
+    """One side of a tile: its distinct places, their weight per segment, and their sums so far."""
+
+    def __init__(self, rows: pa.Table, columns: Sequence[str], n_segments: int) -> None:
+        self.rows = rows
+        places = np.column_stack([np.asarray(rows[name], float) for name in (*columns, "blur")])
+        places, self.place_of_row = np.unique(places, axis=0, return_inverse=True)
+        self.points, self.blur = places[:, :-1], places[:, -1]
+        self.weights = np.zeros((len(places), n_segments))
+        np.add.at(self.weights, (self.place_of_row, rows["segment"]), rows["weight"])
+        self.sums = np.zeros_like(self.weights)
+
+    def results(self, other: "_Block", segments: np.ndarray) -> pa.Table:
+        """Each row's sum towards each segment of its own scheme that the other block has."""
+        other_weight = other.weights.sum(axis=0)
+        schemes, segment_ids = segments.T
+        row, to = np.nonzero((schemes[self.rows["segment"], None] == schemes) & (other_weight > 0))
+        return (
+            self.rows.select(_ITEM)
+            .take(row)
+            .append_column("other_segment", [segment_ids[to]])
+            .append_column("other_weight", [other_weight[to]])
+            .append_column("distance_sum", [self.sums[self.place_of_row[row], to]])
+        )
+
+
 def _tile_sums(tile: pa.Table, columns: Sequence[str]) -> pa.Table:
-    """For each row of either block, its summed distance to each segment's part of the other block."""
-    scheme = np.asarray(tile["scheme"].combine_chunks().dictionary_encode().indices)
+    """For each row of either block, its summed distance to each segment's part of the other."""
+    schemes = tile["scheme"].combine_chunks().dictionary_encode().indices
     segments, segment = np.unique(
-        np.column_stack([scheme, tile["segment_id"]]), axis=0, return_inverse=True
+        np.column_stack([schemes, tile["segment_id"]]), axis=0, return_inverse=True
     )
-    item, block, weight = (np.asarray(tile[name]) for name in ("item", "block", "weight"))
-    places = np.column_stack([np.asarray(tile[name], float) for name in (*columns, "blur")])
-
-    sides = []
-    for name in ("low_block", "high_block"):
-        rows = np.flatnonzero(block == tile[name][0].as_py())
-        _, first, position = np.unique(item[rows], return_index=True, return_inverse=True)
-        weights = np.zeros((len(first), len(segments)))
-        weights[position, segment[rows]] = weight[rows]
-        sides.append((rows, position, places[rows[first]], weights, np.zeros_like(weights)))
-
-    (_, _, left, left_weights, left_sums), (_, _, right, right_weights, right_sums) = sides
-    for across in pieces(len(right), 128):
-        for down in pieces(len(left), len(right[across])):
-            distances = _distances(left[down], right[across])
-            left_sums[down] += distances @ right_weights[across]
-            right_sums[across] += distances.T @ left_weights[down]
-
-    results = []
-    on_diagonal = tile["low_block"][0] == tile["high_block"][0]
-    for (rows, position, _, _, sums), other in zip(sides[: 1 if on_diagonal else 2], sides[::-1]):
-        other_weight = other[3].sum(axis=0)
-        row, to = np.nonzero((scheme[rows, None] == segments[:, 0]) & (other_weight > 0))
-        results.append(
-            tile.select(["scheme", "item", "segment_id", "weight"])
-            .take(rows[row])
-            .append_column("other_segment", pa.array(segments[to, 1]))
-            .append_column("other_weight", pa.array(other_weight[to]))
-            .append_column("distance_sum", pa.array(sums[position[row], to]))
-        )
-    return pa.concat_tables(results)
+    tile = tile.append_column("segment", [segment])
+    low, high = (
+        _Block(tile.filter(np.equal(tile["block"], tile[side])), columns, len(segments))
+        for side in ("low", "high")
+    )
+    _add_distances(low, high)
+    if tile["low"][0] == tile["high"][0]:
+        return low.results(high, segments)
+    return pa.concat_tables([low.results(high, segments), high.results(low, segments)])
 
 
-def _distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Distances between rows of coordinates and blur, as one matrix product."""
-    lengths = [(side[:, :-1] ** 2).sum(axis=1) + side[:, -1] for side in (left, right)]
-    ours = np.column_stack([-2 * left[:, :-1], lengths[0], np.ones(len(left))])
-    theirs = np.column_stack([right[:, :-1], np.ones(len(right)), lengths[1]])
-    squared = ours @ theirs.T
+def _add_distances(left: _Block, right: _Block) -> None:
+    ours, theirs = distance_factors(left.points)[0], distance_factors(right.points)[1]
+    ours[:, -2] += left.blur
+    theirs[-1] += right.blur
     # The product loses the digits of very short distances, so those are worked out directly.
-    i, j = np.divmod(np.flatnonzero(squared <= 1e-7 * lengths[0].max()), len(right))
-    squared[i, j] = ((left[i, :-1] - right[j, :-1]) ** 2).sum(axis=1) + left[i, -1] + right[j, -1]
-    return np.sqrt(squared, out=squared)
+    too_short = 1e-8 * ours[:, -2].max(initial=0)
+    for across in pieces(len(right.points), 128):
+        for down in pieces(len(left.points), len(right.points[across])):
+            squared = ours[down] @ theirs[:, across]
+            if squared.min() <= too_short:
+                i, j = np.nonzero(squared <= too_short)
+                gaps = left.points[down][i] - right.points[across][j]
+                squared[i, j] = (gaps**2).sum(axis=1) + left.blur[down][i] + right.blur[across][j]
+            distances = np.sqrt(squared, out=squared)
+            left.sums[down] += distances @ right.weights[across]
+            right.sums[across] += distances.T @ left.weights[down]

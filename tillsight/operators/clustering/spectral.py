@@ -1,106 +1,120 @@
-"""Spectral clustering of the exact nearest-neighbour graph, solved on two levels.
+"""Spectral clustering of the exact nearest-neighbour graph, solved on several levels.
 
 The lowest eigenvalues of such a graph lie so close together that power iteration would need
-thousands of shuffles. Their eigenvectors are smooth, however, and so are found well on a contracted
-graph (as in Dhillon, Guan and Kulis, 2007):
+thousands of shuffles of all edges. But their eigenvectors hardly change along strong edges, so they
+survive when the ends of such edges are merged (as in Dhillon, Guan and Kulis, 2007):
 
-1. Every point joins the cell of its nearest landmark, and the weight of all edges is summed by cell.
-2. The eigenvectors of that graph, whose size is fixed, are computed densely and clustered.
-3. One random-walk step on the full graph gives each point its own position, and so its cluster.
+1. Points start as cells of their own. On each level a random fifth of the cells are hubs, and the
+   others join the hub that pulls them most. Edge weights are summed, so every cut keeps its cost.
+2. A level is about two fifths the size of the one before, so all levels together cost less than two
+   times the first. The last one has at most ``MAX_CELLS`` cells.
+3. Its eigenvectors are clustered by k-means, and joins hand the clusters back down to the points.
 
-With no more points than landmarks nothing is contracted, and this is the textbook method.
+With no more points than ``MAX_CELLS`` nothing is merged, and this is the textbook method.
 """
 
 import numpy as np
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillsight.functions.distances import distances_to, nearest_of_many, squared_distances
-from tillsight.functions.numeric import stable_sum
+from tillsight.functions.distances import squared_distances
+from tillsight.functions.seeded import random_fraction
 from tillsight.operators.clustering.kmeans import weighted_starts
 from tillsight.operators.neighbours import nearest_neighbours
 from tillsight.operators.points import PointSet
 from tillsight.runtime import checkpointed, small_frame
 from tillsight.settings import GRAPH_NEIGHBOURS, N_CLUSTERS, SEED
 
-LANDMARKS = 1024
+MAX_CELLS = 1536
+HUB_SHARE = 0.2
+# A cell joins no hub whose pull is below this share of the strongest pull on it.
+LEAST_PULL = 0.25
+# Equal points start in at most this many cells, and cells without neighbours end in as many.
+POOLED_CELLS = 128
 
 
 def spectral_labels(
-    points: PointSet,
-    k: int = N_CLUSTERS,
-    n_neighbours: int = GRAPH_NEIGHBOURS,
-    seed: int = SEED,
-    n_landmarks: int = LANDMARKS,
+    points: PointSet, k: int = N_CLUSTERS, n_neighbours: int = GRAPH_NEIGHBOURS, seed: int = SEED
 ) -> DataFrame:
     """Each point's key and ``cluster``. A point counts as one of its own ``n_neighbours``."""
     spark, key = points.frame.sparkSession, points.key
     if points.count < 2:
         return points.frame.select(key, F.lit(0).alias("cluster"))
 
-    keys, landmarks = points.sample(n_landmarks, seed, "landmarks")
-    own_cells = small_frame(spark, enumerate(keys), f"own_cell int, `{key}` bigint")
-    cell = F.coalesce("own_cell", nearest_of_many(landmarks, points.columns))
-    placed = points.frame.join(F.broadcast(own_cells), key, "left")
-    placed = placed.select(key, *points.columns, cell.alias("cell"))
+    placed = points.frame.select(key, *points.columns, _first_cell(points).alias("cell"))
     chosen = nearest_neighbours(placed, points.columns, n_neighbours - 1, key=[key], carry=["cell"])
-    edges = _edges(chosen, key)
-
-    weights, sizes = _contract(edges, len(landmarks))
-    embedding = _embed(weights, k)
-    centres = _best_centres(embedding, weights, sizes, k, seed)
-
-    axes = [f"axis_{i}" for i in range(embedding.shape[1])]
-    schema = ", ".join(["other_cell int", *(f"{axis} double" for axis in axes)])
-    cells = small_frame(spark, [(i, *row) for i, row in enumerate(embedding.tolist())], schema)
-    walked = (
-        edges.join(F.broadcast(cells), "other_cell")
-        .groupBy(key)
-        .agg(*((stable_sum(F.col(axis)) / F.count("*")).alias(axis) for axis in axes))
-        .select(key, distances_to(centres, axes).alias("distances"))
-    )
-    # A landmark keeps the cluster of its cell, so that the walk cannot empty a cluster.
-    of_cell = squared_distances(centres, embedding).argmin(axis=0).tolist()
-    fixed = small_frame(spark, zip(keys, of_cell), f"`{key}` bigint, fixed int")
-    nearest = "int(array_position(distances, array_min(distances)) - 1)"
-    return walked.join(F.broadcast(fixed), key, "left").selectExpr(
-        key, f"coalesce(fixed, {nearest}) AS cluster"
-    )
+    edges, n_cells, levels = _first_edges(chosen), points.count, []
+    while n_cells > MAX_CELLS:
+        merging = checkpointed(_with_parents(edges, seed, len(levels)))
+        levels.append(merging.where("cell = other").select("cell", "parent"))
+        edges = _summed(merging.selectExpr("parent AS cell", "other_parent AS other", "weight"))
+        n_cells = levels[-1].select("parent").distinct().count()
 
+    labels = small_frame(spark, _cluster_cells(edges.toArrow(), k, seed), "cell long, cluster int")
+    for level in reversed(levels):
+        labels = level.join(labels.withColumnRenamed("cell", "parent"), "parent").drop("parent")
+    return placed.join(labels, "cell").select(key, "cluster")
 
-def _edges(chosen: DataFrame, key: str) -> DataFrame:
-    """Every choice of a neighbour, seen from both ends. Mutual choices so come twice."""
-    choices = checkpointed(chosen.select(key, "cell", "neighbours"))
-    ends = f"""stack(2, `{key}`, cell, col.cell, int(pos = 0), col.`{key}`, col.cell, cell, 0)
-               AS (`{key}`, cell, other_cell, n_points)"""
-    return choices.select(key, "cell", F.posexplode("neighbours")).selectExpr(ends)
 
+def _first_cell(points: PointSet) -> Column:
+    """Equal points all choose the same few of their kind. Pooling them bounds a cell's edges."""
+    if points.count <= MAX_CELLS:
+        return F.col(points.key).cast("long")
+    return F.xxhash64(*points.columns, F.pmod(F.hash(points.key), F.lit(POOLED_CELLS)))
 
-def _contract(edges: DataFrame, n_cells: int) -> tuple[np.ndarray, np.ndarray]:
-    """The edge weight between each two cells, at most ``n_cells`` squared, and the cells' sizes."""
-    sums = edges.groupBy("cell", "other_cell").agg(F.count("*") / 2, F.sum("n_points"))
-    cell, other_cell, weight, n_points = map(np.asarray, sums.toArrow().columns)
-    weights = np.zeros((n_cells, n_cells))
-    weights[cell, other_cell] = weight
-    return weights, np.bincount(cell, n_points, n_cells)
 
+def _first_edges(chosen: DataFrame) -> DataFrame:
+    """Each choice of a neighbour weighs half in both directions. Every cell also gets a loop."""
+    ends = "stack(3, cell, col, 0.5D, col, cell, 0.5D, cell, cell, 0D) AS (cell, other, weight)"
+    return _summed(chosen.select("cell", F.explode("neighbours.cell")).selectExpr(ends))
 
-def _embed(weights: np.ndarray, k: int) -> np.ndarray:
-    """The normalised Laplacian's lowest eigenvectors, each row over the root of its degree share."""
-    degrees = weights.sum(axis=1)
-    vectors = np.linalg.eigh(weights / np.sqrt(np.outer(degrees, degrees)))[1]
-    return vectors[:, -k:] / np.sqrt(degrees / degrees.sum())[:, None]
 
+def _summed(edges: DataFrame) -> DataFrame:
+    return edges.groupBy("cell", "other").agg(F.sum("weight").alias("weight"))
 
-def _best_centres(
-    embedding: np.ndarray, weights: np.ndarray, sizes: np.ndarray, k: int, seed: int
-) -> np.ndarray:
-    """The centres, largest cluster first, of the k-means start with the least normalised cut."""
 
-    def normalised_cut(fit) -> float:
-        members = np.eye(len(fit.centres))[squared_distances(fit.centres, embedding).argmin(axis=0)]
-        between = members.T @ weights @ members
-        return round((1 - between.diagonal() / between.sum(axis=1)).sum(), 12)
+def _with_parents(edges: DataFrame, seed: int, level: int) -> DataFrame:
+    """Add the cells of the next level that the two ends of each edge go to."""
 
-    best = min(weighted_starts(embedding, sizes, k, seed), key=normalised_cut)
-    return best.centres[np.argsort(-best.sizes, kind="stable")]
+    def is_hub(cell: str) -> Column:
+        return random_fraction(seed, f"hubs of level {level}", cell) < HUB_SHARE
+
+    of_cell, of_other = Window.partitionBy("cell"), Window.partitionBy("other")
+    is_loop = F.col("cell") == F.col("other")
+    # Dividing by the neighbour's whole weight keeps large cells from swallowing all around them.
+    pull = F.when(~is_loop, F.col("weight") / F.sum("weight").over(of_other))
+    hub = F.max(F.when(is_hub("other") & ~is_loop, F.struct("pull", "other"))).over(of_cell)
+    joins_hub = ~is_hub("cell") & (F.col("hub.pull") >= LEAST_PULL * F.col("strongest"))
+    parent = (
+        F.when(F.isnull("strongest"), F.pmod("cell", F.lit(POOLED_CELLS)))
+        .when(joins_hub, F.col("hub.other"))
+        .otherwise(F.col("cell"))
+    )
+    return (
+        edges.withColumn("pull", pull)
+        .withColumns({"hub": hub, "strongest": F.max("pull").over(of_cell)})
+        .select("cell", "other", "weight", parent.alias("parent"))
+        .withColumn("other_parent", F.max(F.when(is_loop, F.col("parent"))).over(of_other))
+    )
+
+
+def _cluster_cells(edges: pa.Table, k: int, seed: int) -> list[tuple[int, int]]:
+    """The cluster of each cell of a small graph, numbered from the heaviest."""
+    cells, ends = np.unique([edges["cell"], edges["other"]], return_inverse=True)
+    weights = np.zeros((len(cells), len(cells)))
+    weights[*ends] = edges["weight"]
+    degrees = weights.sum(axis=1)
+    # The highest eigenvectors of this matrix are the lowest of the normalised Laplacian.
+    vectors = np.linalg.eigh(weights / np.sqrt(np.outer(degrees, degrees))).eigenvectors
+    embedding = vectors[:, -k:] / np.sqrt(degrees / degrees.sum())[:, None]
+
+    def normalised_cut(labels: np.ndarray) -> float:
+        leaving = (weights * (labels[:, None] != labels)).sum(axis=1)
+        return (np.bincount(labels, leaving) / np.bincount(labels, degrees)).sum()
+
+    fits = weighted_starts(embedding, degrees, k, seed)
+    choices = (squared_distances(fit.centres, embedding).argmin(axis=0) for fit in fits)
+    labels = min(choices, key=normalised_cut)
+    numbers = np.argsort(-np.bincount(labels, degrees), kind="stable").argsort()
+    return list(zip(cells.tolist(), numbers[labels].tolist()))

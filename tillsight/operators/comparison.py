@@ -1,7 +1,7 @@
 """Comparing set-ups: does a model per segment beat one model for everyone?
 
 *Results* have one row per ``scheme``, ``balanced``, ``segment_id`` and ``model_type``. Means over
-segments are unweighted, so a small segment counts as much as a large one, and skip undefined values.
+segments skip undefined values and are unweighted: a small segment counts as much as a large one.
 """
 
 from collections.abc import Sequence
@@ -65,7 +65,7 @@ def f1_table(results: DataFrame) -> DataFrame:
 
 
 def f1_gains(results: DataFrame, top: int = 10) -> DataFrame:
-    """The best rebalanced per-segment set-ups, and their gain over the best model trained globally."""
+    """The best rebalanced per-segment set-ups, and their gain over the best global model."""
     groups = results.where("balanced").groupBy("scheme", "model_type")
     means = groups.agg(F.avg("f1_score").alias("f1_score"))
     is_baseline = (F.col("scheme") == GLOBAL) & (F.col("model_type") == BEST_MODEL_TYPE)

@@ -1,10 +1,10 @@
 """Keeping the stored lines and customers up to date as new lines are delivered.
 
 Every step commits one table version, and the next run picks up from what has been committed. So an
-update can be repeated, split up or interrupted without counting a line twice.
+update can be repeated, split up or interrupted without counting a line twice. A store takes one
+update at a time.
 """
 
-from collections.abc import Sequence
 from dataclasses import astuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,101 +12,107 @@ from pyspark.sql import functions as F
 
 from tillsight.operators import rfmt
 from tillsight.operators.cleaning import clean_lines
+from tillsight.operators.lookups import not_among
 from tillsight.operators.outliers import Limits, cap_columns, fit_limits
-from tillsight.runtime import checkpointed, small_frame
+from tillsight.runtime import checkpointed, collect_bounded, small_frame
 from tillsight.sources.tables import LINE_COLUMNS
-from tillsight.sources.versioned import AppendTable, SnapshotTable
+from tillsight.sources.versioned import AppendTable, KeyedTable, SnapshotTable
 
-MAX_BROADCAST_FINGERPRINTS = 4_000_000
+# Years have four digits.
+MAX_QUARTERS = 4 * 9999
 
 
 class LineStore:
-    """The table of clean lines, each with its ``origin``: the "export" or the "feed"."""
+    """The table of clean lines, each with its ``origin``: the "export" or the "feed".
+
+    Equal lines have equal dates, so a merge reads only the quarters that the delivery touches.
+    """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.table = AppendTable(spark, path)
+        self.table = AppendTable(spark, path, partition_by=["quarter"])
 
     def initialise(self, exported: DataFrame) -> None:
         """Store the clean export lines, unless the store has been filled before."""
-        self.table.append(clean_lines(exported).withColumn("origin", F.lit("export")), version=0)
+        if not self.table.exists():
+            self.table.append(self._prepared(exported, "export"))
 
     def merge(self, delivered: DataFrame) -> None:
         """Add the delivered lines that are clean and not stored yet, however old they are."""
-        new = _not_among(checkpointed(clean_lines(delivered)), self.table.read(), LINE_COLUMNS)
-        self.table.append(new.withColumn("origin", F.lit("feed")))
+        lines = checkpointed(self._prepared(delivered, "feed"))
+        quarters = collect_bounded(lines.select("quarter").distinct(), MAX_QUARTERS, "quarters")
+        stored = self.table.read().where(F.col("quarter").isin([row.quarter for row in quarters]))
+        self.table.append(not_among(lines, stored, LINE_COLUMNS))
+
+    def read(self) -> DataFrame:
+        """All stored lines."""
+        return self.table.read().drop("quarter")
+
+    @staticmethod
+    def _prepared(lines: DataFrame, origin: str) -> DataFrame:
+        quarter = F.year("invoice_ts") * 10 + F.quarter("invoice_ts")
+        return clean_lines(lines).withColumns({"origin": F.lit(origin), "quarter": quarter})
 
 
 class CustomerStore:
-    """The customers' features, with the lines they come from and the limits they are capped with.
+    """The customers' totals, with the lines they come from and the limits these are capped with.
 
     The limits are fitted once, on the export, so that an update never changes what earlier lines
-    contributed. The customer table's version is the last version of the lines that it includes.
+    contributed. The totals' version is the last version of the lines that they include.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.lines = LineStore(spark, f"{folder}/lines")
         self._limits = SnapshotTable(spark, f"{folder}/limits")
-        self._customers = SnapshotTable(spark, f"{folder}/customers")
+        self._totals = KeyedTable(spark, f"{folder}/totals", ["customer_id"])
 
     def initialise(self, exported: DataFrame) -> None:
         """Fill the store from the export lines, leaving alone whatever is there already."""
         self.lines.initialise(exported)
         lines = self.lines.table.read(range(1))
         if not self._limits.exists():
-            rows = [(name, *astuple(pair)) for name, pair in fit_limits(lines, rfmt.AMOUNTS).items()]
+            rows = [(name, *astuple(of)) for name, of in fit_limits(lines, rfmt.AMOUNTS).items()]
             schema = "column_name string, p01 double, p99 double"
             self._limits.replace(small_frame(self.spark, rows, schema))
-        if not self._customers.exists():
+        if not self._totals.exists():
             totals = rfmt.customer_totals(self._priced(lines))
-            self._save(totals.withColumn("change_type", F.lit("inserted")), version=0)
+            self._totals.upsert(totals.withColumn("change_type", F.lit("aged")), version=0)
 
     def update(self, delivered: DataFrame) -> None:
-        """Merge the delivered lines, then add to each customer what the new lines contribute."""
+        """Merge the delivered lines, then upsert the customers who have new ones."""
         self.lines.merge(delivered)
-        applied, newest = max(self._customers.versions()), max(self.lines.table.versions())
+        applied, newest = max(self._totals.versions()), max(self.lines.table.versions())
+        old = self.lines.table.read(range(applied + 1))
         new = self.lines.table.read(range(applied + 1, newest + 1))
-        invoice = ["customer_id", "invoice"]
-        invoices = checkpointed(new.select(*invoice).dropna().distinct())
-        first_seen = _not_among(invoices, self.lines.table.read(range(applied + 1)), invoice)
-
-        spend = rfmt.customer_totals(self._priced(new)).drop("frequency")
-        added = spend.unionByName(first_seen.selectExpr("customer_id", "1L AS frequency"), True)
-        parts = self.read().selectExpr(*added.columns, "'aged' AS change_type")
-        parts = parts.union(added.selectExpr("*", "'inserted'"))
-        totals = parts.groupBy("customer_id").agg(
-            F.expr("min(first_ts) AS first_ts"),
-            F.expr("max(last_ts) AS last_ts"),
-            F.expr("coalesce(sum(frequency), 0) AS frequency"),
-            F.expr("sum(monetary) AS monetary"),
-            F.expr(
-                """CASE WHEN every(change_type = 'aged') THEN 'aged'
-                        WHEN any(change_type = 'aged') THEN 'updated'
-                        ELSE 'inserted' END AS change_type"""
-            ),
+
+        invoices = checkpointed(new.select("customer_id", "invoice").dropna().distinct())
+        first_seen = not_among(invoices, old, invoices.columns).groupBy("customer_id").count()
+        changed = (
+            rfmt.customer_totals(self._priced(new))
+            .alias("new")
+            .join(first_seen, "customer_id", "left")
+            .join(self._totals.read().alias("old"), "customer_id", "left")
+            .selectExpr(
+                "customer_id",
+                "least(old.first_ts, new.first_ts) AS first_ts",
+                "greatest(old.last_ts, new.last_ts) AS last_ts",
+                "coalesce(old.frequency, 0) + coalesce(count, 0) AS frequency",
+                "coalesce(old.monetary, 0) + new.monetary AS monetary",
+                "if(change_type IN ('aged', 'updated'), 'updated', 'inserted') AS change_type",
+            )
         )
-        self._save(totals, newest)
+        self._totals.upsert(changed, newest)
 
-    def read(self) -> DataFrame:
-        """Each customer's features, and as ``change_type`` what the last update did to them."""
-        return self._customers.read()
+    def features(self) -> DataFrame:
+        """Each customer's features as of a day after the latest stored line.
+
+        The ``change_type`` is "inserted" for customers with delivered lines only, "updated" for
+        those with exported lines as well, and "aged" for the rest, of whom only recency moves.
+        """
+        customers = rfmt.with_recency_and_interval(self._totals.read())
+        return customers.select("customer_id", *rfmt.FEATURES, "change_type")
 
     def _priced(self, lines: DataFrame) -> DataFrame:
-        limits = {name: Limits(*pair) for name, *pair in self._limits.read().collect()}
+        saved = collect_bounded(self._limits.read(), len(rfmt.AMOUNTS), "capped columns")
+        limits = {name: Limits(*percentiles) for name, *percentiles in saved}
         return rfmt.with_total_price(cap_columns(lines, limits))
-
-    def _save(self, totals: DataFrame, version: int) -> None:
-        self._customers.replace(rfmt.with_recency_and_interval(checkpointed(totals)), version)
-
-
-def _not_among(rows: DataFrame, stored: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The rows that no stored row equals in all ``columns``, where null equals null.
-
-    A delivery is usually tiny beside the store. Its fingerprints are then broadcast, and only the few
-    stored rows that share one take part in the exact comparison; the store itself is not shuffled.
-    """
-    if rows.count() <= MAX_BROADCAST_FINGERPRINTS:
-        fingerprints = F.broadcast(rows.select(F.xxhash64(*columns).alias("_print")))
-        stored = stored.join(fingerprints, F.xxhash64(*columns) == F.col("_print"), "left_semi")
-    known = stored.select(F.struct(*columns).alias("_row")).distinct()
-    return rows.join(known, F.struct(*columns) == F.col("_row"), "left_anti")

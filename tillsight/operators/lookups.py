@@ -1,4 +1,4 @@
-"""Joining per-key values back to rows, where one key may hold most of the rows."""
+"""Joins in which one side is usually small, with a way that still works when it is not."""
 
 from collections.abc import Sequence
 
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillsight.runtime import checkpointed
 
 MAX_BROADCAST_BYTES = 64 * 2**20
+FINGERPRINT_BYTES = 16
 SALTS = 32
 
 
@@ -22,13 +23,28 @@ def join_lookup(
 
     The lookup is counted first. If it is small it is broadcast, and the rows stay where they are.
     Otherwise the join is salted by the columns ``spread_by``, so that no key lands in one task.
+    Without keys the lookup has at most one row, which every row gets.
     """
-    lookup = checkpointed(lookup)
     if not keys:
         only_row = lookup.select(F.struct("*")).scalar()
-        return rows.withColumn("_lookup", only_row).select(*rows.columns, "_lookup.*")
+        return rows.select("*", F.inline_outer(F.array(only_row)))
+    lookup = checkpointed(lookup)
     if lookup.count() * row_bytes <= MAX_BROADCAST_BYTES:
         return rows.join(F.broadcast(lookup), list(keys), "left")
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
     salted = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), F.lit(SALTS)))
     return salted.join(copies.hint("merge"), [*keys, "_salt"], "left").drop("_salt")
+
+
+def not_among(rows: DataFrame, stored: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The rows that no stored row equals in all ``columns``, where null equals null.
+
+    New rows are usually few beside the stored ones. Their fingerprints are then broadcast, and only
+    the stored rows that share one take part in the exact comparison, so the store is not shuffled.
+    ``rows`` is read three times, so pass a saved table.
+    """
+    if rows.count() * FINGERPRINT_BYTES <= MAX_BROADCAST_BYTES:
+        fingerprints = F.broadcast(rows.select(F.xxhash64(*columns).alias("_print")))
+        stored = stored.join(fingerprints, F.xxhash64(*columns) == F.col("_print"), "left_semi")
+    known = stored.select(*columns).distinct().select(F.struct("*").alias("_row"))
+    return rows.join(known, F.struct(*columns) == F.col("_row"), "left_anti")

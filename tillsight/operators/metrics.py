@@ -5,7 +5,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 THRESHOLD = 0.5
@@ -43,7 +43,11 @@ def confusion_counts(predictions: DataFrame, by: Sequence[str]) -> DataFrame:
 
 def pooled_counts(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Confusion counts summed over segments."""
-    return counts.groupBy(*by).agg(*(F.expr(f"coalesce(sum({c}), 0) {c}") for c in CONFUSION_COUNTS))
+    return counts.groupBy(*by).agg(*_sums(*CONFUSION_COUNTS))
+
+
+def _sums(*columns: str) -> list[Column]:
+    return [F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in columns]
 
 
 def _class_metrics(hits: str, false_alarms: str, misses: str) -> dict[str, str]:
@@ -61,7 +65,8 @@ def _ratio(part: str, whole: str) -> str:
 
 def with_threshold_metrics(counts: DataFrame) -> DataFrame:
     """Add accuracy and class 1's precision, recall and F1. A zero denominator gives 0."""
-    metrics = {"accuracy": _ratio("tp + tn", "tp + fp + fn + tn"), **_class_metrics("tp", "fp", "fn")}
+    accuracy = _ratio("tp + tn", "tp + fp + fn + tn")
+    metrics = {"accuracy": accuracy, **_class_metrics("tp", "fp", "fn")}
     return counts.selectExpr("*", *(f"{formula} AS {name}" for name, formula in metrics.items()))
 
 
@@ -85,7 +90,7 @@ def binary_metrics(predictions: DataFrame, by: Sequence[str]) -> DataFrame:
     ).selectExpr("*", f"{_WIDE_BAND} AS wide_band")
 
     bands = ["wide_band", "narrow_band", "score"]
-    carried = [F.expr(f"sum({c}) {c}") for c in ("n_positive", "n_negative", "n_scores", "tp", "fp")]
+    carried = _sums("n_positive", "n_negative", "n_scores", "tp", "fp")
     while bands:
         order = bands.pop()
         up_to_here = F.sum("n_negative").over(Window.partitionBy(*by, *bands).orderBy(order))

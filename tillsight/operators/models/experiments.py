@@ -2,10 +2,13 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillsight.functions.numeric import as_doubles
 from tillsight.operators.balancing import class_counts, rebalance
 from tillsight.operators.metrics import CONFUSION_COUNTS, METRICS, binary_metrics
 from tillsight.operators.models.logistic import fit_logistic, score_logistic
@@ -20,13 +23,22 @@ BEST_MODEL_TYPE = "deep_boosting"
 # What stands in place of a model type for segments that cannot be trained.
 UNTRAINED = {"single_class": "N/A (Single Class)", "too_few": "N/A (Too Few)"}
 
+_SEGMENT_SIZES = {
+    "n": "count_if(copy_no = 0)",
+    "n_returned": "count_if(copy_no = 0 AND will_return = 1)",
+    "n_train": "if(status = 'ok', count_if(copy_no = 0 AND usage != 'test'), NULL)",
+    "n_fit": "if(status = 'ok', count_if(usage = 'train'), NULL)",
+    "n_test": "if(status = 'ok', count_if(usage = 'test'), NULL)",
+}
+
 
 @dataclass(frozen=True)
 class Experiment:
     """Examples that have been split, and rebalanced if wanted, so that models can be compared.
 
-    In ``rows``, ``usage`` is "train", "test", "removed" for the members of a Tomek link, or "unused"
-    throughout a segment whose ``status`` is not "ok". Synthetic rows have a ``copy_no`` above 0.
+    In ``rows``, ``usage`` is "train", "test", "removed" for the members of a Tomek link, or
+    "unused" throughout a segment whose ``status`` is not "ok". Synthetic rows have a ``copy_no``
+    above 0.
     """
 
     rows: DataFrame
@@ -42,25 +54,21 @@ class Experiment:
         by: Sequence[str] = (),
         balanced: bool | Column = False,
         settings: Settings = DEFAULTS,
-    ) -> "Experiment":
+    ) -> Self:
         """Split each segment, then rebalance its training examples alone.
 
         ``balanced`` may be a condition on the columns ``by``, to rebalance only some segments.
         """
-        doubles = [F.col(name).cast("double").alias(name) for name in features]
-        examples = examples.select(*by, "customer_id", *doubles, "will_return")
-        rows = split_examples(examples, by, settings.test_share, settings.seed).selectExpr(
-            "* EXCEPT (is_test)",
-            "CASE WHEN status != 'ok' THEN 'unused' WHEN is_test THEN 'test' ELSE 'train' END usage",
-            "0 AS copy_no",
-        )
-        rows = checkpointed(rows)
+        examples = examples.select(*by, "customer_id", *as_doubles(features), "will_return")
+        usage = "CASE WHEN status != 'ok' THEN 'unused' WHEN is_test THEN 'test' ELSE 'train' END"
+        split = split_examples(examples, by, settings.test_share, settings.seed)
+        rows = checkpointed(split.selectExpr("* EXCEPT (is_test)", f"{usage} usage", "0 copy_no"))
         if balanced is not False:
             chosen = F.lit(balanced) & (F.col("usage") == "train")
-            marks = {"status": F.lit("ok"), "usage": F.expr("if(removed, 'removed', 'train')")}
-            training = rebalance(rows.where(chosen), features, by, settings.seed).withColumns(marks)
-            others = rows.where(~chosen)
-            rows = checkpointed(training.drop("removed").unionByName(others, True))
+            training = rebalance(rows.where(chosen), features, by, settings.seed).selectExpr(
+                "* EXCEPT (removed)", "'ok' AS status", "if(removed, 'removed', 'train') AS usage"
+            )
+            rows = checkpointed(training.unionByName(rows.where(~chosen), allowMissingColumns=True))
         return cls(rows, features, by, settings.seed)
 
     def class_counts(self) -> DataFrame:
@@ -86,43 +94,29 @@ class Experiment:
 
     def results(self, model_types: Sequence[str] = MODEL_TYPES) -> DataFrame:
         """Sizes and test metrics per segment and model; one row for a segment without models."""
-        sizes = {
-            "n": "count_if(copy_no = 0)",
-            "n_returned": "count_if(copy_no = 0 AND will_return = 1)",
-            "n_train": "if(status = 'ok', count_if(copy_no = 0 AND usage != 'test'), NULL)",
-            "n_fit": "if(status = 'ok', count_if(usage = 'train'), NULL)",
-            "n_test": "if(status = 'ok', count_if(usage = 'test'), NULL)",
-        }
-        segments = self.rows.groupBy(*self.by, "status")
-        segments = segments.agg(*(F.expr(size).alias(name) for name, size in sizes.items()))
+        segment = [*self.by, "status"]
+        sizes = (F.expr(size).alias(name) for name, size in _SEGMENT_SIZES.items())
         metrics = binary_metrics(self.predictions(model_types), [*self.by, "model_type"])
-        joined = segments.join(metrics.withColumn("status", F.lit("ok")), [*self.by, "status"], "left")
-        reasons = [F.when(F.col("status") == status, text) for status, text in UNTRAINED.items()]
-        filled = joined.withColumns(
-            {
-                "model_type": F.coalesce("model_type", *reasons),
-                "accuracy": F.expr("if(status = 'single_class', 1D, accuracy)"),
-            }
+        reasons = (F.when(F.col("status") == status, text) for status, text in UNTRAINED.items())
+        return (
+            self.rows.groupBy(*segment)
+            .agg(*sizes)
+            .join(metrics.withColumn("status", F.lit("ok")), segment, "left")
+            .withColumn("model_type", F.coalesce("model_type", *reasons))
+            .withColumn("accuracy", F.expr("if(status = 'single_class', 1D, accuracy)"))
+            .select(*self.by, "model_type", *_SEGMENT_SIZES, *CONFUSION_COUNTS, *METRICS)
         )
-        return filled.select(*self.by, "model_type", *sizes, *CONFUSION_COUNTS, *METRICS)
 
     def _scored(self, model_types: Sequence[str]) -> DataFrame:
         """The real examples, with one column of probabilities per model."""
         unknown = set(model_types) - set(MODEL_TYPES)
         if unknown:
             raise ValueError(f"unknown model types: {', '.join(sorted(unknown))}")
-        trees = [name for name in model_types if name in TREE_MODELS]
-
-        def with_trees() -> DataFrame:
-            if not trees:
-                return self.rows
-            return score_with_trees(self.rows, trees, self.features, self.by, self.seed)
-
-        def logistic_models() -> DataFrame:
-            return fit_logistic(self.rows.where("usage = 'train'"), self.features, self.by)
-
+        trees = {name: TREE_MODELS[name] for name in model_types if name in TREE_MODELS}
+        with_trees = partial(score_with_trees, self.rows, trees, self.features, self.by, self.seed)
         if "logistic" in model_types:
-            rows, models = concurrently(self.rows.sparkSession, with_trees, logistic_models)
+            fit = partial(fit_logistic, self.rows.where("usage = 'train'"), self.features, self.by)
+            rows, models = concurrently(self.rows.sparkSession, with_trees, fit)
             rows = score_logistic(rows, models, self.features, self.by, output="logistic")
         else:
             rows = with_trees()

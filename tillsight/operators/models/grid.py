@@ -1,0 +1,74 @@
+"""Cutting each segment's feature space into a bounded grid of quantile bins.
+
+A cell's number holds the bins of all features, each in a few bits.
+"""
+
+from collections.abc import Sequence
+
+import numpy as np
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from tillsight.functions.numeric import log_bucket
+from tillsight.operators.lookups import join_lookup
+
+# A segment's grid has at most 2^18 cells: 64 bins for each of three features.
+CELL_BITS = 18
+MIN_BIN_BITS = 3
+MAX_BIN_BITS = 8
+BUCKETS_PER_LOG_UNIT = 256
+
+
+def with_cell(rows: DataFrame, features: Sequence[str], by: Sequence[str]) -> DataFrame:
+    """Add each row's ``cell``, in bins that hold equal shares of its segment's training rows."""
+    bits = _bits_per_feature(len(features))
+    edges = _bin_edges(rows.where("usage = 'train'"), features, by, n_bins=2**bits)
+    row_bytes = 256 + 8 * len(features) * 2**bits
+    found = join_lookup(rows, edges, by, spread_by=["customer_id"], row_bytes=row_bytes)
+
+    # A binary search among the edges, one bit at a time, which stays in generated code.
+    found = found.selectExpr("*", *(f"0 AS bin_{i}" for i in range(len(features))))
+    for step in (2**bit for bit in reversed(range(bits))):
+        moves = {
+            f"bin_{i}": f"bin_{i} + if(`{name}` > get(edges_{i}, bin_{i} + {step - 1}), {step}, 0)"
+            for i, name in enumerate(features)
+        }
+        found = found.withColumns({name: F.expr(move) for name, move in moves.items()})
+    cell = " + ".join(f"shiftleft(bin_{i}, {bits * i})" for i in range(len(features)))
+    return found.select(*rows.columns, F.expr(cell).alias("cell"))
+
+
+def bins_of(cells: np.ndarray, n_features: int) -> np.ndarray:
+    """The cells' bins, with a row per feature."""
+    bits = _bits_per_feature(n_features)
+    return (cells >> bits * np.arange(n_features)[:, None]) % 2**bits
+
+
+def _bits_per_feature(n_features: int) -> int:
+    if not 0 < n_features <= CELL_BITS // MIN_BIN_BITS:
+        raise ValueError(f"trees take from 1 to {CELL_BITS // MIN_BIN_BITS} features")
+    return min(CELL_BITS // n_features, MAX_BIN_BITS)
+
+
+def _bin_edges(
+    training: DataFrame, features: Sequence[str], by: Sequence[str], n_bins: int
+) -> DataFrame:
+    """One row per segment, with each feature's greatest value per bin as a sorted array.
+
+    Only a fine histogram is sorted, never the rows.
+    """
+    feature = Window.partitionBy(*by, "feature")
+    before = F.sum("n").over(feature.orderBy("top")) - F.col("n")
+    edges = (
+        training.select(*by, F.posexplode(F.array(*features)).alias("feature", "value"))
+        .groupBy(*by, "feature", *log_bucket("value", BUCKETS_PER_LOG_UNIT))
+        .agg(F.max("value").alias("top"), F.count("*").alias("n"))
+        .withColumn("bin", F.floor(before * n_bins / F.sum("n").over(feature)))
+        .groupBy(*by, "feature", "bin")
+        .agg(F.max("top").alias("edge"))
+    )
+    lists = (
+        F.expr(f"sort_array(collect_list(edge) FILTER (WHERE feature = {i})) AS edges_{i}")
+        for i in range(len(features))
+    )
+    return edges.groupBy(*by).agg(*lists)

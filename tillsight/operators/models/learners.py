@@ -1,0 +1,133 @@
+"""The tree learners. They see only a segment's class counts per grid cell, never its rows."""
+
+from dataclasses import dataclass
+from typing import NamedTuple
+
+import numpy as np
+
+N_TREES = 100
+LEARNING_RATE = 0.1
+
+
+class CellCounts(NamedTuple):
+    """A segment's occupied cells: their bin on each feature, and their training rows by class."""
+
+    bins: np.ndarray
+    n_rows: np.ndarray
+    n_returned: np.ndarray
+
+
+@dataclass(frozen=True)
+class Forest:
+    """Unpruned trees, each on a bootstrap draw, that try one random feature per split.
+
+    The trees are dealt out to ``parts`` tasks.
+    """
+
+    n_trees: int = N_TREES
+    parts: int = 8
+
+    def score(self, cells: CellCounts, seed: int, part: int) -> np.ndarray:
+        """What this part's trees add to the forest's mean vote."""
+        total = cells.n_rows.sum()
+        shares = np.concatenate([cells.n_returned, cells.n_rows - cells.n_returned]) / total
+        votes = np.zeros(len(cells.n_rows))
+        for tree in range(part, self.n_trees, self.parts):
+            random = np.random.default_rng([seed % 2**64, tree])
+            returned, lost = random.multinomial(total, shares).reshape(2, -1).astype(float)
+            leaf = _grow_unpruned(cells.bins, returned, returned + lost, random)
+            votes += np.bincount(leaf, returned)[leaf] / np.bincount(leaf, returned + lost)[leaf]
+        return votes / self.n_trees
+
+
+@dataclass(frozen=True)
+class Boosting:
+    """Gradient-boosted trees under log loss, whose leaves take a Newton step.
+
+    Without a penalty, splits are chosen by least squares (Friedman, 2001). With one, they use the
+    curvature too, and leaf values are shrunk by it (Chen and Guestrin, 2016).
+    """
+
+    depth: int
+    penalty: float = 0.0
+    n_trees: int = N_TREES
+    learning_rate: float = LEARNING_RATE
+
+    # Each tree needs the one before it.
+    parts = 1
+
+    def score(self, cells: CellCounts, seed: int, part: int) -> np.ndarray:
+        """The probability after all trees, starting from the training rows' return rate."""
+        rate = np.clip(cells.n_returned.sum() / cells.n_rows.sum(), 1e-12, 1 - 1e-12)
+        margin = np.full(len(cells.n_rows), np.log(rate / (1 - rate)))
+        for _ in range(self.n_trees):
+            probability = _sigmoid(margin)
+            residual = cells.n_returned - cells.n_rows * probability
+            curvature = cells.n_rows * probability * (1 - probability)
+            weight = curvature if self.penalty else cells.n_rows
+            leaf = np.zeros(len(margin), int)
+            for _ in range(self.depth):
+                leaf = 2 * leaf + _split(cells.bins, leaf, residual, weight, self.penalty)
+            damping = np.bincount(leaf, curvature) + self.penalty + 1e-12
+            margin += self.learning_rate * (np.bincount(leaf, residual) / damping)[leaf]
+        return _sigmoid(margin)
+
+
+def _grow_unpruned(
+    bins: np.ndarray, returned: np.ndarray, weight: np.ndarray, random: np.random.Generator
+) -> np.ndarray:
+    """Each cell's leaf in a tree that is split until its nodes are pure or hold one drawn cell."""
+    leaf = np.zeros(len(weight), int)
+    cells, node, n_leaves = np.arange(len(weight)), leaf.copy(), 0
+    while True:
+        leaf[cells] = n_leaves + node
+        positive, total = np.bincount(node, returned[cells]), np.bincount(node, weight[cells])
+        is_open = (0 < positive) & (positive < total) & (np.bincount(node, weight[cells] > 0) > 1)
+        if not is_open.any():
+            return leaf
+        n_leaves += len(is_open)
+        cells, node = cells[is_open[node]], (is_open.cumsum() - 1)[node[is_open[node]]]
+        # A node that cannot be split on its feature moves on unsplit, and draws another.
+        tried = bins[random.integers(len(bins), size=is_open.sum())[node], cells]
+        node = 2 * node + _split(tried[None], node, returned[cells], weight[cells], min_gain=-1)
+
+
+def _split(
+    bins: np.ndarray,
+    node: np.ndarray,
+    target: np.ndarray,
+    weight: np.ndarray,
+    penalty: float = 0.0,
+    min_gain: float = 1e-9,
+) -> np.ndarray:
+    """Split all nodes of one level: whether each cell lies above the best cut of its node.
+
+    A side is worth its squared target sum over its penalised weight, and must weigh at least 1.
+    With class counts as targets, that is the Gini criterion.
+    """
+    shape = (node.max() + 1, len(bins), bins.max() + 1)
+    slots = ((node * shape[1] + np.arange(shape[1])[:, None]) * shape[2] + bins).ravel()
+    sums, weights = (
+        np.bincount(slots, np.tile(values, shape[1]), np.prod(shape)).reshape(shape).cumsum(axis=2)
+        for values in (target, weight)
+    )
+    all_sums, all_weights = sums[..., -1:], weights[..., -1:]
+
+    def worth(side_sums: np.ndarray, side_weights: np.ndarray) -> np.ndarray:
+        return side_sums**2 / (np.maximum(side_weights, 1) + penalty)
+
+    gains = worth(sums, weights) + worth(all_sums - sums, all_weights - weights)
+    gains -= worth(all_sums, all_weights)
+    gains[(weights < 1) | (all_weights - weights < 1)] = -np.inf
+
+    nodes = np.arange(shape[0])
+    feature, cut = np.divmod(gains.reshape(len(nodes), -1).argmax(axis=1), shape[2])
+    worthwhile = gains[nodes, feature, cut] > min_gain
+    # Where empty bins follow the cut, it moves to the middle of them.
+    last_empty = (weights[nodes, feature] <= weights[nodes, feature, cut][:, None]).sum(axis=1) - 1
+    cut = np.where(worthwhile, (cut + last_empty) // 2, shape[2])
+    return bins[feature[node], np.arange(len(node))] > cut[node]
+
+
+def _sigmoid(margin: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(-margin.clip(-500, 500)))

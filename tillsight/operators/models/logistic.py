@@ -1,7 +1,7 @@
 """Logistic regression with an L2 penalty on the weights and the intercept alike.
 
 Newton's method is untroubled by unscaled features and needs about ten passes. Each pass sums the
-loss, gradient and curvature of all segments' models at once.
+loss, gradient and curvature of all segments' models at once, where MLlib would fit them one by one.
 """
 
 from collections.abc import Sequence
@@ -10,7 +10,6 @@ from functools import partial
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tillsight.operators.lookups import join_lookup
 from tillsight.operators.points import PointSet
@@ -27,22 +26,19 @@ MAX_MODELS = 50_000
 def fit_logistic(
     examples: DataFrame, features: Sequence[str] = MODEL_FEATURES, by: Sequence[str] = ()
 ) -> DataFrame:
-    """One row per segment: ``by``, ``intercept`` and ``<feature>_weight``. Save it like any table."""
+    """One row per segment: ``by``, ``intercept`` and ``<feature>_weight``. Save it as any table."""
     spark = examples.sparkSession
-    key_fields = examples.select(*by).schema.fields
     if by:
-        segments = collect_bounded(examples.select(*by).distinct(), MAX_MODELS, "segments to fit")
+        segments = sorted(collect_bounded(examples.select(*by).distinct(), MAX_MODELS, "segments"))
         rows = [(*segment, number) for number, segment in enumerate(segments)]
-        numbers = small_frame(spark, rows, StructType([*key_fields]).add("_model", "integer"))
+        numbers = small_frame(spark, rows, examples.selectExpr(*by, "0 AS model_no").schema)
         numbered = examples.join(F.broadcast(numbers), list(by))
     else:
-        segments, numbered = [()], examples.withColumn("_model", F.lit(0))
+        segments, numbered = [()], examples.withColumn("model_no", F.lit(0))
 
-    with PointSet(numbered, ["_model", "will_return", *features]) as points:
+    with PointSet(numbered, ["model_no", "will_return", *features]) as points:
         weights = _minimise(points, np.zeros((len(segments), 1 + len(features))))
-    schema = StructType([*key_fields])
-    for name in _coefficients(features):
-        schema.add(name, "double")
+    schema = examples.selectExpr(*by, *(f"0D AS {name}" for name in _coefficients(features))).schema
     return small_frame(spark, [(*s, *w) for s, w in zip(segments, weights.tolist())], schema)
 
 
@@ -87,6 +83,7 @@ def _minimise(points: PointSet, weights: np.ndarray) -> np.ndarray:
 
 
 def _newton_sums(weights: np.ndarray, block: np.ndarray) -> np.ndarray:
+    """For every model: the loss, its gradient and its flattened curvature on this block."""
     model, label = block[:, 0].astype(int), block[:, 1]
     inputs = np.vstack([np.ones(len(block)), block[:, 2:].T])
     margin = (weights[model].T * inputs).sum(axis=0)

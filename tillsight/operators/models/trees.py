@@ -1,105 +1,38 @@
 """Random forests and boosted trees, learnt from a grid of class counts.
 
 As in MLlib, each feature is first cut into quantile bins. Trees on binned features cannot tell two
-rows of one grid cell apart, so the class counts per cell hold all that any of them could learn. Spark
-reduces the rows to those counts in one aggregate. A segment has at most ``MAX_CELLS`` cells however
-many rows it has, its trees are grown from them in parallel tasks, and a join brings each cell's score
-back to its rows. No row is left out, and the data is scanned three times rather than once per level
-of every tree.
+rows of one grid cell apart, so the class counts per cell hold all that any of them could learn.
+Spark reduces the rows to those counts in one aggregate. A segment's grid is bounded however many
+rows it has; its trees are grown from it in parallel tasks, and a join brings each cell's score back
+to its rows. No row is left out, and the data is scanned three times, not once per level of a tree.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tillsight.functions.numeric import stable_sum
-from tillsight.functions.seeded import random_bits
 from tillsight.operators.lookups import join_lookup
+from tillsight.operators.models.grid import bins_of, with_cell
+from tillsight.operators.models.learners import Boosting, CellCounts, Forest
 from tillsight.operators.splitting import MODEL_FEATURES
 from tillsight.settings import SEED
 
-CELL_BITS = 18
-MAX_CELLS = 2**CELL_BITS
-MAX_BIN_BITS = 8
-# The bins' edges, and nothing else, come from a sample of this size from each segment.
-EDGE_SAMPLE = 1000
-
-N_TREES = 100
-FOREST_PARTS = 5
-
-
-@dataclass(frozen=True)
-class Grid:
-    """A segment's occupied cells: their bin on each feature, and their training rows by class."""
-
-    bins: np.ndarray
-    n_rows: np.ndarray
-    n_returned: np.ndarray
-
-
-@dataclass(frozen=True)
-class Forest:
-    """Unpruned trees, each on a bootstrap draw, that try one random feature per split."""
-
-    parts: int = FOREST_PARTS
-
-    def score(self, grid: Grid, random: np.random.Generator) -> np.ndarray:
-        """The mean vote of one part's trees."""
-        total, n_trees = grid.n_rows.sum(), N_TREES // self.parts
-        shares = np.concatenate([grid.n_returned, grid.n_rows - grid.n_returned]) / total
-        votes = np.zeros(len(grid.n_rows))
-        for _ in range(n_trees):
-            returned, lost = random.multinomial(total, shares).reshape(2, -1)
-            leaf = _grow_unpruned(grid.bins, returned, returned + lost, random)
-            votes += np.bincount(leaf, returned)[leaf] / np.bincount(leaf, returned + lost)[leaf]
-        return votes / n_trees
-
-
-@dataclass(frozen=True)
-class Boosting:
-    """Gradient-boosted trees under log loss, whose leaves take a Newton step.
-
-    Without a penalty, splits are chosen by least squares (Friedman, 2001). With one, they use the
-    curvature too, and leaf values are shrunk by it (Chen and Guestrin, 2016).
-    """
-
-    depth: int
-    penalty: float = 0.0
-    learning_rate: float = 0.1
-    parts: int = 1
-
-    def score(self, grid: Grid, random: np.random.Generator) -> np.ndarray:
-        """The probability after all trees, starting from the training rows' return rate."""
-        rate = np.clip(grid.n_returned.sum() / grid.n_rows.sum(), 1e-12, 1 - 1e-12)
-        margin = np.full(len(grid.n_rows), np.log(rate / (1 - rate)))
-        for _ in range(N_TREES):
-            probability = _sigmoid(margin)
-            residual = grid.n_returned - grid.n_rows * probability
-            curvature = grid.n_rows * probability * (1 - probability)
-            weight = curvature if self.penalty else grid.n_rows
-            leaf = np.zeros(len(margin), int)
-            for _ in range(self.depth):
-                leaf = 2 * leaf + _goes_right(grid.bins, leaf, residual, weight, self.penalty, 1e-9)
-            damping = np.bincount(leaf, curvature) + self.penalty + 1e-12
-            margin += self.learning_rate * (np.bincount(leaf, residual) / damping)[leaf]
-        return _sigmoid(margin)
-
-
 TREE_MODELS = {
     "forest": Forest(),
     "boosting": Boosting(depth=3),
     "deep_boosting": Boosting(depth=6, penalty=1.0),
 }
 
+TASKS_PER_CORE = 2
+
 
 def score_with_trees(
     rows: DataFrame,
-    model_types: Sequence[str],
+    models: Mapping[str, Forest | Boosting],
     features: Sequence[str] = MODEL_FEATURES,
     by: Sequence[str] = (),
     seed: int = SEED,
@@ -108,127 +41,52 @@ def score_with_trees(
 
     Scores are null in segments without training rows. ``rows`` is read three times.
     """
-    bits = min(CELL_BITS // len(features), MAX_BIN_BITS)
-    binned = _with_cell(rows, features, by, bits, seed)
-    cells = binned.groupBy(*by, "_cell").agg(
+    if not models:
+        return rows
+    binned = with_cell(rows, features, by)
+    cells = binned.groupBy(*by, "cell").agg(
         F.expr("count_if(usage = 'train') AS n_rows"),
         F.expr("count_if(usage = 'train' AND will_return = 1) AS n_returned"),
     )
+    scores = _score_cells(cells, models, len(features), by, seed)
+    joined = join_lookup(binned, scores, [*by, "cell"], spread_by=["customer_id"], row_bytes=96)
+    return joined.select(*rows.columns, *models)
 
-    def fit(task: pa.Table) -> pa.Table:
-        task = task.sort_by("_cell")
-        cell, n_rows, n_returned = (np.asarray(task[c]) for c in ("_cell", "n_rows", "n_returned"))
-        bins = (cell >> bits * np.arange(len(features))[:, None]) % 2**bits
-        model = TREE_MODELS[task["model_type"][0].as_py()]
-        random = np.random.default_rng([seed % 2**64, task["part"][0].as_py()])
-        scores = pa.nulls(len(task), pa.float64())
-        if n_rows.any():
-            scores = pa.array(model.score(Grid(bins, n_rows, n_returned), random) / model.parts)
-        return task.select([*by, "_cell", "model_type"]).append_column("score", scores)
-
-    parts = [f"'{name}', {part}" for name in model_types for part in range(TREE_MODELS[name].parts)]
-    task_key = [*by, "model_type", "part"]
-    schema = StructType(cells.schema.fields[:-2]).add("model_type", "string").add("score", "double")
-    shares = (
-        cells.selectExpr("*", f"stack({len(parts)}, {', '.join(parts)}) AS (model_type, part)")
-        .repartition(4 * rows.sparkSession.sparkContext.defaultParallelism, *task_key)
-        .groupBy(*task_key)
-        .applyInArrow(fit, schema)
-    )
-    totals = [
-        F.round(stable_sum(F.when(F.col("model_type") == name, F.col("score"))), 12).alias(name)
-        for name in model_types
-    ]
-    scores = shares.groupBy(*by, "_cell").agg(*totals)
-    joined = join_lookup(binned, scores, [*by, "_cell"], spread_by=["customer_id"], row_bytes=96)
-    return joined.select(*rows.columns, *model_types)
 
-
-def _with_cell(
-    rows: DataFrame, features: Sequence[str], by: Sequence[str], bits: int, seed: int
+def _score_cells(
+    cells: DataFrame,
+    models: Mapping[str, Forest | Boosting],
+    n_features: int,
+    by: Sequence[str],
+    seed: int,
 ) -> DataFrame:
-    """Add ``_cell``, which holds in ``bits`` bits per feature the number of edges below its value."""
-    draw = random_bits(seed, "bin edges", "customer_id", *features)
-    place = F.row_number().over(Window.partitionBy(*by).orderBy(draw))
-    training = rows.where("usage = 'train'").withColumn("_place", place)
-    levels = f"array({', '.join(f'{i / 2**bits}D' for i in range(1, 2**bits))})"
-    edges = [f"_edges_{i}" for i in range(len(features))]
-    quantiles = [f"array_distinct(percentile(`{f}`, {levels})) AS {e}" for f, e in zip(features, edges)]
-    sample = training.where(F.col("_place") <= EDGE_SAMPLE)
-    lookup = sample.groupBy(*by).agg(*map(F.expr, quantiles))
-    row_bytes = 256 + 8 * len(features) * 2**bits
-    found = join_lookup(rows, lookup, by, spread_by=["customer_id"], row_bytes=row_bytes)
-
-    # A binary search, one bit at a time, which stays in generated code.
-    found = found.withColumns({f"_bin_{i}": F.lit(0) for i in range(len(features))})
-    for step in (2**bit for bit in reversed(range(bits))):
-        found = found.withColumns(
-            {
-                f"_bin_{i}": F.expr(
-                    f"_bin_{i} + if(get({edges[i]}, _bin_{i} + {step - 1}) < `{name}`, {step}, 0)"
-                )
-                for i, name in enumerate(features)
-            }
-        )
-    cell = " + ".join(f"shiftleft(_bin_{i}, {bits * i})" for i in range(len(features)))
-    return found.select(*rows.columns, F.expr(cell).alias("_cell"))
-
-
-def _grow_unpruned(
-    bins: np.ndarray, returned: np.ndarray, weight: np.ndarray, random: np.random.Generator
-) -> np.ndarray:
-    """Each cell's leaf in a tree that is split until its nodes are pure or hold one drawn cell."""
-    leaf = np.zeros(len(weight), int)
-    cells, node, n_leaves = np.arange(len(weight)), leaf.copy(), 0
-    while True:
-        leaf[cells] = n_leaves + node
-        positive, total = np.bincount(node, returned[cells]), np.bincount(node, weight[cells])
-        is_open = (0 < positive) & (positive < total) & (np.bincount(node, weight[cells] > 0) > 1)
-        if not is_open.any():
-            return leaf
-        n_leaves += len(is_open)
-        cells, node = cells[is_open[node]], (is_open.cumsum() - 1)[node[is_open[node]]]
-        # A node that cannot be split on its feature moves on unsplit, and draws another.
-        tried = bins[random.integers(len(bins), size=is_open.sum())[node], cells]
-        node = 2 * node + _goes_right(tried[None], node, returned[cells], weight[cells], 0.0, -1.0)
-
-
-def _goes_right(
-    bins: np.ndarray,
-    node: np.ndarray,
-    target: np.ndarray,
-    weight: np.ndarray,
-    penalty: float,
-    min_gain: float,
-) -> np.ndarray:
-    """Split all nodes of one level: whether each cell falls on the upper side of its node's best cut.
-
-    A side is worth its squared target sum over its penalised weight, and must weigh at least 1. With
-    class counts as targets, that is the Gini criterion.
-    """
-    shape = (node.max() + 1, len(bins), bins.max() + 1)
-    slots = ((node * shape[1] + np.arange(shape[1])[:, None]) * shape[2] + bins).ravel()
-    sums, weights = (
-        np.bincount(slots, np.tile(values, shape[1]), np.prod(shape)).reshape(shape).cumsum(axis=2)
-        for values in (target, weight)
+    """Each cell's score under every model. A *fit* is one part of one model of one segment."""
+    fits = [(name, part) for name, model in models.items() for part in range(model.parts)]
+
+    def run_fit(counts: pa.Table) -> pa.Table:
+        counts = counts.sort_by("cell")
+        cell, n_rows, n_returned = (np.asarray(counts[c]) for c in ("cell", "n_rows", "n_returned"))
+        name, part = fits[counts["fit"][0].as_py()]
+        score = pa.nulls(len(counts), pa.float64())
+        if n_rows.any():
+            grid = CellCounts(bins_of(cell, n_features), n_rows, n_returned)
+            score = models[name].score(grid, seed, part)
+        named = counts.select([*by, "cell"]).append_column("model", pa.repeat(name, len(counts)))
+        return named.append_column("score", [score])
+
+    def total(name: str) -> Column:
+        parts = F.when(F.col("model") == name, F.col("score"))
+        return F.round(stable_sum(parts), 12).alias(name)
+
+    tasks = TASKS_PER_CORE * cells.sparkSession.sparkContext.defaultParallelism
+    task = F.pmod(F.hash(F.lit(0), *by) % tasks + F.col("fit"), F.lit(tasks))
+    schema = cells.selectExpr(*by, "cell", "string(NULL) model", "double(NULL) score").schema
+    return (
+        cells.withColumn("fit", F.explode(F.sequence(F.lit(0), F.lit(len(fits) - 1))))
+        .withColumn("task", task)
+        .repartitionById(tasks, "task")
+        .groupBy("task", "fit", *by)
+        .applyInArrow(run_fit, schema)
+        .groupBy(*by, "cell")
+        .agg(*map(total, models))
     )
-    all_sums, all_weights = sums[..., -1:], weights[..., -1:]
-
-    def worth(side_sums: np.ndarray, side_weights: np.ndarray) -> np.ndarray:
-        return side_sums**2 / (np.maximum(side_weights, 1) + penalty)
-
-    gains = worth(sums, weights) + worth(all_sums - sums, all_weights - weights)
-    gains -= worth(all_sums, all_weights)
-    gains[(weights < 1) | (all_weights - weights < 1)] = -np.inf
-
-    nodes = np.arange(shape[0])
-    feature, cut = np.divmod(gains.reshape(len(nodes), -1).argmax(axis=1), shape[2])
-    worthwhile = gains[nodes, feature, cut] > min_gain
-    # Where empty bins follow the cut, it moves to the middle of them.
-    last_empty = (weights[nodes, feature] <= weights[nodes, feature, cut][:, None]).sum(axis=1) - 1
-    cut = np.where(worthwhile, (cut + last_empty) // 2, shape[2])
-    return bins[feature[node], np.arange(len(node))] > cut[node]
-
-
-def _sigmoid(margin: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(-margin.clip(-500, 500)))

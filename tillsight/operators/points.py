@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Callable, Iterator, Sequence
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -11,6 +12,7 @@ from pyspark.sql.types import StructType
 from tillsight.functions.seeded import random_fraction
 from tillsight.runtime import task_count
 
+# Maps a matrix of points to an array of sums whose shape does not depend on the points.
 Statistic = Callable[[np.ndarray], np.ndarray]
 
 # With more partial sums than this, an extra stage adds them up before they are collected.
@@ -22,9 +24,9 @@ _PACKED = StructType().add("values", "binary")
 class PointSet:
     """The coordinates of ``frame``, cached across the executors as dense numpy blocks.
 
-    An iteration sends its small model out with the tasks and gets one array of sums back, so neither
-    the plan nor the lineage grows. Lost blocks are rebuilt from ``frame``. Use it in a ``with``
-    statement, which frees the cache.
+    An iteration sends its small model out with the tasks and gets one array of sums back, so it
+    needs no shuffle and the plan does not grow. Lost blocks are rebuilt from ``frame``. Use it in a
+    ``with`` statement, which frees the cache.
     """
 
     def __init__(self, frame: DataFrame, columns: Sequence[str], key: str = "customer_id") -> None:
@@ -33,10 +35,11 @@ class PointSet:
         self.key = key
         self.count = frame.count()
         self._tasks = task_count(frame.sparkSession, self.count)
-        spread = frame.select(*columns).repartition(self._tasks)
-        self._blocks = spread.mapInArrow(_pack_blocks, _PACKED)
+        # Hashing and sorting fix the order of summation, whatever order the rows come in.
+        spread = frame.repartition(self._tasks, key, *columns).sortWithinPartitions(*columns)
+        self._blocks = spread.select(*columns).mapInArrow(_pack_blocks, _PACKED)
 
-    def __enter__(self) -> "PointSet":
+    def __enter__(self) -> Self:
         self._blocks.persist()
         return self
 
@@ -44,7 +47,7 @@ class PointSet:
         self._blocks.unpersist()
 
     def total(self, statistic: Statistic) -> np.ndarray:
-        """Sum ``statistic`` over all blocks. It maps a matrix of points to an array of fixed shape."""
+        """Sum ``statistic`` over all points, in one pass."""
         width = len(self.columns)
         zero = statistic(np.empty((0, width))).astype(float)
         sums = _summed(self._blocks, lambda values: statistic(values.reshape(width, -1).T))
@@ -52,13 +55,12 @@ class PointSet:
             sums = _summed(sums.repartition(math.isqrt(self._tasks)), lambda values: values)
         return sum((np.frombuffer(row[0]).reshape(zero.shape) for row in sums.collect()), zero)
 
-    def sample(self, size: int, seed: int, purpose: str) -> tuple[list, np.ndarray]:
-        """The keys and coordinates of a repeatable uniform sample of at most ``size`` points."""
+    def sample(self, size: int, seed: int, purpose: str) -> np.ndarray:
+        """A repeatable uniform sample of ``size`` points, or all if there are fewer."""
         draw = random_fraction(seed, purpose, self.key)
         likely = self.frame.where(draw * self.count < 2 * size + 100)
-        rows = likely.select(self.key, *self.columns).orderBy(draw, self.key).limit(size).collect()
-        points = np.array([row[1:] for row in rows], float).reshape(-1, len(self.columns))
-        return [row[0] for row in rows], points
+        rows = likely.orderBy(draw, self.key).select(*self.columns).limit(size).collect()
+        return np.array(list(map(tuple, rows)), float).reshape(-1, len(self.columns))
 
 
 def _pack(values: np.ndarray) -> pa.RecordBatch:
@@ -71,6 +73,8 @@ def _pack_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _summed(packed: DataFrame, statistic: Statistic) -> DataFrame:
+    """One packed sum of ``statistic`` for each partition that has any blocks."""
+
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         arrays = (np.frombuffer(cell.as_buffer()) for batch in batches for cell in batch.column(0))
         total = sum(map(statistic, arrays))

@@ -44,7 +44,7 @@ def sizes(members: DataFrame) -> DataFrame:
 def centroids(
     members: DataFrame, features: Sequence[str], n_customers: int, *extra: Column
 ) -> DataFrame:
-    """Each segment's mean features, size, share of all customers, return rate and ``extra`` sums."""
+    """Each segment's mean features, size, share of all customers, return rate and ``extra``."""
     return members.groupBy(*SEGMENT).agg(
         *(F.avg(name).alias(name) for name in features),
         F.count("*").alias("n"),

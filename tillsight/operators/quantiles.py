@@ -3,7 +3,7 @@
 Spark's ``percentile`` keeps every distinct value in one aggregation buffer. Here a histogram with
 logarithmic buckets tells which bucket holds each wanted rank, and only those buckets are cut finer
 until the rank's value is known. Each pass is a scan with a map-side aggregate whose size does not
-depend on the number of rows. Prices and counts need one or two passes, and no column more than five.
+depend on the number of rows. Prices and counts need one or two passes, and no column over five.
 """
 
 import math
@@ -14,10 +14,10 @@ from dataclasses import dataclass, field
 from itertools import accumulate
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillsight.functions.numeric import all_finite, double_sql
+from tillsight.functions.numeric import all_finite, double_sql, log_bucket
 
 BUCKETS_PER_LOG_UNIT = 64
 SUBDIVISIONS = 4096
@@ -67,7 +67,7 @@ def order_statistics(
     frame: DataFrame, columns: Sequence[str], probabilities: Sequence[float]
 ) -> dict[str, OrderStatistics]:
     """The order statistics of each column's finite values that these percentiles need."""
-    coarse = ["signum(value)", f"floor(ln(abs(value)) * {BUCKETS_PER_LOG_UNIT})"]
+    coarse = log_bucket("value", BUCKETS_PER_LOG_UNIT)
     histograms = _histograms(frame, [f"double(`{name}`)" for name in columns], coarse)
 
     found: dict[str, OrderStatistics] = {}
@@ -106,17 +106,17 @@ def _subdivide(frame: DataFrame, ranges: Sequence[_Range]) -> list[list[_Bucket]
     ]
     low, high = (f"array({', '.join(bounds)})[series]" for bounds in (lows, highs))
     part = f"floor((value - {low}) / ({high} - {low}) * {SUBDIVISIONS})"
-    return _histograms(frame, values, [part])
+    return _histograms(frame, values, [F.expr(part)])
 
 
 def _histograms(
-    frame: DataFrame, values: Sequence[str], bucket_keys: Sequence[str]
+    frame: DataFrame, values: Sequence[str], bucket_keys: Sequence[Column]
 ) -> list[list[_Bucket]]:
     """The sorted, non-empty buckets of several value expressions, from a single scan."""
     rows = (
         frame.selectExpr(f"posexplode(array({', '.join(values)})) AS (series, value)")
         .where(all_finite(["value"]))
-        .groupBy("series", *map(F.expr, bucket_keys))
+        .groupBy("series", *bucket_keys)
         .agg(F.min("value"), F.max("value"), F.count("*"))
         .collect()
     )

@@ -44,9 +44,7 @@ def with_period(lines: DataFrame, cutoff: Column) -> DataFrame:
 def period_summary(lines: DataFrame, cutoff: Column) -> DataFrame:
     """The extent of each period of ``with_period``."""
     per_invoice = lines.groupBy("period_name", "customer_id", "invoice").agg(
-        F.count("*").alias("n_lines"),
-        F.min("invoice_ts").alias("first_ts"),
-        F.max("invoice_ts").alias("last_ts"),
+        F.count("*").alias("n_lines"), *_first_and_last()
     )
     return per_invoice.groupBy("period_name").agg(
         cutoff.alias("cutoff_ts"),
@@ -58,18 +56,34 @@ def period_summary(lines: DataFrame, cutoff: Column) -> DataFrame:
     )
 
 
-def customer_totals(lines: DataFrame) -> DataFrame:
-    """Each customer's first and last purchase time, distinct invoices and money spent."""
-    return lines.groupBy("customer_id").agg(
-        F.min("invoice_ts").alias("first_ts"),
-        F.max("invoice_ts").alias("last_ts"),
-        F.count_distinct("invoice").alias("frequency"),
+def customer_totals(lines: DataFrame, cutoff: Column | None = None) -> DataFrame:
+    """Each customer's first and last purchase time, distinct invoices and money spent.
+
+    With a ``cutoff``, the same scan also gives these figures as they stood before it.
+    """
+    observed = F.lit(False) if cutoff is None else F.col("invoice_ts") < cutoff
+    invoices = lines.groupBy("customer_id", "invoice").agg(
+        *_first_and_last(),
         stable_sum(F.col("total_price")).alias("monetary"),
+        F.max(F.when(observed, F.col("invoice_ts"))).alias("last_ts_past"),
+        stable_sum(F.when(observed, F.col("total_price"))).alias("monetary_past"),
     )
+    overall = [
+        F.min("first_ts").alias("first_ts"),
+        F.max("last_ts").alias("last_ts"),
+        F.count("invoice").alias("frequency"),
+        stable_sum(F.col("monetary")).alias("monetary"),
+    ]
+    past = [
+        F.max("last_ts_past").alias("last_ts_past"),
+        F.expr("count(invoice) FILTER (WHERE last_ts_past IS NOT NULL) AS frequency_past"),
+        stable_sum(F.col("monetary_past")).alias("monetary_past"),
+    ]
+    return invoices.groupBy("customer_id").agg(*overall, *([] if cutoff is None else past))
 
 
 def with_recency_and_interval(totals: DataFrame, as_of: Column | None = None) -> DataFrame:
-    """Add ``recency`` and ``t``, the mean days between purchases or, for one purchase, the recency.
+    """Add ``recency`` and ``t``, the mean days between purchases or, for just one, the recency.
 
     Recency is measured to ``as_of``, by default a day after the last purchase of any customer.
     Finding that reads ``totals`` an extra time, so pass a saved table.
@@ -82,29 +96,26 @@ def with_recency_and_interval(totals: DataFrame, as_of: Column | None = None) ->
     return totals.withColumns({"recency": recency, "t": interval.otherwise(recency)})
 
 
-def customer_features(lines: DataFrame) -> DataFrame:
-    """The four features of every customer, from lines with ``invoice_ts`` and ``total_price``."""
-    totals = checkpointed(customer_totals(lines))
+def customer_features(totals: DataFrame) -> DataFrame:
+    """The four features of every customer, from saved ``customer_totals``."""
     return with_recency_and_interval(totals).select("customer_id", *FEATURES)
 
 
-def repurchase_examples(lines: DataFrame, cutoff: Column, as_of: Column | None = None) -> DataFrame:
-    """Features from the lines before the cutoff, and whether the customer bought again after it.
+def repurchase_examples(totals: DataFrame, as_of: Column | None = None) -> DataFrame:
+    """The features before the cutoff of saved ``customer_totals``, and who bought again after it.
 
     Customers first seen after the cutoff have no row. Recency is measured to ``as_of``, by default
     a day after the last observed purchase of any customer.
     """
-    observed = F.col("invoice_ts") < cutoff
-    past = {name: F.when(observed, F.col(name)) for name in ("invoice", "invoice_ts", "total_price")}
-    totals = lines.groupBy("customer_id").agg(
-        F.min(past["invoice_ts"]).alias("first_ts"),
-        F.max(past["invoice_ts"]).alias("last_ts"),
-        F.count_distinct(past["invoice"]).alias("frequency"),
-        stable_sum(past["total_price"]).alias("monetary_past"),
-        F.max((~observed).cast("int")).alias("will_return"),
+    past = totals.where("last_ts_past IS NOT NULL").selectExpr(
+        "customer_id",
+        "first_ts",
+        "last_ts_past AS last_ts",
+        "frequency_past AS frequency",
+        "monetary_past",
+        "int(last_ts > last_ts_past) AS will_return",
     )
-    totals = checkpointed(totals.where("last_ts IS NOT NULL"))
-    examples = with_recency_and_interval(totals, as_of)
+    examples = with_recency_and_interval(past, as_of)
     return examples.select("customer_id", *PAST_FEATURES, "will_return")
 
 
@@ -113,10 +124,7 @@ def class_balance(lines: DataFrame, windows: Sequence[int]) -> DataFrame:
 
     Only a customer's first and last purchase matter, so repeated lines need not be removed first.
     """
-    spans = lines.groupBy("customer_id").agg(
-        F.min("invoice_ts").alias("first_ts"), F.max("invoice_ts").alias("last_ts")
-    )
-    spans = checkpointed(spans.drop("customer_id"))
+    spans = checkpointed(lines.groupBy("customer_id").agg(*_first_and_last()).drop("customer_id"))
     end = wall_clock(latest(spans, "last_ts"))
 
     def counts(days: int) -> Column:
@@ -134,3 +142,7 @@ def class_balance(lines: DataFrame, windows: Sequence[int]) -> DataFrame:
         .withColumn("class_share", F.try_divide("n_customers", "observed"))
         .drop("observed", "lost")
     )
+
+
+def _first_and_last() -> list[Column]:
+    return [F.min("invoice_ts").alias("first_ts"), F.max("invoice_ts").alias("last_ts")]

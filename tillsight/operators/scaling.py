@@ -3,6 +3,7 @@
 import math
 from collections.abc import Sequence
 from dataclasses import astuple, dataclass
+from typing import Self
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,20 +27,22 @@ class FeatureScale:
     deviation: float
 
     def capped(self) -> Column:
+        """The feature between its limits."""
         return clamp(F.col(self.feature), self.low, self.high)
 
     def z_score(self) -> Column:
+        """The capped feature in deviations from its mean."""
         return (self.capped() - self.mean) / (self.deviation or 1.0)
 
 
 @dataclass(frozen=True)
 class Scaler:
-    """Caps features and turns them into z-scores. A feature that is constant once capped gives 0."""
+    """Caps features and turns them into z-scores. One that is constant once capped gives 0."""
 
     scales: tuple[FeatureScale, ...]
 
     @classmethod
-    def fit(cls, frame: DataFrame, features: Sequence[str]) -> "Scaler":
+    def fit(cls, frame: DataFrame, features: Sequence[str]) -> Self:
         """Learn limits, means and deviations from rows whose features are all finite."""
         limits = fit_limits(frame, features)
         moments = frame.agg(*(_moments(name, limits[name]) for name in features)).first()
@@ -53,10 +56,15 @@ class Scaler:
             scales.append(FeatureScale(name, bounds.low, bounds.high, mean, deviation))
         return cls(tuple(scales))
 
+    @property
+    def features(self) -> list[str]:
+        """The names of the columns that it scales."""
+        return [scale.feature for scale in self.scales]
+
     @property
     def columns(self) -> list[str]:
         """The names of the z-score columns."""
-        return [f"{scale.feature}_z" for scale in self.scales]
+        return [f"{name}_z" for name in self.features]
 
     @property
     def has_seen_rows(self) -> bool:
@@ -75,7 +83,7 @@ class Scaler:
         return small_frame(spark, [(i, *astuple(s)) for i, s in enumerate(self.scales)], schema)
 
     @classmethod
-    def from_frame(cls, frame: DataFrame) -> "Scaler":
+    def from_frame(cls, frame: DataFrame) -> Self:
         """The scaler that ``to_frame`` saved."""
         rows = sorted(collect_bounded(frame, MAX_FEATURES, "scaled features"))
         return cls(tuple(FeatureScale(*row[1:]) for row in rows))
@@ -93,7 +101,7 @@ def _moments(name: str, limits: Limits) -> Column:
 
 
 def principal_components(frame: DataFrame, columns: Sequence[str], count: int = 2) -> DataFrame:
-    """Add the projections ``pc1``, ``pc2``, ... and their shares of the variance, ``explained_1``, ...
+    """Add the projections ``pc1``, ``pc2`` and so on, and each one's ``explained_<n>`` variance.
 
     Each component is signed so that its largest entry is positive, which makes runs comparable.
     """

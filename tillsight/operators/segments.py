@@ -1,7 +1,7 @@
 """Joining customers to their segments.
 
-*Assignments* are rows of ``customer_id``, ``scheme`` and ``segment_id``. They may be repeated, and a
-null segment means that the customer is unassigned in that scheme.
+*Assignments* are rows of ``customer_id``, ``scheme`` and ``segment_id``. They may be repeated, and
+a null segment means that the customer is unassigned in that scheme.
 """
 
 from collections.abc import Sequence

@@ -57,14 +57,14 @@ def smaller_class() -> Column:
 
 
 def with_split_sizes(counted: DataFrame, test_share: float = TEST_SHARE) -> DataFrame:
-    """From ``n`` and ``n_returned``, add ``status`` and, if that is "ok", ``n_train`` and ``n_test``.
+    """From ``n`` and ``n_returned``, add ``status`` and, if "ok", ``n_train`` and ``n_test``.
 
     A segment can be split only if both classes have two examples; otherwise it is "single_class" or
     "too_few". The test share is rounded up, but leaves each class a training example.
     """
     if not 0 < test_share < 1:
         raise ValueError("the test share must lie between 0 and 1")
-    # As a fraction, because in floating point a fifth of 15 rounds up to 4.
+    # As a fraction, because in floating point 7% of 100 is a little over 7.
     top, bottom = Fraction(test_share).limit_denominator(1_000_000).as_integer_ratio()
     wanted = F.expr(f"least((n * {top} + {bottom - 1}) DIV {bottom}, n - 2)")
     smaller = smaller_class()

@@ -15,7 +15,7 @@ DESCRIBED_PERCENTILES = (5, 25, 50, 75, 95, 99)
 # A value less than this many bin widths below an edge is on it.
 EDGE_TOLERANCE = 1e-9
 
-# The density is summed from cells an eighth of a bandwidth wide. With this many terms of each cell's
+# The density is summed from cells an eighth of a bandwidth wide. With this many terms of a cell's
 # series, and cells up to this many bandwidths away, the error is below that of rounding.
 CELLS_PER_BANDWIDTH = 8
 SERIES_TERMS = 14
@@ -49,7 +49,7 @@ def _long(frame: DataFrame, features: Sequence[str]) -> DataFrame:
 
 
 def skew_and_kurtosis(frame: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Skewness and excess kurtosis, without and with bias correction; null for constant features."""
+    """Skewness and excess kurtosis, without and with bias correction; null if constant."""
     rows = [
         {
             "feature": name,

@@ -1,4 +1,4 @@
-"""Jobs that segment a table of customer features, or judge and maintain given segments."""
+"""Jobs that segment a table of customer features, or assess and maintain given segments."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,10 +34,14 @@ def _covered_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return segments.members(scaled_customers(spark, data_dir), segment_assignments(spark, data_dir))
 
 
-def _report_silhouette(method: str, labelled: DataFrame) -> None:
-    members = labelled.withColumns({"scheme": F.lit(method), "segment_id": F.col("cluster")})
-    means = silhouette.estimated_silhouettes(members, Z_SCORES)
-    report("Mean silhouette", means)
+def _silhouettes(labelled: DataFrame) -> DataFrame:
+    members = labelled.withColumns({"scheme": F.lit("fitted"), "segment_id": F.col("cluster")})
+    return silhouette.estimated_silhouettes(members, Z_SCORES).selectExpr(
+        "int(segment_id) AS cluster",
+        "n_customers",
+        "segment_silhouette AS cluster_silhouette",
+        "scheme_silhouette AS mean_silhouette",
+    )
 
 
 def kmeans_segments(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -45,7 +49,7 @@ def kmeans_segments(spark: SparkSession, data_dir: str, settings: Settings = DEF
     with _points(spark, data_dir) as points:
         fit = kmeans.fit_kmeans(points, settings.n_clusters, settings.seed)
     labelled = fit.label(points.frame, Z_SCORES)
-    _report_silhouette("K-Means", labelled)
+    report("Silhouettes of k-means", _silhouettes(labelled))
     return labelled.select("customer_id", "cluster", "distance")
 
 
@@ -58,12 +62,22 @@ def elbow_select_k(spark: SparkSession, data_dir: str, settings: Settings = DEFA
     return small_frame(spark, rows if points.count else [], schema)
 
 
+def elbow_silhouettes(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Check the k that the elbow suggests, by the size and mean silhouette of each cluster."""
+    with _points(spark, data_dir) as points:
+        k = kmeans.find_elbow(points, fallback=settings.n_clusters, seed=settings.seed).chosen
+        labelled = kmeans.fit_kmeans(points, k, settings.seed).label(points.frame, Z_SCORES)
+    return _silhouettes(labelled).select(F.lit(k).alias("k"), "*")
+
+
 def fuzzy_segments(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Segment customers into overlapping clusters, with memberships and partition coefficient."""
     with _points(spark, data_dir) as points:
         fit = FuzzyCMeans().fit(points, settings.n_clusters, settings.seed)
     labelled = fit.label(points.frame, Z_SCORES).withColumn("fpc", F.lit(fit.partition_coefficient))
-    _report_silhouette("Fuzzy C-Means", labelled)
+    report("Silhouettes of fuzzy c-means", _silhouettes(labelled))
     return labelled.select("customer_id", "cluster", "membership", "fpc")
 
 
@@ -90,7 +104,7 @@ def spectral_segments(
     points = _points(spark, data_dir)
     labels = spectral_labels(points, settings.n_clusters, settings.graph_neighbours, settings.seed)
     labelled = checkpointed(points.frame.join(labels, "customer_id"))
-    _report_silhouette("Spectral", labelled)
+    report("Silhouettes of spectral clustering", _silhouettes(labelled))
     return labelled.select("customer_id", "cluster")
 
 
@@ -99,7 +113,7 @@ def meanshift_bandwidth(
 ) -> DataFrame:
     """Estimate the mean-shift bandwidth from a random sample of 500 customers."""
     points = _points(spark, data_dir)
-    found = meanshift.estimate_bandwidth(points, settings.bandwidth_quantile, seed=settings.seed)
+    found = meanshift.estimate_bandwidth(points, settings.bandwidth_quantile, settings.seed)
     rows = [(points.count, found.n_sample, found.n_neighbours, found.value)]
     schema = "n_points bigint, n_sample int, n_neighbours int, bandwidth double"
     return small_frame(spark, rows if points.count else [], schema)
@@ -110,17 +124,17 @@ def meanshift_segments(
 ) -> DataFrame:
     """Segment customers by mean shift, which finds the number of clusters by itself."""
     with _points(spark, data_dir) as points:
-        width = meanshift.estimate_bandwidth(points, settings.bandwidth_quantile, seed=settings.seed)
-        fit = meanshift.fit_meanshift(points, width.value)
+        found = meanshift.estimate_bandwidth(points, settings.bandwidth_quantile, settings.seed)
+        fit = meanshift.fit_meanshift(points, found.value)
     log.info("Mean shift found %d clusters with bandwidth %.4f", len(fit.modes), fit.bandwidth)
     labelled = checkpointed(fit.label(points.frame, Z_SCORES))
-    _report_silhouette("MeanShift", labelled)
+    report("Silhouettes of mean shift", _silhouettes(labelled))
     bandwidth = F.lit(fit.bandwidth).alias("bandwidth")
     return fit.with_mode(labelled).select("customer_id", "cluster", "mode_z", bandwidth)
 
 
 def silhouette_per_customer(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how well each customer fits their segment, by the exact silhouette in every scheme."""
+    """Measure by the exact silhouette how well each customer fits their segment in each scheme."""
     return silhouette.exact_silhouettes(_covered_points(spark, data_dir), Z_SCORES)
 
 
@@ -147,7 +161,7 @@ def fuzzy_membership(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def kmeans_refit_centres(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Refit k-means from the stored centres, so that segments follow the data and keep their ids."""
+    """Refit k-means from the stored centres: segments follow the data and keep their ids."""
     centres, rows = stored_centres(spark, data_dir), []
     if centres.ids:
         with _points(spark, data_dir) as points:
@@ -172,7 +186,7 @@ def segment_migration(
 ) -> DataFrame:
     """Count how customers moved between the stored centres during the forecast window."""
     purchases = Purchases.read(spark, data_dir, settings.forecast_days)
-    present, earlier = purchases.features_and_examples()
+    present, earlier = purchases.features, purchases.examples
     scaler = Scaler.fit(present, rfmt.FEATURES)
     earlier = scaler.transform(earlier.withColumnRenamed("monetary_past", "monetary"))
     return stored_centres(spark, data_dir).migration(earlier, scaler.transform(present))

@@ -15,14 +15,14 @@ COMPARED_WINDOWS = (30, 60, 90, 180)
 
 def rfmt_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Save each customer's recency, frequency, monetary value and purchase interval."""
-    features = Purchases.read(spark, data_dir).features()
+    features = Purchases.read(spark, data_dir).features
     return Outputs(spark, output_dir).export("rfmt_features", features)
 
 
 def temporal_split(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Save the lines of the observation period and the forecast window apart, and summarise both."""
+    """Save the lines of the observation period and the forecast window apart; summarise both."""
     raw = read_table(spark, data_dir, "invoice_lines")
     cutoff = rfmt.forecast_cutoff(valid_lines(raw), settings.forecast_days)
     lines = rfmt.with_period(clean_lines(raw), cutoff)
@@ -34,16 +34,15 @@ def repurchase_targets(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Build features from the observation period, and label who buys in the forecast window."""
-    return Purchases.read(spark, data_dir, settings.forecast_days).examples()
+    return Purchases.read(spark, data_dir, settings.forecast_days).examples
 
 
 def repurchase_targets_at_cutoff(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Build the labelled table with recency measured to the cutoff, not to anyone's last purchase."""
+    """Build the labelled table with recency measured to the cutoff, not to the last purchase."""
     purchases = Purchases.read(spark, data_dir, settings.forecast_days)
-    cutoff = purchases.cutoff
-    return rfmt.repurchase_examples(purchases.capped, cutoff, as_of=cutoff).drop("t")
+    return rfmt.repurchase_examples(purchases.totals, as_of=purchases.cutoff).drop("t")
 
 
 def target_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +53,8 @@ def target_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_rfmt(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Bring the stored customer features up to date with the feed, keeping the capping limits."""
-    store = CustomerStore(spark, Outputs(spark, output_dir).path("customer_store"))
+    outputs = Outputs(spark, output_dir)
+    store = CustomerStore(spark, outputs.path("customer_store"))
     store.initialise(read_table(spark, data_dir, "invoice_lines"))
     store.update(read_table(spark, data_dir, "invoice_feed"))
-    return store.read().select("customer_id", *rfmt.FEATURES, "change_type")
+    return outputs.save("current_features", store.features())

@@ -4,10 +4,10 @@ from collections.abc import Sequence
 from dataclasses import replace
 from itertools import product
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillsight.operators import comparison, profiles, statistics
+from tillsight.operators import comparison, statistics
 from tillsight.operators.clustering.segmentation import METHOD_NAMES
 from tillsight.operators.comparison import GLOBAL, LONG_NAMES
 from tillsight.operators.models.experiments import BEST_MODEL_TYPE, MODEL_TYPES, Experiment
@@ -20,7 +20,6 @@ from tillsight.plans.study import (
     PAST_MODEL_FEATURES,
     Study,
     pooled_confusion,
-    save_clustered_customers,
     save_global_results,
     save_segment_results,
 )
@@ -31,6 +30,12 @@ from tillsight.sources.exports import SEPARATOR, accepted_lines
 from tillsight.sources.outputs import Outputs
 from tillsight.sources.tables import table_path
 
+APPROACHES = (
+    LONG_NAMES.global_plain,
+    LONG_NAMES.global_balanced,
+    *(name + LONG_NAMES.suffix for name in MODELLED_METHODS.values()),
+)
+
 
 def run_study(
     spark: SparkSession,
@@ -46,8 +51,8 @@ def run_study(
         paths: The export files; see ``read_export_lines``.
         separator: The character between their fields.
         output_dir: Where the tables are saved.
-        settings: The seed, the forecast days and so on. The number of clusters is chosen at the elbow,
-            with ``n_clusters`` as the fallback.
+        settings: The seed, the forecast days and so on. The number of clusters is chosen at the
+            elbow, with ``n_clusters`` as the fallback.
 
     Returns:
         Mean F1 and ROC AUC per approach and model type, beside the chosen k and the study's sizes.
@@ -55,12 +60,12 @@ def run_study(
     outputs = Outputs(spark, output_dir)
     lines = clean_with_report(accepted_lines(load_export_files(outputs, paths, separator)))
     purchases = Purchases(lines, settings.forecast_days)
-    study = Study(purchases, list(METHOD_NAMES), replace(settings, choose_k=True))
+    study = Study(purchases, METHOD_NAMES, replace(settings, choose_k=True))
 
     approaches, sizes, *_ = concurrently(
         spark,
         lambda: _compare_models(study, outputs),
-        lambda: _sizes(study, lines),
+        lambda: _sizes(study),
         lambda: _describe_customers(study, outputs),
         lambda: _describe_clusters(study, outputs),
     )
@@ -74,41 +79,46 @@ def full_study_run(
     return run_study(spark, [table_path(data_dir, "export_lines")], SEPARATOR, output_dir, settings)
 
 
-def _sizes(study: Study, lines: DataFrame) -> dict[str, F.Column]:
-    observed = study.examples.selectExpr("count(*)", "count_if(will_return = 1)").first()
-    names = ("n_lines", "n_customers", "n_observed", "n_returned")
-    counts = zip(names, (lines.count(), study.features.count(), *observed))
-    return {"k": F.lit(study.segmentation.k)} | {name: F.lit(n).cast("bigint") for name, n in counts}
+def _sizes(study: Study) -> dict[str, Column]:
+    purchases = study.purchases
+    tables = {
+        "n_lines": purchases.clean,
+        "n_customers": purchases.features,
+        "n_observed": purchases.examples,
+        "n_returned": purchases.examples.where("will_return = 1"),
+    }
+    counts = {name: F.lit(table.count()).cast("bigint") for name, table in tables.items()}
+    return {"k": F.lit(study.segmentation.k), **counts}
 
 
 def _describe_customers(study: Study, outputs: Outputs) -> None:
-    outputs.export("rfmt_features", study.features)
+    outputs.export("rfmt_features", study.purchases.features)
     outputs.export("train_data", study.train_data())
-    report("Customer features", statistics.describe(study.features, FEATURES))
+    report("Customer features", statistics.describe(study.purchases.features, FEATURES))
     capped = study.segmentation.customers
     report("Shape of the capped features", statistics.skew_and_kurtosis(capped, FEATURES))
 
 
 def _describe_clusters(study: Study, outputs: Outputs) -> None:
-    save_clustered_customers(outputs, study.segmentation)
+    outputs.export("clustered_customers", study.segmentation.table())
     silhouettes = outputs.export("cluster_metrics", study.segmentation.silhouettes())
     report("Mean silhouette per method", silhouettes)
-    report("Cluster sizes", profiles.sizes(study.segmentation.members()).orderBy(*SEGMENT))
+    report("Cluster sizes", study.segmentation.sizes().orderBy("algorithm", "cluster"))
     report("K-means cluster profiles", outputs.export("cluster_profiles", study.kmeans_profiles()))
 
 
 def _compare_models(study: Study, outputs: Outputs) -> DataFrame:
-    """Test all approaches in one experiment, in which the global models are just two more segments."""
-    everyone = study.examples.selectExpr(
+    """Test all approaches in one experiment, in which the global models are two more segments."""
+    everyone = study.purchases.examples.selectExpr(
         "*", f"'{GLOBAL}' AS scheme", "0 AS segment_id", "explode(array(false, true)) AS balanced"
     )
     examples = everyone.unionByName(study.segment_examples().withColumn("balanced", F.lit(True)))
+    is_global, balanced = F.col("scheme") == GLOBAL, F.col("balanced")
     experiment = Experiment.prepare(
-        examples, PAST_MODEL_FEATURES, [*SEGMENT, "balanced"], F.col("balanced"), study.settings
+        examples, PAST_MODEL_FEATURES, [*SEGMENT, "balanced"], balanced, study.settings
     )
     results = checkpointed(experiment.results())
 
-    is_global, balanced = F.col("scheme") == GLOBAL, F.col("balanced")
     chosen = results.where(F.col("scheme") == MODELLED_METHODS["kmeans"])
     chosen = chosen.where(F.col("model_type") == BEST_MODEL_TYPE)
     concurrently(
@@ -121,8 +131,8 @@ def _compare_models(study: Study, outputs: Outputs) -> DataFrame:
         lambda: report("Best set-ups and their gain in F1", comparison.f1_gains(results)),
     )
 
-    per_segment = [name + LONG_NAMES.suffix for name in MODELLED_METHODS.values()]
-    names = [LONG_NAMES.global_plain, LONG_NAMES.global_balanced, *per_segment]
-    grid = small_frame(outputs.spark, product(names, MODEL_TYPES), "approach string, model_type string")
-    compared = grid.join(comparison.compare_approaches(results), grid.columns, "left")
+    # An approach none of whose segments could be trained still gets its rows, without values.
+    pairs = product(APPROACHES, MODEL_TYPES)
+    rows = small_frame(outputs.spark, pairs, "approach string, model_type string")
+    compared = rows.join(comparison.compare_approaches(results), rows.columns, "left")
     return compared.orderBy(F.asc_nulls_last("f1_rank")).drop("f1_rank")

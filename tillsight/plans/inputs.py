@@ -12,7 +12,7 @@ from tillsight.operators.clustering.centres import Centres
 from tillsight.operators.outliers import Limits, cap_columns, fit_limits
 from tillsight.operators.scaling import Scaler
 from tillsight.operators.splitting import usable_examples
-from tillsight.runtime import concurrently, stored
+from tillsight.runtime import checkpointed, concurrently, stored
 from tillsight.settings import FORECAST_DAYS
 from tillsight.sources.tables import read_table
 
@@ -58,19 +58,22 @@ class Purchases:
         """The start of the forecast window."""
         return rfmt.forecast_cutoff(self.clean, self.forecast_days)
 
+    @cached_property
+    def totals(self) -> DataFrame:
+        """Each customer's saved totals, over the whole history and before the cutoff."""
+        spark = self.clean.sparkSession
+        capped, cutoff = concurrently(spark, lambda: self.capped, lambda: self.cutoff)
+        return checkpointed(rfmt.customer_totals(capped, cutoff))
+
+    @cached_property
     def features(self) -> DataFrame:
         """Every customer's features over the whole history."""
-        return rfmt.customer_features(self.capped)
+        return rfmt.customer_features(self.totals)
 
+    @cached_property
     def examples(self) -> DataFrame:
-        """The observed customers' features before the cutoff, and whether they returned after it."""
-        return rfmt.repurchase_examples(self.capped, self.cutoff)
-
-    def features_and_examples(self) -> list[DataFrame]:
-        """Both customer tables, computed side by side."""
-        spark = self.clean.sparkSession
-        concurrently(spark, lambda: self.capped, lambda: self.cutoff)
-        return concurrently(spark, self.features, self.examples)
+        """The observed customers' features before the cutoff, and whether they came back."""
+        return rfmt.repurchase_examples(self.totals)
 
 
 def complete_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,7 +90,8 @@ def capped_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 def scaled_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The complete customers' ids, and the z-scores of their capped features."""
     customers = complete_customers(spark, data_dir)
-    return Scaler.fit(customers, rfmt.FEATURES).transform(customers).select("customer_id", *Z_SCORES)
+    scaled = Scaler.fit(customers, rfmt.FEATURES).transform(customers)
+    return scaled.select("customer_id", *Z_SCORES)
 
 
 def labelled_customers(spark: SparkSession, data_dir: str) -> DataFrame:

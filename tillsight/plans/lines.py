@@ -22,8 +22,8 @@ def load_export_files(
 ) -> DataFrame:
     """Parse export files into the table ``loaded_lines``, and return it.
 
-    One pass fills both of its partitions: the typed lines under ``status=accepted``, and the malformed
-    ones, with their text and reason, under ``status=rejected``.
+    One pass fills both of its partitions: the typed lines under ``status=accepted``, and the
+    malformed ones, with their text and reason, under ``status=rejected``.
     """
     lines = exports.read_export_lines(outputs.spark, paths)
     parsed = exports.parse_export_lines(exports.data_lines(lines), separator)
@@ -32,9 +32,9 @@ def load_export_files(
 
 def clean_with_report(lines: DataFrame) -> DataFrame:
     """The clean lines, saved, with a report of how many lines each rule left."""
-    judged = stored(cleaning.judge_lines(lines), "judged-lines")
-    report("Lines left after each cleaning rule", cleaning.funnel(judged))
-    return cleaning.kept_lines(judged)
+    audited = stored(cleaning.audit_lines(lines), "audited-lines")
+    report("Lines left after each cleaning rule", cleaning.funnel(audited))
+    return cleaning.kept_lines(audited)
 
 
 def load_exports(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -63,13 +63,13 @@ def missing_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how many lines each cleaning rule removes and leaves."""
-    return cleaning.funnel(cleaning.judge_lines(read_table(spark, data_dir, "invoice_lines")))
+    return cleaning.funnel(cleaning.audit_lines(read_table(spark, data_dir, "invoice_lines")))
 
 
 def rejected_lines(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Save an audit table of every line that cleaning removes, partitioned by the reason."""
-    judged = cleaning.judge_lines(read_table(spark, data_dir, "invoice_lines"))
-    removed = cleaning.removed_lines(judged).hint("rebalance", "reason")
+    audited = cleaning.audit_lines(read_table(spark, data_dir, "invoice_lines"))
+    removed = cleaning.removed_lines(audited).hint("rebalance", "reason")
     return Outputs(spark, output_dir).save("rejected_lines", removed, partition_by=["reason"])
 
 
@@ -91,7 +91,7 @@ def capped_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def iqr_outlier_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give quartiles, outlier counts and whiskers of quantity and price, before and after capping."""
+    """Give quartiles, outliers and whiskers of quantity and price, before and after capping."""
     lines = Purchases.read(spark, data_dir, columns=AMOUNTS).clean
     return outliers.box_plots(lines, AMOUNTS, before="clean").selectExpr(
         "* EXCEPT (whisker_low, whisker_high, n_low, n_high)",
@@ -112,4 +112,4 @@ def merge_new_lines(spark: SparkSession, data_dir: str, output_dir: str | None =
     store = LineStore(spark, Outputs(spark, output_dir).path("lines"))
     store.initialise(read_table(spark, data_dir, "invoice_lines"))
     store.merge(read_table(spark, data_dir, "invoice_feed"))
-    return store.table.read()
+    return store.read()

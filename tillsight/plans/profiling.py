@@ -41,7 +41,7 @@ def return_rate_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def size_vs_return_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the named segments of every scheme from highest to lowest return rate, with their sizes."""
+    """List each scheme's named segments from highest to lowest return rate, with their sizes."""
     customers = complete_customers(spark, data_dir)
     members = segments.members(customers, segment_assignments(spark, data_dir))
     return profiles.ranked_by_return_rate(members, read_table(spark, data_dir, "segment_names"))

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from tillsight.operators import rfmt
 from tillsight.operators.clustering.segmentation import Segmentation
 from tillsight.plans.lines import capped_lines
-from tillsight.plans.study import MODELLED_METHODS
+from tillsight.plans.study import with_cluster_labels
 from tillsight.reporting import log
+from tillsight.runtime import checkpointed
 from tillsight.settings import DEFAULTS, Settings
 from tillsight.sources.outputs import Outputs
 
@@ -30,27 +31,27 @@ def run_stages(
 ) -> Iterator[Stage]:
     """Finish the stages one by one, skipping those that ``output_dir`` holds complete.
 
-    Each stage reads only the saved tables of those before it, and is recorded as complete only after its
-    table has been written. What an interrupted stage left behind is never read. A folder belongs to one
-    input and one set of settings; use a new one if either changes.
+    Each stage reads only the saved tables of those before it, and is recorded as complete only
+    after its table has been written. What an interrupted stage left behind is never read. A folder
+    belongs to one input and one set of settings; use a new one if either changes.
     """
     outputs = Outputs(spark, output_dir)
     saved: dict[str, DataFrame] = {}
 
+    def features() -> DataFrame:
+        return rfmt.customer_features(checkpointed(rfmt.customer_totals(saved["capped_lines"])))
+
     def clustered_customers() -> DataFrame:
-        segmentation = Segmentation.fit(saved["rfmt_features"], rfmt.FEATURES, settings=settings)
-        return segmentation.customers.drop(*segmentation.scaler.columns)
+        return Segmentation.fit(saved["rfmt_features"], rfmt.FEATURES, settings=settings).table()
 
     def train_data() -> DataFrame:
-        lines = saved["capped_lines"]
-        cutoff = rfmt.forecast_cutoff(lines, settings.forecast_days)
-        labels = [f"{method}_cluster" for method in MODELLED_METHODS]
-        clusters = saved["clustered_customers"].select("customer_id", *labels)
-        return rfmt.repurchase_examples(lines, cutoff).join(clusters, "customer_id")
+        cutoff = rfmt.forecast_cutoff(saved["capped_lines"], settings.forecast_days)
+        totals = checkpointed(rfmt.customer_totals(saved["capped_lines"], cutoff))
+        return with_cluster_labels(rfmt.repurchase_examples(totals), saved["clustered_customers"])
 
     stages = {
         "capped_lines": lambda: capped_lines(spark, data_dir),
-        "rfmt_features": lambda: rfmt.customer_features(saved["capped_lines"]),
+        "rfmt_features": features,
         "clustered_customers": clustered_customers,
         "train_data_export": train_data,
     }
@@ -65,7 +66,7 @@ def run_stages(
 def resume_study(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Complete a run from its saved tables, and tell what each stage holds and whether it was reused."""
+    """Complete a run from its saved tables; tell what each stage holds and if it was reused."""
     summaries = [
         stage.table.agg(
             F.lit(stage.name).alias("stage"),
@@ -76,4 +77,4 @@ def resume_study(
         )
         for number, stage in enumerate(run_stages(spark, data_dir, output_dir, settings), start=1)
     ]
-    return reduce(DataFrame.union, summaries)
+    return reduce(lambda above, below: above.union(below), summaries)

@@ -1,6 +1,7 @@
-"""Jobs that go all the way from invoice lines to clusters, models and their result tables."""
+"""The cluster-then-predict study: its customers, its experiments and its result tables."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,43 +9,44 @@ from pyspark.sql import functions as F
 from tillsight.functions.ranking import rank_descending
 from tillsight.operators import comparison, metrics, profiles
 from tillsight.operators.clustering.segmentation import Segmentation, stack_labels
-from tillsight.operators.models.experiments import BEST_MODEL_TYPE, Experiment
-from tillsight.operators.models.logistic import fit_logistic, score_logistic
-from tillsight.operators.rfmt import FEATURES, PAST_FEATURES
+from tillsight.operators.models.experiments import Experiment
+from tillsight.operators.rfmt import FEATURES
 from tillsight.operators.segments import SEGMENT
-from tillsight.operators.splitting import MODEL_FEATURES
 from tillsight.plans.inputs import Purchases
 from tillsight.reporting import report
 from tillsight.runtime import checkpointed, concurrently
-from tillsight.settings import DEFAULTS, Settings
+from tillsight.settings import Settings
 from tillsight.sources.outputs import Outputs
 
 PAST_MODEL_FEATURES = ("recency", "frequency", "monetary_past")
 
 # The clusterings whose segments get models of their own, and their names in the result tables. Mean
 # shift is not among them, because it tends to put nearly everyone in one cluster.
-MODELLED_METHODS = {"kmeans": "K-Means", "fuzzy": "Fuzzy C-Means", "spectral": "Spectral Clustering"}
+MODELLED_METHODS = {
+    "kmeans": "K-Means",
+    "fuzzy": "Fuzzy C-Means",
+    "spectral": "Spectral Clustering",
+}
 
 
 class Study:
     """The customers of some purchases, clustered on their whole history and labelled on its end."""
 
-    def __init__(self, purchases: Purchases, methods: Sequence[str], settings: Settings) -> None:
+    def __init__(self, purchases: Purchases, methods: Iterable[str], settings: Settings) -> None:
+        self.purchases = purchases
         self.settings = settings
-        self.features, self.examples = purchases.features_and_examples()
-        self.segmentation = Segmentation.fit(self.features, FEATURES, list(methods), settings)
+        self.segmentation = Segmentation.fit(purchases.features, FEATURES, list(methods), settings)
 
     @classmethod
     def read(
-        cls, spark: SparkSession, data_dir: str, methods: Sequence[str], settings: Settings
-    ) -> "Study":
+        cls, spark: SparkSession, data_dir: str, methods: Iterable[str], settings: Settings
+    ) -> Self:
         """Start from the table of invoice lines."""
         return cls(Purchases.read(spark, data_dir, settings.forecast_days), methods, settings)
 
     def train_data(self) -> DataFrame:
-        """The labelled examples with their cluster labels."""
-        labels = self.segmentation.customers.drop(*FEATURES, *self.segmentation.scaler.columns)
-        return self.examples.join(labels, "customer_id")
+        """The labelled examples, with their labels under the modelled clusterings."""
+        return with_cluster_labels(self.purchases.examples, self.segmentation.customers)
 
     def segment_examples(self) -> DataFrame:
         """Each labelled example once per clustering, with its ``scheme`` and ``segment_id``."""
@@ -57,13 +59,14 @@ class Study:
 
     def kmeans_profiles(self) -> DataFrame:
         """Each k-means cluster's mean behaviour, size, return rate and share of revenue."""
+        features, examples = self.purchases.features, self.purchases.examples
         members = (
-            stack_labels(self.segmentation.customers, {"kmeans": "K-Means"})
-            .join(self.features.selectExpr("customer_id", "monetary AS spend"), "customer_id")
-            .join(self.examples.select("customer_id", "will_return"), "customer_id", "left")
+            stack_labels(self.segmentation.customers, {"kmeans": MODELLED_METHODS["kmeans"]})
+            .join(features.selectExpr("customer_id", "monetary AS spend"), "customer_id")
+            .join(examples.select("customer_id", "will_return"), "customer_id", "left")
         )
         totals = F.count("will_return").alias("n_observed"), F.sum("spend").alias("revenue")
-        clusters = profiles.centroids(members, FEATURES, self.features.count(), *totals)
+        clusters = profiles.centroids(members, FEATURES, features.count(), *totals)
         return profiles.with_revenue_shares(clusters).selectExpr(
             "segment_id AS cluster",
             *FEATURES,
@@ -72,10 +75,11 @@ class Study:
         )
 
 
-def save_clustered_customers(outputs: Outputs, segmentation: Segmentation) -> DataFrame:
-    """Save the capped features and the cluster labels side by side."""
-    table = segmentation.customers.drop(*segmentation.scaler.columns)
-    return outputs.export("clustered_customers", table)
+def with_cluster_labels(examples: DataFrame, clustered: DataFrame) -> DataFrame:
+    """Add to the examples whichever labels of the modelled clusterings ``clustered`` has."""
+    labels = [f"{method}_cluster" for method in MODELLED_METHODS]
+    present = [name for name in labels if name in clustered.columns]
+    return examples.join(clustered.select("customer_id", *present), "customer_id")
 
 
 def save_global_results(outputs: Outputs, results: DataFrame, balanced: bool) -> DataFrame:
@@ -90,10 +94,13 @@ def save_global_results(outputs: Outputs, results: DataFrame, balanced: bool) ->
 def save_segment_results(outputs: Outputs, results: DataFrame, balanced: bool) -> DataFrame:
     """Save the results of the per-cluster models, and report their means."""
     results = checkpointed(results.withColumn("balanced", F.lit(balanced)))
-    report("Mean metrics per model type", comparison.segment_averages(results, ["model_type"]))
+    by_model = comparison.segment_averages(results, ["model_type"])
     by_pairing = comparison.segment_averages(results, ["scheme", "model_type"])
-    report("Mean metrics per clustering and model type", by_pairing)
-
+    concurrently(
+        outputs.spark,
+        lambda: report("Mean metrics per model type", by_model),
+        lambda: report("Mean metrics per clustering and model type", by_pairing),
+    )
     ordered = results.orderBy(*SEGMENT, F.desc_nulls_last("f1_score"), "model_type")
     table = ordered.withColumnRenamed("scheme", "clustering").drop("balanced", "n_train")
     if balanced:
@@ -106,122 +113,3 @@ def pooled_confusion(counts: DataFrame) -> DataFrame:
     pooled = checkpointed(metrics.pooled_counts(counts))
     report("Metrics per class, pooled over the clusters", metrics.class_report(pooled))
     return metrics.confusion_cells(pooled)
-
-
-def _segmentation(spark: SparkSession, data_dir: str, settings: Settings) -> Segmentation:
-    return Segmentation.fit(Purchases.read(spark, data_dir).features(), FEATURES, settings=settings)
-
-
-def clustered_customers(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
-) -> DataFrame:
-    """Segment the customers with four clustering methods, and save features and labels together."""
-    segmentation = _segmentation(spark, data_dir, settings)
-    saved, _ = concurrently(
-        spark,
-        lambda: save_clustered_customers(Outputs(spark, output_dir), segmentation),
-        lambda: report("Mean silhouette per method", segmentation.silhouettes()),
-    )
-    return saved
-
-
-def cluster_metrics(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
-) -> DataFrame:
-    """Compare the four clustering methods by their mean silhouette, and save the comparison."""
-    silhouettes = _segmentation(spark, data_dir, settings).silhouettes()
-    return Outputs(spark, output_dir).export("cluster_metrics", silhouettes)
-
-
-def train_data_export(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
-) -> DataFrame:
-    """Save the training table: past behaviour, the repurchase label and three cluster labels."""
-    study = Study.read(spark, data_dir, list(MODELLED_METHODS), settings)
-    saved = Outputs(spark, output_dir).export("train_data", study.train_data())
-    report("Customers per label", study.examples.groupBy("will_return").count())
-    return saved
-
-
-def global_baseline(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
-) -> DataFrame:
-    """Train and test four repurchase models on all customers together, and save the results."""
-    examples = Purchases.read(spark, data_dir, settings.forecast_days).examples()
-    experiment = Experiment.prepare(examples, PAST_MODEL_FEATURES, settings=settings)
-    return save_global_results(Outputs(spark, output_dir), experiment.results(), balanced=False)
-
-
-def global_baseline_balanced(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
-) -> DataFrame:
-    """Train four repurchase models on all customers, rebalanced, and save their test results."""
-    examples = Purchases.read(spark, data_dir, settings.forecast_days).examples()
-    experiment = Experiment.prepare(examples, PAST_MODEL_FEATURES, balanced=True, settings=settings)
-    report("Training classes before and after rebalancing", experiment.class_counts())
-    return save_global_results(Outputs(spark, output_dir), experiment.results(), balanced=True)
-
-
-def cluster_based_models(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
-) -> DataFrame:
-    """Cluster customers three ways, test four models inside every cluster, and save the results."""
-    study = Study.read(spark, data_dir, list(MODELLED_METHODS), settings)
-    results = study.segment_experiment(balanced=False).results()
-    return save_segment_results(Outputs(spark, output_dir), results, balanced=False)
-
-
-def cluster_based_models_balanced(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
-) -> DataFrame:
-    """Cluster, then test four models per cluster on rebalanced training sets, and save the results."""
-    study = Study.read(spark, data_dir, list(MODELLED_METHODS), settings)
-    results = study.segment_experiment(balanced=True).results()
-    return save_segment_results(Outputs(spark, output_dir), results, balanced=True)
-
-
-def best_model_confusion(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
-) -> DataFrame:
-    """Give the pooled confusion matrix of rebalanced deep boosting inside the k-means clusters."""
-    experiment = Study.read(spark, data_dir, ["kmeans"], settings).segment_experiment(balanced=True)
-    return pooled_confusion(metrics.confusion_counts(experiment.predictions([BEST_MODEL_TYPE]), []))
-
-
-def cluster_profile_report(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
-) -> DataFrame:
-    """Profile the k-means clusters: mean behaviour, size, return rate and share of revenue."""
-    return Study.read(spark, data_dir, ["kmeans"], settings).kmeans_profiles()
-
-
-def leak_free_cluster_scores(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
-) -> DataFrame:
-    """Cluster then predict, with the clusters fitted on the observation period alone.
-
-    Clusters that are fitted on the whole history know who bought in the forecast window, which flatters
-    the per-cluster models. These scores show what to expect of the approach on new data.
-    """
-    examples = Purchases.read(spark, data_dir, settings.forecast_days).examples()
-    clustered = Segmentation.fit(examples, PAST_FEATURES, ["kmeans"], settings).customers
-    labels = clustered.selectExpr("customer_id", "kmeans_cluster AS cluster")
-    examples = examples.join(labels, "customer_id")
-    experiment = Experiment.prepare(examples, PAST_MODEL_FEATURES, ["cluster"], True, settings)
-    scores = experiment.scores(BEST_MODEL_TYPE)
-    return scores.select("customer_id", "will_return", "cluster", "is_test", "score")
-
-
-def score_next_window(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
-) -> DataFrame:
-    """Train the logistic model on the last labelled window, save it, and score all customers."""
-    purchases = Purchases.read(spark, data_dir, settings.forecast_days)
-    customers, examples = purchases.features_and_examples()
-    has_both_classes = examples.select("will_return").distinct().count() == 2
-    model = fit_logistic(examples.withColumnRenamed("monetary_past", "monetary"))
-
-    outputs = Outputs(spark, output_dir)
-    saved_model = outputs.save("repurchase_model", model.where(F.lit(has_both_classes)))
-    scores = score_logistic(customers.select("customer_id", *MODEL_FEATURES), saved_model)
-    return outputs.save("next_window_scores", metrics.with_predicted(scores.dropna(subset="score")))

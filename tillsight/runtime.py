@@ -1,12 +1,14 @@
 """Helpers that keep jobs safe on a cluster: shared scratch space, size checks and parallelism."""
 
 import math
+import posixpath
 import tempfile
 import threading
 import uuid
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
+from urllib.parse import urlparse
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -14,7 +16,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-MIN_ROWS_PER_TASK = 4_000
+MIN_ROWS_PER_TASK = 2_500
 MAX_ROWS_PER_TASK = 1_000_000
 
 _folder_lock = threading.Lock()
@@ -23,16 +25,20 @@ _folder_lock = threading.Lock()
 def shared_folder(spark: SparkSession) -> str:
     """This session's folder under ``spark.checkpoint.dir``, which every executor can reach.
 
-    Only a local session may leave the setting out; it then gets a temporary folder.
+    Only a session on a single machine may leave the setting out; it then gets a temporary folder.
     """
     context = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None)
     with _folder_lock:
-        if context.getCheckpointDir() is None:
-            folder = spark.conf.get("spark.checkpoint.dir", None)
-            if not folder and context.master.partition("[")[0] != "local":
+        current = context.getCheckpointDir()
+        if configured:
+            if not current or posixpath.normpath(urlparse(configured).path or "/") not in current:
+                context.setCheckpointDir(configured)
+        elif not current:
+            if not context.master.startswith("local"):
                 raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-            context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="tillsight-"))
-    return context.getCheckpointDir()
+            context.setCheckpointDir(tempfile.mkdtemp(prefix="tillsight-"))
+        return context.getCheckpointDir()
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:

@@ -1,9 +1,10 @@
-"""Delimited export files: reading their lines, and typing each line or saying what is wrong with it.
+"""Delimited export files: reading their lines, and typing each or saying what is wrong with it.
 
 Spark's CSV reader guesses its way through broken quoting and cannot tell where a line came from.
 An audit needs the file, the line number and the reason, so lines are read as text and then split.
 """
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -83,10 +84,10 @@ def parse_export_lines(lines: DataFrame, separator: str = SEPARATOR) -> DataFram
     for name in NUMBER_PATTERNS:
         reason = reason.when(F.expr(f"raw_{name} IS NOT NULL AND {name} IS NULL"), name)
     status = F.when(skipped, "skipped").when(F.isnull("reject_reason"), "accepted")
-    judged = typed.withColumn("reject_reason", reason).withColumn(
+    checked = typed.withColumn("reject_reason", reason).withColumn(
         "status", status.otherwise("rejected")
     )
-    return judged.selectExpr(
+    return checked.selectExpr(
         "file_name",
         "line_no",
         *(f"if(status = 'accepted', {name}, NULL) AS {name}" for name in LINE_COLUMNS),
@@ -122,13 +123,13 @@ def _split(text: Column, separator: str) -> Column:
     """A line's fields, still quoted; null if its quoting is broken."""
     if len(separator) != 1 or separator in '"\r\n':
         raise ValueError("the separator must be one character other than a quote or line break")
-    mark = rf"\x{{{ord(separator):x}}}"
+    mark = re.escape(separator)
     # Possessive quantifiers never backtrack, so very long fields cannot overflow the stack.
     field = rf'"(?:[^"]++|"")*+"|(?!")[^{mark}]*+'
     closed = F.concat(text, F.lit(separator))
-    return F.when(
-        closed.rlike(rf"\A(?:(?:{field}){mark})++\z"),
-        F.regexp_extract_all(closed, F.lit(f"({field}){mark}")),
+    is_well_quoted = closed.rlike(rf"\A(?:(?:{field}){mark})++\z")
+    return F.when(~text.contains('"'), F.split(text, mark)).when(
+        is_well_quoted, F.regexp_extract_all(closed, F.lit(f"({field}){mark}"))
     )
 
 

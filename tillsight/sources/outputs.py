@@ -22,12 +22,12 @@ class Outputs:
 
     def table(self, name: str, delimited: bool = False) -> SnapshotTable:
         """The table of this name, whether or not it has been saved yet."""
-        return SnapshotTable(self.spark, self.path(name), delimited)
+        return SnapshotTable(self.spark, self.path(name), delimited=delimited)
 
     def save(self, name: str, frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Save ``frame`` as Parquet, replacing an earlier output, and return it as saved."""
         log.info("Saving %s", self.path(name))
-        return self.table(name).replace(frame, partition_by=partition_by)
+        return SnapshotTable(self.spark, self.path(name), partition_by).replace(frame)
 
     def export(self, name: str, frame: DataFrame) -> DataFrame:
         """Like ``save``, but as delimited text with a header, for people and spreadsheets."""

@@ -1,13 +1,14 @@
 """Saved tables that a crash cannot leave half written.
 
-Every write goes to a new folder, ``<table>/<version>-<attempt>``, and counts only once an empty file
-of the same name exists in ``<table>/_commits``. Readers therefore see a whole version or none of it,
-a version that is written twice counts once, and nothing is ever deleted or changed in place.
+Every write is a plain Spark write to a new folder, ``<table>/saved=<version>-<attempt>``. It counts
+only once an empty file of the same name exists in ``<table>/_commits``. Readers therefore see a
+whole version or none of it, a version that is written twice counts once, and nothing is ever
+deleted or changed in place.
 """
 
 import json
 import uuid
-from collections.abc import Sequence
+from collections.abc import Container, Iterable, Sequence
 from contextlib import closing
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -15,113 +16,127 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
-class _VersionedTable:
+class VersionedTable:
     """Numbered versions in Parquet or, if ``delimited``, in comma-separated text with a header."""
 
-    def __init__(self, spark: SparkSession, path: str, delimited: bool = False) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        partition_by: Sequence[str] = (),
+        delimited: bool = False,
+    ) -> None:
         self.spark = spark
         self.path = path
+        self._partition_by = list(partition_by)
         self._format = {"format": "csv", "header": True} if delimited else {"format": "parquet"}
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._files = self._hadoop_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._files = _Folder(spark, path)
 
     def versions(self) -> dict[int, str]:
-        """The folder of every complete version, oldest first."""
-        commits = self._hadoop_path(f"{self.path}/_commits")
-        if not self._files.exists(commits):
-            return {}
-        names = sorted(entry.getPath().getName() for entry in self._files.listStatus(commits))
-        return {int(name.partition("-")[0]): f"{self.path}/{name}" for name in names}
+        """The name of every complete version, oldest first."""
+        return {int(name.partition("-")[0]): name for name in sorted(self._files.list("_commits"))}
 
     def exists(self) -> bool:
         """Whether any write has been completed."""
         return bool(self.versions())
 
-    def _commit(
-        self, frame: DataFrame, version: int | None, partition_by: Sequence[str] = ()
-    ) -> None:
-        done = self.versions()
+    def _commit(self, frame: DataFrame, version: int | None) -> DataFrame:
+        """Write a version, by default the next, and return it as saved."""
         if version is None:
-            version = max(done, default=-1) + 1
-        if version in done:
-            return
-        name = f"{version:08d}-{uuid.uuid4().hex[:12]}"
-        frame.write.partitionBy(*partition_by).save(f"{self.path}/{name}", **self._format)
-        with closing(self._files.create(self._schema_file(f"{self.path}/{name}"))) as file:
-            file.write(frame.schema.json().encode())
-        self._files.createNewFile(self._hadoop_path(f"{self.path}/_commits/{name}"))
-
-    def _load(self, folders: Sequence[str]) -> DataFrame:
-        if not folders:
+            version = max(self.versions(), default=-1) + 1
+        name = f"{version:09d}-{uuid.uuid4().hex[:12]}"
+        writer = frame.write.partitionBy(self._partition_by)
+        writer.save(f"{self.path}/saved={name}", **self._format)
+        self._files.write(f"saved={name}/_schema.json", frame.schema.json())
+        self._files.write(f"_commits/{name}", "")
+        return self._load([name]).drop("saved")
+
+    def _load(self, names: Sequence[str]) -> DataFrame:
+        """The rows of these versions, with the name of each row's version as ``saved``."""
+        if not names:
             raise FileNotFoundError(f"no complete table at {self.path}")
-        with closing(self._files.open(self._schema_file(folders[-1]))) as file:
-            schema = StructType.fromJson(json.loads(file.readAllBytes()))
-        frame = self.spark.read.load(list(folders), schema=schema, **self._format)
-        return frame if frame.columns == schema.names else frame.select(*schema.names)
-
-    def _schema_file(self, folder: str):
-        return self._hadoop_path(f"{folder}/_schema.json")
+        schema = json.loads(self._files.read(f"saved={names[-1]}/_schema.json"))
+        schema = StructType.fromJson(schema).add("saved", "string")
+        folders = [f"{self.path}/saved={name}" for name in names]
+        frame = self.spark.read.load(folders, schema=schema, basePath=self.path, **self._format)
+        return frame.select(*schema.names)
 
 
-class SnapshotTable(_VersionedTable):
+class SnapshotTable(VersionedTable):
     """A table of which each version replaces the one before."""
 
-    def replace(
-        self, frame: DataFrame, version: int | None = None, partition_by: Sequence[str] = ()
-    ) -> DataFrame:
+    def replace(self, frame: DataFrame) -> DataFrame:
         """Make ``frame`` the table's content and return it as saved."""
-        self._commit(frame, version, partition_by)
-        return self.read()
+        return self._commit(frame, None)
 
     def read(self) -> DataFrame:
         """The latest complete version."""
-        return self._load(list(self.versions().values())[-1:])
+        return self._load(list(self.versions().values())[-1:]).drop("saved")
 
 
-class AppendTable(_VersionedTable):
+class AppendTable(VersionedTable):
     """A table to which each version adds rows."""
 
-    def append(self, frame: DataFrame, version: int | None = None) -> None:
-        """Add rows, unless this version has been added already."""
-        self._commit(frame, version)
+    def append(self, frame: DataFrame, version: int | None = None) -> DataFrame:
+        """Add rows and return them as saved. Adding a version again changes nothing."""
+        return self._commit(frame, version)
 
-    def read(self, versions: range | None = None) -> DataFrame:
+    def read(self, versions: Container[int] | None = None) -> DataFrame:
         """The rows of all versions, or of the given ones."""
-        folders = self.versions().items()
-        return self._load([folder for v, folder in folders if versions is None or v in versions])
+        wanted = [name for v, name in self.versions().items() if versions is None or v in versions]
+        return self._load(wanted).drop("saved")
 
 
-class KeyedTable(_VersionedTable):
+class KeyedTable(VersionedTable):
     """A table in which each version replaces all rows of the keys that it holds.
 
-    Most versions hold only changes. Every ``FULL_EVERY``-th holds the whole table, so a reader never
-    has more than that many to merge.
+    Most versions hold only changes. Every ``FULL_EVERY``-th holds the whole table, so a reader has
+    only a few to merge.
     """
 
     FULL_EVERY = 16
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]) -> None:
+    def __init__(self, spark: SparkSession, path: str, keys: Iterable[str]) -> None:
         super().__init__(spark, path)
         self.keys = list(keys)
 
-    def upsert(self, changes: DataFrame, version: int) -> None:
-        """Apply changes, unless this version has been applied already. Versions must ascend."""
-        rows = changes.withColumn("_version", F.lit(version).cast("bigint"))
+    def upsert(self, changes: DataFrame, version: int) -> DataFrame:
+        """Apply changes, and return the rows that were saved for them. Versions must not descend."""
         if version % self.FULL_EVERY == 0 and self.exists():
-            rows = self._newest(self._load(self._live_folders()).unionByName(rows))
-        self._commit(rows, version)
+            both = self.read().withColumn("saved", F.lit(0))
+            changes = self._newest(both.unionByName(changes.withColumn("saved", F.lit(1))))
+        return self._commit(changes, version)
 
     def read(self) -> DataFrame:
         """The current rows of every key."""
-        folders = self._live_folders()
-        rows = self._load(folders)
-        return (self._newest(rows) if len(folders) > 1 else rows).drop("_version")
-
-    def _live_folders(self) -> list[str]:
-        folders = self.versions()
-        last_full = max((v for v in folders if v % self.FULL_EVERY == 0), default=0)
-        return [folder for version, folder in folders.items() if version >= last_full]
+        versions = self.versions()
+        last_full = max((v for v in versions if v % self.FULL_EVERY == 0), default=0)
+        live = [name for version, name in versions.items() if version >= last_full]
+        rows = self._load(live)
+        return self._newest(rows) if len(live) > 1 else rows.drop("saved")
 
     def _newest(self, rows: DataFrame) -> DataFrame:
-        age = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc("_version")))
-        return rows.withColumn("_age", age).where("_age = 1").drop("_age")
+        age = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc("saved")))
+        return rows.withColumn("_age", age).where("_age = 1").drop("_age", "saved")
+
+
+class _Folder:
+    """Small text files in a folder of any file system that Spark can write to."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._new_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._root = self._new_path(path)
+        self._system = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def list(self, name: str) -> list[str]:
+        folder = self._new_path(self._root, name)
+        entries = self._system.listStatus(folder) if self._system.exists(folder) else []
+        return [entry.getPath().getName() for entry in entries]
+
+    def read(self, name: str) -> str:
+        with closing(self._system.open(self._new_path(self._root, name))) as file:
+            return file.readAllBytes().decode()
+
+    def write(self, name: str, text: str) -> None:
+        with closing(self._system.create(self._new_path(self._root, name), False)) as file:
+            file.write(text.encode())

@@ -1,4 +1,4 @@
-"""The streaming jobs: arriving export lines, the live feed of invoice lines, and scored outcomes."""
+"""The streaming jobs: arriving export lines, the live feed of invoice lines, scored outcomes."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,30 +12,35 @@ from tillsight.operators.scaling import Scaler
 from tillsight.operators.segments import SEGMENT, in_every_scheme
 from tillsight.plans.evaluation import SET_UP
 from tillsight.plans.inputs import segment_assignments, stored_centres
+from tillsight.runtime import collect_bounded
 from tillsight.settings import DEFAULTS, Settings
 from tillsight.sources import exports
 from tillsight.sources.outputs import Outputs
 from tillsight.sources.tables import read_table, stream_table
 from tillsight.sources.versioned import AppendTable, KeyedTable
-from tillsight.streaming.runner import for_each_batch, keep_current, run_stream
+from tillsight.streaming.runner import run_stream
+
+# Years have four digits.
+MAX_DAYS = 366 * 9999
 
 
 def stream_export_ingest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
-    """Load export lines as they arrive, setting malformed ones aside and counting per file."""
+    """Load export lines as they arrive, setting malformed ones aside and counting per file.
+
+    The typed lines go to the partition ``status=accepted`` of ``ingested_lines``, and the malformed
+    ones, with their text and reason, to ``status=rejected``.
+    """
     outputs = Outputs(spark, output_dir)
-    loaded = AppendTable(spark, outputs.path("ingested_lines"))
-    malformed = AppendTable(spark, outputs.path("malformed_lines"))
+    lines = AppendTable(spark, outputs.path("ingested_lines"), partition_by=["status"])
     counts = AppendTable(spark, outputs.path("line_counts"))
 
-    def ingest(parsed: DataFrame, batch: int) -> None:
-        loaded.append(exports.accepted_lines(parsed), batch)
-        malformed.append(exports.malformed_lines(parsed), batch)
-        counts.append(exports.counts_per_file(parsed), batch)
+    def ingest(parsed: DataFrame, version: int) -> None:
+        counts.append(exports.counts_per_file(lines.append(parsed, version)), version)
 
-    parsed = exports.parse_export_lines(stream_table(spark, data_dir, "export_lines"))
-    for_each_batch(parsed, ingest, loaded.path, interval)
+    arriving = exports.parse_export_lines(stream_table(spark, data_dir, "export_lines"))
+    run_stream(arriving, ingest, counts, interval)
     per_batch = counts.read()
     return per_batch.groupBy("file_name").agg(*(F.sum(c).alias(c) for c in per_batch.columns[1:]))
 
@@ -44,10 +49,10 @@ def stream_clean_lines(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
     """Clean the live feed into a table that holds each purchase line once."""
-    path = Outputs(spark, output_dir).path("clean_feed_lines")
+    table = AppendTable(spark, Outputs(spark, output_dir).path("clean_feed_lines"))
     lines = clean_lines(stream_table(spark, data_dir, "invoice_feed"))
-    run_stream(spark, lines.writeStream.format("parquet").option("path", path), path, interval)
-    return spark.read.schema(lines.schema).parquet(path)
+    run_stream(lines, table.append, table, interval)
+    return table.read()
 
 
 def stream_rfmt(
@@ -55,12 +60,12 @@ def stream_rfmt(
 ) -> DataFrame:
     """Keep each customer's recency, frequency, spend and purchase interval current from the feed.
 
-    The table holds what only a customer's own lines can change. Recency moves for everyone with each new
-    purchase, so it is added when the table is read.
+    The table holds what only a customer's own lines can change. Recency moves for everyone with
+    each new purchase, so it is added when the table is read.
     """
     feed = stream_table(spark, data_dir, "invoice_feed")
-    lines = rfmt.with_total_price(clean_lines(feed)).select("customer_id", "invoice_ts", "total_price")
-    # Streams cannot count distinct values, so each invoice enters once more, the first time it is seen.
+    lines = rfmt.with_total_price(clean_lines(feed)).drop("invoice")
+    # Streams cannot count distinct values, so each invoice also enters once on its own.
     invoices = valid_lines(feed).select("customer_id", "invoice").dropDuplicates()
     totals = (
         lines.unionByName(invoices, allowMissingColumns=True)
@@ -73,30 +78,39 @@ def stream_rfmt(
         )
     )
     table = KeyedTable(spark, Outputs(spark, output_dir).path("feed_customers"), ["customer_id"])
-    customers = rfmt.with_recency_and_interval(keep_current(totals, table, interval))
+    run_stream(totals, table.upsert, table, interval)
+    customers = rfmt.with_recency_and_interval(table.read())
     return customers.select("customer_id", "first_ts", "last_ts", *rfmt.FEATURES)
 
 
 def stream_segment_assignment(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
-    """Keep each customer's nearest stored centre current, with the scaling fixed on the exports."""
+    """Keep each customer's nearest stored centre current, with the scaling fixed on the exports.
+
+    Customers age without buying, so every batch assigns all of them and upserts those who moved.
+    """
     outputs = Outputs(spark, output_dir)
     store = CustomerStore(spark, outputs.path("assignment_store"))
     store.initialise(read_table(spark, data_dir, "invoice_lines"))
     saved_scaler = outputs.table("assignment_scaler")
     if not saved_scaler.exists():
-        saved_scaler.replace(Scaler.fit(store.read(), rfmt.FEATURES).to_frame(spark))
+        saved_scaler.replace(Scaler.fit(store.features(), rfmt.FEATURES).to_frame(spark))
     scaler = Scaler.from_frame(saved_scaler.read())
     centres = stored_centres(spark, data_dir)
     table = KeyedTable(spark, outputs.path("segment_assignments"), ["customer_id"])
 
-    def reassign(delivered: DataFrame, batch: int) -> None:
+    def reassign(delivered: DataFrame, version: int) -> None:
+        if version in table.versions():
+            return
         store.update(delivered)
-        points = scaler.transform(store.read()).where(F.lit(scaler.has_seen_rows))
-        table.upsert(centres.assign(points).select("customer_id", "centre_id", "distance"), batch)
+        points = scaler.transform(store.features()).where(F.lit(scaler.has_seen_rows))
+        moved = centres.assign(points).select("customer_id", "centre_id", "distance")
+        if table.exists():
+            moved = moved.join(table.read(), moved.columns, "left_anti")
+        table.upsert(moved, version)
 
-    for_each_batch(stream_table(spark, data_dir, "invoice_feed"), reassign, table.path, interval)
+    run_stream(stream_table(spark, data_dir, "invoice_feed"), reassign, table, interval)
     return table.read()
 
 
@@ -113,23 +127,27 @@ def stream_segment_revenue(
     days = KeyedTable(spark, outputs.path("segment_revenue_by_day"), ["invoice_day"])
     assignments = segment_assignments(spark, data_dir)
 
-    def total_days(changes: DataFrame, batch: int) -> None:
-        visits.upsert(changes, batch)
-        touched = [row.invoice_day for row in changes.select("invoice_day").distinct().collect()]
-        members = in_every_scheme(visits.read().where(F.col("invoice_day").isin(touched)), assignments)
-        totals = members.groupBy("invoice_day", *SEGMENT).agg(
-            F.sum("n_lines").alias("n_lines"),
-            F.count("*").alias("n_customers"),
-            stable_sum(F.col("revenue")).alias("revenue"),
+    def total_days(changes: DataFrame, version: int) -> None:
+        touched = visits.upsert(changes, version).select("invoice_day").distinct()
+        touched = [row.invoice_day for row in collect_bounded(touched, MAX_DAYS, "days")]
+        on_touched_days = visits.read().where(F.col("invoice_day").isin(touched))
+        totals = (
+            in_every_scheme(on_touched_days, assignments)
+            .groupBy("invoice_day", *SEGMENT)
+            .agg(
+                F.sum("n_lines").alias("n_lines"),
+                F.count("*").alias("n_customers"),
+                stable_sum(F.col("revenue")).alias("revenue"),
+            )
         )
-        days.upsert(totals, batch)
+        days.upsert(totals, version)
 
     lines = rfmt.with_total_price(clean_lines(stream_table(spark, data_dir, "invoice_feed")))
     day = F.col("invoice_ts").cast("date").alias("invoice_day")
     per_visit = lines.groupBy(day, "customer_id").agg(
         F.count("*").alias("n_lines"), stable_sum(F.col("total_price")).alias("revenue")
     )
-    for_each_batch(per_visit, total_days, days.path, interval)
+    run_stream(per_visit, total_days, days, interval)
     return days.read()
 
 
@@ -140,7 +158,7 @@ def stream_repurchase_labels(
     interval: str | None = None,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
-    """Label known customers as returned once the feed shows a purchase soon after the exports end."""
+    """Label known customers as returned once the feed shows a purchase soon after the exports."""
     outputs = Outputs(spark, output_dir)
     saved = outputs.table("known_customers")
     if not saved.exists():
@@ -148,11 +166,12 @@ def stream_repurchase_labels(
         saved.replace(history.groupBy("customer_id").agg(F.max("invoice_ts").alias("last_ts")))
     known = saved.read()
     table = KeyedTable(spark, outputs.path("repurchase_labels"), ["customer_id"])
-    not_yet = ["0 AS will_return", "cast(NULL AS timestamp_ntz) AS first_return_ts"]
-    table.upsert(known.selectExpr("customer_id", *not_yet), version=0)
+    if not table.exists():
+        not_yet = ["0 AS will_return", "cast(NULL AS timestamp_ntz) AS first_return_ts"]
+        table.upsert(known.selectExpr("customer_id", *not_yet), version=0)
 
-    def label(returners: DataFrame, batch: int) -> None:
-        table.upsert(returners.join(known, "customer_id", "left_semi"), version=batch + 1)
+    def label(returners: DataFrame, version: int) -> None:
+        table.upsert(returners.join(known, "customer_id", "left_semi"), version)
 
     start, time = wall_clock(rfmt.latest(known, "last_ts")), F.col("invoice_ts")
     returners = (
@@ -161,7 +180,7 @@ def stream_repurchase_labels(
         .groupBy("customer_id")
         .agg(F.lit(1).alias("will_return"), F.min(time).alias("first_return_ts"))
     )
-    for_each_batch(returners, label, table.path, interval)
+    run_stream(returners, label, table, interval)
     return table.read()
 
 
@@ -172,4 +191,5 @@ def stream_model_metrics(
     predictions = metrics.usable_predictions(stream_table(spark, data_dir, "score_log"))
     results = metrics.with_threshold_metrics(metrics.confusion_counts(predictions, SET_UP))
     table = KeyedTable(spark, Outputs(spark, output_dir).path("model_metrics"), SET_UP)
-    return keep_current(results, table, interval)
+    run_stream(results, table.upsert, table, interval)
+    return table.read()

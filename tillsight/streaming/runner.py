@@ -2,11 +2,10 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql import DataFrame
 
-from tillsight.runtime import checkpointed
-from tillsight.sources.versioned import KeyedTable
+from tillsight.runtime import small_frame
+from tillsight.sources.versioned import VersionedTable
 
 # Used unless the session has made its own choice.
 STATE_OPTIONS = {
@@ -18,44 +17,36 @@ STATE_OPTIONS = {
 
 
 def run_stream(
-    spark: SparkSession, writer: DataStreamWriter, table_path: str, interval: str | None = None
+    updates: DataFrame,
+    save: Callable[[DataFrame, int], object],
+    table: VersionedTable,
+    interval: str | None = None,
 ) -> None:
-    """Run until the arrived input is used up or, with an ``interval``, until stopped.
+    """Pass each batch of new or changed rows to ``save``, with the table version to commit it as.
 
-    The stream's progress and state are kept beside the table that it fills.
+    After a crash the last batch comes again under the same version, and so counts once. The stream
+    runs until the arrived input is used up or, with an ``interval``, until it is stopped. Its
+    progress and state are kept beside ``table``, which ``save`` fills.
     """
-    trigger = {"processingTime": interval} if interval else {"availableNow": True}
+    spark = updates.sparkSession
+    writer = (
+        updates.writeStream.outputMode("update")
+        .foreachBatch(lambda changes, batch: save(changes, batch + 1))
+        .option("checkpointLocation", f"{table.path}_progress")
+        .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
+    )
     unset = [key for key in STATE_OPTIONS if spark.conf.get(key, None) is None]
     try:
         for key in unset:
             spark.conf.set(key, STATE_OPTIONS[key])
-        query = writer.trigger(**trigger).start(checkpointLocation=f"{table_path}_progress")
+        query = writer.start()
     finally:
         for key in unset:
             spark.conf.unset(key)
-    query.awaitTermination()
-
-
-def for_each_batch(
-    updates: DataFrame,
-    handle: Callable[[DataFrame, int], None],
-    table_path: str,
-    interval: str | None = None,
-) -> None:
-    """Pass each batch of changed rows to ``handle``, with its number.
-
-    After a crash the last batch comes again under the same number, so ``handle`` must be repeatable.
-    """
-
-    def settle(changes: DataFrame, batch: int) -> None:
-        # State is committed only if the batch is computed in full, which a handler might not do.
-        handle(checkpointed(changes), batch)
-
-    writer = updates.writeStream.outputMode("update").foreachBatch(settle)
-    run_stream(updates.sparkSession, writer, table_path, interval)
-
-
-def keep_current(updates: DataFrame, table: KeyedTable, interval: str | None = None) -> DataFrame:
-    """Upsert the changed rows of a streaming aggregate into ``table``, and return its content."""
-    for_each_batch(updates, table.upsert, table.path, interval)
-    return table.read()
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()
+    if not table.exists():
+        # Nothing has arrived yet. Readers get an empty table rather than none.
+        save(small_frame(spark, [], updates.schema), 0)
