@@ -101,7 +101,7 @@ class KeyedTable(VersionedTable):
         self.keys = list(keys)
 
     def upsert(self, changes: DataFrame, version: int) -> DataFrame:
-        """Apply changes, and return the rows that were saved for them. Versions must not descend."""
+        """Apply changes, and return the rows saved for them. Versions must not descend."""
         if version % self.FULL_EVERY == 0 and self.exists():
             both = self.read().withColumn("saved", F.lit(0))
             changes = self._newest(both.unionByName(changes.withColumn("saved", F.lit(1))))
