@@ -91,8 +91,10 @@ def customers(random: Random) -> list[tuple]:
         recency, frequency = random.randint(1, 300), int(random.paretovariate(1.2))
         monetary = round(frequency * random.lognormvariate(3, 1))
         interval = recency if frequency == 1 else random.randrange(400) / 4
-        features = (40, 1, 19.9, 40.0) if customer % 3 == 0 else (recency, frequency, monetary, interval)
-        rows.append((customer, *features, int(random.random() < 25 / (30 + features[0]))))
+        if customer % 3 == 0:
+            recency, frequency, monetary, interval = 40, 1, 19.9, 40.0
+        will_return = int(random.random() < 25 / (30 + recency))
+        rows.append((customer, recency, frequency, monetary, interval, will_return))
     return rows + [
         (1000, None, 1, 5.0, 5.0, 1),
         (1001, 5, None, 5.0, 5.0, 0),
@@ -134,11 +136,16 @@ def odd_tables() -> dict[str, list[tuple]]:
     ordinary = purchases(random, 900, -300, 0)
     lines = ordinary + ODD_LINES + ordinary[::10]
     delivered = purchases(random, 200, -50, 45) + ODD_LINES + ordinary[:40]
-    delivered += [line("950", invoice_date=f"20.05.2023 12:3{m}", customer_id=-5 * m) for m in (0, 1)]
-    delivered += [line("951", invoice_date="01.05.2023 08:00", customer_id=5000)]
+    delivered += [
+        # The last minute of the next window, the one after it, a newcomer and a mistyped year.
+        line("950", invoice_date="20.05.2023 12:30", customer_id=2**63 - 1),
+        line("950", invoice_date="20.05.2023 12:31", customer_id=-5),
+        line("951", invoice_date="01.05.2023 08:00", customer_id=5000),
+        line("952", invoice_date="01.05.0023 08:00", customer_id=5000),
+    ]
     texts = {
         "first.csv": [HEADER, *map(as_text, lines[:1200]), *BROKEN_TEXT],
-        "second.csv": ["﻿" + HEADER, *(as_text(row) + "\r" for row in lines[1000:])],
+        "second.csv": ["\ufeff" + HEADER, *(as_text(row) + "\r" for row in lines[1000:])],
         "blank.csv": [HEADER],
     }
     return {

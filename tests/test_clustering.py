@@ -47,7 +47,8 @@ def stored_centres(data_dir):
 
 
 def as_frame(spark, points):
-    return spark.createDataFrame(pd.DataFrame(points, columns=AXES).reset_index(names="customer_id"))
+    numbered = pd.DataFrame(points, columns=AXES).reset_index(names="customer_id")
+    return spark.createDataFrame(numbered)
 
 
 def test_kmeans_is_settled_and_as_cheap_as_the_best_of_ten_starts(results, points):
@@ -96,7 +97,8 @@ def test_fuzzy_memberships_are_a_fixed_point_of_low_cost(results, points):
     assert found.fpc.to_numpy() == pytest.approx((shares**2).sum(axis=1).mean())
 
     starts = np.random.default_rng(0).dirichlet(np.ones(4), (5, len(points)))
-    costs = [brute_force.fuzzy_cost(points, brute_force.fuzzy_c_means(points, s)[1]) for s in starts]
+    ends = [brute_force.fuzzy_c_means(points, start)[1] for start in starts]
+    costs = [brute_force.fuzzy_cost(points, end) for end in ends]
     assert brute_force.fuzzy_cost(points, shares) <= 1.01 * np.median(costs)
 
 
@@ -118,7 +120,8 @@ def test_spectral_cut_is_about_as_cheap_as_the_exact_one(results, points):
 def test_spectral_separates_rings_through_several_levels(spark, monkeypatch):
     monkeypatch.setattr(spectral, "MAX_CELLS", 200)
     angle, ring = np.linspace(0, 2 * np.pi, 1200), np.arange(1200) % 2
-    rings = np.column_stack([np.cos(angle), np.sin(angle), 0 * angle, 0 * angle]) * (1 + ring[:, None])
+    circle = np.column_stack([np.cos(angle), np.sin(angle), 0 * angle, 0 * angle])
+    rings = circle * (1 + ring[:, None])
     labels = spectral.spectral_labels(PointSet(as_frame(spark, rings), AXES), k=2).collect()
     assert len(labels) == 1200 and {row.cluster for row in labels} == {0, 1}
     assert len({(row.customer_id % 2, row.cluster) for row in labels}) == 2
@@ -155,8 +158,8 @@ def test_mean_shift_keeps_the_most_crowded_summits(results, points):
         (brute_force.distances(places, points) <= width).sum(axis=1) for places in (modes, summits)
     )
     assert (np.diff(mode_crowds) <= 0).all()
-    covers = (brute_force.distances(summits, modes) <= width) & (mode_crowds >= summit_crowds[:, None])
-    assert covers.any(axis=1).all()
+    is_near = brute_force.distances(summits, modes) <= width
+    assert (is_near & (mode_crowds >= summit_crowds[:, None])).any(axis=1).all()
     assert (found.cluster == brute_force.distances(points, modes).argmin(axis=1)).all()
 
 
@@ -195,8 +198,8 @@ def test_approximate_neighbours_are_nearly_all_true_ones(results, data_dir):
     assert found.neighbour_no.tolist() == list(range(1, 10)) * len(ids)
     assert not found.duplicated(["customer_id", "neighbour_id"]).any()
     assert (found.customer_id != found.neighbour_id).all()
-    gaps = points[ids.searchsorted(found.customer_id)] - points[ids.searchsorted(found.neighbour_id)]
-    assert np.allclose(found.distance, np.linalg.norm(gaps, axis=1))
+    ours, theirs = ids.searchsorted(found.customer_id), ids.searchsorted(found.neighbour_id)
+    assert np.allclose(found.distance, np.linalg.norm(points[ours] - points[theirs], axis=1))
     apart = found.distance.to_numpy().reshape(-1, 9)
     assert (np.diff(apart) > -1e-9).all()
     assert (apart <= brute_force.nearest_others(points, 9)[1][:, -1:] + 1e-9).mean() >= 0.97
@@ -217,7 +220,8 @@ def test_principal_components_match_the_singular_vectors(results, points):
     for number, axis in enumerate(axes[:2], start=1):
         axis = axis * np.sign(axis[np.abs(axis).argmax()])
         assert np.allclose(found[f"pc{number}"], points @ axis)
-        assert np.allclose(found[f"explained_{number}"], lengths[number - 1] ** 2 / (lengths @ lengths))
+        share = lengths[number - 1] ** 2 / (lengths @ lengths)
+        assert np.allclose(found[f"explained_{number}"], share)
 
 
 def test_no_customers_give_no_rows(spark, empty_dir):

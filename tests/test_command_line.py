@@ -53,7 +53,8 @@ def test_study_goes_from_files_to_the_comparison(spark, odd_dir, tmp_path, repor
     compared = saved("approach_comparison").toPandas().set_index(["approach", "model_type"])
     assert sorted(compared.index) == sorted(product(APPROACHES, MODEL_TYPES))
     sizes = [len(clean), len(features), len(targets), sum(targets["will_return"].to_pylist())]
-    assert (compared[["n_lines", "n_customers", "n_observed", "n_returned"]] == sizes).all(axis=None)
+    found_sizes = compared[["n_lines", "n_customers", "n_observed", "n_returned"]]
+    assert (found_sizes == sizes).all(axis=None)
 
     settings = Settings(seed=7, n_clusters=int(compared.k.iloc[0]))
     plain = study_models.global_baseline(spark, lines_dir, settings=settings)

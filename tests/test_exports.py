@@ -57,7 +57,7 @@ def test_unusable_separators_are_refused(spark, separator):
 def test_files_are_stacked_and_numbered_across_their_splits(spark, tmp_path):
     body = [f"{number};A;CRÈME;2;d;1.5;7;X" for number in range(2, 1500)]
     (tmp_path / "unix.csv").write_text("\n".join([HEADER, *body, "", "cut;line"]))
-    (tmp_path / "windows.csv").write_bytes("\r\n".join(["﻿" + HEADER, *body, ""]).encode())
+    (tmp_path / "windows.csv").write_bytes("\r\n".join(["\ufeff" + HEADER, *body, ""]).encode())
     (tmp_path / "packed.csv.gz").write_bytes(gzip.compress("\n".join([HEADER, *body]).encode()))
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "10000")
@@ -68,4 +68,5 @@ def test_files_are_stacked_and_numbered_across_their_splits(spark, tmp_path):
     assert (accepted.line_no.astype(str) == accepted.invoice).all()
     assert set(zip(accepted.description, accepted.country)) == {("CRÈME", "X")}
     (malformed,) = exports.malformed_lines(loaded).collect()
-    assert malformed.file_name.endswith("unix.csv") and malformed[1:] == (1501, "cut;line", "layout")
+    assert malformed.file_name.endswith("unix.csv")
+    assert malformed[1:] == (1501, "cut;line", "layout")

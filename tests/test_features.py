@@ -87,7 +87,7 @@ def test_a_line_at_the_cutoff_belongs_to_the_forecast_window(spark, tmp_path):
     assert {row.invoice for row in saved.where("period_name = 'forecast'").collect()} == {"2", "4"}
 
 
-@pytest.mark.parametrize("fault", [{"forecast_days": 0}, {"test_share": 1}, {"graph_neighbours": 1}])
-def test_impossible_settings_are_refused(fault):
-    with pytest.raises(ValueError, match=next(iter(fault))):
-        Settings(**fault)
+@pytest.mark.parametrize("name", ["forecast_days", "n_clusters", "test_share", "graph_neighbours"])
+def test_impossible_settings_are_refused(name):
+    with pytest.raises(ValueError, match=name):
+        Settings(**{name: 0})

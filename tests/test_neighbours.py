@@ -22,7 +22,7 @@ def clouds() -> dict[str, np.ndarray]:
         "heavy tails": random.standard_cauchy((1500, 3)) * [1, 0.01, 1000],
         "lattice of ties": random.integers(-4, 5, (1500, 3)).astype(float),
         "a third on one spot": crowded,
-        "noise below the decimals": random.integers(0, 3, (300, 3)) + random.random((300, 3)) * 1e-12,
+        "faint noise": random.integers(0, 3, (300, 3)) + random.random((300, 3)) * 1e-12,
         "line": np.arange(900.0).reshape(300, 3) * [1, 0, 0],
         "all equal": np.ones((40, 3)),
         "pair": np.array([[0.0, 0, 0], [-0.0, 0, 0]]),
@@ -35,7 +35,8 @@ def test_every_group_gets_its_exact_neighbours(spark, monkeypatch, count, region
     monkeypatch.setattr(search, "MAX_REGION_ROWS", region_rows)
     monkeypatch.setattr(search, "SALTS", salts)
     groups = {name: pd.DataFrame(points, columns=AXES) for name, points in clouds().items()}
-    rows = pd.concat(groups, names=["cloud", "customer_id"]).reset_index().sample(frac=1, random_state=0)
+    rows = pd.concat(groups, names=["cloud", "customer_id"]).reset_index()
+    rows = rows.sample(frac=1, random_state=0)
     found = nearest_neighbours(spark.createDataFrame(rows), AXES, count, by=["cloud"]).toArrow()
     found = found.sort_by("customer_id").to_pandas().groupby("cloud").neighbours
 

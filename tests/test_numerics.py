@@ -96,7 +96,8 @@ def test_roc_auc_is_exact_for_scores_of_any_spacing(spark):
     table = pd.DataFrame({"actual": random.integers(0, 2, n), **scores})
     predictions = spark.createDataFrame(table.melt("actual", var_name="model", value_name="score"))
     for row in binary_metrics(predictions, ["model"]).collect():
-        assert row.roc_auc == pytest.approx(brute_force.roc_auc(table.actual, table[row.model]), 1e-12)
+        expected = brute_force.roc_auc(table.actual, table[row.model])
+        assert row.roc_auc == pytest.approx(expected, rel=1e-12)
         assert row.n_scores == table[row.model].nunique()
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillsight import runtime
 from tillsight.operators import lookups
 from tillsight.operators.cleaning import clean_lines
-from tillsight.plans import customers
+from tillsight.plans.inputs import Purchases
 from tillsight.sources.tables import read_table
 
 
@@ -43,7 +43,8 @@ def test_a_large_lookup_is_salted_so_that_a_hot_key_spreads(spark, monkeypatch,
     session.conf.set("spark.sql.adaptive.enabled", "false")
     rows = session.range(3000).selectExpr("id", "int(id = 0) AS key")
     lookup = session.sql("SELECT 0 AS key, 'hot' AS name")
-    assert "BroadcastHashJoin" in plan_of(lookups.join_lookup(rows, lookup, ["key"], ["id"]), capsys)
+    joined = lookups.join_lookup(rows, lookup, ["key"], ["id"])
+    assert "BroadcastHashJoin" in plan_of(joined, capsys)
 
     monkeypatch.setattr(lookups, "MAX_BROADCAST_BYTES", 0)
     joined = lookups.join_lookup(rows, lookup, ["key"], ["id"])
@@ -60,7 +61,7 @@ def test_cleaning_filters_at_the_scan_and_merges_copies_before_its_shuffle(spark
     assert plan.count(") Exchange") == 1 and plan.count(") HashAggregate") == 2
 
 
-def test_totals_read_only_the_columns_that_they_need(spark, odd_dir):
-    purchases = customers.Purchases.read(spark, odd_dir)
+def test_clean_lines_are_saved_narrow_and_in_the_shared_folder(spark, odd_dir):
+    purchases = Purchases.read(spark, odd_dir)
     assert "description" not in purchases.clean.columns
     assert all(spark.conf.get("spark.checkpoint.dir") in f for f in purchases.clean.inputFiles())

@@ -1,4 +1,4 @@
-"""The jobs that go from invoice lines to clusters and models agree with brute force and each other."""
+"""The jobs from invoice lines to clusters and models agree with brute force and each other."""
 
 import math
 from itertools import islice
@@ -64,7 +64,8 @@ def clustered(results):
 
 def assert_metrics_follow_from_counts(rows: pd.DataFrame, n: int) -> None:
     assert sorted(rows.model_type) == sorted(MODEL_TYPES)
-    assert (rows.n_test == math.ceil(n / 5)).all() and (rows[CELLS].sum(axis=1) == rows.n_test).all()
+    assert (rows.n_test == math.ceil(n / 5)).all()
+    assert (rows[CELLS].sum(axis=1) == rows.n_test).all()
     assert np.allclose(rows.accuracy, (rows.tp + rows.tn) / rows.n_test)
     assert np.allclose(rows.f1_score, (2 * rows.tp / (2 * rows.tp + rows.fp + rows.fn)).fillna(0))
     assert (rows.roc_auc.notna() == ((rows.tp + rows.fn > 0) & (rows.tn + rows.fp > 0))).all()
@@ -83,7 +84,8 @@ def test_methods_are_ranked_by_nearly_their_exact_silhouette(results, clustered,
     assert ranked.sort_values("silhouette_rank").silhouette.is_monotonic_decreasing
     for method, name in METHOD_NAMES.items():
         labels = clustered[f"{method}_cluster"]
-        assert (ranked.n_customers[name], ranked.n_clusters[name]) == (len(points), labels.nunique())
+        assert ranked.n_customers[name] == len(points)
+        assert ranked.n_clusters[name] == labels.nunique()
         exact = brute_force.silhouettes(points, labels.to_numpy()).mean()
         assert ranked.silhouette[name] == pytest.approx(exact, abs=0.005)
 
@@ -114,7 +116,8 @@ def test_profiles_sum_up_the_kmeans_clusters(results, clustered, features, targe
     assert report.n_observed.tolist() == groups.will_return.count().tolist()
     assert np.allclose(report.return_rate, 100 * groups.will_return.mean(), equal_nan=True)
     shares = (100 * groups.revenue.sum() / features.monetary.sum()).round(1)
-    assert np.allclose(report.revenue_pct, shares) and np.allclose(report.cumulative_pct, shares.cumsum())
+    assert np.allclose(report.revenue_pct, shares)
+    assert np.allclose(report.cumulative_pct, shares.cumsum())
 
 
 def test_global_models_share_one_split_and_learn_something(results, targets):

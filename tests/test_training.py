@@ -126,7 +126,8 @@ def test_split_follows_the_seed_and_the_share_but_not_the_layout(spark):
     examples = segments_of_sizes(spark, [(70, 30)])
 
     def held_out(frame, **settings):
-        return {row.customer_id for row in split_examples(frame, **settings).collect() if row.is_test}
+        rows = split_examples(frame, **settings).collect()
+        return {row.customer_id for row in rows if row.is_test}
 
     assert held_out(examples) == held_out(examples.repartition(7)) != held_out(examples, seed=1)
     assert len(held_out(examples, test_share=0.07)) == 7
@@ -178,8 +179,8 @@ def test_logistic_scores_are_those_of_the_exact_minimiser(results, examples):
 
 @pytest.mark.parametrize("job", SCORING_JOBS)
 def test_scores_are_calibrated_and_depend_on_the_features_alone(results, examples, job):
-    scores = results[job]
-    assert scores[["customer_id", "will_return", "is_test"]].equals(results[training.stratified_split])
+    scores, split = results[job], results[training.stratified_split]
+    assert scores[split.columns].equals(split)
     assert scores.score.between(0, 1).all() and (scores.predicted == (scores.score > 0.5)).all()
     assert (scores.score.groupby([examples[name] for name in FEATURES]).nunique() == 1).all()
     learnt = scores[~scores.is_test]
@@ -253,9 +254,14 @@ def test_results_record_the_segments_that_cannot_be_trained(spark):
 @pytest.mark.parametrize("labels", [[], [0, 0, 0, 1]])
 def test_too_few_examples_train_nothing(spark, tmp_path, labels):
     customers = [(i, i, 1, 5.0, 5.0, label) for i, label in enumerate(labels)]
-    data_dir = write_tables(tmp_path, customer_features=customers, customer_segments=[(0, "a", None)])
+    unassigned = [(0, "tier", None)]
+    data_dir = write_tables(tmp_path, customer_features=customers, customer_segments=unassigned)
     results = Results(spark, data_dir, JOBS)
-    unchanged = (training.segment_model_scores, training.smote_tomek_balance, training.smote_oversample)
+    unchanged = (
+        training.segment_model_scores,
+        training.smote_tomek_balance,
+        training.smote_oversample,
+    )
     for job in JOBS:
         assert len(results[job]) == (len(labels) if job in unchanged else 0)
     assert not results[training.smote_tomek_balance].removed.any()

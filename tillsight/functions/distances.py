@@ -72,13 +72,15 @@ def squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return result
 
 
-def distance_factors(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def distance_factors(
+    points: np.ndarray, extra: np.ndarray | float = 0.0
+) -> tuple[np.ndarray, np.ndarray]:
     """Two matrices such that one set's first times another's second gives squared distances.
 
     That product is several times faster than ``squared_distances``, but only right to about 1e-16
-    of the points' squared lengths.
+    of the points' squared lengths. A point's ``extra`` is added to all its squared distances.
     """
-    lengths, ones = np.einsum("ij,ij->i", points, points), np.ones(len(points))
+    lengths, ones = np.einsum("ij,ij->i", points, points) + extra, np.ones(len(points))
     return np.column_stack([-2 * points, lengths, ones]), np.vstack([points.T, ones, lengths])
 
 

@@ -27,13 +27,32 @@ from tillsight.settings import N_CLUSTERS, SEED
 STARTS = 10
 SEEDING_SAMPLE = 1024
 MAX_ITERATIONS = 300
+ELBOW_RANGE = range(2, 11)
 
-# A run has converged when the squared movements of its centres sum to no more than this. Costs
-# settle early; clusters that will be used as labels are taken further, until few points change.
-TOLERANCE = 1e-4
-LABELLING_TOLERANCE = 2e-5
 
-ELBOW_RANGE = range(2, 11)
+@dataclass(frozen=True)
+class _Stopping:
+    """When a run ends.
+
+    Attributes:
+        movement: If the squared movements of its centres sum to no more than this.
+        gain: If a step lowers its cost by less than this share.
+        patience: If so many more steps like its last would not catch up with the best run.
+    """
+
+    movement: float = 1e-4
+    gain: float = -math.inf
+    patience: float | None = None
+
+    def applies(self, movement: float, gain: float, cost: float, best_cost: float) -> bool:
+        is_beaten = self.patience is not None and cost - self.patience * gain > best_cost
+        return movement <= self.movement or gain < self.gain * cost or is_beaten
+
+
+_TEXTBOOK = _Stopping()
+# Costs settle long before the centres do. Labels are taken further, until few points change.
+_FOR_COSTS = _Stopping(gain=5e-4, patience=50)
+_FOR_LABELS = _Stopping(movement=2e-5, patience=200)
 
 
 @dataclass(frozen=True)
@@ -94,19 +113,19 @@ class Elbow:
 
 def fit_kmeans(points: PointSet, k: int = N_CLUSTERS, seed: int = SEED) -> KMeansFit:
     """The best of ten k-means++ starts. It has fewer than k centres only for lack of points."""
-    return _best_fits(points, [k], seed, LABELLING_TOLERANCE)[0]
+    return _best_fits(points, [k], seed, _FOR_LABELS)[0]
 
 
 def find_elbow(
     points: PointSet, ks: Sequence[int] = ELBOW_RANGE, fallback: int = N_CLUSTERS, seed: int = SEED
 ) -> Elbow:
     """Fit every k, and choose among them by the shape of the cost curve."""
-    return Elbow.of(ks, [fit.inertia for fit in _best_fits(points, ks, seed, TOLERANCE)], fallback)
+    return Elbow.of(ks, [fit.inertia for fit in _best_fits(points, ks, seed, _FOR_COSTS)], fallback)
 
 
 def refit_kmeans(points: PointSet, centres: np.ndarray) -> KMeansFit:
     """Let given centres follow the data. They keep their order, and one without points stays."""
-    final = _converge(points.total, [centres], TOLERANCE)[0].means
+    final = _converge(points.total, [centres], _TEXTBOOK)[0].means
     return KMeansFit.of(final, points.total(partial(_cluster_sums, [final])))
 
 
@@ -114,11 +133,11 @@ def weighted_starts(points: np.ndarray, weights: np.ndarray, k: int, seed: int)
     """The distinct results of ten converged k-means++ starts on a small set of weighted points."""
     random = np.random.default_rng([seed % 2**64, k])
     starts = [_plus_plus(points, weights, k, random) for _ in range(STARTS)]
-    fits = _converge(lambda statistic: statistic(points, weights), starts, TOLERANCE, spare=points)
+    fits = _converge(lambda statistic: statistic(points, weights), starts, _TEXTBOOK, spare=points)
     return list({round(fit.inertia, 9): fit for fit in fits}.values())
 
 
-def _best_fits(points: PointSet, ks: Sequence[int], seed: int, tolerance: float) -> list[KMeansFit]:
+def _best_fits(points: PointSet, ks: Sequence[int], seed: int, stop: _Stopping) -> list[KMeansFit]:
     width = len(points.columns)
     if points.count == 0:
         return [KMeansFit.of(np.empty((0, width)), np.empty((0, width + 2))) for _ in ks]
@@ -129,7 +148,7 @@ def _best_fits(points: PointSet, ks: Sequence[int], seed: int, tolerance: float)
     sample, weights = np.unique(sample, axis=0, return_counts=True)
 
     starts = [(k, fit.means) for k in ks for fit in weighted_starts(sample, weights, k, seed)]
-    fits = _converge(points.total, [centres for _, centres in starts], tolerance, spare=sample)
+    fits = _converge(points.total, [centres for _, centres in starts], stop, spare=sample)
     best: dict[int, KMeansFit] = {}
     for (k, _), fit in zip(starts, fits):
         # The last digits of a sum must not decide between starts that found the same clusters.
@@ -155,7 +174,7 @@ def _plus_plus(
 def _converge(
     total: Callable[[Statistic], np.ndarray],
     starts: Sequence[np.ndarray],
-    tolerance: float,
+    stop: _Stopping,
     spare: np.ndarray | None = None,
 ) -> list[KMeansFit]:
     """Run all starts in step. A centre without points moves to the farthest ``spare`` point."""
@@ -164,13 +183,19 @@ def _converge(
     for _ in range(MAX_ITERATIONS):
         runs = list(moving.values())
         sums = np.split(total(partial(_cluster_sums, runs)), np.cumsum(list(map(len, runs)))[:-1])
-        for run, centres, run_sums in zip(list(moving), runs, sums):
-            fit = fits[run] = KMeansFit.of(centres, run_sums)
+        costs_before = {run: fit.inertia for run, fit in fits.items()}
+        fits.update(zip(moving, map(KMeansFit.of, runs, sums)))
+        by_falling_cost = sorted(fits.values(), key=lambda fit: -fit.inertia)
+        best_costs = {len(fit.centres): fit.inertia for fit in by_falling_cost}
+        for run in list(moving):
+            fit = fits[run]
             moving[run] = fit.means.copy()
+            movement = ((fit.means - fit.centres) ** 2).sum()
+            gain = costs_before.get(run, math.inf) - fit.inertia
             if spare is not None and not fit.sizes.all():
                 farthest = squared_distances(fit.means, spare).min(axis=0).argmax()
                 moving[run][fit.sizes.argmin()] = spare[farthest]
-            elif ((fit.means - centres) ** 2).sum() <= tolerance:
+            elif stop.applies(movement, gain, fit.inertia, best_costs[len(fit.centres)]):
                 del moving[run]
         if not moving:
             break

@@ -11,20 +11,18 @@ tiles on a grid summary whose size is bounded per segment, so its cost is two sc
 import math
 from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillsight.functions.distances import distance_factors, pieces
 from tillsight.functions.ranking import rank_descending
+from tillsight.operators.clustering.tiles import ITEM, TILE_SCHEMA, tile_sums
 from tillsight.operators.lookups import join_lookup
 from tillsight.operators.segments import SEGMENT
 from tillsight.runtime import checkpointed
 
-MIN_BLOCK_ROWS = 4_096
+MIN_BLOCK_ROWS = 8_192
 MAX_BLOCK_ROWS = 131_072
-TILES_PER_CORE = 3
+TILES_PER_CORE = 4
 MAX_TASKS = 100_000
 
 # The summary's grid, in units of a segment's root mean square radius: steps of CELL_GROWTH times
@@ -34,10 +32,6 @@ CELL_GROWTH = 0.5
 # Segments up to this size keep every distinct point.
 UNSUMMARISED_SIZE = 256
 
-_ITEM = ["scheme", "item", "segment_id", "weight"]
-_TILE_SCHEMA = """scheme string, item bigint, segment_id bigint, weight bigint,
-                  other_segment bigint, other_weight double, distance_sum double"""
-
 
 def exact_silhouettes(members: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Each member's mean distance ``a`` to its own and ``b`` to the next segment, and its value."""
@@ -111,16 +105,13 @@ def _silhouettes(items: DataFrame, columns: Sequence[str], apart: Sequence[str]
     Items are hashed into blocks, and a tile holds two blocks. Schemes share their tiles, and with
     them the distances of shared items, unless they are set ``apart``.
     """
-    whole_numbers = [F.col(name).cast("bigint") for name in _ITEM[1:]]
+    whole_numbers = [F.col(name).cast("bigint") for name in ITEM[1:]]
     items = checkpointed(items.select("scheme", *whole_numbers, *columns, "blur"))
     n_rows, cores = items.count(), items.sparkSession.sparkContext.defaultParallelism
     enough_blocks = min(math.isqrt(2 * TILES_PER_CORE * cores), n_rows // MIN_BLOCK_ROWS)
     n_blocks = max(1, enough_blocks, math.ceil(n_rows / MAX_BLOCK_ROWS))
     tasks = min(n_blocks * (n_blocks + 1) // 2, MAX_TASKS)
 
-    def sum_tile(tile: pa.Table) -> pa.Table:
-        return _tile_sums(tile, columns)
-
     means = (
         items.withColumn("block", F.pmod(F.xxhash64("item"), F.lit(n_blocks)))
         .selectExpr("*", f"explode(sequence(0L, {n_blocks - 1}L)) AS partner")
@@ -128,10 +119,10 @@ def _silhouettes(items: DataFrame, columns: Sequence[str], apart: Sequence[str]
         .selectExpr("*", f"int((high * (high + 1) DIV 2 + low) % {tasks}) AS task")
         .repartitionById(tasks, "task")
         .groupBy("task", "low", "high", *apart)
-        .applyInArrow(sum_tile, _TILE_SCHEMA)
-        .groupBy(*_ITEM, "other_segment")
+        .applyInArrow(lambda tile: tile_sums(tile, columns), TILE_SCHEMA)
+        .groupBy(*ITEM, "other_segment")
         .agg(F.sum("distance_sum").alias("total"), F.sum("other_weight").alias("n"))
-        .groupBy(*_ITEM)
+        .groupBy(*ITEM)
         .agg(
             F.expr("min(try_divide(total, n - 1)) FILTER (WHERE other_segment = segment_id) AS a"),
             F.expr("min(total / n) FILTER (WHERE other_segment != segment_id) AS b"),
@@ -139,64 +130,3 @@ def _silhouettes(items: DataFrame, columns: Sequence[str], apart: Sequence[str]
     )
     silhouette = F.expr("coalesce(try_divide(b - a, greatest(a, b)), 0D)")
     return means.where("b IS NOT NULL").withColumn("silhouette", silhouette)
-
-
-class _Block:
-    """One side of a tile: its distinct places, their weight per segment, and their sums so far."""
-
-    def __init__(self, rows: pa.Table, columns: Sequence[str], n_segments: int) -> None:
-        self.rows = rows
-        places = np.column_stack([np.asarray(rows[name], float) for name in (*columns, "blur")])
-        places, self.place_of_row = np.unique(places, axis=0, return_inverse=True)
-        self.points, self.blur = places[:, :-1], places[:, -1]
-        self.weights = np.zeros((len(places), n_segments))
-        np.add.at(self.weights, (self.place_of_row, rows["segment"]), rows["weight"])
-        self.sums = np.zeros_like(self.weights)
-
-    def results(self, other: "_Block", segments: np.ndarray) -> pa.Table:
-        """Each row's sum towards each segment of its own scheme that the other block has."""
-        other_weight = other.weights.sum(axis=0)
-        schemes, segment_ids = segments.T
-        row, to = np.nonzero((schemes[self.rows["segment"], None] == schemes) & (other_weight > 0))
-        return (
-            self.rows.select(_ITEM)
-            .take(row)
-            .append_column("other_segment", [segment_ids[to]])
-            .append_column("other_weight", [other_weight[to]])
-            .append_column("distance_sum", [self.sums[self.place_of_row[row], to]])
-        )
-
-
-def _tile_sums(tile: pa.Table, columns: Sequence[str]) -> pa.Table:
-    """For each row of either block, its summed distance to each segment's part of the other."""
-    schemes = tile["scheme"].combine_chunks().dictionary_encode().indices
-    segments, segment = np.unique(
-        np.column_stack([schemes, tile["segment_id"]]), axis=0, return_inverse=True
-    )
-    tile = tile.append_column("segment", [segment])
-    low, high = (
-        _Block(tile.filter(np.equal(tile["block"], tile[side])), columns, len(segments))
-        for side in ("low", "high")
-    )
-    _add_distances(low, high)
-    if tile["low"][0] == tile["high"][0]:
-        return low.results(high, segments)
-    return pa.concat_tables([low.results(high, segments), high.results(low, segments)])
-
-
-def _add_distances(left: _Block, right: _Block) -> None:
-    ours, theirs = distance_factors(left.points)[0], distance_factors(right.points)[1]
-    ours[:, -2] += left.blur
-    theirs[-1] += right.blur
-    # The product loses the digits of very short distances, so those are worked out directly.
-    too_short = 1e-8 * ours[:, -2].max(initial=0)
-    for across in pieces(len(right.points), 128):
-        for down in pieces(len(left.points), len(right.points[across])):
-            squared = ours[down] @ theirs[:, across]
-            if squared.min() <= too_short:
-                i, j = np.nonzero(squared <= too_short)
-                gaps = left.points[down][i] - right.points[across][j]
-                squared[i, j] = (gaps**2).sum(axis=1) + left.blur[down][i] + right.blur[across][j]
-            distances = np.sqrt(squared, out=squared)
-            left.sums[down] += distances @ right.weights[across]
-            right.sums[across] += distances.T @ left.weights[down]

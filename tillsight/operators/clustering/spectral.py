@@ -4,9 +4,10 @@ The lowest eigenvalues of such a graph lie so close together that power iteratio
 thousands of shuffles of all edges. But their eigenvectors hardly change along strong edges, so they
 survive when the ends of such edges are merged (as in Dhillon, Guan and Kulis, 2007):
 
-1. Points start as cells of their own. On each level a random fifth of the cells are hubs, and the
-   others join the hub that pulls them most. Edge weights are summed, so every cut keeps its cost.
-2. A level is about two fifths the size of the one before, so all levels together cost less than two
+1. Points start as cells of their own. On each level every cell draws a random number, and takes the
+   least that it or a strongly tied neighbour drew; cells that take the same number become one. Edge
+   weights are summed, so every cut keeps its cost.
+2. A level is about a third of the size of the one before, so all levels together cost less than two
    times the first. The last one has at most ``MAX_CELLS`` cells.
 3. Its eigenvectors are clustered by k-means, and joins hand the clusters back down to the points.
 
@@ -19,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillsight.functions.distances import squared_distances
-from tillsight.functions.seeded import random_fraction
+from tillsight.functions.seeded import random_bits
 from tillsight.operators.clustering.kmeans import weighted_starts
 from tillsight.operators.neighbours import nearest_neighbours
 from tillsight.operators.points import PointSet
@@ -27,9 +28,8 @@ from tillsight.runtime import checkpointed, small_frame
 from tillsight.settings import GRAPH_NEIGHBOURS, N_CLUSTERS, SEED
 
 MAX_CELLS = 1536
-HUB_SHARE = 0.2
-# A cell joins no hub whose pull is below this share of the strongest pull on it.
-LEAST_PULL = 0.25
+# A neighbour is strongly tied to a cell if it pulls at least this share of the strongest pull.
+STRONG_PULL = 0.3
 # Equal points start in at most this many cells, and cells without neighbours end in as many.
 POOLED_CELLS = 128
 
@@ -44,12 +44,12 @@ def spectral_labels(
 
     placed = points.frame.select(key, *points.columns, _first_cell(points).alias("cell"))
     chosen = nearest_neighbours(placed, points.columns, n_neighbours - 1, key=[key], carry=["cell"])
-    edges, n_cells, levels = _first_edges(chosen), points.count, []
-    while n_cells > MAX_CELLS:
+    edges, cells, levels = _first_edges(chosen), placed.select("cell"), []
+    while cells.distinct().count() > MAX_CELLS:
         merging = checkpointed(_with_parents(edges, seed, len(levels)))
         levels.append(merging.where("cell = other").select("cell", "parent"))
         edges = _summed(merging.selectExpr("parent AS cell", "other_parent AS other", "weight"))
-        n_cells = levels[-1].select("parent").distinct().count()
+        cells = levels[-1].select("parent")
 
     labels = small_frame(spark, _cluster_cells(edges.toArrow(), k, seed), "cell long, cluster int")
     for level in reversed(levels):
@@ -76,26 +76,19 @@ def _summed(edges: DataFrame) -> DataFrame:
 
 def _with_parents(edges: DataFrame, seed: int, level: int) -> DataFrame:
     """Add the cells of the next level that the two ends of each edge go to."""
-
-    def is_hub(cell: str) -> Column:
-        return random_fraction(seed, f"hubs of level {level}", cell) < HUB_SHARE
-
     of_cell, of_other = Window.partitionBy("cell"), Window.partitionBy("other")
     is_loop = F.col("cell") == F.col("other")
     # Dividing by the neighbour's whole weight keeps large cells from swallowing all around them.
     pull = F.when(~is_loop, F.col("weight") / F.sum("weight").over(of_other))
-    hub = F.max(F.when(is_hub("other") & ~is_loop, F.struct("pull", "other"))).over(of_cell)
-    joins_hub = ~is_hub("cell") & (F.col("hub.pull") >= LEAST_PULL * F.col("strongest"))
-    parent = (
-        F.when(F.isnull("strongest"), F.pmod("cell", F.lit(POOLED_CELLS)))
-        .when(joins_hub, F.col("hub.other"))
-        .otherwise(F.col("cell"))
-    )
+    is_candidate = is_loop | (F.col("pull") >= STRONG_PULL * F.col("strongest"))
+    draw = F.when(is_candidate, random_bits(seed, f"cells of level {level}", "other"))
+    pooled = F.when(F.isnull("strongest"), F.pmod("cell", F.lit(POOLED_CELLS)))
     return (
         edges.withColumn("pull", pull)
-        .withColumns({"hub": hub, "strongest": F.max("pull").over(of_cell)})
-        .select("cell", "other", "weight", parent.alias("parent"))
+        .withColumn("strongest", F.max("pull").over(of_cell))
+        .withColumn("parent", pooled.otherwise(F.min(draw).over(of_cell)))
         .withColumn("other_parent", F.max(F.when(is_loop, F.col("parent"))).over(of_other))
+        .drop("pull", "strongest")
     )
 
 

@@ -47,8 +47,10 @@ def shuffle_classes(examples: DataFrame, by: Sequence[str], seed: int, purpose:
         (F.sum(size).over(up_to_here) - size).alias("_before"),
     )
     in_bucket = F.row_number().over(Window.partitionBy(*bucket).orderBy("_draw", "customer_id"))
-    placed = drawn.join(buckets, bucket).withColumn("place", F.col("_before") + in_bucket - 1)
-    return placed.select(*examples.columns, "place", "n", "n_returned")
+    place = (F.col("_before") + in_bucket - 1).alias("place")
+    # The window needs the rows shuffled by bucket anyway, so the join shares that shuffle.
+    placed = drawn.join(buckets.hint("shuffle_hash"), bucket)
+    return placed.select(*examples.columns, place, "n", "n_returned")
 
 
 def smaller_class() -> Column:

@@ -13,7 +13,7 @@ from tillsight.operators.comparison import GLOBAL, LONG_NAMES
 from tillsight.operators.models.experiments import BEST_MODEL_TYPE, MODEL_TYPES, Experiment
 from tillsight.operators.rfmt import FEATURES
 from tillsight.operators.segments import SEGMENT
-from tillsight.plans.inputs import Purchases
+from tillsight.plans.inputs import PURCHASE_COLUMNS, Purchases
 from tillsight.plans.lines import clean_with_report, load_export_files
 from tillsight.plans.study import (
     MODELLED_METHODS,
@@ -58,8 +58,8 @@ def run_study(
         Mean F1 and ROC AUC per approach and model type, beside the chosen k and the study's sizes.
     """
     outputs = Outputs(spark, output_dir)
-    lines = clean_with_report(accepted_lines(load_export_files(outputs, paths, separator)))
-    purchases = Purchases(lines, settings.forecast_days)
+    lines = accepted_lines(load_export_files(outputs, paths, separator))
+    purchases = Purchases(clean_with_report(lines, PURCHASE_COLUMNS), settings.forecast_days)
     study = Study(purchases, METHOD_NAMES, replace(settings, choose_k=True))
 
     approaches, sizes, *_ = concurrently(

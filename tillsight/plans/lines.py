@@ -9,11 +9,12 @@ from tillsight.operators.incremental import LineStore
 from tillsight.operators.rfmt import AMOUNTS
 from tillsight.plans.inputs import Purchases
 from tillsight.reporting import report
-from tillsight.runtime import stored
+from tillsight.runtime import on_all_cores, stored
 from tillsight.sources import exports
 from tillsight.sources.outputs import Outputs
 from tillsight.sources.tables import LINE_COLUMNS, read_table, table_path
 
+CLEAN_COLUMNS = (*LINE_COLUMNS, "invoice_ts")
 PRODUCT_LINE_COLUMNS = ("invoice", "stock_code", "customer_id", "invoice_ts", *AMOUNTS)
 
 
@@ -25,14 +26,15 @@ def load_export_files(
     One pass fills both of its partitions: the typed lines under ``status=accepted``, and the
     malformed ones, with their text and reason, under ``status=rejected``.
     """
-    lines = exports.read_export_lines(outputs.spark, paths)
+    lines = on_all_cores(exports.read_export_lines(outputs.spark, paths), "file_name", "line_no")
     parsed = exports.parse_export_lines(exports.data_lines(lines), separator)
     return outputs.save("loaded_lines", parsed, partition_by=["status"])
 
 
-def clean_with_report(lines: DataFrame) -> DataFrame:
-    """The clean lines, saved, with a report of how many lines each rule left."""
-    audited = stored(cleaning.audit_lines(lines), "audited-lines")
+def clean_with_report(lines: DataFrame, columns: Sequence[str] = CLEAN_COLUMNS) -> DataFrame:
+    """These columns of the clean lines, saved, with a report of how many lines each rule left."""
+    audited = cleaning.audit_lines(lines).select(*columns, "copies", "reason")
+    audited = stored(audited, "audited-lines")
     report("Lines left after each cleaning rule", cleaning.funnel(audited))
     return cleaning.kept_lines(audited)
 

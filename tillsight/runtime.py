@@ -87,6 +87,12 @@ def task_count(spark: SparkSession, rows: int) -> int:
     return max(1, busy, math.ceil(rows / MAX_ROWS_PER_TASK))
 
 
+def on_all_cores(frame: DataFrame, *key: str) -> DataFrame:
+    """Spread a scan of a few unsplittable files by ``key``. A wider scan is not shuffled."""
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    return frame if 2 * frame.rdd.getNumPartitions() > cores else frame.repartition(cores, *key)
+
+
 def concurrently(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
     """Submit independent chains of Spark jobs side by side and return their results in order."""
     with ThreadPoolExecutor(len(jobs)) as pool:

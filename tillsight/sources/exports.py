@@ -71,29 +71,33 @@ def parse_export_lines(lines: DataFrame, separator: str = SEPARATOR) -> DataFram
     "accepted". Only accepted lines have fields, and only rejected ones keep their text. Works on
     streams too, and needs no shuffle.
     """
-    skipped = _is_skipped()
-    fields = _split(F.regexp_replace("line_text", r"\r\z", ""), separator)
-    # Behind a generator the line is split once, instead of again in every filter on a field.
-    split = lines.withColumn("fields", F.explode(F.array(fields)))
-    raw = split.withColumns(
-        {f"raw_{name}": _unquote(f"get(fields, {i})") for i, name in enumerate(LINE_COLUMNS)}
+    text = r"if(endswith(line_text, '\r'), substr(line_text, 1, length(line_text) - 1), line_text)"
+    cells = ", ".join(f"get(fields, {i}) AS cell_{name}" for i, name in enumerate(LINE_COLUMNS))
+    typed = (
+        lines.withColumn("text", F.expr(text))
+        .withColumn("fields", _split(F.col("text"), separator))
+        # Behind a generator the line is split once, instead of again in every filter on a field.
+        .selectExpr(*lines.columns, f"inline(array(struct(array_size(fields) AS n, {cells})))")
+        .withColumns({f"raw_{name}": _unquote(f"cell_{name}") for name in LINE_COLUMNS})
+        .withColumns({name: _typed(name) for name in LINE_COLUMNS})
     )
-    typed = raw.withColumns({name: _typed(name) for name in LINE_COLUMNS})
 
-    reason = F.when(skipped, None).when(F.expr("array_size(fields) IS DISTINCT FROM 8"), "layout")
+    skipped = _is_skipped()
+    reason = F.when(skipped, None).when(~F.col("n").eqNullSafe(len(LINE_COLUMNS)), "layout")
     for name in NUMBER_PATTERNS:
         reason = reason.when(F.expr(f"raw_{name} IS NOT NULL AND {name} IS NULL"), name)
     status = F.when(skipped, "skipped").when(F.isnull("reject_reason"), "accepted")
-    checked = typed.withColumn("reject_reason", reason).withColumn(
-        "status", status.otherwise("rejected")
-    )
-    return checked.selectExpr(
-        "file_name",
-        "line_no",
-        *(f"if(status = 'accepted', {name}, NULL) AS {name}" for name in LINE_COLUMNS),
-        "if(status = 'rejected', line_text, NULL) AS line_text",
-        "reject_reason",
-        "status",
+    return (
+        typed.withColumn("reject_reason", reason)
+        .withColumn("status", status.otherwise("rejected"))
+        .selectExpr(
+            "file_name",
+            "line_no",
+            *(f"if(status = 'accepted', {name}, NULL) AS {name}" for name in LINE_COLUMNS),
+            "if(status = 'rejected', line_text, NULL) AS line_text",
+            "reject_reason",
+            "status",
+        )
     )
 
 
@@ -134,9 +138,10 @@ def _split(text: Column, separator: str) -> Column:
 
 
 def _unquote(field: str) -> Column:
+    """A field's text; null if it is empty."""
     inner = f"""replace(substr({field}, 2, length({field}) - 2), '""', '"')"""
     return F.expr(
-        f"""CASE WHEN {field} IN ('', '""') THEN NULL
+        f"""CASE WHEN {field} = '' OR {field} = '""' THEN NULL
                  WHEN startswith({field}, '"') THEN {inner} ELSE {field} END"""
     )
 

@@ -12,7 +12,7 @@ from tillsight.operators.scaling import Scaler
 from tillsight.operators.segments import SEGMENT, in_every_scheme
 from tillsight.plans.evaluation import SET_UP
 from tillsight.plans.inputs import segment_assignments, stored_centres
-from tillsight.runtime import collect_bounded
+from tillsight.runtime import on_all_cores
 from tillsight.settings import DEFAULTS, Settings
 from tillsight.sources import exports
 from tillsight.sources.outputs import Outputs
@@ -20,9 +20,6 @@ from tillsight.sources.tables import read_table, stream_table
 from tillsight.sources.versioned import AppendTable, KeyedTable
 from tillsight.streaming.runner import run_stream
 
-# Years have four digits.
-MAX_DAYS = 366 * 9999
-
 
 def stream_export_ingest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
@@ -36,11 +33,11 @@ def stream_export_ingest(
     lines = AppendTable(spark, outputs.path("ingested_lines"), partition_by=["status"])
     counts = AppendTable(spark, outputs.path("line_counts"))
 
-    def ingest(parsed: DataFrame, version: int) -> None:
+    def ingest(arrived: DataFrame, version: int) -> None:
+        parsed = exports.parse_export_lines(on_all_cores(arrived, "file_name", "line_no"))
         counts.append(exports.counts_per_file(lines.append(parsed, version)), version)
 
-    arriving = exports.parse_export_lines(stream_table(spark, data_dir, "export_lines"))
-    run_stream(arriving, ingest, counts, interval)
+    run_stream(stream_table(spark, data_dir, "export_lines"), ingest, counts, interval)
     per_batch = counts.read()
     return per_batch.groupBy("file_name").agg(*(F.sum(c).alias(c) for c in per_batch.columns[1:]))
 
@@ -129,8 +126,8 @@ def stream_segment_revenue(
 
     def total_days(changes: DataFrame, version: int) -> None:
         touched = visits.upsert(changes, version).select("invoice_day").distinct()
-        touched = [row.invoice_day for row in collect_bounded(touched, MAX_DAYS, "days")]
-        on_touched_days = visits.read().where(F.col("invoice_day").isin(touched))
+        # Years have four digits, so there are fewer than four million days to broadcast.
+        on_touched_days = visits.read().join(F.broadcast(touched), "invoice_day", "left_semi")
         totals = (
             in_every_scheme(on_touched_days, assignments)
             .groupBy("invoice_day", *SEGMENT)
