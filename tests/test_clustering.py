@@ -13,6 +13,7 @@ from tillsight.operators.clustering.kmeans import Elbow
 from tillsight.operators.clustering.segmentation import METHOD_NAMES, Segmentation
 from tillsight.operators.points import PointSet
 from tillsight.plans import clusters, clusters_sql, exploration, inputs_sql
+from tillsight.settings import Settings
 
 JOBS = (
     clusters.kmeans_segments,
@@ -79,13 +80,17 @@ def test_elbow_needs_a_clear_sag_or_falls_back(inertias, chosen):
     assert Elbow.of(range(2, 11), inertias, fallback=7).chosen == chosen
 
 
-def test_silhouettes_at_the_elbow_describe_a_good_fit(results, points):
-    curve, found = results[clusters.elbow_select_k], results[clusters.elbow_silhouettes]
-    k = curve.k[curve.is_chosen].item()
-    assert (found.k == k).all() and sorted(found.cluster) == list(range(k))
-    assert found.n_customers.sum() == len(points)
-    expected = brute_force.silhouettes(points, brute_force.best_kmeans(points, k)[1]).mean()
-    assert found.mean_silhouette.to_numpy() == pytest.approx(expected, abs=0.02)
+def test_silhouettes_at_the_elbow_describe_a_good_fit(spark, data_dir, results, points):
+    k = results[clusters.elbow_select_k].query("is_chosen").k.item()
+    fitted = clusters.kmeans_segments(spark, data_dir, Settings(n_clusters=k)).toPandas()
+    labels = fitted.sort_values("customer_id").cluster.to_numpy()
+    brute_force.assert_good_kmeans(points, labels, k)
+
+    found = results[clusters.elbow_silhouettes].sort_values("cluster")
+    exact = pd.Series(brute_force.silhouettes(points, labels))
+    assert (found.k == k).all() and found.n_customers.tolist() == np.bincount(labels).tolist()
+    assert np.allclose(found.cluster_silhouette, exact.groupby(labels).mean(), rtol=0, atol=0.01)
+    assert np.allclose(found.mean_silhouette, exact.mean(), rtol=0, atol=0.005)
 
 
 def test_fuzzy_memberships_are_a_fixed_point_of_low_cost(results, points):

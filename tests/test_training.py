@@ -14,6 +14,7 @@ from tests.support import Results, assert_same_rows, run_sql, write_tables
 from tillsight.operators import balancing, lookups
 from tillsight.operators.models.experiments import MODEL_TYPES, Experiment
 from tillsight.operators.models.learners import Boosting, CellCounts, Forest
+from tillsight.operators.models.logistic import fit_logistic, score_logistic
 from tillsight.operators.splitting import split_examples
 from tillsight.plans import inputs_sql, training, training_sql
 from tillsight.plans.inputs import labelled_customers
@@ -177,6 +178,24 @@ def test_logistic_scores_are_those_of_the_exact_minimiser(results, examples):
     assert np.abs(scores.score - expected).max() < 1e-4
 
 
+def test_logistic_models_converge_despite_one_enormous_spend(spark):
+    random = np.random.default_rng(0)
+    inputs = random.uniform(1, 100, (200, 3))
+    ordinary = pd.DataFrame(inputs, columns=FEATURES)
+    ordinary["will_return"] = (random.uniform(0, 100, 200) < inputs[:, 2]).astype(int)
+    segments = [ordinary.copy() for _ in range(4)]
+    for rows, extreme in zip(segments, [(1e9, 0), (1e9, 1), (1e16, 0), (1e16, 1)]):
+        rows.loc[0, ["monetary", "will_return"]] = extreme
+    table = pd.concat(segments, keys=range(4), names=["segment", "customer_id"]).reset_index()
+
+    examples = spark.createDataFrame(table)
+    models = fit_logistic(examples, by=["segment"])
+    for _, rows in score_logistic(examples, models, by=["segment"]).toPandas().groupby("segment"):
+        labels = rows.will_return.to_numpy()
+        expected = brute_force.logistic_scores(rows[FEATURES], labels, rows[FEATURES])
+        assert np.abs(rows.score - expected).max() < 1e-4
+
+
 @pytest.mark.parametrize("job", SCORING_JOBS)
 def test_scores_are_calibrated_and_depend_on_the_features_alone(results, examples, job):
     scores, split = results[job], results[training.stratified_split]

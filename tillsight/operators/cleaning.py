@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillsight.functions.dates import parse_invoice_date
 from tillsight.functions.numeric import all_finite, all_of
 from tillsight.functions.ranking import rank_descending
+from tillsight.operators.copies import distinct_rows
 from tillsight.sources.tables import LINE_COLUMNS, require_columns
 
 # Stock codes of postage, discounts, manual entries, fees and commissions rather than products.
@@ -50,7 +51,7 @@ def clean_lines(lines: DataFrame, noise_codes: Sequence[str] = NOISE_CODES) -> D
 
     Guests, cancellations, service codes, amounts that are not positive and unreadable dates go.
     """
-    distinct = _plausible(lines, noise_codes).dropDuplicates()
+    distinct = distinct_rows(_plausible(lines, noise_codes))
     return _with_invoice_ts(distinct).where("invoice_ts IS NOT NULL")
 
 

@@ -8,6 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillsight.operators.copies import distinct_rows
+
 THRESHOLD = 0.5
 CONFUSION_COUNTS = ("tp", "fp", "fn", "tn")
 METRICS = ("accuracy", "precision_score", "recall_score", "f1_score", "roc_auc")
@@ -23,7 +25,7 @@ _WIDE_BAND = "shiftright(narrow_band, 21)"
 
 def usable_predictions(log: DataFrame) -> DataFrame:
     """The distinct rows with a known outcome and a valid probability. Works on streams too."""
-    return log.where("actual IN (0, 1) AND score BETWEEN 0 AND 1").dropDuplicates()
+    return distinct_rows(log.where("actual IN (0, 1) AND score BETWEEN 0 AND 1"))
 
 
 def with_predicted(scored: DataFrame) -> DataFrame:

@@ -89,19 +89,19 @@ class Experiment:
     def predictions(self, model_types: Sequence[str] = MODEL_TYPES) -> DataFrame:
         """One row per test example and model, with ``model_type``, ``actual`` and ``score``."""
         tested = self._scored(model_types).where("usage = 'test'")
-        kept = [*self.by, "customer_id", F.col("will_return").alias("actual")]
+        kept = [*self.by, "customer_id", "status", F.col("will_return").alias("actual")]
         return tested.unpivot(kept, list(model_types), "model_type", "score")
 
     def results(self, model_types: Sequence[str] = MODEL_TYPES) -> DataFrame:
         """Sizes and test metrics per segment and model; one row for a segment without models."""
         segment = [*self.by, "status"]
         sizes = (F.expr(size).alias(name) for name, size in _SEGMENT_SIZES.items())
-        metrics = binary_metrics(self.predictions(model_types), [*self.by, "model_type"])
+        metrics = binary_metrics(self.predictions(model_types), [*segment, "model_type"])
         reasons = (F.when(F.col("status") == status, text) for status, text in UNTRAINED.items())
         return (
             self.rows.groupBy(*segment)
             .agg(*sizes)
-            .join(metrics.withColumn("status", F.lit("ok")), segment, "left")
+            .join(metrics, segment, "left")
             .withColumn("model_type", F.coalesce("model_type", *reasons))
             .withColumn("accuracy", F.expr("if(status = 'single_class', 1D, accuracy)"))
             .select(*self.by, "model_type", *_SEGMENT_SIZES, *CONFUSION_COUNTS, *METRICS)

@@ -14,12 +14,15 @@ from pyspark.sql import functions as F
 from tillsight.operators.lookups import join_lookup
 from tillsight.operators.points import PointSet
 from tillsight.operators.splitting import MODEL_FEATURES
+from tillsight.reporting import log
 from tillsight.runtime import collect_bounded, small_frame
 
 PENALTY = 1.0
 MAX_ITERATIONS = 200
-# A model has converged when a full Newton step would lower its loss by less than this share.
-TOLERANCE = 1e-10
+# A model has converged when its next step would lower its loss, and change each weight, by less
+# than these shares. The loss alone can mislead: one enormous value makes it flat for many steps.
+LOSS_TOLERANCE = 1e-10
+WEIGHT_TOLERANCE = 1e-3
 MAX_MODELS = 50_000
 
 
@@ -73,23 +76,28 @@ def _minimise(points: PointSet, weights: np.ndarray) -> np.ndarray:
         curvature = sums[:, 1 + width :].reshape(n_models, width, width) + PENALTY * np.eye(width)
         newton = -np.linalg.solve(curvature, gradient[..., None])[..., 0]
 
-        better = loss <= best_loss * (1 + TOLERANCE)
+        better = loss <= best_loss * (1 + LOSS_TOLERANCE)
         weights[better], best_loss[better] = trial[better], loss[better]
         step = np.where(better[:, None], newton, step / 4)
         gain = np.where(better, -(gradient * newton).sum(axis=1), gain / 4)
-        if (gain <= TOLERANCE * best_loss).all():
-            return weights
-    raise RuntimeError("the logistic regression did not converge")
+        is_steady = (np.abs(step) <= WEIGHT_TOLERANCE * np.abs(weights)).all(axis=1)
+        if (gain <= np.where(is_steady, LOSS_TOLERANCE, LOSS_TOLERANCE**2) * best_loss).all():
+            break
+    else:
+        log.warning("The logistic regression has not converged in %d passes", MAX_ITERATIONS)
+    return weights
 
 
 def _newton_sums(weights: np.ndarray, block: np.ndarray) -> np.ndarray:
     """For every model: the loss, its gradient and its flattened curvature on this block."""
     model, label = block[:, 0].astype(int), block[:, 1]
     inputs = np.vstack([np.ones(len(block)), block[:, 2:].T])
-    margin = (weights[model].T * inputs).sum(axis=0)
-    probability = np.exp(-np.logaddexp(0, -margin))
-    loss = np.logaddexp(0, np.where(label == 1, -margin, margin))
-    gradient = (probability - label) * inputs
-    curvature = (a * b for a in probability * (1 - probability) * inputs for b in inputs)
+    sign = 2 * label - 1
+    margin = sign * (weights[model].T * inputs).sum(axis=0)
+    loss = np.logaddexp(0, -margin)
+    # Taken as 1 minus the other, the smaller of these probabilities would lose all its digits.
+    right, wrong = np.exp(-loss), np.exp(-np.logaddexp(0, margin))
+    gradient = -sign * wrong * inputs
+    curvature = (a * b for a in right * wrong * inputs for b in inputs)
     terms = (loss, *gradient, *curvature)
     return np.column_stack([np.bincount(model, term, len(weights)) for term in terms])

@@ -10,6 +10,7 @@ import json
 import uuid
 from collections.abc import Container, Iterable, Sequence
 from contextlib import closing
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -30,11 +31,11 @@ class VersionedTable:
         self.path = path
         self._partition_by = list(partition_by)
         self._format = {"format": "csv", "header": True} if delimited else {"format": "parquet"}
-        self._files = _Folder(spark, path)
+        self._commits = _Commits(spark, path)
 
     def versions(self) -> dict[int, str]:
         """The name of every complete version, oldest first."""
-        return {int(name.partition("-")[0]): name for name in sorted(self._files.list("_commits"))}
+        return {int(name.partition("-")[0]): name for name in self._commits.names()}
 
     def exists(self) -> bool:
         """Whether any write has been completed."""
@@ -47,16 +48,14 @@ class VersionedTable:
         name = f"{version:09d}-{uuid.uuid4().hex[:12]}"
         writer = frame.write.partitionBy(self._partition_by)
         writer.save(f"{self.path}/saved={name}", **self._format)
-        self._files.write(f"saved={name}/_schema.json", frame.schema.json())
-        self._files.write(f"_commits/{name}", "")
+        self._commits.add(name, frame.schema)
         return self._load([name]).drop("saved")
 
     def _load(self, names: Sequence[str]) -> DataFrame:
         """The rows of these versions, with the name of each row's version as ``saved``."""
         if not names:
             raise FileNotFoundError(f"no complete table at {self.path}")
-        schema = json.loads(self._files.read(f"saved={names[-1]}/_schema.json"))
-        schema = StructType.fromJson(schema).add("saved", "string")
+        schema = self._commits.schema_of(names[-1]).add("saved", "string")
         folders = [f"{self.path}/saved={name}" for name in names]
         frame = self.spark.read.load(folders, schema=schema, basePath=self.path, **self._format)
         return frame.select(*schema.names)
@@ -120,23 +119,29 @@ class KeyedTable(VersionedTable):
         return rows.withColumn("_age", age).where("_age = 1").drop("_age", "saved")
 
 
-class _Folder:
-    """Small text files in a folder of any file system that Spark can write to."""
-
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self._new_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._root = self._new_path(path)
-        self._system = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
-
-    def list(self, name: str) -> list[str]:
-        folder = self._new_path(self._root, name)
-        entries = self._system.listStatus(folder) if self._system.exists(folder) else []
-        return [entry.getPath().getName() for entry in entries]
-
-    def read(self, name: str) -> str:
-        with closing(self._system.open(self._new_path(self._root, name))) as file:
-            return file.readAllBytes().decode()
-
-    def write(self, name: str, text: str) -> None:
-        with closing(self._system.create(self._new_path(self._root, name), False)) as file:
-            file.write(text.encode())
+class _Commits:
+    """The record of a table's complete versions, on any file system that Spark can write to."""
+
+    def __init__(self, spark: SparkSession, table_path: str) -> None:
+        self.table_path = table_path
+        self._path = partial(spark._jvm.org.apache.hadoop.fs.Path, table_path)
+        self._files = self._path().getFileSystem(spark._jsc.hadoopConfiguration())
+        self._names: list[str] = []
+
+    def names(self) -> list[str]:
+        folder = self._path("_commits")
+        entries = self._files.listStatus(folder) if self._files.exists(folder) else []
+        # Commits are only ever added, so the names need fetching only if their number has changed.
+        if len(entries) != len(self._names):
+            self._names = [entry.getPath().getName() for entry in entries]
+        return sorted(self._names)
+
+    def add(self, name: str, schema: StructType) -> None:
+        with closing(self._files.create(self._path(f"saved={name}/_schema.json"), False)) as file:
+            file.write(schema.json().encode())
+        self._files.createNewFile(self._path(f"_commits/{name}"))
+        self._names.append(name)
+
+    def schema_of(self, name: str) -> StructType:
+        with closing(self._files.open(self._path(f"saved={name}/_schema.json"))) as file:
+            return StructType.fromJson(json.loads(file.readAllBytes()))

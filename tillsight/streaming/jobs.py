@@ -7,6 +7,7 @@ from tillsight.functions.dates import add_days, wall_clock
 from tillsight.functions.numeric import stable_sum
 from tillsight.operators import metrics, rfmt
 from tillsight.operators.cleaning import clean_lines, valid_lines
+from tillsight.operators.copies import distinct_rows
 from tillsight.operators.incremental import CustomerStore
 from tillsight.operators.scaling import Scaler
 from tillsight.operators.segments import SEGMENT, in_every_scheme
@@ -63,7 +64,7 @@ def stream_rfmt(
     feed = stream_table(spark, data_dir, "invoice_feed")
     lines = rfmt.with_total_price(clean_lines(feed)).drop("invoice")
     # Streams cannot count distinct values, so each invoice also enters once on its own.
-    invoices = valid_lines(feed).select("customer_id", "invoice").dropDuplicates()
+    invoices = distinct_rows(valid_lines(feed).select("customer_id", "invoice"))
     totals = (
         lines.unionByName(invoices, allowMissingColumns=True)
         .groupBy("customer_id")
