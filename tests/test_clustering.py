@@ -272,7 +272,7 @@ def test_all_methods_recover_planted_groups_however_the_rows_lie(spark):
 
 def test_sums_survive_the_loss_of_cached_blocks_and_many_tasks(spark, monkeypatch):
     monkeypatch.setattr(point_sets, "task_count", lambda spark, rows: 9)
-    monkeypatch.setattr(point_sets, "MAX_COLLECTED_SUMS", 4)
+    monkeypatch.setattr(point_sets, "MAX_COLLECTED_BYTES", 64)
     values = np.arange(400.0).reshape(100, 4)
     with PointSet(as_frame(spark, values), AXES) as points:
         assert (points.total(lambda block: block.sum(axis=0)) == values.sum(axis=0)).all()

@@ -28,6 +28,12 @@ def test_only_real_dates_in_the_exact_form_pass(spark):
     assert {row.invoice_date: row.invoice_ts for row in rows} == good
 
 
+def test_dates_that_are_parsed_already_are_taken_as_they_are(spark):
+    rows = spark.createDataFrame(as_arrow("invoice_lines", [line(invoice_date="2023-03-07 09:05")]))
+    parsed = rows.withColumn("invoice_date", rows.invoice_date.cast("timestamp_ntz"))
+    assert clean_lines(parsed).first().invoice_ts == datetime(2023, 3, 7, 9, 5)
+
+
 def test_missing_codes_pass_and_service_codes_go_in_any_case(spark):
     codes = [line(stock_code=code) for code in (None, "m", "Post", "POST ", "GIFT")]
     assert {row.stock_code for row in cleaned(spark, codes)} == {None, "POST ", "GIFT"}

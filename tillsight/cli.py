@@ -4,7 +4,6 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from dataclasses import fields
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -46,6 +45,8 @@ SETTING_OPTIONS = {
     "seed": (["--seed"], "decides every random choice"),
     "forecast_days": (["--forecast-days"], "days in which a purchase counts as a return"),
     "n_clusters": (["--clusters", "--fallback-k"], "clusters; in a study, if there is no elbow"),
+    "choose_k": (["--choose-k"], "take the number of clusters from the elbow, as a study does"),
+    "leak_free": (["--leak-free"], "cluster on the observation period alone"),
     "test_share": (["--test-share"], "share of each segment that is held out"),
     "graph_neighbours": (["--graph-neighbours"], "neighbours in spectral clustering"),
     "bandwidth_quantile": (["--bandwidth-quantile"], "share of customers in a mean-shift window"),
@@ -75,9 +76,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
             print(f"{name:<31}{inspect.getdoc(job).splitlines()[0]}")
         return
 
-    chosen = {f.name: getattr(options, f.name) for f in fields(Settings) if f.name in options}
     try:
-        settings = Settings(**chosen)
+        settings = Settings(**{name: getattr(options, name) for name in SETTING_OPTIONS})
     except ValueError as error:
         parser.error(str(error))
     logging.basicConfig(format="%(asctime)s %(message)s")
@@ -111,8 +111,9 @@ def _parser() -> argparse.ArgumentParser:
     shared.add_argument("--show", type=int, default=20, help="rows of the result to print")
     for name, (flags, meaning) in SETTING_OPTIONS.items():
         default = getattr(DEFAULTS, name)
+        kind = {"action": "store_true"} if default is False else {"type": type(default)}
         explained = f"{meaning} (default: {default})"
-        shared.add_argument(*flags, dest=name, type=type(default), default=default, help=explained)
+        shared.add_argument(*flags, dest=name, default=default, help=explained, **kind)
 
     parser = argparse.ArgumentParser(
         prog="tillsight", description="Customer segmentation and repurchase prediction on Spark."

@@ -36,6 +36,8 @@ def _plausible(lines: DataFrame, noise_codes: Sequence[str]) -> DataFrame:
 
 
 def _with_invoice_ts(lines: DataFrame) -> DataFrame:
+    if dict(lines.dtypes)["invoice_date"] != "string":
+        return lines.withColumn("invoice_ts", F.col("invoice_date").cast("timestamp_ntz"))
     # Behind a generator the date is parsed once, instead of again in every filter that uses it.
     parsed = F.array(parse_invoice_date(F.col("invoice_date")))
     return lines.withColumn("invoice_ts", F.explode(parsed))
@@ -50,6 +52,7 @@ def clean_lines(lines: DataFrame, noise_codes: Sequence[str] = NOISE_CODES) -> D
     """Each purchase line once, with its time as ``invoice_ts``. Works on streams too.
 
     Guests, cancellations, service codes, amounts that are not positive and unreadable dates go.
+    For dates in another form, parse ``invoice_date`` first: a timestamp is taken as it is.
     """
     distinct = distinct_rows(_plausible(lines, noise_codes))
     return _with_invoice_ts(distinct).where("invoice_ts IS NOT NULL")

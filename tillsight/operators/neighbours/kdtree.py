@@ -52,13 +52,13 @@ class KdTrees(NamedTuple):
         return cls(order, *map(np.array, zip(*spans)), *map(np.array, zip(*nodes)))
 
     def covering(self) -> Self:
-        """The same trees with their boxes widened up to the cuts, so that leaves tile all space."""
+        """The trees without their points, and with boxes widened so that leaves tile all space."""
         low, high = np.full_like(self.low, -np.inf), np.full_like(self.high, np.inf)
         for node in np.flatnonzero(self.child != LEAF):
             lower, axis = self.child[node], self.axis[node]
             low[lower : lower + 2], high[lower : lower + 2] = low[node], high[node]
             high[lower, axis] = low[lower + 1, axis] = self.cut[node]
-        return self._replace(low=low, high=high)
+        return self._replace(order=np.empty(0, int), low=low, high=high)
 
     def leaf_of(self, points: np.ndarray, roots: np.ndarray | int = 0) -> np.ndarray:
         """The leaf that each point falls into."""

@@ -18,6 +18,11 @@ def _matrix(table: pa.Table | pa.RecordBatch, columns: Sequence[str]) -> np.ndar
     return np.column_stack([np.asarray(table[name], dtype=float) for name in columns])
 
 
+def _steps(n_queries: int) -> list[slice]:
+    starts = range(0, n_queries, QUERIES_PER_STEP)
+    return [slice(start, start + QUERIES_PER_STEP) for start in starts]
+
+
 @dataclass(frozen=True)
 class Regions:
     """A tree for each group that is large enough to split. All other groups share a bare root."""
@@ -43,7 +48,7 @@ class Regions:
 
 @dataclass(frozen=True)
 class RegionSearch:
-    """Finds the ``count`` nearest ``_member`` of the rows that ``_ask``."""
+    """Finds, for each row marked ``_asks``, the ``_member`` of its ``count`` nearest rows."""
 
     regions: Regions
     coordinates: Sequence[str]
@@ -62,7 +67,8 @@ class RegionSearch:
     def add_visits(self, residents: pa.Table) -> pa.Table:
         """Add the ``_radius`` that holds a row's neighbours, and copy it to the regions within."""
         points = _matrix(residents, self.coordinates)
-        radius = _Index(points, self.count, self.decimals).radius(points)
+        index = _Index(points, self.count, self.decimals)
+        radius = np.concatenate([index.radius(points[step]) for step in _steps(len(points))])
         residents = residents.append_column("_radius", pa.array(radius))
 
         root = self.regions.roots(np.asarray(residents["_group"][:1]))[0]
@@ -118,10 +124,9 @@ class _Index:
     def nearest(self, queries: np.ndarray, radius: np.ndarray) -> list[np.ndarray]:
         """The positions of query and point, and their distance, for the nearest within radius."""
         parts = []
-        for first in range(0, len(queries), QUERIES_PER_STEP):
-            step = slice(first, first + QUERIES_PER_STEP)
+        for step in _steps(len(queries)):
             rows, points, distances = self._nearest(queries[step], radius[step])
-            parts.append((rows + first, points, distances))
+            parts.append((rows + step.start, points, distances))
         return [np.concatenate(column) for column in zip(*parts)]
 
     def _nearest(self, queries: np.ndarray, radius: np.ndarray) -> list[np.ndarray]:

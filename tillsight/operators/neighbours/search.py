@@ -20,7 +20,7 @@ from tillsight.runtime import task_count
 
 SALTS = 256
 MAX_REGION_ROWS = 65_536
-# Bounds the sample that lays out the regions. Beyond it, regions grow instead.
+# Bounds the sample that lays out the regions to about two million rows. Beyond it, regions grow.
 MAX_REGIONS = 65_536
 
 
@@ -56,11 +56,12 @@ def nearest_neighbours(
     marks = {"_group": F.xxhash64(F.lit(0), *by), "_salt": F.pmod(F.hash(*key), F.lit(SALTS))}
     marked = rows.withColumns(marks)
 
-    region_rows = max(min(n_rows / tasks * 1.5, MAX_REGION_ROWS), n_rows / MAX_REGIONS)
+    # Halving leaves regions between half of this size and all of it: about one for each task.
+    region_rows = max(min(1.5 * n_rows / tasks, MAX_REGION_ROWS), n_rows / MAX_REGIONS)
     is_sampled = random_fraction(0, "regions", *by, *key) * region_rows < SAMPLES_PER_REGION
     sample = marked.where(is_sampled).select("_group", *coordinates).toArrow()
-    # Equal rows share one answer, which may name the row itself; so one more is searched for.
     regions = Regions.fit(sample, coordinates)
+    # Equal rows share one answer, which may name the row itself; so one more is searched for.
     search = RegionSearch(regions, coordinates, key, count + 1, decimals, reach)
 
     site = [*by, *coordinates, "_salt"]

@@ -35,26 +35,33 @@ class Limits:
 
     @property
     def spread(self) -> float:
+        """The distance between the two percentiles."""
         return self.upper_percentile - self.lower_percentile
 
     @property
     def low(self) -> float:
+        """The lower limit, which may well be negative."""
         return self.lower_percentile - SPREADS * self.spread
 
     @property
     def high(self) -> float:
+        """The upper limit."""
         return self.upper_percentile + SPREADS * self.spread
 
     def cap(self, value: Column) -> Column:
+        """``value`` clamped between the limits."""
         return clamp(value, self.low, self.high)
 
     def is_below(self, value: Column) -> Column:
+        """Whether ``value`` is an outlier on the low side."""
         return value < self.low - TOLERANCE
 
     def is_above(self, value: Column) -> Column:
+        """Whether ``value`` is an outlier on the high side."""
         return value > self.high + TOLERANCE
 
     def is_outside(self, value: Column) -> Column:
+        """Whether ``value`` is an outlier on either side."""
         return self.is_below(value) | self.is_above(value)
 
 

@@ -15,8 +15,8 @@ from tillsight.runtime import task_count
 # Maps a matrix of points to an array of sums whose shape does not depend on the points.
 Statistic = Callable[[np.ndarray], np.ndarray]
 
-# With more partial sums than this, an extra stage adds them up before they are collected.
-MAX_COLLECTED_SUMS = 256
+# If the tasks' sums together are larger than this, a further stage adds them up first.
+MAX_COLLECTED_BYTES = 16 * 2**20
 
 _PACKED = StructType().add("values", "binary")
 
@@ -51,8 +51,9 @@ class PointSet:
         width = len(self.columns)
         zero = statistic(np.empty((0, width))).astype(float)
         sums = _summed(self._blocks, lambda values: statistic(values.reshape(width, -1).T))
-        if self._tasks > MAX_COLLECTED_SUMS:
-            sums = _summed(sums.repartition(math.isqrt(self._tasks)), lambda values: values)
+        room = max(1, MAX_COLLECTED_BYTES // max(1, zero.nbytes))
+        if self._tasks > room:
+            sums = _summed(sums.repartition(min(room, math.isqrt(self._tasks))), np.asarray)
         return sum((np.frombuffer(row[0]).reshape(zero.shape) for row in sums.collect()), zero)
 
     def sample(self, size: int, seed: int, purpose: str) -> np.ndarray:

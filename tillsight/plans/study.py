@@ -30,12 +30,17 @@ MODELLED_METHODS = {
 
 
 class Study:
-    """The customers of some purchases, clustered on their whole history and labelled on its end."""
+    """The customers of some purchases, clustered by their history and labelled by its end."""
 
     def __init__(self, purchases: Purchases, methods: Iterable[str], settings: Settings) -> None:
         self.purchases = purchases
         self.settings = settings
-        self.segmentation = Segmentation.fit(purchases.features, FEATURES, list(methods), settings)
+        if settings.leak_free:
+            customers = purchases.examples.withColumnRenamed("monetary_past", "monetary")
+            customers = customers.drop("will_return")
+        else:
+            customers = purchases.features
+        self.segmentation = Segmentation.fit(customers, FEATURES, list(methods), settings)
 
     @classmethod
     def read(
@@ -60,13 +65,14 @@ class Study:
     def kmeans_profiles(self) -> DataFrame:
         """Each k-means cluster's mean behaviour, size, return rate and share of revenue."""
         features, examples = self.purchases.features, self.purchases.examples
+        customers = self.segmentation.customers
         members = (
-            stack_labels(self.segmentation.customers, {"kmeans": MODELLED_METHODS["kmeans"]})
+            stack_labels(customers, {"kmeans": MODELLED_METHODS["kmeans"]})
             .join(features.selectExpr("customer_id", "monetary AS spend"), "customer_id")
             .join(examples.select("customer_id", "will_return"), "customer_id", "left")
         )
         totals = F.count("will_return").alias("n_observed"), F.sum("spend").alias("revenue")
-        clusters = profiles.centroids(members, FEATURES, features.count(), *totals)
+        clusters = profiles.centroids(members, FEATURES, customers.count(), *totals)
         return profiles.with_revenue_shares(clusters).selectExpr(
             "segment_id AS cluster",
             *FEATURES,

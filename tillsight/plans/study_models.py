@@ -1,13 +1,13 @@
 """Jobs that go all the way from invoice lines to repurchase models and their test results."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsight.operators import metrics
-from tillsight.operators.clustering.segmentation import Segmentation
 from tillsight.operators.models.experiments import BEST_MODEL_TYPE, Experiment
 from tillsight.operators.models.logistic import fit_logistic, score_logistic
-from tillsight.operators.rfmt import PAST_FEATURES
 from tillsight.operators.splitting import MODEL_FEATURES
 from tillsight.plans.inputs import Purchases
 from tillsight.plans.study import (
@@ -17,7 +17,6 @@ from tillsight.plans.study import (
     pooled_confusion,
     save_global_results,
     save_segment_results,
-    with_cluster_labels,
 )
 from tillsight.reporting import report
 from tillsight.settings import DEFAULTS, Settings
@@ -77,13 +76,11 @@ def leak_free_cluster_scores(
     Clusters that are fitted on the whole history know who bought in the forecast window, which
     flatters the per-cluster models. These scores show what to expect of the approach on new data.
     """
-    examples = Purchases.read(spark, data_dir, settings.forecast_days).examples
-    segmentation = Segmentation.fit(examples, PAST_FEATURES, ["kmeans"], settings)
-    clustered = with_cluster_labels(examples, segmentation.customers)
-    clustered = clustered.withColumnRenamed("kmeans_cluster", "cluster")
-    experiment = Experiment.prepare(clustered, PAST_MODEL_FEATURES, ["cluster"], True, settings)
-    scores = experiment.scores(BEST_MODEL_TYPE)
-    return scores.select("customer_id", "will_return", "cluster", "is_test", "score")
+    study = Study.read(spark, data_dir, ["kmeans"], replace(settings, leak_free=True))
+    scores = study.segment_experiment(balanced=True).scores(BEST_MODEL_TYPE)
+    return scores.selectExpr(
+        "customer_id", "will_return", "segment_id AS cluster", "is_test", "score"
+    )
 
 
 def score_next_window(

@@ -1,5 +1,6 @@
 """A Spark session with the options that suit these jobs. Any other session works as well."""
 
+import os
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -14,18 +15,28 @@ OPTIONS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression slows the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # Saves about 45 ms in every pass of an iterative fit.
-    "spark.python.unix.domain.socket.enabled": "true",
     # Java's own upper-casing is enough for stock codes; loading ICU's takes each JVM two seconds.
     "spark.sql.icu.caseMappings.enabled": "false",
 }
 
+# On a cluster, these are for its operators to choose.
+SINGLE_MACHINE_OPTIONS = {
+    "spark.driver.memory": "4g",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+    "spark.sql.shuffle.partitions": str(os.cpu_count() or 8),
+    "spark.sql.files.openCostInBytes": "512k",
+    # Saves about 45 ms in every pass of an iterative fit.
+    "spark.python.unix.domain.socket.enabled": "true",
+}
+
 
 def build_session(
     master: str | None = None, options: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or get a session. Without ``master``, the choice is left to ``spark-submit``."""
-    builder = SparkSession.builder.appName("tillsight").config(map={**OPTIONS, **(options or {})})
+    builder = SparkSession.builder.appName("tillsight").config(map=OPTIONS)
     if master:
         builder = builder.master(master)
-    return builder.getOrCreate()
+        if master.startswith("local"):
+            builder = builder.config(map=SINGLE_MACHINE_OPTIONS)
+    return builder.config(map=dict(options or {})).getOrCreate()

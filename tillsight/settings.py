@@ -19,6 +19,8 @@ class Settings:
         forecast_days: Length of the window in which a purchase counts as a return.
         n_clusters: Number of clusters; with ``choose_k``, the fallback if there is no elbow.
         choose_k: Whether to take the number of clusters from the elbow of the k-means cost.
+        leak_free: Whether to cluster on the observation period alone. By default clusters see the
+            forecast window too, which flatters the per-cluster models.
         test_share: Share of each segment's customers that is held out for testing.
         graph_neighbours: Neighbours per customer in spectral clustering, counting themselves.
         bandwidth_quantile: Share of the customers that a mean-shift window should hold.
@@ -28,6 +30,7 @@ class Settings:
     forecast_days: int = FORECAST_DAYS
     n_clusters: int = N_CLUSTERS
     choose_k: bool = False
+    leak_free: bool = False
     test_share: float = TEST_SHARE
     graph_neighbours: int = GRAPH_NEIGHBOURS
     bandwidth_quantile: float = BANDWIDTH_QUANTILE

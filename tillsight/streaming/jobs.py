@@ -17,7 +17,7 @@ from tillsight.runtime import on_all_cores
 from tillsight.settings import DEFAULTS, Settings
 from tillsight.sources import exports
 from tillsight.sources.outputs import Outputs
-from tillsight.sources.tables import read_table, stream_table
+from tillsight.sources.tables import LINE_COLUMNS, read_table, stream_table
 from tillsight.sources.versioned import AppendTable, KeyedTable
 from tillsight.streaming.runner import run_stream
 
@@ -99,6 +99,7 @@ def stream_segment_assignment(
     table = KeyedTable(spark, outputs.path("segment_assignments"), ["customer_id"])
 
     def reassign(delivered: DataFrame, version: int) -> None:
+        # Compared with its own first attempt, a repeated batch would find that nobody has moved.
         if version in table.versions():
             return
         store.update(delivered)
@@ -108,7 +109,8 @@ def stream_segment_assignment(
             moved = moved.join(table.read(), moved.columns, "left_anti")
         table.upsert(moved, version)
 
-    run_stream(stream_table(spark, data_dir, "invoice_feed"), reassign, table, interval)
+    feed = stream_table(spark, data_dir, "invoice_feed").select(*LINE_COLUMNS)
+    run_stream(feed, reassign, table, interval)
     return table.read()
 
 
