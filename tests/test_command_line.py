@@ -6,7 +6,7 @@ import pytest
 
 from tests.odd_tables import odd_tables
 from tests.support import assert_same_rows, run_sql, write_tables
-from tillsight.cli import main
+from tillsight.cli import available_jobs, main
 from tillsight.operators.models.experiments import MODEL_TYPES
 from tillsight.plans import customers_sql, lines_sql, profiling_sql, study_models
 from tillsight.plans.full_run import APPROACHES
@@ -21,6 +21,12 @@ def test_list_names_the_jobs_and_no_helpers(capsys):
     assert not names & {"run_stages", "read_table", "clean_with_report"}
 
 
+def test_every_job_explains_its_result(capsys):
+    for name in available_jobs():
+        main(["describe", name])
+        assert len(capsys.readouterr().out.splitlines()) >= 3, name
+
+
 def test_run_saves_the_result_of_a_job_that_saves_nothing(spark, odd_dir, tmp_path, capsys):
     main(["run", "segment_sizes", "--data", odd_dir, "--output", str(tmp_path)])
     assert "n_customers" in capsys.readouterr().out

@@ -8,8 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import brute_force
+from tests.statements import STATEMENTS
 from tests.support import Results, assert_same_rows, run_sql, write_tables
-from tests.test_results_match_sql import STATEMENTS
 from tillsight.functions.numeric import stable_sum
 from tillsight.operators.clustering import silhouette
 from tillsight.operators.metrics import binary_metrics

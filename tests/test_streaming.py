@@ -6,8 +6,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.odd_tables import odd_tables
+from tests.statements import STATEMENTS
 from tests.support import assert_same_rows, run_sql, write_tables
-from tests.test_results_match_sql import STATEMENTS
 from tillsight.plans import lines_sql
 from tillsight.sources.versioned import AppendTable, KeyedTable
 from tillsight.streaming import jobs

@@ -12,6 +12,7 @@ from pyspark.ml.functions import vector_to_array
 from tests import brute_force
 from tests.support import Results, assert_same_rows, run_sql, write_tables
 from tillsight.operators import balancing, lookups
+from tillsight.operators.models import logistic
 from tillsight.operators.models.experiments import MODEL_TYPES, Experiment
 from tillsight.operators.models.learners import Boosting, CellCounts, Forest
 from tillsight.operators.models.logistic import fit_logistic, score_logistic
@@ -178,7 +179,8 @@ def test_logistic_scores_are_those_of_the_exact_minimiser(results, examples):
     assert np.abs(scores.score - expected).max() < 1e-4
 
 
-def test_logistic_models_converge_despite_one_enormous_spend(spark):
+def test_batches_of_logistic_models_converge_despite_one_enormous_spend(spark, monkeypatch):
+    monkeypatch.setattr(logistic, "MODELS_PER_BATCH", 3)
     random = np.random.default_rng(0)
     inputs = random.uniform(1, 100, (200, 3))
     ordinary = pd.DataFrame(inputs, columns=FEATURES)

@@ -1,4 +1,4 @@
-"""The command line: ``python -m tillsight list | run | study``."""
+"""The command line: ``python -m tillsight list | describe | run | study``."""
 
 import argparse
 import inspect
@@ -75,6 +75,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
         for name, job in available_jobs().items():
             print(f"{name:<31}{inspect.getdoc(job).splitlines()[0]}")
         return
+    if options.command == "describe":
+        print(inspect.getdoc(available_jobs()[options.job]))
+        return
 
     try:
         settings = Settings(**{name: getattr(options, name) for name in SETTING_OPTIONS})
@@ -120,6 +123,8 @@ def _parser() -> argparse.ArgumentParser:
     )
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="name every job and say what it does")
+    describe = commands.add_parser("describe", help="say what one job returns")
+    describe.add_argument("job", choices=available_jobs(), metavar="job")
 
     run = commands.add_parser("run", parents=[shared], help="run one job on a data folder")
     run.add_argument("job", choices=available_jobs(), metavar="job", help="see the command list")

@@ -7,7 +7,6 @@ extent of the data rather than on its size. All starts climb together, one pass
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import islice
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -20,7 +19,7 @@ from tillsight.functions.distances import (
     squared_distances,
 )
 from tillsight.operators.points import PointSet
-from tillsight.runtime import small_frame
+from tillsight.runtime import in_batches, small_frame
 from tillsight.settings import BANDWIDTH_QUANTILE, SEED
 
 BANDWIDTH_SAMPLE = 500
@@ -95,9 +94,8 @@ def fit_meanshift(points: PointSet, bandwidth: float) -> MeanShiftFit:
 
 def _start_batches(points: PointSet, bandwidth: float) -> Iterator[np.ndarray]:
     cell = [(F.rint(F.col(name) / bandwidth) * bandwidth).alias(name) for name in points.columns]
-    starts = points.frame.select(*cell).distinct().toLocalIterator()
-    while batch := list(islice(starts, STARTS_PER_BATCH)):
-        yield np.array(batch)
+    for batch in in_batches(points.frame.select(*cell).distinct(), STARTS_PER_BATCH):
+        yield np.array(sorted(map(tuple, batch)))
 
 
 def _climb(points: PointSet, moving: np.ndarray, bandwidth: float) -> np.ndarray:

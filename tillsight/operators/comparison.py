@@ -27,6 +27,7 @@ class ApproachNames(NamedTuple):
     suffix: str
 
 
+# The names of the approaches in the ranked comparison, and in the table of F1 by model type.
 LONG_NAMES = ApproachNames("No Clustering (Original)", "No Clustering (Balanced)", " + Balanced")
 SHORT_NAMES = ApproachNames("Global (no SMOTE)", "Global + SMOTE", " + SMOTE")
 

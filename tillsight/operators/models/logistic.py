@@ -4,7 +4,7 @@ Newton's method is untroubled by unscaled features and needs about ten passes. E
 loss, gradient and curvature of all segments' models at once, where MLlib would fit them one by one.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import partial
 
 import numpy as np
@@ -15,7 +15,7 @@ from tillsight.operators.lookups import join_lookup
 from tillsight.operators.points import PointSet
 from tillsight.operators.splitting import MODEL_FEATURES
 from tillsight.reporting import log
-from tillsight.runtime import collect_bounded, small_frame
+from tillsight.runtime import in_batches, small_frame
 
 PENALTY = 1.0
 MAX_ITERATIONS = 200
@@ -23,7 +23,7 @@ MAX_ITERATIONS = 200
 # than these shares. The loss alone can mislead: one enormous value makes it flat for many steps.
 LOSS_TOLERANCE = 1e-10
 WEIGHT_TOLERANCE = 1e-3
-MAX_MODELS = 50_000
+MODELS_PER_BATCH = 10_000
 
 
 def fit_logistic(
@@ -31,18 +31,14 @@ def fit_logistic(
 ) -> DataFrame:
     """One row per segment: ``by``, ``intercept`` and ``<feature>_weight``. Save it as any table."""
     spark = examples.sparkSession
-    if by:
-        segments = sorted(collect_bounded(examples.select(*by).distinct(), MAX_MODELS, "segments"))
-        rows = [(*segment, number) for number, segment in enumerate(segments)]
-        numbers = small_frame(spark, rows, examples.selectExpr(*by, "0 AS model_no").schema)
-        numbered = examples.join(F.broadcast(numbers), list(by))
-    else:
-        segments, numbered = [()], examples.withColumn("model_no", F.lit(0))
-
-    with PointSet(numbered, ["model_no", "will_return", *features]) as points:
-        weights = _minimise(points, np.zeros((len(segments), 1 + len(features))))
     schema = examples.selectExpr(*by, *(f"0D AS {name}" for name in _coefficients(features))).schema
-    return small_frame(spark, [(*s, *w) for s, w in zip(segments, weights.tolist())], schema)
+    models = small_frame(spark, [], schema)
+    for segments, numbered in _numbered_segments(examples, by):
+        with PointSet(numbered, ["model_no", "will_return", *features]) as points:
+            weights = _minimise(points, np.zeros((len(segments), 1 + len(features))))
+        rows = [(*segment, *fitted) for segment, fitted in zip(segments, weights.tolist())]
+        models = models.union(small_frame(spark, rows, schema))
+    return models
 
 
 def score_logistic(
@@ -63,6 +59,20 @@ def _coefficients(features: Sequence[str]) -> list[str]:
     return ["intercept", *(f"{name}_weight" for name in features)]
 
 
+def _numbered_segments(
+    examples: DataFrame, by: Sequence[str]
+) -> Iterator[tuple[list[tuple], DataFrame]]:
+    """Batches of segments, each with its examples and their segment's position as ``model_no``."""
+    if not by:
+        yield [()], examples.withColumn("model_no", F.lit(0))
+        return
+    schema = examples.selectExpr(*by, "0 AS model_no").schema
+    for segments in map(sorted, in_batches(examples.select(*by).distinct(), MODELS_PER_BATCH)):
+        rows = [(*segment, number) for number, segment in enumerate(segments)]
+        numbers = small_frame(examples.sparkSession, rows, schema)
+        yield segments, examples.join(F.broadcast(numbers), list(by))
+
+
 def _minimise(points: PointSet, weights: np.ndarray) -> np.ndarray:
     """Take Newton steps for every model, shortening any step that fails to lower its loss."""
     n_models, width = weights.shape

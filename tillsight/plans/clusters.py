@@ -45,7 +45,11 @@ def _silhouettes(labelled: DataFrame) -> DataFrame:
 
 
 def kmeans_segments(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Segment customers by k-means, keeping the best of ten starts."""
+    """Segment customers by k-means, keeping the best of ten starts.
+
+    Returns each customer's ``cluster``, numbered from the largest, and their ``distance`` to its
+    mean in z-scores. The silhouettes are reported.
+    """
     with _points(spark, data_dir) as points:
         fit = kmeans.fit_kmeans(points, settings.n_clusters, settings.seed)
     labelled = fit.label(points.frame, Z_SCORES)
@@ -54,7 +58,11 @@ def kmeans_segments(spark: SparkSession, data_dir: str, settings: Settings = DEF
 
 
 def elbow_select_k(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Compute the k-means cost for 2 to 10 clusters, and choose the number at the elbow."""
+    """Compute the k-means cost for 2 to 10 clusters, and choose the number at the elbow.
+
+    One row per k. ``gap`` is how far the cost curve sags below a straight line there, and
+    ``is_chosen`` marks the deepest sag, or ``n_clusters`` if the curve has no clear elbow.
+    """
     with _points(spark, data_dir) as points:
         elbow = kmeans.find_elbow(points, fallback=settings.n_clusters, seed=settings.seed)
     rows = zip(elbow.ks, elbow.inertias, elbow.gaps, (k == elbow.chosen for k in elbow.ks))
@@ -65,7 +73,11 @@ def elbow_select_k(spark: SparkSession, data_dir: str, settings: Settings = DEFA
 def elbow_silhouettes(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Check the k that the elbow suggests, by the size and mean silhouette of each cluster."""
+    """Check the k that the elbow suggests, by the size and mean silhouette of each cluster.
+
+    One row per k-means cluster. A cluster whose silhouette is far below the mean is probably a part
+    of another.
+    """
     with _points(spark, data_dir) as points:
         k = kmeans.find_elbow(points, fallback=settings.n_clusters, seed=settings.seed).chosen
         labelled = kmeans.fit_kmeans(points, k, settings.seed).label(points.frame, Z_SCORES)
@@ -73,7 +85,11 @@ def elbow_silhouettes(
 
 
 def fuzzy_segments(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Segment customers into overlapping clusters, with memberships and partition coefficient."""
+    """Segment customers into overlapping clusters, with memberships and partition coefficient.
+
+    ``membership`` has a share for each cluster, and ``cluster`` is the greatest. ``fpc`` runs from
+    1/k, if the clusters overlap completely, to 1 if they do not overlap at all.
+    """
     with _points(spark, data_dir) as points:
         fit = FuzzyCMeans().fit(points, settings.n_clusters, settings.seed)
     labelled = fit.label(points.frame, Z_SCORES).withColumn("fpc", F.lit(fit.partition_coefficient))
@@ -82,7 +98,11 @@ def fuzzy_segments(spark: SparkSession, data_dir: str, settings: Settings = DEFA
 
 
 def knn_graph(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Build the symmetric nearest-neighbour graph on which spectral clustering works."""
+    """Build the symmetric nearest-neighbour graph on which spectral clustering works.
+
+    Each customer chooses their nine nearest others by z-score, the smaller id winning a tie. Every
+    edge comes in both directions, with ``weight`` 1 if the choice was mutual and else 0.5.
+    """
     customers = scaled_customers(spark, data_dir)
     chosen = neighbours.nearest_neighbours(customers, Z_SCORES, settings.graph_neighbours - 1)
     return neighbours.neighbour_graph(chosen)
@@ -91,7 +111,11 @@ def knn_graph(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS)
 def approx_neighbours(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Find each customer's nearest neighbours approximately, searching less than the exact job."""
+    """Find each customer's nearest neighbours approximately, searching less than the exact job.
+
+    Returns nine rows per customer, nearest first, with true distances. About 99% of them are among
+    the true nine nearest.
+    """
     customers, count = scaled_customers(spark, data_dir), settings.graph_neighbours - 1
     chosen = neighbours.nearest_neighbours(customers, Z_SCORES, count, reach=APPROXIMATE_REACH)
     return neighbours.neighbour_list(chosen)
@@ -100,7 +124,11 @@ def approx_neighbours(
 def spectral_segments(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Segment customers by spectral clustering of their nearest-neighbour graph."""
+    """Segment customers by spectral clustering of their nearest-neighbour graph.
+
+    Returns each customer's ``cluster``. Unlike k-means this follows gaps between customers, so its
+    clusters can have any shape and very different sizes.
+    """
     points = _points(spark, data_dir)
     labels = spectral_labels(points, settings.n_clusters, settings.graph_neighbours, settings.seed)
     labelled = checkpointed(points.frame.join(labels, "customer_id"))
@@ -111,7 +139,11 @@ def spectral_segments(
 def meanshift_bandwidth(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Estimate the mean-shift bandwidth from a random sample of 500 customers."""
+    """Estimate the mean-shift bandwidth from a random sample of 500 customers.
+
+    One row: the typical distance within which a fifth of the customers lie, and the sizes that it
+    was worked out from.
+    """
     points = _points(spark, data_dir)
     found = meanshift.estimate_bandwidth(points, settings.bandwidth_quantile, settings.seed)
     rows = [(points.count, found.n_sample, found.n_neighbours, found.value)]
@@ -122,7 +154,11 @@ def meanshift_bandwidth(
 def meanshift_segments(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Segment customers by mean shift, which finds the number of clusters by itself."""
+    """Segment customers by mean shift, which finds the number of clusters by itself.
+
+    Returns each customer's nearest peak of the density, as ``cluster`` and as coordinates
+    ``mode_z``, with the ``bandwidth``. Peaks are numbered from the most crowded.
+    """
     with _points(spark, data_dir) as points:
         found = meanshift.estimate_bandwidth(points, settings.bandwidth_quantile, settings.seed)
         fit = meanshift.fit_meanshift(points, found.value)
@@ -134,34 +170,58 @@ def meanshift_segments(
 
 
 def silhouette_per_customer(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure by the exact silhouette how well each customer fits their segment in each scheme."""
+    """Measure by the exact silhouette how well each customer fits their segment in each scheme.
+
+    ``a`` is the mean distance to the rest of the own segment and ``b`` that to the nearest other
+    segment. A negative ``silhouette`` marks a customer who would fit better elsewhere. The work
+    grows with the square of the customers.
+    """
     return silhouette.exact_silhouettes(_covered_points(spark, data_dir), Z_SCORES)
 
 
 def silhouette_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the schemes by their exact mean silhouette."""
+    """Rank the schemes by their exact mean silhouette.
+
+    One row per scheme with at least two segments; the first is the one whose segments differ most
+    in behaviour. For very many customers use ``approx_silhouette``.
+    """
     per_customer = silhouette_per_customer(spark, data_dir)
     return silhouette.rank_schemes(silhouette.segment_means(per_customer))
 
 
 def approx_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the mean silhouette of every scheme and segment, in time linear in the customers."""
+    """Estimate the mean silhouette of every scheme and segment, in time linear in the customers.
+
+    One row per segment, with its exact size. Every customer counts, and small segments are kept
+    point by point.
+    """
     members = checkpointed(_covered_points(spark, data_dir))
     return silhouette.estimated_silhouettes(members, Z_SCORES)
 
 
 def nearest_centre(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Assign every customer to the nearest stored centre, without fitting anything."""
+    """Assign every customer to the nearest stored centre, without fitting anything.
+
+    Returns the ``centre_id`` and the ``distance`` in z-scores; the smaller id wins a tie. Stored
+    centres keep their meaning from one run to the next, which fitted clusters do not.
+    """
     return stored_centres(spark, data_dir).assign(scaled_customers(spark, data_dir)).drop(*Z_SCORES)
 
 
 def fuzzy_membership(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each customer's fuzzy membership in every stored centre."""
+    """Give each customer's fuzzy membership in every stored centre.
+
+    One row per customer and centre. Memberships fall with the squared distance and sum to 1, so
+    they show who is torn between two profiles; ``is_top`` marks the greatest.
+    """
     return stored_centres(spark, data_dir).memberships(scaled_customers(spark, data_dir))
 
 
 def kmeans_refit_centres(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Refit k-means from the stored centres: segments follow the data and keep their ids."""
+    """Refit k-means from the stored centres: segments follow the data and keep their ids.
+
+    One row per centre, with its new coordinates, its customers and their summed squared distance.
+    """
     centres, rows = stored_centres(spark, data_dir), []
     if centres.ids:
         with _points(spark, data_dir) as points:
@@ -171,7 +231,10 @@ def kmeans_refit_centres(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fuzzy_refit_centres(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Refit fuzzy c-means from the stored centres, and give the partition coefficient."""
+    """Refit fuzzy c-means from the stored centres, and give the partition coefficient.
+
+    One row per centre, with its new coordinates and the customers who belong to it most.
+    """
     centres, rows = stored_centres(spark, data_dir), []
     with _points(spark, data_dir) as points:
         if centres.ids and points.count:
@@ -184,7 +247,11 @@ def fuzzy_refit_centres(spark: SparkSession, data_dir: str) -> DataFrame:
 def segment_migration(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Count how customers moved between the stored centres during the forecast window."""
+    """Count how customers moved between the stored centres during the forecast window.
+
+    One row per pair of centres that occurs; newcomers come from centre -1. The earlier state is
+    scaled like the present one, so a move means that the customer changed, not the scale.
+    """
     purchases = Purchases.read(spark, data_dir, settings.forecast_days)
     present, earlier = purchases.features, purchases.examples
     scaler = Scaler.fit(present, rfmt.FEATURES)

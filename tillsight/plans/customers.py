@@ -14,7 +14,11 @@ COMPARED_WINDOWS = (30, 60, 90, 180)
 
 
 def rfmt_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Save each customer's recency, frequency, monetary value and purchase interval."""
+    """Save each customer's recency, frequency, monetary value and purchase interval.
+
+    These four figures, from the clean and capped lines, are what customers are clustered on.
+    Recency is counted to a day after the latest line, so it is at least 1.
+    """
     features = Purchases.read(spark, data_dir).features
     return Outputs(spark, output_dir).export("rfmt_features", features)
 
@@ -22,7 +26,12 @@ def rfmt_features(spark: SparkSession, data_dir: str, output_dir: str | None = N
 def temporal_split(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Save the lines of the observation period and the forecast window apart; summarise both."""
+    """Save the lines of the observation period and the forecast window apart; summarise both.
+
+    The window takes the last ``forecast_days`` up to the latest clean line, its start included.
+    Returns a row per period with the cutoff, its lines, invoices and customers, and its first and
+    last time.
+    """
     raw = read_table(spark, data_dir, "invoice_lines")
     cutoff = rfmt.forecast_cutoff(valid_lines(raw), settings.forecast_days)
     lines = rfmt.with_period(clean_lines(raw), cutoff)
@@ -33,26 +42,43 @@ def temporal_split(
 def repurchase_targets(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Build features from the observation period, and label who buys in the forecast window."""
+    """Build features from the observation period, and label who buys in the forecast window.
+
+    These are the examples that repurchase models learn from: one row per customer who bought before
+    the cutoff, with ``will_return`` 1 if they also bought after it.
+    """
     return Purchases.read(spark, data_dir, settings.forecast_days).examples
 
 
 def repurchase_targets_at_cutoff(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Build the labelled table with recency measured to the cutoff, not to the last purchase."""
+    """Build the labelled table with recency measured to the cutoff, not to the last purchase.
+
+    A customer's recency then depends on nobody else's purchases, and may be 0. The table is
+    otherwise that of ``repurchase_targets``, without ``t``.
+    """
     purchases = Purchases.read(spark, data_dir, settings.forecast_days)
     return rfmt.repurchase_examples(purchases.totals, as_of=purchases.cutoff).drop("t")
 
 
 def target_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the class balance of the repurchase label for forecast windows of several lengths."""
+    """Show the class balance of the repurchase label for forecast windows of several lengths.
+
+    One row per window and class, with its customers and their share. Few customers return within 30
+    days, which is why training sets are rebalanced.
+    """
     lines = valid_lines(read_table(spark, data_dir, "invoice_lines"))
     return rfmt.class_balance(lines, COMPARED_WINDOWS)
 
 
 def upsert_rfmt(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Bring the stored customer features up to date with the feed, keeping the capping limits."""
+    """Bring the stored customer features up to date with the feed, keeping the capping limits.
+
+    Only lines that the store has not seen count, so a feed can safely be applied again. Returns
+    every customer's features, and as ``change_type`` whether the feed "inserted" them, "updated"
+    them or only left them "aged".
+    """
     outputs = Outputs(spark, output_dir)
     store = CustomerStore(spark, outputs.path("customer_store"))
     store.initialise(read_table(spark, data_dir, "invoice_lines"))

@@ -24,7 +24,11 @@ def _results_without_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def holdout_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute every logged model's test metrics per segment, and rank each segment's models."""
+    """Compute every logged model's test metrics per segment, and rank each segment's models.
+
+    One row per segment and model, with confusion counts, accuracy, precision, recall, F1 and the
+    exact ROC AUC. Repeated rows count once; unknown outcomes and failed scores are left out.
+    """
     rank = rank_descending("f1_score", ["model_type"], within=SEGMENT_MODEL[:-1])
     results = _results(spark, data_dir).withColumn("f1_rank", rank)
     return results.selectExpr(
@@ -33,43 +37,71 @@ def holdout_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pooled_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute the exact ROC AUC of every set-up over all its test customers, across segments."""
+    """Compute the exact ROC AUC of every set-up over all its test customers, across segments.
+
+    A set-up is a scheme and a model type, rebalanced or not. Unlike a mean over segments, this
+    shows whether their scores can be compared with each other.
+    """
     pooled = metrics.binary_metrics(_predictions(spark, data_dir), SET_UP)
     return pooled.select(*SET_UP, "n_positive", "n_negative", "n_scores", "roc_auc")
 
 
 def avg_by_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Average each model type's per-segment metrics over all schemes, and rank the model types."""
+    """Average each model type's per-segment metrics over all schemes, and rank the model types.
+
+    Global models are left out. Every segment weighs the same, however small it is.
+    """
     return comparison.segment_averages(_results(spark, data_dir), ["model_type"])
 
 
 def avg_by_combination(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Average the per-segment metrics of each pairing of scheme and model type, and rank them."""
+    """Average the per-segment metrics of each pairing of scheme and model type, and rank them.
+
+    The ranking by mean F1 tells which segmentation to use with which model.
+    """
     return comparison.segment_averages(_results(spark, data_dir), ["scheme", "model_type"])
 
 
 def approach_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Set the global models beside the rebalanced per-segment models, by F1 and ROC AUC."""
+    """Set the global models beside the rebalanced per-segment models, by F1 and ROC AUC.
+
+    One row per approach and model type, ranked by F1. This is the table that says whether
+    segmenting pays.
+    """
     return comparison.compare_approaches(_results(spark, data_dir))
 
 
 def head_to_head(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show mean F1 as a table of approaches against model types."""
+    """Show mean F1 as a table of approaches against model types.
+
+    One row per approach and a column per model type, ranked by deep boosting.
+    """
     return comparison.f1_table(_results_without_auc(spark, data_dir))
 
 
 def delta_f1(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the ten best per-segment set-ups, with their F1 gain over the global model."""
+    """List the ten best per-segment set-ups, with their F1 gain over the global model.
+
+    Only rebalanced models take part. The baseline is global deep boosting, and a gain may be
+    negative.
+    """
     return comparison.f1_gains(_results_without_auc(spark, data_dir))
 
 
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every set-up's confusion matrix, pooled over its segments."""
+    """Give every set-up's confusion matrix, pooled over its segments.
+
+    Four rows per set-up, each with its count and its share of the actual class.
+    """
     counts = metrics.confusion_counts(_predictions(spark, data_dir), SET_UP)
     return metrics.confusion_cells(counts, SET_UP)
 
 
 def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report precision, recall, F1 and support per class for every set-up, pooled over segments."""
+    """Report precision, recall, F1 and support per class for every set-up, pooled over segments.
+
+    Five rows per set-up: the two classes, their plain and their weighted mean, and the accuracy,
+    which stands in the column ``f1_score``.
+    """
     counts = metrics.confusion_counts(_predictions(spark, data_dir), SET_UP)
     return metrics.class_report(counts, SET_UP)

@@ -13,12 +13,20 @@ HISTOGRAM_BINS = (40, 50)
 
 
 def rfmt_capped(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cap the four features at their outlier limits."""
+    """Cap the four features at their outlier limits.
+
+    One row per customer whose features are all finite. Without capping, a few wholesale accounts
+    would take whole clusters for themselves.
+    """
     return capped_customers(spark, data_dir).select("customer_id", *FEATURES)
 
 
 def rfmt_scaled(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Standardise the capped features, and save the fitted scaler for reuse."""
+    """Standardise the capped features, and save the fitted scaler for reuse.
+
+    Returns a z-score per customer and feature, by the population deviation, so that days and money
+    weigh the same in a distance.
+    """
     customers = complete_customers(spark, data_dir)
     scaler = Scaler.fit(customers, FEATURES)
     Outputs(spark, output_dir).save("scaler", scaler.to_frame(spark))
@@ -26,36 +34,62 @@ def rfmt_scaled(spark: SparkSession, data_dir: str, output_dir: str | None = Non
 
 
 def rfmt_describe(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give descriptive statistics of the features before and after capping."""
+    """Give descriptive statistics of the features before and after capping.
+
+    One row per feature and stage, "raw" or "capped", with count, mean, sample deviation, extremes
+    and six exact percentiles.
+    """
     return statistics.describe(complete_customers(spark, data_dir), FEATURES)
 
 
 def rfmt_skew_kurtosis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how skewed and heavy-tailed the capped features are."""
+    """Measure how skewed and heavy-tailed the capped features are.
+
+    One row per feature, with skewness and excess kurtosis both as they are and corrected for sample
+    bias. They are null for a constant feature or too few customers.
+    """
     return statistics.skew_and_kurtosis(capped_customers(spark, data_dir), FEATURES)
 
 
 def rfmt_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give histograms of the capped features, as counts and densities."""
+    """Give histograms of the capped features, as counts and densities.
+
+    One row per feature and bin, for 40 and for 50 equal bins over the feature's range. A bin
+    includes its lower edge, and the last its upper edge too.
+    """
     return statistics.histograms(capped_customers(spark, data_dir), FEATURES, HISTOGRAM_BINS)
 
 
 def rfmt_density(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the smooth density curve of each capped feature."""
+    """Estimate the smooth density curve of each capped feature.
+
+    Returns 1,000 points of a Gaussian kernel estimate per feature, reaching half its range beyond
+    either end. A constant feature has no curve.
+    """
     return statistics.densities(capped_customers(spark, data_dir), FEATURES)
 
 
 def rfmt_boxplot_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give box-plot figures of the features before and after capping."""
+    """Give box-plot figures of the features before and after capping.
+
+    One row per feature and stage, with quartiles, whiskers and the outliers on either side.
+    """
     figures = box_plots(complete_customers(spark, data_dir), FEATURES)
     return figures.withColumnRenamed("column_name", "feature").drop("lower_bound", "upper_bound")
 
 
 def rfmt_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the correlation matrix of the capped features."""
+    """Give the correlation matrix of the capped features.
+
+    One row per ordered pair. Features that go closely together count double in a clustering.
+    """
     return statistics.correlations(capped_customers(spark, data_dir), FEATURES)
 
 
 def rfmt_pca(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Project the scaled features onto their first two principal components."""
+    """Project the scaled features onto their first two principal components.
+
+    Returns each customer's place in a flat picture, ``pc1`` and ``pc2``, and the share of the
+    variance that each axis shows.
+    """
     return principal_components(scaled_customers(spark, data_dir), Z_SCORES).drop(*Z_SCORES)

@@ -46,6 +46,11 @@ def run_study(
 ) -> DataFrame:
     """Load, clean, cluster, train and compare, saving every table on the way.
 
+    The customers go to ``rfmt_features``, ``clustered_customers`` and ``train_data``; the clusters
+    to ``cluster_metrics`` and ``cluster_profiles``; and the models' results to
+    ``results_global_baseline``, ``results_global_baseline_smote``, ``results_cluster_based_smote``
+    and ``approach_comparison``.
+
     Args:
         spark: The session.
         paths: The export files; see ``read_export_lines``.
@@ -75,7 +80,10 @@ def run_study(
 def full_study_run(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Run the whole study on the export lines of a data folder."""
+    """Run the whole study on the export lines of a data folder.
+
+    See ``run_study`` for what is saved and returned.
+    """
     return run_study(spark, [table_path(data_dir, "export_lines")], SEPARATOR, output_dir, settings)
 
 

@@ -40,7 +40,12 @@ def clean_with_report(lines: DataFrame, columns: Sequence[str] = CLEAN_COLUMNS)
 
 
 def load_exports(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Load the yearly export files into one typed table, setting malformed lines aside."""
+    """Load the yearly export files into one typed table, setting malformed lines aside.
+
+    Returns a row for every line but headers and empty ones. A malformed line has no fields, and its
+    ``reject_reason`` names the first fault: layout, quantity, price or customer_id. The saved table
+    keeps its text, so that the branch can be asked to correct it.
+    """
     loaded = load_export_files(Outputs(spark, output_dir), [table_path(data_dir, "export_lines")])
     return loaded.select("file_name", "line_no", *LINE_COLUMNS, "reject_reason")
 
@@ -48,52 +53,88 @@ def load_exports(spark: SparkSession, data_dir: str, output_dir: str | None = No
 def load_and_clean_exports(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Go from raw export files to clean purchase lines in one run."""
+    """Go from raw export files to clean purchase lines in one run.
+
+    Yearly files overlap, so a line counts once whichever files hold it. The result is that of
+    ``clean_transactions`` on the well-formed lines.
+    """
     loaded = load_export_files(Outputs(spark, output_dir), [table_path(data_dir, "export_lines")])
     return clean_with_report(exports.accepted_lines(loaded))
 
 
 def clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Drop guests, repeats, cancellations, service codes, non-positive amounts and bad dates."""
+    """Drop guests, repeats, cancellations, service codes, non-positive amounts and bad dates.
+
+    What is left are purchases that can be tied to a customer and a time. Returns their eight fields
+    unchanged, and that time as ``invoice_ts``.
+    """
     return clean_with_report(read_table(spark, data_dir, "invoice_lines"))
 
 
 def missing_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count missing values per column, before and after dropping lines without a customer."""
+    """Count missing values per column, before and after dropping lines without a customer.
+
+    A first look at the raw lines. Nulls and NaN prices are missing; blank text is not. Columns
+    without gaps have no row, and the others are ranked within the stages "raw" and "with_customer".
+    """
     return cleaning.missing_values(read_table(spark, data_dir, "invoice_lines"))
 
 
 def cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how many lines each cleaning rule removes and leaves."""
+    """Show how many lines each cleaning rule removes and leaves.
+
+    One row per rule in the order in which they apply, after step 0 with the raw count. A rule that
+    suddenly removes far more than usual points to a broken export.
+    """
     return cleaning.funnel(cleaning.audit_lines(read_table(spark, data_dir, "invoice_lines")))
 
 
 def rejected_lines(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Save an audit table of every line that cleaning removes, partitioned by the reason."""
+    """Save an audit table of every line that cleaning removes, partitioned by the reason.
+
+    One row per distinct line and reason, with the copies removed for it as ``n_rows``. Together
+    with the clean lines this accounts for every raw line.
+    """
     audited = cleaning.audit_lines(read_table(spark, data_dir, "invoice_lines"))
     removed = cleaning.removed_lines(audited).hint("rebalance", "reason")
     return Outputs(spark, output_dir).save("rejected_lines", removed, partition_by=["reason"])
 
 
 def outlier_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the capping limits of quantity and price, and count the lines beyond them."""
+    """Find the capping limits of quantity and price, and count the lines beyond them.
+
+    One row per column. The limits lie 1.5 spreads outside the exact 1st and 99th percentiles of the
+    clean lines, wide enough that only typing errors and freak orders pass them.
+    """
     purchases = Purchases.read(spark, data_dir, columns=AMOUNTS)
     return outliers.limit_report(purchases.clean, purchases.limits)
 
 
 def approx_outlier_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the capping limits of quantity and price in a single pass."""
+    """Estimate the capping limits of quantity and price in a single pass.
+
+    Cheaper than ``outlier_thresholds`` because the clean lines are not saved. Each percentile is
+    off by at most 0.02% of the lines.
+    """
     lines = cleaning.clean_lines(read_table(spark, data_dir, "invoice_lines"))
     return outliers.estimate_limits(lines, AMOUNTS)
 
 
 def capped_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cap extreme quantities and prices of the clean lines, and add each line's total."""
+    """Cap extreme quantities and prices of the clean lines, and add each line's total.
+
+    One row per clean line. Capping rather than dropping keeps the purchase in a customer's history
+    without letting one mistyped price decide their value.
+    """
     return Purchases.read(spark, data_dir, columns=PRODUCT_LINE_COLUMNS).capped
 
 
 def iqr_outlier_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give quartiles, outliers and whiskers of quantity and price, before and after capping."""
+    """Give quartiles, outliers and whiskers of quantity and price, before and after capping.
+
+    One row per column and stage, "clean" or "capped": the figures of a box plot. The quartile rule
+    flags far more lines than capping changes.
+    """
     lines = Purchases.read(spark, data_dir, columns=AMOUNTS).clean
     return outliers.box_plots(lines, AMOUNTS, before="clean").selectExpr(
         "* EXCEPT (whisker_low, whisker_high, n_low, n_high)",
@@ -104,13 +145,21 @@ def iqr_outlier_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def iqr_outlier_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the clean lines whose quantity or price is an outlier by the quartile rule."""
+    """List the clean lines whose quantity or price is an outlier by the quartile rule.
+
+    Amounts are not capped. ``quantity_outlier`` and ``price_outlier`` tell which of them lies more
+    than 1.5 interquartile ranges outside its quartiles.
+    """
     lines = Purchases.read(spark, data_dir, columns=PRODUCT_LINE_COLUMNS).clean
     return outliers.flag_outliers(lines, AMOUNTS).where("quantity_outlier OR price_outlier")
 
 
 def merge_new_lines(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Merge the feed into the stored clean lines, adding each line once however often it is run."""
+    """Merge the feed into the stored clean lines, adding each line once however often it is run.
+
+    The first run fills the store from the exports. Returns the whole store; a line's ``origin`` is
+    "export", or "feed" if it came later. No line is too late to be added.
+    """
     store = LineStore(spark, Outputs(spark, output_dir).path("lines"))
     store.initialise(read_table(spark, data_dir, "invoice_lines"))
     store.merge(read_table(spark, data_dir, "invoice_feed"))

@@ -15,40 +15,62 @@ from tillsight.sources.tables import read_table
 
 
 def segment_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the customers of every segment, and their percentage of the scheme."""
+    """Count the customers of every segment, and their percentage of the scheme.
+
+    Unassigned customers are left out, also from the totals.
+    """
     return profiles.sizes(segments.assigned(segment_assignments(spark, data_dir)))
 
 
 def centroid_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarise every segment by its mean capped features, size and return rate."""
+    """Summarise every segment by its mean capped features, size and return rate.
+
+    ``pct_total`` is a percentage of all customers, assigned or not. ``return_rate`` is a percentage
+    of the members whose label is known.
+    """
     customers = capped_customers(spark, data_dir)
     members = segments.members(customers, segment_assignments(spark, data_dir))
     return profiles.centroids(members, FEATURES, customers.count())
 
 
 def centroid_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each segment's mean per feature, scaled from 0 to 1 across its scheme."""
+    """Give each segment's mean per feature, scaled from 0 to 1 across its scheme.
+
+    One row per segment and feature. On this common scale, days and money can share one colour bar.
+    It is null where a scheme's segments do not differ.
+    """
     customers = capped_customers(spark, data_dir)
     members = segments.members(customers, segment_assignments(spark, data_dir))
     return profiles.heatmap(members, FEATURES)
 
 
 def return_rate_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every segment's return rate, with the unassigned customers as a group of their own."""
+    """Give every segment's return rate, with the unassigned customers as a group of their own.
+
+    The rate is a percentage, banded as "low" below 20, "medium" below 50 and else "high", and
+    stands beside the rate of all customers.
+    """
     labelled = read_table(spark, data_dir, "customer_features").where("will_return IN (0, 1)")
     members = segments.in_every_scheme(labelled, segment_assignments(spark, data_dir))
     return profiles.return_rates(members, read_table(spark, data_dir, "segment_names"))
 
 
 def size_vs_return_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List each scheme's named segments from highest to lowest return rate, with their sizes."""
+    """List each scheme's named segments from highest to lowest return rate, with their sizes.
+
+    Large segments near the bottom are where a campaign has most to win.
+    """
     customers = complete_customers(spark, data_dir)
     members = segments.members(customers, segment_assignments(spark, data_dir))
     return profiles.ranked_by_return_rate(members, read_table(spark, data_dir, "segment_names"))
 
 
 def segment_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every segment's revenue, its share of the scheme and the running share."""
+    """Give every segment's revenue, its share of the scheme and the running share.
+
+    Revenue comes from the clean, capped lines. Segments are in the display order of
+    ``segment_names``, and those without a place come last.
+    """
     lines = Purchases.read(spark, data_dir, columns=["customer_id", *AMOUNTS]).capped
     spend = lines.groupBy("customer_id").agg(F.sum("total_price").alias("monetary"))
     members = segments.members(spend, segment_assignments(spark, data_dir))

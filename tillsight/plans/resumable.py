@@ -66,7 +66,11 @@ def run_stages(
 def resume_study(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Complete a run from its saved tables; tell what each stage holds and if it was reused."""
+    """Build the training table in saved stages, or finish a run that was stopped on the way.
+
+    One row per stage: whether its table was ``reused`` from ``output_dir``, and the rows and
+    customers that it holds. See ``run_stages`` for what counts as finished.
+    """
     summaries = [
         stage.table.agg(
             F.lit(stage.name).alias("stage"),

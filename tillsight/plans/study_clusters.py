@@ -17,7 +17,11 @@ def _segmentation(spark: SparkSession, data_dir: str, settings: Settings) -> Seg
 def clustered_customers(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Segment the customers with four clustering methods, and save features and labels together."""
+    """Segment the customers with four clustering methods, and save features and labels together.
+
+    One row per customer, with the capped features and a ``<method>_cluster`` for k-means, fuzzy
+    c-means, spectral clustering and mean shift. All four work on the same z-scores.
+    """
     segmentation = _segmentation(spark, data_dir, settings)
     saved, _ = concurrently(
         spark,
@@ -30,32 +34,50 @@ def clustered_customers(
 def cluster_metrics(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Compare the four clustering methods by their mean silhouette, and save the comparison."""
+    """Compare the four clustering methods by their mean silhouette, and save the comparison.
+
+    One row per method that found at least two clusters, ranked from the best separated. The
+    silhouette is estimated from all customers, to about 0.003.
+    """
     silhouettes = _segmentation(spark, data_dir, settings).silhouettes()
     return Outputs(spark, output_dir).export("cluster_metrics", silhouettes)
 
 
 def cluster_sizes(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Count the customers of every cluster of all four methods, to show how evenly each divides."""
+    """Count the customers of every cluster of all four methods, to show how evenly each divides.
+
+    A high silhouette is worth little if one cluster holds nearly everyone.
+    """
     return _segmentation(spark, data_dir, settings).sizes()
 
 
 def cluster_scatter(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Place every customer on the first two principal components, beside their four labels."""
+    """Place every customer on the first two principal components, beside their four labels.
+
+    Coloured by each label in turn, this shows where the methods disagree.
+    """
     return _segmentation(spark, data_dir, settings).scatter()
 
 
 def cluster_profile_report(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Profile the k-means clusters: mean behaviour, size, return rate and share of revenue."""
+    """Profile the k-means clusters: mean behaviour, size, return rate and share of revenue.
+
+    One row per cluster: what a marketing team needs to name the clusters and choose among them. The
+    return rate is a percentage of ``n_observed``, the members who bought before the forecast
+    window.
+    """
     return Study.read(spark, data_dir, ["kmeans"], settings).kmeans_profiles()
 
 
 def train_data_export(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Save the training table: past behaviour, the repurchase label and three cluster labels."""
+    """Save the training table: past behaviour, the repurchase label and three cluster labels.
+
+    The rows are those of ``repurchase_targets``, and the labels those of ``clustered_customers``.
+    """
     study = Study.read(spark, data_dir, MODELLED_METHODS, settings)
     saved = Outputs(spark, output_dir).export("train_data", study.train_data())
     report("Customers per label", study.purchases.examples.groupBy("will_return").count())

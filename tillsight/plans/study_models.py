@@ -26,7 +26,12 @@ from tillsight.sources.outputs import Outputs
 def global_baseline(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Train and test four repurchase models on all customers together, and save the results."""
+    """Train and test four repurchase models on all customers together, and save the results.
+
+    One row per model type, with its confusion counts and metrics on one shared test set, ranked by
+    F1. This is what the per-cluster models have to beat. There are no rows unless both classes can
+    be split.
+    """
     examples = Purchases.read(spark, data_dir, settings.forecast_days).examples
     experiment = Experiment.prepare(examples, PAST_MODEL_FEATURES, settings=settings)
     return save_global_results(Outputs(spark, output_dir), experiment.results(), balanced=False)
@@ -35,7 +40,11 @@ def global_baseline(
 def global_baseline_balanced(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Train four repurchase models on all customers, rebalanced, and save their test results."""
+    """Train four repurchase models on all customers, rebalanced, and save their test results.
+
+    The test set is that of ``global_baseline``, so any difference is due to rebalancing. ``n_fit``
+    counts the rows learnt from.
+    """
     examples = Purchases.read(spark, data_dir, settings.forecast_days).examples
     experiment = Experiment.prepare(examples, PAST_MODEL_FEATURES, balanced=True, settings=settings)
     report("Training classes before and after rebalancing", experiment.class_counts())
@@ -45,7 +54,11 @@ def global_baseline_balanced(
 def cluster_based_models(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Cluster customers three ways, test four models inside every cluster, and save the results."""
+    """Cluster customers three ways, test four models inside every cluster, and save the results.
+
+    One row per clustering, cluster and model type. A cluster that cannot be split has one row
+    instead, whose ``model_type`` says why.
+    """
     study = Study.read(spark, data_dir, MODELLED_METHODS, settings)
     results = study.segment_experiment(balanced=False).results()
     return save_segment_results(Outputs(spark, output_dir), results, balanced=False)
@@ -54,7 +67,11 @@ def cluster_based_models(
 def cluster_based_models_balanced(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Cluster, test four models per cluster on rebalanced training sets, and save the results."""
+    """Cluster, test four models per cluster on rebalanced training sets, and save the results.
+
+    The clusters and test sets are those of ``cluster_based_models``. ``n_fit`` counts the rows
+    learnt from.
+    """
     study = Study.read(spark, data_dir, MODELLED_METHODS, settings)
     results = study.segment_experiment(balanced=True).results()
     return save_segment_results(Outputs(spark, output_dir), results, balanced=True)
@@ -63,7 +80,11 @@ def cluster_based_models_balanced(
 def best_model_confusion(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Give the pooled confusion matrix of rebalanced deep boosting inside the k-means clusters."""
+    """Give the pooled confusion matrix of rebalanced deep boosting inside the k-means clusters.
+
+    Four rows, one per actual and predicted class. Here every test customer weighs the same, whereas
+    in a mean over clusters every cluster does.
+    """
     experiment = Study.read(spark, data_dir, ["kmeans"], settings).segment_experiment(balanced=True)
     return pooled_confusion(metrics.confusion_counts(experiment.predictions([BEST_MODEL_TYPE]), []))
 
@@ -86,7 +107,11 @@ def leak_free_cluster_scores(
 def score_next_window(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Train the logistic model on the last labelled window, save it, and score all customers."""
+    """Train the logistic model on the last labelled window, save it, and score all customers.
+
+    Returns each current customer's probability of buying in the coming window, from their whole
+    history. There are no rows unless the labelled window has both classes.
+    """
     purchases = Purchases.read(spark, data_dir, settings.forecast_days)
     examples = purchases.examples.withColumnRenamed("monetary_past", "monetary")
     has_both_classes = examples.select("will_return").distinct().count() == 2

@@ -5,8 +5,9 @@ import posixpath
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from itertools import batched
 from typing import Any
 from urllib.parse import urlparse
 
@@ -68,6 +69,11 @@ def collect_bounded(frame: DataFrame, limit: int, what: str) -> list[Row]:
     return rows
 
 
+def in_batches(frame: DataFrame, size: int) -> Iterator[tuple[Row, ...]]:
+    """Fetch a table that is usually small in batches, so that it may be of any size."""
+    return batched(frame.toLocalIterator(), size)
+
+
 def small_frame(
     spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str | StructType
 ) -> DataFrame:

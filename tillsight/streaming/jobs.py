@@ -46,7 +46,11 @@ def stream_export_ingest(
 def stream_clean_lines(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
-    """Clean the live feed into a table that holds each purchase line once."""
+    """Clean the live feed into a table that holds each purchase line once.
+
+    The rules are those of ``clean_transactions``. A line that is delivered again, however much
+    later, is not added again.
+    """
     table = AppendTable(spark, Outputs(spark, output_dir).path("clean_feed_lines"))
     lines = clean_lines(stream_table(spark, data_dir, "invoice_feed"))
     run_stream(lines, table.append, table, interval)
@@ -158,7 +162,11 @@ def stream_repurchase_labels(
     interval: str | None = None,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
-    """Label known customers as returned once the feed shows a purchase soon after the exports."""
+    """Label known customers as returned once the feed shows a purchase soon after the exports.
+
+    One row per customer of the exports. ``first_return_ts`` is their first purchase within
+    ``forecast_days`` after the latest exported line, by invoice time rather than by arrival.
+    """
     outputs = Outputs(spark, output_dir)
     saved = outputs.table("known_customers")
     if not saved.exists():
@@ -187,7 +195,11 @@ def stream_repurchase_labels(
 def stream_model_metrics(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
-    """Keep the confusion counts and F1 of every logged set-up current as outcomes arrive."""
+    """Keep the confusion counts and F1 of every logged set-up current as outcomes arrive.
+
+    One row per scheme and model type, rebalanced or not, pooled over segments. An outcome that is
+    logged twice counts once.
+    """
     predictions = metrics.usable_predictions(stream_table(spark, data_dir, "score_log"))
     results = metrics.with_threshold_metrics(metrics.confusion_counts(predictions, SET_UP))
     table = KeyedTable(spark, Outputs(spark, output_dir).path("model_metrics"), SET_UP)
