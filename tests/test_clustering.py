@@ -142,6 +142,12 @@ def test_spectral_keeps_each_of_very_many_islands_whole(spark, monkeypatch):
     assert len({(row.customer_id // 3, row.cluster) for row in labels}) == 400
 
 
+def test_spectral_uses_every_cluster_even_for_a_crowd_of_equal_points(spark):
+    crowd = PointSet(as_frame(spark, np.ones((spectral.MAX_CELLS + 1, 4))), AXES)
+    labels = spectral.spectral_labels(crowd).toPandas().cluster
+    assert len(labels) == crowd.count and set(labels) == {0, 1, 2, 3}
+
+
 def test_bandwidth_is_exact_for_few_points_and_close_for_many(results, points):
     found = results[clusters.meanshift_bandwidth].iloc[0]
     n_sample = min(500, len(points))

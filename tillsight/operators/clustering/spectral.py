@@ -16,7 +16,7 @@ With no more points than ``MAX_CELLS`` nothing is merged, and this is the textbo
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillsight.functions.distances import squared_distances
@@ -42,9 +42,8 @@ def spectral_labels(
     if points.count < 2:
         return points.frame.select(key, F.lit(0).alias("cluster"))
 
-    placed = points.frame.select(key, *points.columns, _first_cell(points).alias("cell"))
-    chosen = nearest_neighbours(placed, points.columns, n_neighbours - 1, key=[key], carry=["cell"])
-    edges, cells, levels = _first_edges(chosen), placed.select("cell"), []
+    placed = checkpointed(_in_first_cells(points, n_neighbours - 1, seed))
+    edges, cells, levels = _first_edges(placed, key), placed.select("cell"), []
     while cells.distinct().count() > MAX_CELLS:
         merging = checkpointed(_with_parents(edges, seed, len(levels)))
         levels.append(merging.where("cell = other").select("cell", "parent"))
@@ -57,17 +56,29 @@ def spectral_labels(
     return placed.join(labels, "cell").select(key, "cluster")
 
 
-def _first_cell(points: PointSet) -> Column:
-    """Equal points all choose the same few of their kind. Pooling them bounds a cell's edges."""
-    if points.count <= MAX_CELLS:
-        return F.col(points.key).cast("long")
-    return F.xxhash64(*points.columns, F.pmod(F.hash(points.key), F.lit(POOLED_CELLS)))
+def _in_first_cells(points: PointSet, n_chosen: int, seed: int) -> DataFrame:
+    """Each point's key, the keys that it has ``chosen`` as neighbours, and its first ``cell``.
 
+    All of a point's own choices count as strong ties, so this first merge needs no shuffle.
+    """
+    key = points.key
+    # Equal points all choose the same few of their kind. Sharing draws bounds a cell's edges.
+    salt = F.col(key) if points.count <= MAX_CELLS else F.pmod(F.hash(key), F.lit(POOLED_CELLS))
+    draw = random_bits(seed, "first cells", *points.columns, salt)
+    drawn = points.frame.select(key, *points.columns, draw.alias("draw"))
+    is_small = drawn.select("draw").distinct().count() <= MAX_CELLS
+    cell = "draw" if is_small else "least(draw, array_min(neighbours.draw))"
+    found = nearest_neighbours(drawn, points.columns, n_chosen, key=[key], carry=["draw"])
+    return found.selectExpr(key, f"neighbours.`{key}` AS chosen", f"{cell} AS cell")
 
-def _first_edges(chosen: DataFrame) -> DataFrame:
+
+def _first_edges(placed: DataFrame, key: str) -> DataFrame:
     """Each choice of a neighbour weighs half in both directions. Every cell also gets a loop."""
-    ends = "stack(3, cell, col, 0.5D, col, cell, 0.5D, cell, cell, 0D) AS (cell, other, weight)"
-    return _summed(chosen.select("cell", F.explode("neighbours.cell")).selectExpr(ends))
+    ends = "cell, other, count / 2, other, cell, count / 2, cell, cell, 0D"
+    # Counting first spares the join the one point that a crowd of equal points has chosen.
+    choices = placed.select("cell", F.explode("chosen").alias(key)).groupBy("cell", key).count()
+    directed = choices.join(placed.select(key, F.col("cell").alias("other")), key)
+    return _summed(directed.selectExpr(f"stack(3, {ends}) AS (cell, other, weight)"))
 
 
 def _summed(edges: DataFrame) -> DataFrame:

@@ -92,7 +92,7 @@ class _Block:
 def _add_distances(left: _Strip, right: _Strip) -> None:
     squared = left.factors[0] @ right.factors[1]
     # The product loses the digits of very short distances, so those are worked out directly.
-    too_short = 1e-9 * (left.points**2).sum(axis=1)
+    too_short = 1e-6 * (left.points**2).sum(axis=1)
     rows = np.flatnonzero(squared.min(axis=1) <= too_short)
     if len(rows):
         row, j = np.nonzero(squared[rows] <= too_short[rows, None])

@@ -75,7 +75,8 @@ def nearest_neighbours(
     answers = _search_regions(candidates, search, site, by, tasks)
 
     is_other = " OR ".join(f"found.`{name}` != `{name}`" for name in key)
-    nearest = f"slice(sort_array(flatten(_answers)), 1, {search.count})"
+    merged = f"slice(sort_array(flatten(_answers)), 1, {search.count})"
+    nearest = f"if(size(_answers) = 1, _answers[0], {merged})"
     others = f"slice(filter({nearest}, found -> {is_other}), 1, {count})"
     return (
         marked.unionByName(answers, allowMissingColumns=True)
