@@ -21,7 +21,8 @@ def spark(tmp_path_factory):
         "spark.sql.session.timeZone": "Europe/Berlin",
         "spark.log.level": "OFF",
     }
-    session = build_session("local[*]", options)
+    # As on a cluster, a task that fails is tried again.
+    session = build_session("local[*, 2]", options)
     yield session
     session.stop()
 

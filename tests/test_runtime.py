@@ -3,12 +3,17 @@
 from types import SimpleNamespace
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
+from tests.support import assert_same_rows
 from tillsight import runtime
 from tillsight.operators import lookups
 from tillsight.operators.cleaning import clean_lines
-from tillsight.plans.inputs import Purchases
+from tillsight.operators.clustering.segmentation import Segmentation
+from tillsight.operators.models.experiments import Experiment
+from tillsight.operators.splitting import MODEL_FEATURES
+from tillsight.plans.inputs import Purchases, labelled_customers
 from tillsight.sources.tables import read_table
 
 
@@ -38,6 +43,23 @@ def test_tasks_grow_with_the_rows(spark):
     assert runtime.task_count(spark, 10**10) == 10**10 // runtime.MAX_ROWS_PER_TASK
 
 
+def test_tasks_that_are_lost_and_run_again_change_no_result(spark, odd_dir):
+    def lose_first_attempts(batches):
+        for batch in batches:
+            if TaskContext.get().attemptNumber() == 0:
+                raise OSError("executor lost")
+            yield batch
+
+    def scores(customers):
+        clustered = Segmentation.fit(customers, MODEL_FEATURES, ["kmeans"]).customers
+        examples = customers.join(clustered.select("customer_id", "kmeans_cluster"), "customer_id")
+        return Experiment.prepare(examples, by=["kmeans_cluster"], balanced=True).scores("forest")
+
+    steady = labelled_customers(spark, odd_dir)
+    shaky = steady.repartition(3).mapInArrow(lose_first_attempts, steady.schema)
+    assert_same_rows(scores(shaky), scores(steady))
+
+
 def test_a_large_lookup_is_salted_so_that_a_hot_key_spreads(spark, monkeypatch, capsys):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.enabled", "false")

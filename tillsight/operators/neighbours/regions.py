@@ -18,6 +18,12 @@ def _matrix(table: pa.Table | pa.RecordBatch, columns: Sequence[str]) -> np.ndar
     return np.column_stack([np.asarray(table[name], dtype=float) for name in columns])
 
 
+def _surplus(points: np.ndarray, count: int) -> np.ndarray:
+    """The positions of the points that nobody can choose, as ``count`` equal ones precede them."""
+    order = np.lexsort(points.T)
+    return order[count:][(points[order[count:]] == points[order[:-count]]).all(axis=1)]
+
+
 def _steps(n_queries: int) -> list[slice]:
     starts = range(0, n_queries, QUERIES_PER_STEP)
     return [slice(start, start + QUERIES_PER_STEP) for start in starts]
@@ -84,9 +90,10 @@ class RegionSearch:
         """The ``site`` columns of each asking row, with this region's nearest as ``_found``."""
         residents, asking = rows.filter(rows["_resides"]), rows.filter(rows["_asks"])
         members = residents["_member"].combine_chunks()
+        points = _matrix(residents, self.coordinates)
         by_key = np.lexsort([np.asarray(members.field(name)) for name in reversed(self.key)])
-        index = _Index(_matrix(residents, self.coordinates)[by_key], self.count, self.decimals)
-        asker, chosen, distance = index.nearest(
+        by_key = np.delete(by_key, _surplus(points[by_key], self.count))
+        asker, chosen, distance = _Index(points[by_key], self.count, self.decimals).nearest(
             _matrix(asking, self.coordinates), np.asarray(asking["_radius"])
         )
         found = pa.StructArray.from_arrays(

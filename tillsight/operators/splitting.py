@@ -78,7 +78,7 @@ def with_split_sizes(counted: DataFrame, test_share: float = TEST_SHARE) -> Data
 def split_plan(examples: DataFrame, by: Sequence[str], test_share: float = TEST_SHARE) -> DataFrame:
     """One row per segment: whether it can be split, and into how many."""
     counts = examples.groupBy(*by).agg(
-        F.count("*").alias("n"), F.sum("will_return").alias("n_returned")
+        F.count("*").alias("n"), F.count_if(F.col("will_return") == 1).alias("n_returned")
     )
     return with_split_sizes(counts, test_share)
 

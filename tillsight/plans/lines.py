@@ -9,7 +9,7 @@ from tillsight.operators.incremental import LineStore
 from tillsight.operators.rfmt import AMOUNTS
 from tillsight.plans.inputs import Purchases
 from tillsight.reporting import report
-from tillsight.runtime import on_all_cores, stored
+from tillsight.runtime import stored, widened
 from tillsight.sources import exports
 from tillsight.sources.outputs import Outputs
 from tillsight.sources.tables import LINE_COLUMNS, read_table, table_path
@@ -26,7 +26,7 @@ def load_export_files(
     One pass fills both of its partitions: the typed lines under ``status=accepted``, and the
     malformed ones, with their text and reason, under ``status=rejected``.
     """
-    lines = on_all_cores(exports.read_export_lines(outputs.spark, paths), "file_name", "line_no")
+    lines = widened(exports.read_export_lines(outputs.spark, paths), "file_name", "line_no")
     parsed = exports.parse_export_lines(exports.data_lines(lines), separator)
     return outputs.save("loaded_lines", parsed, partition_by=["status"])
 

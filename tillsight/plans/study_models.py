@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillsight.operators import metrics
 from tillsight.operators.models.experiments import BEST_MODEL_TYPE, Experiment
 from tillsight.operators.models.logistic import fit_logistic, score_logistic
-from tillsight.operators.splitting import MODEL_FEATURES
+from tillsight.operators.splitting import MODEL_FEATURES, split_plan
 from tillsight.plans.inputs import Purchases
 from tillsight.plans.study import (
     MODELLED_METHODS,
@@ -23,6 +23,14 @@ from tillsight.settings import DEFAULTS, Settings
 from tillsight.sources.outputs import Outputs
 
 
+def _global_experiment(
+    spark: SparkSession, data_dir: str, balanced: bool, settings: Settings
+) -> Experiment:
+    examples = Purchases.read(spark, data_dir, settings.forecast_days).examples
+    report("Whether both classes can be split", split_plan(examples, [], settings.test_share))
+    return Experiment.prepare(examples, PAST_MODEL_FEATURES, balanced=balanced, settings=settings)
+
+
 def global_baseline(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -32,8 +40,7 @@ def global_baseline(
     F1. This is what the per-cluster models have to beat. There are no rows unless both classes can
     be split.
     """
-    examples = Purchases.read(spark, data_dir, settings.forecast_days).examples
-    experiment = Experiment.prepare(examples, PAST_MODEL_FEATURES, settings=settings)
+    experiment = _global_experiment(spark, data_dir, balanced=False, settings=settings)
     return save_global_results(Outputs(spark, output_dir), experiment.results(), balanced=False)
 
 
@@ -45,8 +52,7 @@ def global_baseline_balanced(
     The test set is that of ``global_baseline``, so any difference is due to rebalancing. ``n_fit``
     counts the rows learnt from.
     """
-    examples = Purchases.read(spark, data_dir, settings.forecast_days).examples
-    experiment = Experiment.prepare(examples, PAST_MODEL_FEATURES, balanced=True, settings=settings)
+    experiment = _global_experiment(spark, data_dir, balanced=True, settings=settings)
     report("Training classes before and after rebalancing", experiment.class_counts())
     return save_global_results(Outputs(spark, output_dir), experiment.results(), balanced=True)
 

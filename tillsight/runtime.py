@@ -19,6 +19,7 @@ from pyspark.sql.types import StructType
 
 MIN_ROWS_PER_TASK = 2_500
 MAX_ROWS_PER_TASK = 1_000_000
+TASKS_PER_SPLIT = 8
 
 _folder_lock = threading.Lock()
 
@@ -93,10 +94,12 @@ def task_count(spark: SparkSession, rows: int) -> int:
     return max(1, busy, math.ceil(rows / MAX_ROWS_PER_TASK))
 
 
-def on_all_cores(frame: DataFrame, *key: str) -> DataFrame:
-    """Spread a scan of a few unsplittable files by ``key``. A wider scan is not shuffled."""
-    cores = frame.sparkSession.sparkContext.defaultParallelism
-    return frame if 2 * frame.rdd.getNumPartitions() > cores else frame.repartition(cores, *key)
+def widened(frame: DataFrame, *key: str) -> DataFrame:
+    """Spread a scan by ``key`` if its few splits would leave most cores idle."""
+    splits, cores = frame.rdd.getNumPartitions(), frame.sparkSession.sparkContext.defaultParallelism
+    if not 0 < splits <= cores / 2:
+        return frame
+    return frame.repartition(min(cores, TASKS_PER_SPLIT * splits), *key)
 
 
 def concurrently(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:

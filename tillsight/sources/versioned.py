@@ -87,7 +87,7 @@ class AppendTable(VersionedTable):
 
 
 class KeyedTable(VersionedTable):
-    """A table in which each version replaces all rows of the keys that it holds.
+    """A table in which each version replaces all rows of the keys that it holds. No key is null.
 
     Most versions hold only changes. Every ``FULL_EVERY``-th holds the whole table, so a reader has
     only a few to merge.
@@ -111,8 +111,12 @@ class KeyedTable(VersionedTable):
         versions = self.versions()
         last_full = max((v for v in versions if v % self.FULL_EVERY == 0), default=0)
         live = [name for version, name in versions.items() if version >= last_full]
-        rows = self._load(live)
-        return self._newest(rows) if len(live) > 1 else rows.drop("saved")
+        base = self._load(live[:1]).drop("saved")
+        if len(live) == 1:
+            return base
+        # While the changes are small, Spark broadcasts their keys and does not shuffle the base.
+        changes = self._load(live[1:])
+        return self._newest(changes).unionByName(base.join(changes, self.keys, "left_anti"))
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         age = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc("saved")))

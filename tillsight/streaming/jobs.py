@@ -13,7 +13,7 @@ from tillsight.operators.scaling import Scaler
 from tillsight.operators.segments import SEGMENT, in_every_scheme
 from tillsight.plans.evaluation import SET_UP
 from tillsight.plans.inputs import segment_assignments, stored_centres
-from tillsight.runtime import on_all_cores
+from tillsight.runtime import widened
 from tillsight.settings import DEFAULTS, Settings
 from tillsight.sources import exports
 from tillsight.sources.outputs import Outputs
@@ -35,7 +35,7 @@ def stream_export_ingest(
     counts = AppendTable(spark, outputs.path("line_counts"))
 
     def ingest(arrived: DataFrame, version: int) -> None:
-        parsed = exports.parse_export_lines(on_all_cores(arrived, "file_name", "line_no"))
+        parsed = exports.parse_export_lines(widened(arrived, "file_name", "line_no"))
         counts.append(exports.counts_per_file(lines.append(parsed, version)), version)
 
     run_stream(stream_table(spark, data_dir, "export_lines"), ingest, counts, interval)
