@@ -34,7 +34,9 @@ def write_tables(folder: Path, **tables: Iterable[tuple]) -> str:
     for name, rows in tables.items():
         table = folder / f"{name}.parquet"
         table.mkdir(parents=True, exist_ok=True)
-        pq.write_table(as_arrow(name, rows), table / f"part-{len(list(table.iterdir()))}.parquet")
+        # Spark ignores hidden files, so a running stream never sees one half written.
+        pq.write_table(as_arrow(name, rows), table / ".arriving")
+        (table / ".arriving").rename(table / f"part-{len(list(table.iterdir()))}.parquet")
     return str(folder)
 
 

@@ -44,7 +44,7 @@ def test_mistakes_end_with_a_usage_message(arguments, capsys):
 def test_study_goes_from_files_to_the_comparison(spark, odd_dir, tmp_path, reports):
     for name, rows in groupby(odd_tables()["export_lines"], key=lambda row: row[0]):
         (tmp_path / name).write_bytes("\n".join(text for *_, text in rows).encode())
-    main(["study", f"{tmp_path}/*.csv", "--output", f"{tmp_path}/out", "--seed", "7"])
+    main(["study", f"{tmp_path}/*.csv", f"--output={tmp_path}/out", "--seed=7", "--chart-data"])
 
     def saved(name):
         return Outputs(spark, f"{tmp_path}/out").table(name, delimited=True).read()
@@ -73,5 +73,11 @@ def test_study_goes_from_files_to_the_comparison(spark, odd_dir, tmp_path, repor
 
     for name in ("clustered_customers", "cluster_metrics", "results_global_baseline_smote"):
         assert not saved(name).isEmpty()
+    assert saved("chart_elbow").where("is_chosen").first().k == settings.n_clusters
+    assert saved("chart_scatter").count() == len(features)
+    assert saved("chart_histograms").toPandas().n.sum() == 2 * 4 * len(features)
+    boxes = saved("chart_amount_boxes").select("stage", "column_name", "q1", "q2", "q3")
+    expected = run_sql(lines_sql.QUARTILE_OUTLIER_COUNTS, lines_dir)
+    assert_same_rows(boxes, expected.select(boxes.columns))
     for title in ("cleaning rule", "Customer features", "Confusion matrix", "cluster profiles"):
         assert title in reports.text

@@ -1,5 +1,7 @@
 """Order of arrival, batch boundaries, stops and crashes change no streaming job's result."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from random import Random
 
 import pytest
@@ -37,6 +39,13 @@ def crash_after_saving(monkeypatch):
     monkeypatch.setattr(jobs, "run_stream", run_and_crash)
 
 
+def wait_until(condition, seconds=120):
+    deadline = time.monotonic() + seconds
+    while not condition():
+        assert time.monotonic() < deadline
+        time.sleep(0.2)
+
+
 @pytest.mark.parametrize("job", STREAMED_TABLES)
 def test_shuffled_batches_with_a_crash_give_the_batch_result(spark, tmp_path, monkeypatch, job):
     monkeypatch.setattr(KeyedTable, "FULL_EVERY", 2)
@@ -58,6 +67,22 @@ def test_shuffled_batches_with_a_crash_give_the_batch_result(spark, tmp_path, mo
     assert not spark.streams.active
 
 
+def test_a_job_with_an_interval_takes_up_new_files_until_it_is_stopped(spark, tmp_path):
+    job, log, data_dir = jobs.stream_model_metrics, odd_tables()["score_log"], str(tmp_path)
+    table = KeyedTable(spark, f"{tmp_path}/out/model_metrics", [])
+    write_tables(tmp_path, score_log=log[::2])
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(job, spark, data_dir, f"{tmp_path}/out", "1 second")
+        try:
+            wait_until(lambda: 1 in table.versions())
+            write_tables(tmp_path, score_log=log[1::2])
+            wait_until(lambda: 2 in table.versions())
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert_same_rows(running.result(), run_sql(STATEMENTS[job], data_dir))
+
+
 def test_ingested_lines_are_those_of_a_batch_load(spark, odd_dir, tmp_path):
     jobs.stream_export_ingest(spark, odd_dir, str(tmp_path))
     lines = AppendTable(spark, f"{tmp_path}/ingested_lines").read().where("status != 'skipped'")

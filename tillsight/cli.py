@@ -88,8 +88,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
     spark = build_session(options.master, dict(pair.split("=", 1) for pair in options.conf))
 
     if options.command == "study":
-        files, separator = options.files, options.separator
-        result = full_run.run_study(spark, files, separator, options.output, settings)
+        result = full_run.run_study(
+            spark, options.files, options.separator, options.output, settings, options.chart_data
+        )
     else:
         result = _run_job(spark, options, settings)
     result.show(options.show, truncate=False)
@@ -134,4 +135,5 @@ def _parser() -> argparse.ArgumentParser:
     study = commands.add_parser("study", parents=[shared], help="run everything on export files")
     study.add_argument("files", nargs="+", help="delimited files, folders or patterns")
     study.add_argument("--separator", default=SEPARATOR, help="the character between fields")
+    study.add_argument("--chart-data", action="store_true", help="save the tables behind charts")
     return parser

@@ -54,6 +54,11 @@ def stable_sum(value: Column) -> Column:
     return F.sum(coarse) + F.nanvl(F.sum(value - coarse), F.lit(0.0))
 
 
+def stable_mean(value: Column) -> Column:
+    """The mean that goes with ``stable_sum``; null without values."""
+    return F.try_divide(stable_sum(value), F.count(value))
+
+
 def double_sql(value: float) -> str:
     """A finite number as a SQL literal of type double, with all its digits."""
     return f"({float(value)!r}D)"

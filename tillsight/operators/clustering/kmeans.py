@@ -12,7 +12,7 @@ from functools import partial
 from typing import Self
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsight.functions.distances import (
@@ -22,6 +22,7 @@ from tillsight.functions.distances import (
     squared_distances_to,
 )
 from tillsight.operators.points import PointSet, Statistic
+from tillsight.runtime import small_frame
 from tillsight.settings import N_CLUSTERS, SEED
 
 STARTS = 10
@@ -110,6 +111,11 @@ class Elbow:
         chosen = ks[gaps.argmax()] if gaps.max() * (len(ks) - 1) > 1 else fallback
         return cls(list(ks), list(inertias), gaps.tolist(), chosen)
 
+    def to_frame(self, spark: SparkSession) -> DataFrame:
+        """The curve as a table with one row per k."""
+        rows = zip(self.ks, self.inertias, self.gaps, (k == self.chosen for k in self.ks))
+        return small_frame(spark, rows, "k int, inertia double, gap double, is_chosen boolean")
+
 
 def fit_kmeans(points: PointSet, k: int = N_CLUSTERS, seed: int = SEED) -> KMeansFit:
     """The best of ten k-means++ starts. It has fewer than k centres only for lack of points."""

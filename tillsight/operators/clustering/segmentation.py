@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from tillsight.operators import profiles
 from tillsight.operators.clustering.fuzzy import FuzzyCMeans
-from tillsight.operators.clustering.kmeans import find_elbow, fit_kmeans
+from tillsight.operators.clustering.kmeans import Elbow, find_elbow, fit_kmeans
 from tillsight.operators.clustering.meanshift import estimate_bandwidth, fit_meanshift
 from tillsight.operators.clustering.silhouette import estimated_silhouettes, rank_schemes
 from tillsight.operators.clustering.spectral import spectral_labels
@@ -32,11 +32,15 @@ Labeller = Callable[[DataFrame], DataFrame]
 
 @dataclass(frozen=True)
 class Segmentation:
-    """Customers with their capped features, z-scores and a ``<method>_cluster`` for each method."""
+    """Customers with their capped features, z-scores and a ``<method>_cluster`` for each method.
+
+    ``elbow`` is the cost curve from which ``k`` was chosen, if it was.
+    """
 
     customers: DataFrame
     scaler: Scaler
     k: int
+    elbow: Elbow | None
 
     @classmethod
     def fit(
@@ -50,15 +54,16 @@ class Segmentation:
         scaler = Scaler.fit(customers, features)
         labelled = scaler.transform(customers)
         with PointSet(labelled, scaler.columns) as points:
-            k = settings.n_clusters
+            k, elbow = settings.n_clusters, None
             if settings.choose_k:
-                k = find_elbow(points, fallback=k, seed=settings.seed).chosen
+                elbow = find_elbow(points, fallback=k, seed=settings.seed)
+                k = elbow.chosen
                 log.info("Using k = %d", k)
             fits = [partial(_FITTERS[method], points, k, settings) for method in methods]
             labellers = concurrently(customers.sparkSession, *fits)
         for method, label in zip(methods, labellers):
             labelled = label(labelled).selectExpr(*labelled.columns, f"cluster AS {method}_cluster")
-        return cls(checkpointed(labelled), scaler, k)
+        return cls(checkpointed(labelled), scaler, k, elbow)
 
     def table(self) -> DataFrame:
         """The capped features and the labels side by side."""

@@ -10,7 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillsight.functions.numeric import percentage
+from tillsight.functions.numeric import percentage, stable_mean
 from tillsight.functions.ranking import rank_descending
 from tillsight.operators.metrics import METRICS
 from tillsight.operators.models.experiments import BEST_MODEL_TYPE, MODEL_TYPES
@@ -54,7 +54,7 @@ def with_approach(results: DataFrame, names: ApproachNames = LONG_NAMES) -> Data
 def compare_approaches(results: DataFrame) -> DataFrame:
     """Mean F1 and ROC AUC per approach and model type, ranked by F1."""
     groups = with_approach(results).groupBy("approach", "model_type")
-    means = groups.agg(F.avg("f1_score").alias("f1_score"), F.avg("roc_auc").alias("roc_auc"))
+    means = groups.agg(*(stable_mean(F.col(name)).alias(name) for name in ("f1_score", "roc_auc")))
     return means.withColumn("f1_rank", rank_descending("f1_score", ["approach", "model_type"]))
 
 

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillsight.functions.numeric import percentage
+from tillsight.functions.numeric import percentage, stable_mean
 from tillsight.functions.ranking import rank_descending
 from tillsight.operators.segments import SEGMENT, UNASSIGNED
 
@@ -46,7 +46,7 @@ def centroids(
 ) -> DataFrame:
     """Each segment's mean features, size, share of all customers, return rate and ``extra``."""
     return members.groupBy(*SEGMENT).agg(
-        *(F.avg(name).alias(name) for name in features),
+        *(stable_mean(F.col(name)).alias(name) for name in features),
         F.count("*").alias("n"),
         percentage(F.count("*"), F.lit(n_customers)).alias("pct_total"),
         _return_rate(),

@@ -9,7 +9,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillsight.functions.numeric import clamp, double_sql, stable_sum
+from tillsight.functions.numeric import clamp, double_sql, stable_mean
 from tillsight.operators.outliers import Limits, fit_limits
 from tillsight.runtime import collect_bounded, small_frame
 
@@ -97,7 +97,7 @@ def _moments(name: str, limits: Limits) -> Column:
     """
     shifted = limits.cap(F.col(name)) - limits.lower_percentile
     unit = F.try_divide(shifted, F.lit(limits.spread))
-    return F.array(*(F.try_divide(stable_sum(v), F.count(unit)) for v in (unit, unit * unit)))
+    return F.array(stable_mean(unit), stable_mean(unit * unit))
 
 
 def principal_components(frame: DataFrame, columns: Sequence[str], count: int = 2) -> DataFrame:

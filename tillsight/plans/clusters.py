@@ -65,9 +65,7 @@ def elbow_select_k(spark: SparkSession, data_dir: str, settings: Settings = DEFA
     """
     with _points(spark, data_dir) as points:
         elbow = kmeans.find_elbow(points, fallback=settings.n_clusters, seed=settings.seed)
-    rows = zip(elbow.ks, elbow.inertias, elbow.gaps, (k == elbow.chosen for k in elbow.ks))
-    schema = "k int, inertia double, gap double, is_chosen boolean"
-    return small_frame(spark, rows if points.count else [], schema)
+    return elbow.to_frame(spark).where(F.lit(points.count > 0))
 
 
 def elbow_silhouettes(

@@ -13,6 +13,7 @@ from tillsight.operators.comparison import GLOBAL, LONG_NAMES
 from tillsight.operators.models.experiments import BEST_MODEL_TYPE, MODEL_TYPES, Experiment
 from tillsight.operators.rfmt import FEATURES
 from tillsight.operators.segments import SEGMENT
+from tillsight.plans.charts import save_chart_data
 from tillsight.plans.inputs import PURCHASE_COLUMNS, Purchases
 from tillsight.plans.lines import clean_with_report, load_export_files
 from tillsight.plans.study import (
@@ -43,6 +44,7 @@ def run_study(
     separator: str = SEPARATOR,
     output_dir: str | None = None,
     settings: Settings = DEFAULTS,
+    chart_data: bool = False,
 ) -> DataFrame:
     """Load, clean, cluster, train and compare, saving every table on the way.
 
@@ -58,6 +60,7 @@ def run_study(
         output_dir: Where the tables are saved.
         settings: The seed, the forecast days and so on. The number of clusters is chosen at the
             elbow, with ``n_clusters`` as the fallback.
+        chart_data: Whether to save the tables behind the usual charts too, named ``chart_*``.
 
     Returns:
         Mean F1 and ROC AUC per approach and model type, beside the chosen k and the study's sizes.
@@ -74,6 +77,8 @@ def run_study(
         lambda: _describe_customers(study, outputs),
         lambda: _describe_clusters(study, outputs),
     )
+    if chart_data:
+        save_chart_data(study, outputs)
     return outputs.export("approach_comparison", approaches.withColumns(sizes))
 
 

@@ -6,6 +6,7 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillsight.functions.numeric import stable_sum
 from tillsight.functions.ranking import rank_descending
 from tillsight.operators import comparison, metrics, profiles
 from tillsight.operators.clustering.segmentation import Segmentation, stack_labels
@@ -71,8 +72,9 @@ class Study:
             .join(features.selectExpr("customer_id", "monetary AS spend"), "customer_id")
             .join(examples.select("customer_id", "will_return"), "customer_id", "left")
         )
-        totals = F.count("will_return").alias("n_observed"), F.sum("spend").alias("revenue")
-        clusters = profiles.centroids(members, FEATURES, customers.count(), *totals)
+        observed = F.count("will_return").alias("n_observed")
+        revenue = stable_sum(F.col("spend")).alias("revenue")
+        clusters = profiles.centroids(members, FEATURES, customers.count(), observed, revenue)
         return profiles.with_revenue_shares(clusters).selectExpr(
             "segment_id AS cluster",
             *FEATURES,

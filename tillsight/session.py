@@ -24,7 +24,9 @@ SINGLE_MACHINE_OPTIONS = {
     "spark.driver.memory": "4g",
     "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
     "spark.sql.shuffle.partitions": str(os.cpu_count() or 8),
+    # With Spark's defaults, tables of a few megabytes would keep only one or two cores busy.
     "spark.sql.files.openCostInBytes": "512k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # Saves about 45 ms in every pass of an iterative fit.
     "spark.python.unix.domain.socket.enabled": "true",
 }
