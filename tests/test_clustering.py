@@ -9,7 +9,7 @@ from tests.support import Results, run_sql, write_tables
 from tillsight.operators import points as point_sets
 from tillsight.operators.clustering import meanshift, spectral
 from tillsight.operators.clustering.fuzzy import FuzzyCMeans, with_memberships
-from tillsight.operators.clustering.kmeans import Elbow
+from tillsight.operators.clustering.kmeans import Elbow, fit_kmeans
 from tillsight.operators.clustering.segmentation import METHOD_NAMES, Segmentation
 from tillsight.operators.points import PointSet
 from tillsight.plans import clusters, clusters_sql, exploration, inputs_sql
@@ -58,6 +58,16 @@ def test_kmeans_is_settled_and_as_cheap_as_the_best_of_ten_starts(results, point
     assert found.distance.to_numpy() == pytest.approx(own_distances, abs=1e-9)
 
 
+def test_kmeans_finds_a_few_remote_points_among_very_many(spark):
+    cloud = np.random.default_rng(0).normal(size=(30_000, 4))
+    cloud[:3] += 300
+    with PointSet(as_frame(spark, cloud), AXES) as points:
+        assert sorted(fit_kmeans(points, k=2).sizes) == [3, 29_997]
+        sample, weights = points.weighted_sample(500, seed=1, purpose="test")
+    assert weights[sample[:, 0] > 100].tolist() == [1, 1, 1]
+    assert len(sample) < 500 and weights.sum() == pytest.approx(30_000, rel=0.2)
+
+
 def test_elbow_curve_is_near_the_best_costs(results, points):
     curve = results[clusters.elbow_select_k]
     assert curve.k.tolist() == list(range(2, 11))
@@ -240,7 +250,7 @@ def test_no_customers_give_no_rows(spark, empty_dir):
     assert [len(results[job]) for job in JOBS] == [0] * len(JOBS)
 
 
-@pytest.mark.parametrize("spend", [[5.0], [5.0] * 6, [5.0] * 6 + [9.0] * 6])
+@pytest.mark.parametrize("spend", [[5.0], [5.0] * 6, [5.0, 9.0] * 6, [0.1, 0.1, 0.7] * 800])
 def test_fewer_distinct_customers_than_clusters(spark, tmp_path, spend):
     data_dir = write_tables(
         tmp_path,

@@ -26,6 +26,9 @@ from tillsight.runtime import small_frame
 from tillsight.settings import N_CLUSTERS, SEED
 
 STARTS = 10
+# About this many centres are seeded for each k. With few centres most seedings end alike, so it
+# takes more of them to find different starts.
+SEEDS = 100
 SEEDING_SAMPLE = 1024
 MAX_ITERATIONS = 300
 ELBOW_RANGE = range(2, 11)
@@ -136,22 +139,23 @@ def refit_kmeans(points: PointSet, centres: np.ndarray) -> KMeansFit:
 
 
 def weighted_starts(points: np.ndarray, weights: np.ndarray, k: int, seed: int) -> list[KMeansFit]:
-    """The distinct results of ten converged k-means++ starts on a small set of weighted points."""
+    """The ten cheapest distinct results of k-means++ on a small set of weighted points."""
     random = np.random.default_rng([seed % 2**64, k])
-    starts = [_plus_plus(points, weights, k, random) for _ in range(STARTS)]
+    starts = [_plus_plus(points, weights, k, random) for _ in range(max(STARTS, SEEDS // k))]
     fits = _converge(lambda statistic: statistic(points, weights), starts, _TEXTBOOK, spare=points)
-    return list({round(fit.inertia, 9): fit for fit in fits}.values())
+    by_cost = {round(fit.inertia, 9): fit for fit in fits}
+    return [by_cost[cost] for cost in sorted(by_cost)[:STARTS]]
 
 
 def _best_fits(points: PointSet, ks: Sequence[int], seed: int, stop: _Stopping) -> list[KMeansFit]:
     width = len(points.columns)
     if points.count == 0:
         return [KMeansFit.of(np.empty((0, width)), np.empty((0, width + 2))) for _ in ks]
-    sample = points.sample(SEEDING_SAMPLE, seed, "k-means")
+    sample, weights = points.weighted_sample(SEEDING_SAMPLE, seed, "k-means")
     if len(np.unique(sample, axis=0)) < max(ks):
-        rare = points.frame.select(*points.columns).distinct().orderBy(*points.columns)
-        sample = np.vstack([sample, rare.take(max(ks))])
-    sample, weights = np.unique(sample, axis=0, return_counts=True)
+        distinct = points.frame.select(*points.columns).distinct()
+        rare = distinct.orderBy(*points.columns).take(max(ks))
+        sample, weights = np.vstack([sample, rare]), np.append(weights, np.ones(len(rare)))
 
     starts = [(k, fit.means) for k in ks for fit in weighted_starts(sample, weights, k, seed)]
     fits = _converge(points.total, [centres for _, centres in starts], stop, spare=sample)

@@ -7,8 +7,10 @@ from typing import Self
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillsight.functions.distances import squared_distances_to
 from tillsight.functions.seeded import random_fraction
 from tillsight.runtime import task_count
 
@@ -63,6 +65,23 @@ class PointSet:
         rows = likely.orderBy(draw, self.key).select(*self.columns).limit(size).collect()
         return np.array(list(map(tuple, rows)), float).reshape(-1, len(self.columns))
 
+    def weighted_sample(self, size: int, seed: int, purpose: str) -> tuple[np.ndarray, np.ndarray]:
+        """About ``size`` points, and how many points each of them stands for.
+
+        A point's chance grows with its squared distance from the mean, so a few remote points are
+        not missed as they would be in a uniform sample (Bachem, Lucic and Krause, 2018).
+        """
+        if self.count <= 2 * size:
+            return self.sample(2 * size, seed, purpose), np.ones(self.count)
+        moments = [F.array(*map(moment, self.columns)) for moment in (F.avg, F.var_pop)]
+        mean, variances = self.frame.agg(*moments).first()
+        remoteness = squared_distances_to(np.array([mean]), self.columns)[0] / (sum(variances) or 1)
+        chance = F.least((1 + remoteness) * (size / self.count / 2), F.lit(1.0))
+        luck = random_fraction(seed, purpose, self.key) / chance
+        drawn = self.frame.where(luck < 1).orderBy(luck, self.key)
+        rows = np.array(drawn.select(1 / chance, *self.columns).take(2 * size))
+        return rows[:, 1:], rows[:, 0].round(6)
+
 
 def _pack(values: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch({"values": [values.astype(float).tobytes()]})
