@@ -34,10 +34,10 @@ def test_run_saves_the_result_of_a_job_that_saves_nothing(spark, odd_dir, tmp_pa
     assert_same_rows(saved, run_sql(profiling_sql.SEGMENT_SIZES, odd_dir))
 
 
-@pytest.mark.parametrize("arguments", [["run", "no_job"], ["run", "knn_graph", "--clusters", "0"]])
+@pytest.mark.parametrize("arguments", ["no_job", "knn_graph --clusters 0", "knn_graph --conf key"])
 def test_mistakes_end_with_a_usage_message(arguments, capsys):
     with pytest.raises(SystemExit):
-        main([*arguments, "--data", "in", "--output", "out"])
+        main(["run", *arguments.split(), "--data", "in", "--output", "out"])
     assert "usage" in capsys.readouterr().err
 
 

@@ -15,6 +15,7 @@ from tillsight.plans import customers_sql, lines_sql, study_clusters, study_mode
 from tillsight.plans.full_run import full_study_run
 from tillsight.plans.resumable import resume_study, run_stages
 from tillsight.plans.study import MODELLED_METHODS
+from tillsight.settings import Settings
 from tillsight.sources.outputs import Outputs
 
 FEATURES = ["recency", "frequency", "monetary", "t"]
@@ -182,6 +183,8 @@ def test_a_resumed_run_reuses_only_complete_stages(spark, data_dir, results, tmp
     *_, second = islice(run_stages(spark, data_dir, folder), 2)
     second.table.write.parquet(f"{folder}/clustered_customers/saved=000000000-crashed")
 
+    with pytest.raises(ValueError, match="started with Settings"):
+        resume_study(spark, data_dir, folder, Settings(n_clusters=3))
     summary = resume_study(spark, "no such folder", folder).orderBy("stage_no").collect()
     assert [stage.reused for stage in summary] == [True, True, False, False]
     expected = [

@@ -85,7 +85,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         parser.error(str(error))
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("tillsight").setLevel(logging.INFO)
-    spark = build_session(options.master, dict(pair.split("=", 1) for pair in options.conf))
+    spark = build_session(options.master, dict(options.conf))
 
     if options.command == "study":
         result = full_run.run_study(
@@ -107,11 +107,19 @@ def _run_job(spark: SparkSession, options: argparse.Namespace, settings: Setting
     return Outputs(spark, options.output).save(options.job, result)
 
 
+def _pair(text: str) -> list[str]:
+    if "=" not in text:
+        raise argparse.ArgumentTypeError(f"{text!r} is not of the form KEY=VALUE")
+    return text.split("=", 1)
+
+
 def _parser() -> argparse.ArgumentParser:
     shared = argparse.ArgumentParser(add_help=False)
     shared.add_argument("--output", required=True, help="the folder for the result tables")
     shared.add_argument("--master", help="the Spark master; by default that of spark-submit")
-    shared.add_argument("--conf", action="append", default=[], help="a Spark option as KEY=VALUE")
+    shared.add_argument(
+        "--conf", action="append", default=[], type=_pair, help="a Spark option as KEY=VALUE"
+    )
     shared.add_argument("--show", type=int, default=20, help="rows of the result to print")
     for name, (flags, meaning) in SETTING_OPTIONS.items():
         default = getattr(DEFAULTS, name)

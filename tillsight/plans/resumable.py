@@ -12,7 +12,7 @@ from tillsight.operators.clustering.segmentation import Segmentation
 from tillsight.plans.lines import capped_lines
 from tillsight.plans.study import with_cluster_labels
 from tillsight.reporting import log
-from tillsight.runtime import checkpointed
+from tillsight.runtime import checkpointed, small_frame
 from tillsight.settings import DEFAULTS, Settings
 from tillsight.sources.outputs import Outputs
 
@@ -33,9 +33,10 @@ def run_stages(
 
     Each stage reads only the saved tables of those before it, and is recorded as complete only
     after its table has been written. What an interrupted stage left behind is never read. A folder
-    belongs to one input and one set of settings; use a new one if either changes.
+    belongs to one input, so use a new one if that changes. Other settings than before are refused.
     """
     outputs = Outputs(spark, output_dir)
+    _require_same_settings(outputs, settings)
     saved: dict[str, DataFrame] = {}
 
     def features() -> DataFrame:
@@ -82,3 +83,11 @@ def resume_study(
         for number, stage in enumerate(run_stages(spark, data_dir, output_dir, settings), start=1)
     ]
     return reduce(lambda above, below: above.union(below), summaries)
+
+
+def _require_same_settings(outputs: Outputs, settings: Settings) -> None:
+    table = outputs.table("stage_settings")
+    if not table.exists():
+        table.replace(small_frame(outputs.spark, [(repr(settings),)], "settings string"))
+    elif (earlier := table.read().first().settings) != repr(settings):
+        raise ValueError(f"the stages in {outputs.folder} were started with {earlier}")

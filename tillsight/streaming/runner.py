@@ -4,6 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from tillsight.reporting import log
 from tillsight.runtime import small_frame
 from tillsight.sources.versioned import VersionedTable
 
@@ -48,5 +49,5 @@ def run_stream(
     finally:
         query.stop()
     if not table.exists():
-        # Nothing has arrived yet. Readers get an empty table rather than none.
+        log.warning("No input has arrived for %s; saving it empty", table.path)
         save(small_frame(spark, [], updates.schema), 0)
