@@ -30,7 +30,7 @@ def test_every_job_explains_its_result(capsys):
 def test_run_saves_the_result_of_a_job_that_saves_nothing(spark, odd_dir, tmp_path, capsys):
     main(["run", "segment_sizes", "--data", odd_dir, "--output", str(tmp_path)])
     assert "n_customers" in capsys.readouterr().out
-    saved = Outputs(spark, str(tmp_path)).table("segment_sizes").read()
+    saved = Outputs(spark, str(tmp_path)).read("segment_sizes")
     assert_same_rows(saved, run_sql(profiling_sql.SEGMENT_SIZES, odd_dir))
 
 
@@ -47,7 +47,7 @@ def test_study_goes_from_files_to_the_comparison(spark, odd_dir, tmp_path, repor
     main(["study", f"{tmp_path}/*.csv", f"--output={tmp_path}/out", "--seed=7", "--chart-data"])
 
     def saved(name):
-        return Outputs(spark, f"{tmp_path}/out").table(name, delimited=True).read()
+        return Outputs(spark, f"{tmp_path}/out").read(name)
 
     clean = run_sql(lines_sql.CLEAN_EXPORTS, odd_dir).drop_columns("invoice_ts").to_pylist()
     lines_dir = write_tables(tmp_path, invoice_lines=[tuple(row.values()) for row in clean])

@@ -89,7 +89,7 @@ def test_a_line_at_the_cutoff_belongs_to_the_forecast_window(spark, tmp_path):
     assert sorted(map(tuple, targets.collect())) == [(1, 9, 1, 3.0, 1), (2, 0, 1, 3.0, 0)]
 
     customers.temporal_split(spark, data_dir, f"{tmp_path}/out", settings)
-    saved = Outputs(spark, f"{tmp_path}/out").table("lines_by_period").read()
+    saved = Outputs(spark, f"{tmp_path}/out").read("lines_by_period")
     assert {row.invoice for row in saved.where("period_name = 'forecast'").collect()} == {"2", "4"}
 
 

@@ -80,7 +80,7 @@ def test_statistics_of_constant_features_and_very_few_customers(spark, tmp_path,
 
 def test_a_saved_scaler_scales_as_the_fitted_one_did(spark, odd_dir, tmp_path):
     scaled = exploration.rfmt_scaled(spark, odd_dir, str(tmp_path))
-    scaler = Scaler.from_frame(Outputs(spark, str(tmp_path)).table("scaler").read())
+    scaler = Scaler.from_frame(Outputs(spark, str(tmp_path)).read("scaler"))
     again = scaler.transform(complete_customers(spark, odd_dir))
     assert_same_rows(again.select(*scaled.columns), scaled)
 

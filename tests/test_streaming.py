@@ -11,7 +11,8 @@ from tests.odd_tables import odd_tables
 from tests.statements import STATEMENTS
 from tests.support import assert_same_rows, run_sql, write_tables
 from tillsight.plans import lines_sql
-from tillsight.sources.versioned import AppendTable, KeyedTable
+from tillsight.sources.outputs import Outputs
+from tillsight.sources.versioned import KeyedTable
 from tillsight.streaming import jobs
 
 STREAMED_TABLES = {
@@ -70,21 +71,23 @@ def test_shuffled_batches_with_a_crash_give_the_batch_result(spark, tmp_path, mo
 def test_a_job_with_an_interval_takes_up_new_files_until_it_is_stopped(spark, tmp_path):
     job, log, data_dir = jobs.stream_model_metrics, odd_tables()["score_log"], str(tmp_path)
     table = KeyedTable(spark, f"{tmp_path}/out/model_metrics", [])
-    write_tables(tmp_path, score_log=log[::2])
+    write_tables(tmp_path, score_log=log[:1000] + log[1200:])
     with ThreadPoolExecutor(1) as pool:
         running = pool.submit(job, spark, data_dir, f"{tmp_path}/out", "1 second")
         try:
             wait_until(lambda: 1 in table.versions())
-            write_tables(tmp_path, score_log=log[1::2])
+            write_tables(tmp_path, score_log=log[1000:1200])
             wait_until(lambda: 2 in table.versions())
+            seen_meanwhile = Outputs(spark, f"{tmp_path}/out").read("model_metrics").toArrow()
         finally:
             for query in spark.streams.active:
                 query.stop()
     assert_same_rows(running.result(), run_sql(STATEMENTS[job], data_dir))
+    assert_same_rows(seen_meanwhile, running.result())
 
 
 def test_ingested_lines_are_those_of_a_batch_load(spark, odd_dir, tmp_path):
     jobs.stream_export_ingest(spark, odd_dir, str(tmp_path))
-    lines = AppendTable(spark, f"{tmp_path}/ingested_lines").read().where("status != 'skipped'")
+    lines = Outputs(spark, str(tmp_path)).read("ingested_lines").where("status != 'skipped'")
     assert lines.where("isnull(line_text) != isnull(reject_reason)").isEmpty()
     assert_same_rows(lines.drop("status", "line_text"), run_sql(lines_sql.LOADED_EXPORTS, odd_dir))

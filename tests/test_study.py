@@ -194,7 +194,7 @@ def test_a_resumed_run_reuses_only_complete_stages(spark, data_dir, results, tmp
         results.table(study_clusters.train_data_export),
     ]
     for stage, table in zip(summary, expected):
-        assert_same_rows(Outputs(spark, folder).table(stage.stage).read(), table)
+        assert_same_rows(Outputs(spark, folder).read(stage.stage), table)
         assert (stage.n_rows, stage.n_customers) == (len(table), len(table["customer_id"].unique()))
 
 

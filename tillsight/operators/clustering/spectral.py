@@ -11,7 +11,7 @@ survive when the ends of such edges are merged (as in Dhillon, Guan and Kulis, 2
    times the first. The last one has at most ``MAX_CELLS`` cells.
 3. Its eigenvectors are clustered by k-means, and joins hand the clusters back down to the points.
 
-With no more points than ``MAX_CELLS`` nothing is merged, and this is the textbook method.
+With no more points than ``MAX_CELLS`` nothing is merged, and the eigenvectors are exact.
 """
 
 import numpy as np

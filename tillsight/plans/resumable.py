@@ -57,9 +57,8 @@ def run_stages(
         "train_data_export": train_data,
     }
     for name, compute in stages.items():
-        table = outputs.table(name)
-        reused = table.exists()
-        saved[name] = table.read() if reused else table.replace(compute())
+        reused = outputs.has(name)
+        saved[name] = outputs.read(name) if reused else outputs.save(name, compute())
         log.info("Stage %s: %s", name, "reused" if reused else "computed")
         yield Stage(name, saved[name], reused)
 
@@ -86,8 +85,8 @@ def resume_study(
 
 
 def _require_same_settings(outputs: Outputs, settings: Settings) -> None:
-    table = outputs.table("stage_settings")
-    if not table.exists():
-        table.replace(small_frame(outputs.spark, [(repr(settings),)], "settings string"))
-    elif (earlier := table.read().first().settings) != repr(settings):
+    name = "stage_settings"
+    if not outputs.has(name):
+        outputs.save(name, small_frame(outputs.spark, [(repr(settings),)], "settings string"))
+    elif (earlier := outputs.read(name).first().settings) != repr(settings):
         raise ValueError(f"the stages in {outputs.folder} were started with {earlier}")

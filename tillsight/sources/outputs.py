@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillsight.reporting import log
 from tillsight.runtime import scratch_path
-from tillsight.sources.versioned import SnapshotTable
+from tillsight.sources.versioned import SnapshotTable, VersionedTable, read_saved
 
 
 class Outputs:
@@ -20,9 +20,13 @@ class Outputs:
         """Where the table of this name lies."""
         return f"{self.folder}/{name}"
 
-    def table(self, name: str, delimited: bool = False) -> SnapshotTable:
-        """The table of this name, whether or not it has been saved yet."""
-        return SnapshotTable(self.spark, self.path(name), delimited=delimited)
+    def has(self, name: str) -> bool:
+        """Whether a table of this name has been saved completely."""
+        return VersionedTable(self.spark, self.path(name)).exists()
+
+    def read(self, name: str) -> DataFrame:
+        """The current content of a table that any job has saved here, streaming jobs included."""
+        return read_saved(self.spark, self.path(name))
 
     def save(self, name: str, frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Save ``frame`` as Parquet, replacing an earlier output, and return it as saved."""
@@ -32,4 +36,4 @@ class Outputs:
     def export(self, name: str, frame: DataFrame) -> DataFrame:
         """Like ``save``, but as delimited text with a header, for people and spreadsheets."""
         log.info("Saving %s", self.path(name))
-        return self.table(name, delimited=True).replace(frame)
+        return SnapshotTable(self.spark, self.path(name), delimited=True).replace(frame)

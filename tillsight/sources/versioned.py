@@ -20,6 +20,8 @@ from pyspark.sql.types import StructType
 class VersionedTable:
     """Numbered versions in Parquet or, if ``delimited``, in comma-separated text with a header."""
 
+    keys: Sequence[str] = ()
+
     def __init__(
         self,
         spark: SparkSession,
@@ -30,6 +32,7 @@ class VersionedTable:
         self.spark = spark
         self.path = path
         self._partition_by = list(partition_by)
+        self._delimited = delimited
         self._format = {"format": "csv", "header": True} if delimited else {"format": "parquet"}
         self._commits = _Commits(spark, path)
 
@@ -48,14 +51,13 @@ class VersionedTable:
         name = f"{version:09d}-{uuid.uuid4().hex[:12]}"
         writer = frame.write.partitionBy(self._partition_by)
         writer.save(f"{self.path}/saved={name}", **self._format)
-        self._commits.add(name, frame.schema)
+        about = {"kind": type(self).__name__, "keys": self.keys, "delimited": self._delimited}
+        self._commits.add(name, {**about, "schema": frame.schema.jsonValue()})
         return self._load([name]).drop("saved")
 
     def _load(self, names: Sequence[str]) -> DataFrame:
         """The rows of these versions, with the name of each row's version as ``saved``."""
-        if not names:
-            raise FileNotFoundError(f"no complete table at {self.path}")
-        schema = self._commits.schema_of(names[-1]).add("saved", "string")
+        schema = StructType.fromJson(self._commits.about(names)["schema"]).add("saved", "string")
         folders = [f"{self.path}/saved={name}" for name in names]
         frame = self.spark.read.load(folders, schema=schema, basePath=self.path, **self._format)
         return frame.select(*schema.names)
@@ -123,6 +125,16 @@ class KeyedTable(VersionedTable):
         return rows.withColumn("_age", age).where("_age = 1").drop("_age", "saved")
 
 
+def read_saved(spark: SparkSession, path: str) -> DataFrame:
+    """The current content of a table, whichever kind it is. A job may be writing it meanwhile."""
+    commits = _Commits(spark, path)
+    about = commits.about(commits.names())
+    if about["kind"] == KeyedTable.__name__:
+        return KeyedTable(spark, path, about["keys"]).read()
+    kind = AppendTable if about["kind"] == AppendTable.__name__ else SnapshotTable
+    return kind(spark, path, delimited=about["delimited"]).read()
+
+
 class _Commits:
     """The record of a table's complete versions, on any file system that Spark can write to."""
 
@@ -140,12 +152,15 @@ class _Commits:
             self._names = [entry.getPath().getName() for entry in entries]
         return sorted(self._names)
 
-    def add(self, name: str, schema: StructType) -> None:
-        with closing(self._files.create(self._path(f"saved={name}/_schema.json"), False)) as file:
-            file.write(schema.json().encode())
+    def add(self, name: str, about: dict) -> None:
+        with closing(self._files.create(self._path(f"saved={name}/_about.json"), False)) as file:
+            file.write(json.dumps(about).encode())
         self._files.createNewFile(self._path(f"_commits/{name}"))
         self._names.append(name)
 
-    def schema_of(self, name: str) -> StructType:
-        with closing(self._files.open(self._path(f"saved={name}/_schema.json"))) as file:
-            return StructType.fromJson(json.loads(file.readAllBytes()))
+    def about(self, names: Sequence[str]) -> dict:
+        """What the last of these versions records about the table."""
+        if not names:
+            raise FileNotFoundError(f"no complete table at {self.table_path}")
+        with closing(self._files.open(self._path(f"saved={names[-1]}/_about.json"))) as file:
+            return json.loads(file.readAllBytes())

@@ -95,10 +95,10 @@ def stream_segment_assignment(
     outputs = Outputs(spark, output_dir)
     store = CustomerStore(spark, outputs.path("assignment_store"))
     store.initialise(read_table(spark, data_dir, "invoice_lines"))
-    saved_scaler = outputs.table("assignment_scaler")
-    if not saved_scaler.exists():
-        saved_scaler.replace(Scaler.fit(store.features(), rfmt.FEATURES).to_frame(spark))
-    scaler = Scaler.from_frame(saved_scaler.read())
+    if not outputs.has("assignment_scaler"):
+        fitted = Scaler.fit(store.features(), rfmt.FEATURES)
+        outputs.save("assignment_scaler", fitted.to_frame(spark))
+    scaler = Scaler.from_frame(outputs.read("assignment_scaler"))
     centres = stored_centres(spark, data_dir)
     table = KeyedTable(spark, outputs.path("segment_assignments"), ["customer_id"])
 
@@ -168,11 +168,11 @@ def stream_repurchase_labels(
     ``forecast_days`` after the latest exported line, by invoice time rather than by arrival.
     """
     outputs = Outputs(spark, output_dir)
-    saved = outputs.table("known_customers")
-    if not saved.exists():
+    if not outputs.has("known_customers"):
         history = valid_lines(read_table(spark, data_dir, "invoice_lines"))
-        saved.replace(history.groupBy("customer_id").agg(F.max("invoice_ts").alias("last_ts")))
-    known = saved.read()
+        last_seen = history.groupBy("customer_id").agg(F.max("invoice_ts").alias("last_ts"))
+        outputs.save("known_customers", last_seen)
+    known = outputs.read("known_customers")
     table = KeyedTable(spark, outputs.path("repurchase_labels"), ["customer_id"])
     if not table.exists():
         not_yet = ["0 AS will_return", "cast(NULL AS timestamp_ntz) AS first_return_ts"]
