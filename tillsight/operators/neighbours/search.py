@@ -19,7 +19,7 @@ from tillsight.operators.neighbours.regions import SAMPLES_PER_REGION, Regions,
 from tillsight.runtime import task_count
 
 SALTS = 256
-MAX_REGION_ROWS = 65_536
+MAX_REGION_ROWS = 16_384
 # Bounds the sample that lays out the regions to about two million rows. Beyond it, regions grow.
 MAX_REGIONS = 65_536
 
