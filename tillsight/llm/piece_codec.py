@@ -142,8 +142,9 @@ class _Decoder:
         self._size = len(surfaces)
         # The second half holds the pieces as they read at the start of a text.
         self._surfaces = pa.array(surfaces + [text[1:] for text in surfaces], pa.binary())
-        self._is_silent = np.array([not text for text in surfaces])
         rules = model.normalizer_spec
+        silent = (b"", b" ") if rules.remove_extra_whitespaces else (b"",)
+        self._opens_text = np.array([text not in silent for text in surfaces])
         strips = rules.add_dummy_prefix or rules.remove_extra_whitespaces
         self._loses_mark = np.array([*(strips and e.piece[0] == WORD_MARK for e in model.pieces), 0])
         codecs.register_error("replace-each-byte", lambda error: ("�", error.start + 1))
@@ -152,10 +153,9 @@ class _Decoder:
         lengths = lists.value_lengths().to_numpy()
         ids = lists.flatten().fill_null(-1).to_numpy()
         ids = np.where((ids < 0) | (ids >= self._size), self._size - 1, ids)
-        spoken = np.flatnonzero(~self._is_silent[ids])
-        openers = np.searchsorted(spoken, offsets_of(lengths))
-        openers = spoken[openers[:-1][np.diff(openers) > 0]]
-        ids[openers] += self._size * self._loses_mark[ids[openers]]
+        opened = offsets_of(self._opens_text[ids])
+        leading = opened[:-1] == np.repeat(opened[offsets_of(lengths)[:-1]], lengths)
+        ids[leading] += self._size * self._loses_mark[ids[leading]]
         texts = pc.binary_join(listed(self._surfaces.take(ids), lengths), b"")
         texts = [text.decode(errors="replace-each-byte") for text in python_values(texts)]
         return pa.array(texts, pa.string())
