@@ -45,7 +45,7 @@ def fit_severity(
 
     The fit uses at most ``max_examples`` labelled documents, drawn by a hash of the id, and each
     distinct text once. Spark counts all of their words and stems, and only the ``max_cues`` that go
-    most clearly with high grades are collected.
+    most clearly with toxic texts are collected.
 
     If the labels are mere flags, 0 or 1, the flagged texts are split evenly into the grades 1 to 3
     by the weight of their cues in a first fit. Null and negative labels are skipped, and of
@@ -118,26 +118,26 @@ def _examples(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
 
 
 def _select_cues(examples: DataFrame, limit: int) -> np.ndarray:
-    """The features whose texts lie the most standard errors above the mean grade."""
+    """The features whose texts are toxic more often than others, by the most standard errors."""
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for slab in slabs(batches):
             words = Words.of(slab["text"], WITHOUT_PUNCTUATION)
-            owners, grades = owners_of(words.lengths), slab["grade"].to_numpy()
+            owners, is_toxic = owners_of(words.lengths), slab["grade"].to_numpy() > 0
             for hashes in _word_features(words.vocabulary):
                 features, ids = np.unique(hashes, return_inverse=True)
                 uses = np.sort(ids[words.ids] << 32 | owners)
                 uses = uses[run_heads(uses)]
                 n_texts = np.bincount(uses >> 32)
-                totals = np.bincount(uses >> 32, grades[uses & 0xFFFFFFFF]).astype(np.int64)
-                yield pa.record_batch({"feature": features, "n": n_texts, "total": totals})
+                n_toxic = np.bincount(uses >> 32, is_toxic[uses & 0xFFFFFFFF]).astype(np.int64)
+                yield pa.record_batch({"feature": features, "n": n_texts, "toxic": n_toxic})
 
-    mean = examples.agg(F.avg("grade")).first()[0] or 0.0
-    excess = (F.col("total") - mean * F.col("n")) / F.sqrt("n")
+    rate = examples.agg(F.avg(F.signum("grade"))).first()[0] or 0.0
+    excess = (F.col("toxic") - rate * F.col("n")) / F.sqrt("n")
     best = (
-        examples.mapInArrow(tally, "feature long, n long, total long")
+        examples.mapInArrow(tally, "feature long, n long, toxic long")
         .groupBy("feature")
-        .agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
+        .agg(F.sum("n").alias("n"), F.sum("toxic").alias("toxic"))
         .where((F.col("feature") != 0) & (F.col("n") > 1) & (excess > 0))
         .orderBy(excess.desc(), "feature")
         .limit(limit)
