@@ -30,7 +30,8 @@ def write_corpus(spark, folder, rows, labels):
 
 def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
     planted = CLEAN | TOXIC | JUNK | COPIES | PERSONAL
-    labels = [(n, int(n not in JUNK), int(n in TOXIC)) for n in planted if n % 2] + [(0, None, None)]
+    labels = [(n, int(n not in JUNK), int(n in TOXIC)) for n in planted if n % 2]
+    labels += [(0, None, None), (None, 1, 1)]
     docs = write_corpus(spark, tmp_path, [*planted.items(), *ODD_ROWS], labels)
     columns, removed = docs.dtypes, {}
     for name, stage in corpus_pipeline.STAGES[:-1]:

@@ -36,8 +36,12 @@ CASES = {
 
 
 def base_spans(text):
-    assign = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
-    rules = [("assign", assign, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24)]
+    names = "(?ai)(password|passwd|secret|token|api_?key)"
+    rules = [
+        ("assign", names + r"""["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
+        ("access", "AKIA[A-Z0-9]+", 0, 20),
+        ("hex", "[0-9a-f]+", 0, 24),
+    ]
     spans = [
         (kind, *match.span())
         for kind, pattern, group, least in rules

@@ -51,6 +51,7 @@ def test_an_empty_table_gives_no_rows(spark):
 
 
 def test_the_job_covers_every_vector(spark, sample_dir):
-    _, vectors, labels = zip(*sorted(spark.read.parquet(f"{sample_dir}/embeddings.parquet").collect()))
+    rows = spark.read.parquet(f"{sample_dir}/embeddings.parquet").collect()
+    _, vectors, labels = zip(*sorted(rows))
     expected = brute_force(np.array(vectors), np.array(labels))
     assert bag(jobs.embedding_groups(spark, sample_dir)) == expected

@@ -67,9 +67,8 @@ def test_both_plans_agree_with_each_other_and_with_exact_counts(spark, order):
     model = fit_ngram_model(documents(spark, training), order, text_bytes_per_shard=10_000)
     docs = with_clashing_columns(documents(spark, [*ODD_ROWS, (7, prose(999, 500) + " unseen")]))
     scored = score_texts(docs, model)
-    assert bag(score_texts(docs, model, max_broadcast_bytes=0), *map("`{}`".format, scored.columns)) == bag(
-        scored, "*"
-    )
+    routed = score_texts(docs, model, max_broadcast_bytes=0)
+    assert bag(routed, "*") == bag(scored, "*")
     assert_extras_survive(scored, "n_tokens", "score")
     exact = exact_scorer([text for _, text in training], order)
     for row in scored.collect():

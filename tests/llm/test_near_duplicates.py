@@ -32,8 +32,12 @@ def shingles(text, size):
 def brute_force(rows, size, percent):
     sets = {key: set(map(hash, shingles(text, size))) for key, text in rows}
     by_size = sorted(filter(sets.get, sets), key=lambda key: len(sets[key]))
-    pairs = [(a, b) for a, b in combinations(by_size, 2) if 100 * len(sets[a]) >= percent * len(sets[b])]
-    links = [(a, b) for a, b in pairs if 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b])]
+    links = [
+        (a, b)
+        for a, b in combinations(by_size, 2)
+        if 100 * len(sets[a]) >= percent * len(sets[b])
+        and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b])
+    ]
     roots = smallest_reachable(sets, links)
     return Counter((key, len(sets[key]), root, key == root) for key, root in roots.items())
 
@@ -49,7 +53,8 @@ def crowded_texts():
     """A large group that frays out around the threshold, a chain, copies and shared boilerplate."""
     texts = [edited(prose(0, 150), seed % 9, seed) for seed in range(300)]
     texts += [" ".join(prose(1, 600).split()[at : at + 150]) for at in range(0, 400, 10)]
-    texts += [prose(2, 60)] * 50 + [f"{prose(3, 60)} {prose(n, 3 + n % 20)}" for n in range(10, 130)]
+    texts += [prose(2, 60)] * 50
+    texts += [f"{prose(3, 60)} {prose(n, 3 + n % 20)}" for n in range(10, 130)]
     random.Random(0).shuffle(texts)
     return texts
 

@@ -66,7 +66,8 @@ def test_any_ids_decode_as_in_the_library(spark):
 
 
 def test_missing_and_unknown_ids_have_a_reading(spark):
-    frame = spark.createDataFrame([(None,), ([],), ([None],), ([-4],), ([10**6],)], "ids array<int>")
+    lists = [None, [], [None], [-4], [10**6]]
+    frame = spark.createDataFrame([(ids,) for ids in lists], "ids array<int>")
     decoded = decode_pieces(frame, tokenizer_path(jobs.PIECE_MODEL))
     assert [row.text for row in decoded.collect()] == ["", "", " ⁇ ", " ⁇ ", " ⁇ "]
 
@@ -85,7 +86,8 @@ def test_a_model_whose_pieces_span_words_is_refused(spark, tmp_path):
 
 
 def test_an_empty_table_gives_no_rows(spark, model_path):
-    assert decode_pieces(encode_pieces(documents(spark, []), model_path), model_path).collect() == []
+    encoded = encode_pieces(documents(spark, []), model_path)
+    assert decode_pieces(encoded, model_path).collect() == []
 
 
 def test_the_job_round_trips_every_document(spark, sample_dir):

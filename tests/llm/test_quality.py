@@ -25,7 +25,8 @@ def figures(key, text):
     words, lines = words_of(text), list(filter(words_of, (text or "").split("\n")))
     windows = [tuple(words[at : at + 8]) for at in range(len(words) - 7)]
     seen = Counter(windows)
-    repeated = len({at + n for at, window in enumerate(windows) if seen[window] > 1 for n in range(8)})
+    starts = [at for at, window in enumerate(windows) if seen[window] > 1]
+    repeated = len({at + n for at in starts for n in range(8)})
     chars = "".join(words)
     failed = len(words) < 20 or 100 * repeated > 30 * len(words)
     symbols = sum(map(chars.count, "#*$%&|<>"))
@@ -73,4 +74,5 @@ def test_empty_tables_give_neutral_ratios_and_no_rows(spark):
 
 def test_the_job_reports_every_document(spark, sample_dir):
     rows = spark.read.parquet(f"{sample_dir}/documents.parquet").select("doc_id", "text").collect()
-    assert bag(jobs.quality_report(spark, sample_dir), *FIGURES) == Counter(figures(*r) for r in rows)
+    report = jobs.quality_report(spark, sample_dir)
+    assert bag(report, *FIGURES) == Counter(figures(*row) for row in rows)

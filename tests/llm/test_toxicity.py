@@ -34,7 +34,8 @@ def graded_text(seed, grade):
 @pytest.fixture(scope="module")
 def model(spark):
     rows = ODD_ROWS + [(n, graded_text(n, n % 4)) for n in range(200, 1000)]
-    labels = [(n, n % 4) for n in range(200, 1000)] + [(0, 0), (1, None), (None, 3), (3, -1), (203, 0)]
+    labels = [(n, n % 4) for n in range(200, 1000)]
+    labels += [(0, 0), (1, None), (None, 3), (3, -1), (203, 0)]
     docs = with_clashing_columns(documents(spark, rows))
     return fit_severity(docs, spark.createDataFrame(labels, LABELS), max_examples=700)
 

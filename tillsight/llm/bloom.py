@@ -19,7 +19,8 @@ def build_filter(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """A filter of 64-bit words, sized for these counts."""
     levels = np.frexp(counts)[1]
     words = np.zeros(levels.sum() * BITS_PER_ENTRY // 64 + 1, np.uint64)
-    places, masks = _probe(np.repeat(keys, levels), ranges(np.ones_like(levels), levels), len(words))
+    steps = ranges(np.ones_like(levels), levels)
+    places, masks = _probe(np.repeat(keys, levels), steps, len(words))
     np.bitwise_or.at(words, places, masks)
     return words
 

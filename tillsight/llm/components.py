@@ -34,7 +34,8 @@ def connected_components(
     bridges = bridges.select(F.col("component").alias("a"), F.col("parent").alias("b")).distinct()
     above = connected_components(bridges, links_per_task, level + 1).toDF("parent", "component")
     merged = parents.join(above, "parent", "left")
-    return stored(merged.select("node", F.coalesce("component", "parent").alias("component")), "roots")
+    component = F.coalesce("component", "parent").alias("component")
+    return stored(merged.select("node", component), "roots")
 
 
 def local_roots(a: np.ndarray, b: np.ndarray, size: int) -> np.ndarray:
@@ -53,6 +54,7 @@ def _contracted(links: DataFrame) -> DataFrame:
     def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if ends := [np.stack([batch["a"], batch["b"]]) for batch in batches]:
             nodes, (a, b) = np.unique(np.hstack(ends), return_inverse=True)
-            yield pa.record_batch({"node": nodes, "component": nodes[local_roots(a, b, len(nodes))]})
+            roots = local_roots(a, b, len(nodes))
+            yield pa.record_batch({"node": nodes, "component": nodes[roots]})
 
     return stored(links.mapInArrow(contract, "node long, component long"), "roots")

@@ -57,7 +57,7 @@ def group_embeddings(
     cells = _fit_cells(distinct, min_cosine, max_sample_values)
     found = _compare_in_cells(distinct, cells, min_cosine, block_rows)
 
-    components = connected_components(found.select(F.col("node").alias("a"), F.col("root").alias("b")))
+    components = connected_components(found.selectExpr("node AS a", "root AS b"))
     classes = (
         distinct.drop("vector", "scope")
         .join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
@@ -104,11 +104,12 @@ def _fit_cells(vectors: DataFrame, min_cosine: float, max_sample_values: int) ->
 def _compare_in_cells(
     vectors: DataFrame, cells: Cells, min_cosine: float, block_rows: int
 ) -> DataFrame:
-    """Per tile and linked ``node``, its number of ``links`` there and a ``root`` that it reaches."""
+    """Per tile and linked ``node``, its ``links`` there and a ``root`` that it reaches."""
     centres, margin = vectors.sparkSession.sparkContext.broadcast(cells.centres), cells.margin
     assigned = computed(F.col("vector"), lambda: Cells(centres.value, margin).assign, "array<int>")
+    placed = vectors.select("node", "scope", "copies", "vector", assigned.alias("cells"))
     visits = (
-        stored(vectors.select("node", "scope", "copies", "vector", assigned.alias("cells")), "cells")
+        stored(placed, "cells")
         .select("*", F.posexplode("cells").alias("rank", "cell"))
         .withColumns({"group": F.xxhash64("scope", "cell"), "resident": F.col("rank") == 0})
         .drop("scope", "rank", "cell")

@@ -53,7 +53,7 @@ def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's secrets: counts and a digest of the strong ones, all spans, and credentials."""
+    """Each document's secrets: counts and a digest of the strong ones, and all spans."""
     digest = span_digest(F.col("spans"), [detector.kind for detector in STRONG_DETECTORS])
     n_credentials = F.size("credentials").cast("long").alias("n_credentials")
     return find_credentials(_texts(spark, data_dir)).select("doc_id", *digest, n_credentials)
@@ -76,7 +76,9 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_texts(docs, fit_ngram_model(docs.where(~F.col("held_out")))).drop("text")
 
 
-def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def packed_pieces(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Where each piece of each document lies in sequences of 2,048 tokens, with a checksum."""
     docs = _table(spark, data_dir, "documents", "doc_id", "source", "text")
     path = tokenizer_path(PACKING_TOKENIZER, tokenizer_dir)
@@ -106,7 +108,7 @@ def piece_round_trip(
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's counts of words, symbols and repeats, its likeness to good ones, and verdict."""
+    """Each document's words, symbols and repeats, its likeness to good ones, and the verdict."""
     docs = _texts(spark, data_dir)
     return assess_quality(docs, quality_model(docs, data_dir)).drop("text")
 

@@ -33,7 +33,7 @@ from tillsight.runtime import stored
 END = np.uint64(1)
 KEYS_PER_TALLY = 4_000_000
 MAX_BROADCAST_BYTES = 256 * 2**20
-# An order gets at most this share of the probability, and half of it from this count of its context.
+# The most weight that an order gets, and the count of a context at which it gets half of that.
 MAX_ORDER_WEIGHT = 0.5
 HALF_WEIGHT_COUNT = 50.0
 STORED_ARRAYS = ("filter", "tokens", "counts")
@@ -53,7 +53,7 @@ class Totals:
 
 @dataclass(frozen=True)
 class NgramModel:
-    """``shards`` has a row per ``shard``: its ``filter``, and its ``tokens`` and their ``counts``."""
+    """``shards`` has a row per ``shard``: its ``filter``, ``tokens`` and their ``counts``."""
 
     shards: DataFrame
     totals: Totals

@@ -45,7 +45,7 @@ class Forest:
         return safe[-1]
 
     def shared_regions(self, sketches: DataFrame) -> DataFrame:
-        """A row for each ``node`` and each ``region`` that it shares, with its ``path`` below it."""
+        """A row for each ``node`` and each ``region`` that it shares, with its ``path`` there."""
         prefix, below = self.depth * SYMBOL.itemsize, SYMBOLS_BELOW_REGION * SYMBOL.itemsize
         start = F.col("tree") * prefix + 1
         places = sketches.select(
@@ -161,7 +161,8 @@ def _sweep_tiles(
     nodes, components = tiles["node"].to_numpy(), tiles["component"].to_numpy()
     sizes = run_lengths(run_heads(tiles["tile"].to_numpy()))
     ends = np.repeat(np.cumsum(sizes), sizes)
-    firsts = np.maximum(rows + 1, ends - np.repeat(run_sums(np.array(tiles["right"]), sizes), sizes))
+    on_the_right = run_sums(np.array(tiles["right"]), sizes)
+    firsts = np.maximum(rows + 1, ends - np.repeat(on_the_right, sizes))
     counts = (ends - firsts) * np.array(tiles["left"])
     for part in portions(counts, PAIRS_PER_STEP):
         a, b = np.repeat(rows[part], counts[part]), ranges(firsts[part], counts[part])

@@ -12,7 +12,7 @@ import numpy as np
 
 EMBEDDING = 8
 HIDDEN = 12
-# Codes 0 to 127 are ASCII; then come Latin letters, all other characters, and what lies beyond a text.
+# After the ASCII codes come Latin letters, all other characters, and what lies beyond a text.
 LATIN, OTHER, BEYOND = 128, 129, 130
 OUTSIDE = 0
 FORBIDDEN = -30.0
@@ -178,5 +178,6 @@ def _crf_gradients(
     observed = (tags[:, None] == np.arange(len(moves))[:, None]).astype(np.float64)
     observed_moves = (observed[:-1] @ observed[1:].mT).sum(axis=0)
     expected_moves = (forward[:-1] @ (evidence * backward)[1:].mT).sum(axis=0) * moves
-    loss = np.log(scales).sum() - (emissions * observed).sum() - (transitions * observed_moves).sum()
+    true_score = (emissions * observed).sum() + (transitions * observed_moves).sum()
+    loss = np.log(scales).sum() - true_score
     return loss, forward * backward - observed, expected_moves - observed_moves

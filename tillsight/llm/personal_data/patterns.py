@@ -18,6 +18,9 @@ IP = r"[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+"
 CARD = r"[0-9](?:[\x20-]?[0-9]){12,}"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 ANY_EMAIL = r"(?i)[\w.%+-]+ ?(@|[\[({]at[\])}]) ?[\w-]+((\.| ?[\[({]dot[\])}] ?| dot )[\w-]+)+"
+ANY_CARD = r"[0-9]{4,}([ .-][0-9]{3,})*"
+ANY_PHONE = r"(\+ ?)?\(?[0-9]{1,5}\)?([ ./-]\(?[0-9]{1,8}\)?)+"
+DATE = r"[12][0-9]{3}([./-])[01][0-9]\1|[0-3]?[0-9]([./-])[0-3]?[0-9]\2[12][0-9]{3}"
 MAX_TAGGED_CHARACTERS = 320
 
 
@@ -49,10 +52,8 @@ def is_plausible(kind: str, text: str, start: int, end: int) -> bool:
     if kind == "ip":
         return len(value) >= 7 and _is_address(re.sub(r"[\[(]\.[\])]", ".", value))
     if kind == "card":
-        return bool(re.fullmatch(r"[0-9]{4,}([ .-][0-9]{3,})*", value)) and _is_card(value)
-    groups = r"(\+ ?)?\(?[0-9]{1,5}\)?([ ./-]\(?[0-9]{1,8}\)?)+"
-    is_date = re.match(r"[0-9]{4}([./-])[01][0-9]\1|[0-3]?[0-9]([./-])[0-3]?[0-9]\2[12][0-9]{3}", value)
-    return bool(re.fullmatch(groups, value)) and not is_date and _is_phone(value)
+        return bool(re.fullmatch(ANY_CARD, value)) and _is_card(value)
+    return bool(re.fullmatch(ANY_PHONE, value)) and not re.match(DATE, value) and _is_phone(value)
 
 
 def luhn_sum(digits: str) -> int:

@@ -21,6 +21,8 @@ from tillsight.llm.sampling import hash_sample
 EXCERPT_CHARACTERS = 200
 LABELLED_FIELDS = "text string, spans array<struct<kind: string, start: long, end: long>>"
 
+# What stands before and after an invented value; mostly just a blank.
+SURROUNDINGS = [(" ", "")] * 6 + [("\n", ""), (": ", "."), (" ", ","), (" <", ">")]
 # In these notations # is a digit, ~ a number up to 255, ^ up to four hex digits and * a word.
 NOTATIONS = {
     "email": (
@@ -34,7 +36,14 @@ NOTATIONS = {
         "* (at) * dot com",
         "* @ *.*",
     ),
-    "ip": ("~.~.~.~", "~.~.~.~", "~[.]~[.]~[.]~", "2###:^:^:^:^:^:^:^", "2###:^:^::^", "fe80::^:^:^"),
+    "ip": (
+        "~.~.~.~",
+        "10.~.~.~",
+        "~[.]~[.]~[.]~",
+        "2###:^:^:^:^:^:^:^",
+        "2###:^:^::^",
+        "fe80::^:^:^",
+    ),
     "card": (
         "################",
         "#### #### #### ####",
@@ -78,14 +87,16 @@ NOTATIONS = {
 
 
 def weakly_labelled(docs: DataFrame, max_documents: int = 4000) -> DataFrame:
-    """``max_documents`` rows of ``text`` and ``spans``, from a sample of at most as many texts.
+    """Rows of ``text`` and ``spans``, from a sample of at most ``max_documents`` texts.
 
-    A smaller corpus is used several times over, and an empty one gives no rows.
+    A smaller corpus is used several times over to give at least as many rows, and
+    an empty one gives no rows.
     """
     texts = docs.select("doc_id", whole_text())
     # Half of the excerpts lie around the first sign of a number or an address, if there is one.
     sign = F.regexp_instr("text", F.lit("[0-9@]"))
-    anywhere = F.pmod(F.xxhash64("text"), F.greatest(F.length("text") - EXCERPT_CHARACTERS, F.lit(1)))
+    room = F.greatest(F.length("text") - EXCERPT_CHARACTERS, F.lit(1))
+    anywhere = F.pmod(F.xxhash64("text"), room)
     start = F.when((sign > 0) & (anywhere % 2 == 0), sign - EXCERPT_CHARACTERS // 2)
     start = F.greatest(start.otherwise(anywhere), F.lit(1)).cast("int")
     rounds = -(-max_documents // max(texts.count(), 1))
@@ -111,8 +122,9 @@ def _augmented(text: str, spans: list[Span], draw: random.Random) -> tuple[str,
     words = [word.lower() for word in text.split() if word.isalpha() and len(word) < 16]
     for kind in draw.choices([*KINDS, None, None], k=3):
         blanks = [at for at, character in enumerate(text) if character == " "]
-        at = draw.choice([len(text), *(x for x in blanks if not any(s <= x < e for _, s, e in spans))])
-        before, after = draw.choice([(" ", "")] * 6 + [("\n", ""), (": ", "."), (" ", ","), (" <", ">")])
+        free = [at for at in blanks if not any(start <= at < end for _, start, end in spans)]
+        at = draw.choice([len(text), *free])
+        before, after = draw.choice(SURROUNDINGS)
         value = invented_value(kind, words, draw)
         shift, start = len(before + value + after), at + len(before)
         text = text[:at] + before + value + after + text[at:]

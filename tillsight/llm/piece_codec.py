@@ -146,7 +146,8 @@ class _Decoder:
         silent = (b"", b" ") if rules.remove_extra_whitespaces else (b"",)
         self._opens_text = np.array([text not in silent for text in surfaces])
         strips = rules.add_dummy_prefix or rules.remove_extra_whitespaces
-        self._loses_mark = np.array([*(strips and e.piece[0] == WORD_MARK for e in model.pieces), 0])
+        is_marked = [entry.piece.startswith(WORD_MARK) for entry in model.pieces]
+        self._loses_mark = np.array([*is_marked, False]) & strips
         codecs.register_error("replace-each-byte", lambda error: ("�", error.start + 1))
 
     def __call__(self, lists: pa.ListArray) -> pa.Array:

@@ -109,7 +109,7 @@ class Screen:
         return a[bounds >= threshold], b[bounds >= threshold], bounds[bounds >= threshold]
 
     def _folded(self, width: int) -> tuple[np.ndarray, np.ndarray]:
-        """The bitmaps that are at least this wide, folded to it, and the place of each row there."""
+        """Each row's place among the bitmaps of at least this width, and those folded to it."""
         if width not in self._folds:
             wide = self._widths >= width
             words = self._words[ranges(offsets_of(self._widths)[:-1][wide], self._widths[wide])]

@@ -20,7 +20,7 @@ def texts_with(texts: pa.Array, pattern: re.Pattern | str) -> Iterator[tuple[int
 
 
 def span_digest(spans: Column, kinds: Sequence[str]) -> list[Column]:
-    """``n_<kind>`` and ``base_sha256`` of the base spans, and all ``spans`` as ``kind:start:end``."""
+    """``n_<kind>`` and ``base_sha256`` of the base spans, and all ``spans`` written out."""
 
     def joined(some: Column) -> Column:
         written = F.transform(some, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))

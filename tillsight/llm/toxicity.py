@@ -26,7 +26,7 @@ SEVERITY_FIELDS = "expected_severity double, grade int, toxic_probability double
 
 @dataclass(frozen=True)
 class SeverityModel:
-    """Sorted hashes of the ``cues`` with their ``weights``, and the ``thresholds`` of the grades."""
+    """Sorted hashes of the ``cues`` with their ``weights``, and the grades' ``thresholds``."""
 
     cues: np.ndarray
     weights: np.ndarray
@@ -66,7 +66,9 @@ def fit_severity(
     return SeverityModel(cues[weights > 0], weights[weights > 0], thresholds)
 
 
-def score_severity(docs: DataFrame, model: SeverityModel, min_probability: float = 0.5) -> DataFrame:
+def score_severity(
+    docs: DataFrame, model: SeverityModel, min_probability: float = 0.5
+) -> DataFrame:
     """Add how severe each whole ``text`` is.
 
     That is ``expected_severity``, the median ``grade``, ``toxic_probability`` (of a grade above 0)
@@ -159,7 +161,8 @@ def _collect_counts(
             counts=listed(counts.values.astype(np.int32), lengths),
         )
 
-    found = computed(F.col("text"), lambda: count, "n_words long, cues array<int>, counts array<int>")
+    fields = "n_words long, cues array<int>, counts array<int>"
+    found = computed(F.col("text"), lambda: count, fields)
     table = with_fields(examples, found).withColumn("text", F.xxhash64("text")).toArrow()
     table = table.sort_by("text")
     counts = SparseRows(
@@ -190,7 +193,7 @@ def _cue_counts(texts: pa.Array, cues: np.ndarray) -> tuple[SparseRows, np.ndarr
         columns = positions_in(cues, hashes)[words.ids]
         uses.append(owners[columns >= 0] << 32 | columns[columns >= 0])
     cells, counts = np.unique(np.concatenate(uses), return_counts=True)
-    return SparseRows(cells >> 32, cells & 0xFFFFFFFF, counts, (len(texts), len(cues))), words.lengths
+    return SparseRows(*np.divmod(cells, 2**32), counts, (len(texts), len(cues))), words.lengths
 
 
 def _features(counts: SparseRows, n_words: np.ndarray) -> SparseRows:
