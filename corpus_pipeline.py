@@ -32,9 +32,10 @@ def quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, that of the smallest id, of each group with 80% of five-word shingles in common.
+    """Keep one row of each group that is linked by 80% of five-word shingles.
 
-    Repeated rows are such a group. Texts without words link with nothing and stay.
+    It is the row with the smallest id. Repeated rows are such a group, while texts without words
+    link with nothing and stay.
     """
     return drop_near_duplicates(docs)
 
