@@ -8,6 +8,11 @@ FORECAST_DAYS = 30
 TEST_SHARE = 0.2
 GRAPH_NEIGHBOURS = 10
 BANDWIDTH_QUANTILE = 0.2
+MIN_K, MAX_K = 2, 10
+FUZZIFIER = 2.0
+FUZZY_TOLERANCE = 0.005
+MAX_FOREST_ROWS = 100_000
+METHODS = ("kmeans", "fuzzy", "spectral", "meanshift")
 
 
 @dataclass(frozen=True)
@@ -24,6 +29,13 @@ class Settings:
         test_share: Share of each segment's customers that is held out for testing.
         graph_neighbours: Neighbours per customer in spectral clustering, counting themselves.
         bandwidth_quantile: Share of the customers that a mean-shift window should hold.
+        min_k: The fewest clusters on the elbow curve.
+        max_k: The most clusters on the elbow curve.
+        fuzzifier: How much fuzzy clusters overlap; towards 1 they become those of k-means.
+        fuzzy_tolerance: The change in memberships at which fuzzy c-means stops.
+        method: The clustering that is profiled, and within which the chosen model is tested.
+        max_forest_rows: The most labelled rows of a segment that its forest learns from. They are
+            drawn at random, and every row is still scored.
     """
 
     seed: int = SEED
@@ -34,10 +46,22 @@ class Settings:
     test_share: float = TEST_SHARE
     graph_neighbours: int = GRAPH_NEIGHBOURS
     bandwidth_quantile: float = BANDWIDTH_QUANTILE
+    min_k: int = MIN_K
+    max_k: int = MAX_K
+    fuzzifier: float = FUZZIFIER
+    fuzzy_tolerance: float = FUZZY_TOLERANCE
+    method: str = "kmeans"
+    max_forest_rows: int = MAX_FOREST_ROWS
 
     def __post_init__(self) -> None:
-        if self.forecast_days < 1 or self.n_clusters < 1:
-            raise ValueError("forecast_days and n_clusters must be at least 1")
+        if min(self.forecast_days, self.n_clusters, self.max_forest_rows) < 1:
+            raise ValueError("forecast_days, n_clusters and max_forest_rows must be at least 1")
+        if not 1 <= self.min_k < self.max_k:
+            raise ValueError("min_k must be at least 1 and below max_k")
+        if self.fuzzifier <= 1 or self.fuzzy_tolerance <= 0:
+            raise ValueError("the fuzzifier must be above 1, and its tolerance above 0")
+        if self.method not in METHODS:
+            raise ValueError(f"method must be one of {', '.join(METHODS)}")
         if self.graph_neighbours < 2:
             raise ValueError("graph_neighbours must be at least 2")
         if not (0 < self.test_share < 1 and 0 < self.bandwidth_quantile <= 1):
