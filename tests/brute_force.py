@@ -28,7 +28,7 @@ def z_scores(values: np.ndarray) -> np.ndarray:
 
 
 def distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    return np.sqrt(((left[:, None] - right[None]) ** 2).sum(axis=2))
+    return np.sqrt(sum((a[:, None] - b) ** 2 for a, b in zip(left.T, right.T)))
 
 
 def nearest_others(points: np.ndarray, count: int, decimals: int = 9):
@@ -146,6 +146,21 @@ def roc_auc(actual: pd.Series, score: pd.Series) -> float:
     return (np.sign(positive[:, None] - negative).mean() + 1) / 2
 
 
+def assert_good_scores(scores: pd.DataFrame, segment: list[str]) -> int:
+    """Models fit their training rows, and rank held-out ones nearly as well as recency does.
+
+    Returns how many segments have the 100 held-out rows per class that it takes to tell.
+    """
+    checked = []
+    for (*_, is_test), rows in scores.dropna().groupby([*segment, "is_test"]):
+        if np.bincount(rows.will_return, minlength=2).min() >= (100 if is_test else 20):
+            by_recency = roc_auc(rows.will_return, -rows.recency)
+            assert roc_auc(rows.will_return, rows.score) >= (by_recency - 0.15 if is_test else 0.8)
+            checked.append(is_test)
+    assert checked
+    return sum(checked)
+
+
 def logistic_scores(training: np.ndarray, labels: np.ndarray, scored: np.ndarray) -> np.ndarray:
     """The probabilities under the model with the least log loss plus half its squared weights."""
     inputs, scored = (np.column_stack([np.ones(len(rows)), rows]) for rows in (training, scored))

@@ -1,6 +1,7 @@
 """Splitting, rebalancing and the four models, by brute force and on held-out customers."""
 
 import math
+import os
 
 import numpy as np
 import pandas as pd
@@ -14,11 +15,11 @@ from tests.support import Results, assert_same_rows, run_sql, write_tables
 from tillsight.operators import balancing, lookups
 from tillsight.operators.models import logistic
 from tillsight.operators.models.experiments import MODEL_TYPES, Experiment
-from tillsight.operators.models.learners import Boosting, CellCounts, Forest
 from tillsight.operators.models.logistic import fit_logistic, score_logistic
 from tillsight.operators.splitting import split_examples
 from tillsight.plans import inputs_sql, training, training_sql
 from tillsight.plans.inputs import labelled_customers
+from tillsight.settings import Settings
 
 FEATURES = ["recency", "frequency", "monetary"]
 SCORING_JOBS = (
@@ -237,7 +238,7 @@ def test_test_labels_and_other_segments_never_reach_a_model(spark, monkeypatch):
     )
 
     def scores(frame):
-        predictions = Experiment(frame, FEATURES, ["segment"], seed=1).predictions()
+        predictions = Experiment(frame, FEATURES, ["segment"], Settings(seed=1)).predictions()
         return predictions.where("segment = 0").drop("actual").toArrow()
 
     before = scores(rows)
@@ -262,6 +263,13 @@ def test_each_segment_is_scored_according_to_its_status(results, segments):
             assert not rows.is_test.any() and rows.score.isna().all()
 
 
+def test_segment_models_rank_held_out_customers_about_as_well_as_recency(spark):
+    data_dir = f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+    examples = brute_force.by_customer(inputs_sql.LABELLED_CUSTOMERS, data_dir)
+    scores = training.segment_model_scores(spark, data_dir).toPandas().merge(examples)
+    assert brute_force.assert_good_scores(scores, ["scheme", "segment_id"]) >= 5
+
+
 def test_results_record_the_segments_that_cannot_be_trained(spark):
     examples = segments_of_sizes(spark, [(6, 0), (6, 1), (2, 2)])
     results = Experiment.prepare(examples, by=["segment"], balanced=True).results().toPandas()
@@ -286,30 +294,3 @@ def test_too_few_examples_train_nothing(spark, tmp_path, labels):
     for job in JOBS:
         assert len(results[job]) == (len(labels) if job in unchanged else 0)
     assert not results[training.smote_tomek_balance].removed.any()
-
-
-def test_one_boosted_stump_takes_a_penalised_newton_step():
-    cells = CellCounts(np.array([[0, 1, 2]]), np.array([20, 20, 40]), np.array([0, 0, 40]))
-    scores = Boosting(depth=1, penalty=1.0, n_trees=1).score(cells, seed=0, part=0)
-    step = 0.1 * 20 / (40 / 4 + 1)
-    assert scores == pytest.approx(1 / (1 + np.exp([step, step, -step])))
-
-
-def test_boosting_learns_the_same_from_cell_counts_as_from_single_rows():
-    random = np.random.default_rng(0)
-    bins = random.integers(0, 4, (2, 500))
-    labels = (random.random(500) < (1 + bins[0] * bins[1]) / 11).astype(int)
-    cells, cell = np.unique(bins, axis=1, return_inverse=True)
-    counted = CellCounts(cells, np.bincount(cell), np.bincount(cell, labels))
-    model = Boosting(depth=2, penalty=1.0, n_trees=20)
-    by_row = model.score(CellCounts(bins, np.ones(500), labels), seed=0, part=0)
-    assert model.score(counted, seed=0, part=0)[cell] == pytest.approx(by_row)
-
-
-def test_forest_learns_a_chequerboard_however_its_trees_are_dealt_out():
-    bins = np.indices((6, 6)).reshape(2, -1)
-    labels = bins.sum(axis=0) % 2
-    cells = CellCounts(bins, np.full(36, 50), 50 * labels)
-    whole = Forest(n_trees=10, parts=1).score(cells, seed=0, part=0)
-    in_parts = sum(Forest(n_trees=10, parts=3).score(cells, seed=0, part=p) for p in range(3))
-    assert whole == pytest.approx(labels) and in_parts == pytest.approx(whole)

@@ -2,7 +2,6 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
 from typing import Self
 
 from pyspark.sql import Column, DataFrame
@@ -10,9 +9,10 @@ from pyspark.sql import functions as F
 
 from tillsight.functions.numeric import as_doubles
 from tillsight.operators.balancing import class_counts, rebalance
+from tillsight.operators.lookups import join_lookup
 from tillsight.operators.metrics import CONFUSION_COUNTS, METRICS, binary_metrics
 from tillsight.operators.models.logistic import fit_logistic, score_logistic
-from tillsight.operators.models.trees import TREE_MODELS, score_with_trees
+from tillsight.operators.models.trees import TREE_MODELS, fit_trees, score_trees
 from tillsight.operators.splitting import MODEL_FEATURES, split_examples
 from tillsight.runtime import checkpointed, concurrently
 from tillsight.settings import DEFAULTS, Settings
@@ -44,7 +44,7 @@ class Experiment:
     rows: DataFrame
     features: Sequence[str]
     by: Sequence[str]
-    seed: int
+    settings: Settings
 
     @classmethod
     def prepare(
@@ -69,7 +69,7 @@ class Experiment:
                 "* EXCEPT (removed)", "'ok' AS status", "if(removed, 'removed', 'train') AS usage"
             )
             rows = checkpointed(training.unionByName(rows.where(~chosen), allowMissingColumns=True))
-        return cls(rows, features, by, settings.seed)
+        return cls(rows, features, by, settings)
 
     def class_counts(self) -> DataFrame:
         """The training examples of each class before and after rebalancing."""
@@ -82,13 +82,13 @@ class Experiment:
         A segment with a single class scores that class; one with too few examples has no score.
         """
         score = f"if(status = 'single_class', double(will_return), {model_type}) AS score"
-        return self._scored([model_type]).selectExpr(
+        return self._scored(self.rows.where("copy_no = 0"), [model_type]).selectExpr(
             *self.by, "customer_id", "status", "will_return", "usage = 'test' AS is_test", score
         )
 
     def predictions(self, model_types: Sequence[str] = MODEL_TYPES) -> DataFrame:
         """One row per test example and model, with ``model_type``, ``actual`` and ``score``."""
-        tested = self._scored(model_types).where("usage = 'test'")
+        tested = self._scored(self.rows.where("usage = 'test'"), model_types)
         kept = [*self.by, "customer_id", "status", F.col("will_return").alias("actual")]
         return tested.unpivot(kept, list(model_types), "model_type", "score")
 
@@ -107,19 +107,24 @@ class Experiment:
             .select(*self.by, "model_type", *_SEGMENT_SIZES, *CONFUSION_COUNTS, *METRICS)
         )
 
-    def _scored(self, model_types: Sequence[str]) -> DataFrame:
-        """The real examples, with one column of probabilities per model."""
+    def _scored(self, rows: DataFrame, model_types: Sequence[str]) -> DataFrame:
+        """Some of the examples, with one column of probabilities per model."""
         unknown = set(model_types) - set(MODEL_TYPES)
         if unknown:
             raise ValueError(f"unknown model types: {', '.join(sorted(unknown))}")
-        trees = {name: TREE_MODELS[name] for name in model_types if name in TREE_MODELS}
-        with_trees = partial(score_with_trees, self.rows, trees, self.features, self.by, self.seed)
-        if "logistic" in model_types:
-            fit = partial(fit_logistic, self.rows.where("usage = 'train'"), self.features, self.by)
-            rows, models = concurrently(self.rows.sparkSession, with_trees, fit)
-            rows = score_logistic(rows, models, self.features, self.by, output="logistic")
-        else:
-            rows = with_trees()
+        training, features, by = self.rows.where("usage = 'train'"), self.features, self.by
+        wanted = {name: TREE_MODELS[name] for name in model_types if name in TREE_MODELS}
+        n_fit = self.rows.groupBy(*by).agg(F.expr("count_if(usage = 'train') AS n_fit"))
+        rows, trees, weights = concurrently(
+            rows.sparkSession,
+            lambda: join_lookup(rows, n_fit, by, spread_by=["customer_id"]),
+            lambda: fit_trees(training, wanted, features, by, self.settings) if wanted else None,
+            lambda: fit_logistic(training, features, by) if "logistic" in model_types else None,
+        )
+        if trees is not None:
+            rows = score_trees(rows, trees, list(wanted), features, by)
+        if weights is not None:
+            rows = score_logistic(rows, weights, features, by, output="logistic")
         # Removing links can empty a tiny training set; a model that saw nothing is undecided.
-        filled = {m: F.expr(f"if(status = 'ok', coalesce({m}, 0.5D), NULL)") for m in model_types}
-        return rows.where("copy_no = 0").withColumns(filled)
+        score = "CASE WHEN status != 'ok' THEN NULL WHEN n_fit = 0 THEN 0.5D ELSE {} END"
+        return rows.withColumns({name: F.expr(score.format(name)) for name in model_types})

@@ -1,25 +1,35 @@
-"""Random forests and boosted trees, learnt from a grid of class counts.
+"""Fitting forests and boosted trees for every segment, and scoring any rows with them.
 
-As in MLlib, each feature is first cut into quantile bins. Trees on binned features cannot tell two
-rows of one grid cell apart, so the class counts per cell hold all that any of them could learn.
-Spark reduces the rows to those counts in one aggregate. A segment's grid is bounded however many
-rows it has; its trees are grown from it in parallel tasks, and a join brings each cell's score back
-to its rows. No row is left out, and the data is scanned three times, not once per level of a tree.
+Boosting learns from all rows of a segment, in passes that sum its statistics over the partitions.
+A segment that fits in a task is spared the passes and gets the very same trees. Unpruned trees grow
+with their data, so a forest learns from at most ``max_forest_rows`` examples of each segment.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from tillsight.functions.numeric import stable_sum
+from tillsight.functions.numeric import as_doubles
+from tillsight.functions.seeded import random_fraction
 from tillsight.operators.lookups import join_lookup
-from tillsight.operators.models.grid import bins_of, with_cell
-from tillsight.operators.models.learners import Boosting, CellCounts, Forest
+from tillsight.operators.models.boosting import Boosting, Growth, grow_across_tasks, grow_in_memory
+from tillsight.operators.models.forest import Forest
+from tillsight.operators.models.tree import Tree
+from tillsight.operators.points import PointSet
 from tillsight.operators.splitting import MODEL_FEATURES
-from tillsight.settings import SEED
+from tillsight.runtime import (
+    MAX_ROWS_PER_TASK,
+    MIN_ROWS_PER_TASK,
+    checkpointed,
+    in_batches,
+    small_frame,
+)
+from tillsight.settings import DEFAULTS, Settings
 
 TREE_MODELS = {
     "forest": Forest(),
@@ -27,66 +37,173 @@ TREE_MODELS = {
     "deep_boosting": Boosting(depth=6, penalty=1.0),
 }
 
+MAX_ROWS_BOOSTED_IN_MEMORY = 200_000
+THRESHOLD_SAMPLE_ROWS = 50_000
+SEGMENTS_PER_PASS = 8
 TASKS_PER_CORE = 2
 
 
-def score_with_trees(
+def fit_trees(
+    examples: DataFrame,
+    models: Mapping[str, Forest | Boosting] = TREE_MODELS,
+    features: Sequence[str] = MODEL_FEATURES,
+    by: Sequence[str] = (),
+    settings: Settings = DEFAULTS,
+) -> DataFrame:
+    """One row per segment, ``model`` and ``tree``, with its nodes. Save it as any table."""
+    draw = random_fraction(settings.seed, "tree rows", "customer_id", *as_doubles(features))
+    rows = examples.select(*by, *as_doubles(features), "will_return", draw.alias("_draw"))
+    sizes = rows.groupBy(*by).agg(F.count("*").alias("_n"), F.avg("will_return").alias("_rate"))
+    rows = join_lookup(rows, sizes, by, spread_by=["_draw"])
+    boosted = {name: model for name, model in models.items() if isinstance(model, Boosting)}
+    large = rows.where(F.col("_n") > MAX_ROWS_BOOSTED_IN_MEMORY)
+    tables = _fit_across_tasks(large, boosted, features, by) if boosted else []
+    return checkpointed(
+        reduce(DataFrame.unionByName, tables, _fit_in_tasks(rows, models, features, by, settings))
+    )
+
+
+def score_trees(
     rows: DataFrame,
-    models: Mapping[str, Forest | Boosting],
+    trees: DataFrame,
+    names: Sequence[str] = tuple(TREE_MODELS),
     features: Sequence[str] = MODEL_FEATURES,
     by: Sequence[str] = (),
-    seed: int = SEED,
 ) -> DataFrame:
-    """Fit each segment's models and add one column of probabilities per model, named after it.
+    """Add a column of probabilities for each named model; null in segments that have none.
 
-    Scores are null in segments without training rows. ``rows`` is read three times.
+    A segment's rows are cut into blocks, and each block gets a copy of the segment's trees.
     """
-    if not models:
-        return rows
-    binned = with_cell(rows, features, by)
-    cells = binned.groupBy(*by, "cell").agg(
-        F.expr("count_if(usage = 'train') AS n_rows"),
-        F.expr("count_if(usage = 'train' AND will_return = 1) AS n_returned"),
-    )
-    scores = _score_cells(cells, models, len(features), by, seed)
-    joined = join_lookup(binned, scores, [*by, "cell"], spread_by=["customer_id"], row_bytes=96)
-    return joined.select(*rows.columns, *models)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    busy = F.least(F.ceil(F.count("*") / MIN_ROWS_PER_TASK), F.lit(cores))
+    n_blocks = F.greatest(busy, F.ceil(F.count("*") / MAX_ROWS_PER_TASK)).alias("_n_blocks")
+    sizes = checkpointed(rows.groupBy(*by).agg(n_blocks))
+    columns = rows.columns
 
+    def score(block: pa.Table, nodes: pa.Table) -> pa.Table:
+        values, scored = _matrix(block, features), block.select(columns)
+        for name in names:
+            own = nodes.filter(pc.field("model") == name).sort_by("tree")
+            scored = scored.append_column(name, _probabilities(own, values))
+        return scored
 
-def _score_cells(
-    cells: DataFrame,
+    def in_blocks(frame: DataFrame, block: Column, spread_by: str) -> GroupedData:
+        sized = join_lookup(frame, sizes, by, [spread_by])
+        return _dealt(sized.withColumn("_part", block), by)
+
+    blocks = in_blocks(rows, F.pmod(F.xxhash64("customer_id"), "_n_blocks"), "customer_id")
+    copies = in_blocks(trees, F.explode(F.sequence(F.lit(0), F.col("_n_blocks") - 1)), "tree")
+    schema = rows.withColumns({name: F.lit(None).cast("double") for name in names}).schema
+    return blocks.cogroup(copies).applyInArrow(score, schema)
+
+
+def _fit_in_tasks(
+    rows: DataFrame,
     models: Mapping[str, Forest | Boosting],
-    n_features: int,
+    features: Sequence[str],
     by: Sequence[str],
-    seed: int,
+    settings: Settings,
 ) -> DataFrame:
-    """Each cell's score under every model. A *fit* is one part of one model of one segment."""
-    fits = [(name, part) for name, model in models.items() for part in range(model.parts)]
-
-    def run_fit(counts: pa.Table) -> pa.Table:
-        counts = counts.sort_by("cell")
-        cell, n_rows, n_returned = (np.asarray(counts[c]) for c in ("cell", "n_rows", "n_returned"))
-        name, part = fits[counts["fit"][0].as_py()]
-        score = pa.nulls(len(counts), pa.float64())
-        if n_rows.any():
-            grid = CellCounts(bins_of(cell, n_features), n_rows, n_returned)
-            score = models[name].score(grid, seed, part)
-        named = counts.select([*by, "cell"]).append_column("model", pa.repeat(name, len(counts)))
-        return named.append_column("score", [score])
-
-    def total(name: str) -> Column:
-        parts = F.when(F.col("model") == name, F.col("score"))
-        return F.round(stable_sum(parts), 12).alias(name)
-
-    tasks = TASKS_PER_CORE * cells.sparkSession.sparkContext.defaultParallelism
-    task = F.pmod(F.hash(F.lit(0), *by) % tasks + F.col("fit"), F.lit(tasks))
-    schema = cells.selectExpr(*by, "cell", "string(NULL) model", "double(NULL) score").schema
-    return (
-        cells.withColumn("fit", F.explode(F.sequence(F.lit(0), F.lit(len(fits) - 1))))
-        .withColumn("task", task)
-        .repartitionById(tasks, "task")
-        .groupBy("task", "fit", *by)
-        .applyInArrow(run_fit, schema)
-        .groupBy(*by, "cell")
-        .agg(*map(total, models))
+    """A *part* is a share of a forest's trees, one for each core, or a small boosted model."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    parts, wanted = [], []
+    for name, model in models.items():
+        shares = min(cores, model.n_trees) if isinstance(model, Forest) else 1
+        parts += [(name, range(share, model.n_trees, shares)) for share in range(shares)]
+        is_used = F.col("_n") <= MAX_ROWS_BOOSTED_IN_MEMORY
+        if isinstance(model, Forest):
+            is_used = _is_drawn(settings.max_forest_rows)
+        numbers = F.sequence(F.lit(len(parts) - shares), F.lit(len(parts) - 1))
+        wanted.append(F.when(is_used, numbers).otherwise(F.array()))
+
+    def grow(examples: pa.Table) -> pa.Table:
+        name, numbers = parts[examples["_part"][0].as_py()]
+        model, examples = models[name], _in_drawn_order(examples)
+        if isinstance(model, Forest):
+            drawn = examples[: settings.max_forest_rows]
+            labels = np.asarray(drawn["will_return"])
+            trees = model.grow(_matrix(drawn, features), labels, settings.seed, numbers)
+        else:
+            growth = _started(model, examples, features)
+            grow_in_memory(growth, _matrix(examples, features), np.asarray(examples["will_return"]))
+            trees = growth.trees()
+        return _tree_table(examples.select(by), name, model, numbers, list(trees))
+
+    nodes = ("'' model", "0 tree", "true is_log_odds", "array(0S) feature", "array(0D) value")
+    schema = rows.selectExpr(*by, *nodes).schema.toNullable()
+    copies = rows.withColumn("_part", F.explode(F.concat(*wanted)))
+    return _dealt(copies, by).applyInArrow(grow, schema)
+
+
+def _fit_across_tasks(
+    rows: DataFrame, models: Mapping[str, Boosting], features: Sequence[str], by: Sequence[str]
+) -> Iterator[DataFrame]:
+    spark, keys = rows.sparkSession, [*by, "_n"]
+    schema = rows.selectExpr(*keys, "0 AS _segment_no").schema
+    margins = {f"margin_{number}": F.lit(0.0) for number in range(len(models))}
+    for segments in in_batches(rows.select(keys).distinct(), SEGMENTS_PER_PASS):
+        numbers = small_frame(spark, [(*row, n) for n, row in enumerate(segments)], schema)
+        numbered = rows.join(F.broadcast(numbers), keys).withColumns(margins)
+        drawn = _in_drawn_order(numbered.where(_is_drawn(THRESHOLD_SAMPLE_ROWS)).toArrow())
+        samples = [drawn.filter(pc.field("_segment_no") == n) for n in range(len(segments))]
+        growths = [[_started(m, sample, features) for m in models.values()] for sample in samples]
+        columns = ["_segment_no", "will_return", *margins, *features]
+        with PointSet(numbered, columns, key="_draw") as points:
+            grow_across_tasks(growths, points)
+        tables = [
+            _tree_table(sample.select(by), name, g.model, range(g.model.n_trees), g.trees())
+            for sample, of_segment in zip(samples, growths)
+            for name, g in zip(models, of_segment)
+        ]
+        yield checkpointed(spark.createDataFrame(pa.concat_tables(tables)))
+
+
+def _is_drawn(limit: int) -> Column:
+    """True for somewhat more than the ``limit`` rows of a segment that have the lowest draws."""
+    return F.col("_draw") * F.col("_n") < 1.1 * limit + 100
+
+
+def _in_drawn_order(examples: pa.Table) -> pa.Table:
+    return examples.sort_by([("_draw", "ascending"), ("will_return", "ascending")])
+
+
+def _started(model: Boosting, examples: pa.Table, features: Sequence[str]) -> Growth:
+    sample = _matrix(examples[:THRESHOLD_SAMPLE_ROWS], features)
+    return Growth(model, sample, examples["_rate"][0].as_py())
+
+
+def _dealt(frame: DataFrame, by: Sequence[str]) -> GroupedData:
+    """Group by segment and ``_part``, with the parts of a segment in different tasks."""
+    spark = frame.sparkSession
+    tasks = TASKS_PER_CORE * spark.sparkContext.defaultParallelism
+    task = F.pmod(F.hash(F.lit(0), *by) % tasks + F.col("_part"), F.lit(tasks)).cast("int")
+    spread = frame.withColumn("_task", task).repartitionById(tasks, "_task")
+    return spread.groupBy("_task", "_part", *by)
+
+
+def _matrix(rows: pa.Table, features: Sequence[str]) -> np.ndarray:
+    return np.array([np.asarray(rows[name], float) for name in features])
+
+
+def _tree_table(
+    segment: pa.Table, name: str, model: Forest | Boosting, numbers: range, trees: list[Tree]
+) -> pa.Table:
+    return pa.table(
+        {
+            **{key: pa.repeat(segment[key][0], len(trees)) for key in segment.column_names},
+            "model": [name] * len(trees),
+            "tree": pa.array(numbers, pa.int32()),
+            "is_log_odds": [isinstance(model, Boosting)] * len(trees),
+            "feature": [tree.feature.astype(np.int16) for tree in trees],
+            "value": [tree.value for tree in trees],
+        }
     )
+
+
+def _probabilities(trees: pa.Table, values: np.ndarray) -> pa.Array:
+    if not len(trees):
+        return pa.nulls(values.shape[1], pa.float64())
+    nodes = (trees[column].to_numpy() for column in Tree._fields)
+    total = sum(tree.predict(values) for tree in map(Tree, *nodes))
+    is_log_odds = trees["is_log_odds"][0].as_py()
+    return pa.array(0.5 + 0.5 * np.tanh(total / 2) if is_log_odds else total.round(12))

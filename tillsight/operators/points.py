@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from tillsight.functions.distances import squared_distances_to
 from tillsight.functions.seeded import random_fraction
-from tillsight.runtime import task_count
+from tillsight.runtime import checkpointed, task_count
 
 # Maps a matrix of points to an array of sums whose shape does not depend on the points.
 Statistic = Callable[[np.ndarray], np.ndarray]
@@ -58,6 +58,16 @@ class PointSet:
             sums = _summed(sums.repartition(min(room, math.isqrt(self._tasks))), np.asarray)
         return sum((np.frombuffer(row[0]).reshape(zero.shape) for row in sums.collect()), zero)
 
+    def update(self, change: Callable[[np.ndarray], np.ndarray]) -> None:
+        """Replace each cached block by ``change`` of it. ``frame`` stays as it was."""
+        width, before = len(self.columns), self._blocks
+
+        def changed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return (_pack(change(block.reshape(width, -1).T).T) for block in _unpacked(batches))
+
+        self._blocks = checkpointed(before.mapInArrow(changed, _PACKED)).persist()
+        before.unpersist()
+
     def sample(self, size: int, seed: int, purpose: str) -> np.ndarray:
         """A repeatable uniform sample of ``size`` points, or all if there are fewer."""
         draw = random_fraction(seed, purpose, self.key)
@@ -92,12 +102,15 @@ def _pack_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield _pack(np.array([np.asarray(column) for column in batch.columns]))
 
 
+def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    return (np.frombuffer(cell.as_buffer()) for batch in batches for cell in batch.column(0))
+
+
 def _summed(packed: DataFrame, statistic: Statistic) -> DataFrame:
     """One packed sum of ``statistic`` for each partition that has any blocks."""
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        arrays = (np.frombuffer(cell.as_buffer()) for batch in batches for cell in batch.column(0))
-        total = sum(map(statistic, arrays))
+        total = sum(map(statistic, _unpacked(batches)))
         if isinstance(total, np.ndarray):
             yield _pack(total)
 
