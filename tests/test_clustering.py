@@ -7,10 +7,11 @@ import pytest
 from tests import brute_force
 from tests.support import Results, run_sql, write_tables
 from tillsight.operators import points as point_sets
-from tillsight.operators.clustering import meanshift, spectral
+from tillsight.operators.clustering import coarsening, meanshift, spectral
 from tillsight.operators.clustering.fuzzy import FuzzyCMeans, with_memberships
-from tillsight.operators.clustering.kmeans import Elbow, fit_kmeans
+from tillsight.operators.clustering.kmeans import Elbow, converged_runs, fit_kmeans
 from tillsight.operators.clustering.segmentation import METHOD_NAMES, Segmentation
+from tillsight.operators.clustering.silhouette import estimated_silhouettes
 from tillsight.operators.points import PointSet
 from tillsight.plans import clusters, clusters_sql, exploration, inputs_sql
 from tillsight.settings import Settings
@@ -68,6 +69,32 @@ def test_kmeans_finds_a_few_remote_points_among_very_many(spark):
     assert len(sample) < 500 and weights.sum() == pytest.approx(30_000, rel=0.2)
 
 
+def test_ten_starts_of_every_k_converge_on_all_points(spark):
+    cloud = np.random.default_rng(0).exponential(size=(5000, 4))
+    with PointSet(as_frame(spark, cloud), AXES) as points:
+        runs = converged_runs(points, [2, 3, 7])
+    assert [[len(run.centres) for run in of_k] for of_k in runs] == [[2] * 10, [3] * 10, [7] * 10]
+    for run in sum(runs, ()):
+        assert run.sizes.sum() == len(cloud)
+        assert ((brute_force.lloyd(cloud, run.centres, np.inf) - run.centres) ** 2).sum() <= 1e-4
+
+
+def test_the_segment_jobs_take_k_from_the_elbow_if_asked(spark, tmp_path):
+    corners = 1000 * np.eye(4)[np.arange(90) % 3]
+    corners += np.random.default_rng(0).integers(9, size=(90, 4))
+    rows = [(n, int(r), int(f), m, t, 0) for n, (r, f, m, t) in enumerate(corners)]
+    data_dir = write_tables(tmp_path, customer_features=rows)
+    settings = Settings(n_clusters=7, choose_k=True, max_k=6)
+    for job in (clusters.kmeans_segments, clusters.fuzzy_segments, clusters.spectral_segments):
+        assert job(spark, data_dir, settings).toPandas().cluster.nunique() == 3
+
+
+@pytest.mark.parametrize("data_dir", ["odd"], indirect=True)
+def test_a_lower_fuzzifier_gives_crisper_clusters(spark, data_dir, results):
+    crisper = clusters.fuzzy_segments(spark, data_dir, Settings(fuzzifier=1.3)).first().fpc
+    assert crisper > results[clusters.fuzzy_segments].fpc[0] + 0.1
+
+
 def test_elbow_curve_is_near_the_best_costs(results, points):
     curve = results[clusters.elbow_select_k]
     assert curve.k.tolist() == list(range(2, 11))
@@ -132,8 +159,26 @@ def test_spectral_cut_is_about_as_cheap_as_the_exact_one(results, points):
     brute_force.assert_good_spectral(points, results[clusters.spectral_segments].cluster.to_numpy())
 
 
+def test_spectral_embeds_each_point_of_a_large_connected_graph(spark):
+    cloud = np.random.default_rng(0).uniform(size=(4000, 4)) * [9, 4, 1, 1]
+    weights, points = brute_force.neighbour_weights(cloud), PointSet(as_frame(spark, cloud), AXES)
+    roots = np.sqrt(weights.sum(axis=1))[:, None]
+    values, exact = np.linalg.eigh(weights / roots / roots.T)
+    assert values[-2] < 1 - 1e-6
+
+    embedded = spectral.spectral_embedding(points).toPandas().set_index("customer_id").sort_index()
+    assert len(embedded.drop_duplicates()) > 3990
+    cosines = np.linalg.svdvals(np.linalg.qr(embedded.to_numpy() * roots).Q.T @ exact[:, -4:])
+    assert cosines.min() > 0.98
+
+    labels = spectral.spectral_labels(points).orderBy("customer_id").toPandas().cluster.to_numpy()
+    best = brute_force.best_kmeans(exact[:, -4:] / roots, 4)[1]
+    cuts = [brute_force.normalised_cut(weights, found) for found in (labels, best)]
+    assert cuts[0] <= 1.1 * cuts[1]
+
+
 def test_spectral_separates_rings_through_several_levels(spark, monkeypatch):
-    monkeypatch.setattr(spectral, "MAX_CELLS", 200)
+    monkeypatch.setattr(coarsening, "COARSEST_NODES", 200)
     angle, ring = np.linspace(0, 2 * np.pi, 1200), np.arange(1200) % 2
     circle = np.column_stack([np.cos(angle), np.sin(angle), 0 * angle, 0 * angle])
     rings = circle * (1 + ring[:, None])
@@ -143,7 +188,7 @@ def test_spectral_separates_rings_through_several_levels(spark, monkeypatch):
 
 
 def test_spectral_keeps_each_of_very_many_islands_whole(spark, monkeypatch):
-    monkeypatch.setattr(spectral, "MAX_CELLS", 200)
+    monkeypatch.setattr(coarsening, "COARSEST_NODES", 200)
     random = np.random.default_rng(0)
     islands = random.uniform(0, 100, (400, 4)).repeat(3, axis=0) + random.normal(0, 0.01, (1200, 4))
     points = PointSet(as_frame(spark, islands), AXES)
@@ -153,7 +198,7 @@ def test_spectral_keeps_each_of_very_many_islands_whole(spark, monkeypatch):
 
 
 def test_spectral_uses_every_cluster_even_for_a_crowd_of_equal_points(spark):
-    crowd = PointSet(as_frame(spark, np.ones((spectral.MAX_CELLS + 1, 4))), AXES)
+    crowd = PointSet(as_frame(spark, np.ones((coarsening.COARSEST_NODES + 1, 4))), AXES)
     labels = spectral.spectral_labels(crowd).toPandas().cluster
     assert len(labels) == crowd.count and set(labels) == {0, 1, 2, 3}
 
@@ -207,7 +252,7 @@ def test_refitted_fuzzy_c_means_takes_the_textbook_steps(results, points, stored
     found = results[clusters.fuzzy_refit_centres]
     start = brute_force.memberships(points, stored_centres.to_numpy())
     centres, shares = brute_force.fuzzy_c_means(points, start)
-    sizes = np.bincount(shares.argmax(axis=1), minlength=len(centres))
+    sizes = np.bincount(shares.round(9).argmax(axis=1), minlength=len(centres))
     assert found[stored_centres.columns].to_numpy() == pytest.approx(centres)
     assert found.n_customers.tolist() == sizes.tolist()
     assert found.fpc.to_numpy() == pytest.approx((shares**2).sum(axis=1).mean())
@@ -235,6 +280,31 @@ def test_estimated_silhouettes_are_close_to_the_exact_ones(results, data_dir):
     assert (found.scheme_silhouette - exact.groupby("scheme").silhouette.mean()).abs().max() < 0.005
 
 
+def test_estimated_silhouettes_keep_their_error_bounds_beside_remote_members(spark):
+    random = np.random.default_rng(0)
+    spend = np.repeat([10, 110, 5000, 210, 260, 5000], [900, 60, 40] * 2)
+    halves = np.arange(2000) // 1000
+    shifts = np.where(spend > 999, 1e5, halves)[:, None]
+    schemes = {
+        "remote": (np.outer(spend / 1000, [0, 0, 1, 0]), halves),
+        "far": (random.normal(size=(2000, 4)) + shifts, halves),
+        "mixed": (random.normal(size=(2000, 4)) * [1, 0.3, 0, 0], np.arange(2000) % 5),
+        "lone": (random.normal(size=(2000, 4)) * [1, 0, 0, 0], np.arange(2000).clip(max=2)),
+    }
+    members = pd.concat(
+        pd.DataFrame(cloud, columns=AXES).assign(scheme=name, segment_id=labels)
+        for name, (cloud, labels) in schemes.items()
+    ).reset_index(names="customer_id")
+    found = estimated_silhouettes(spark.createDataFrame(members), AXES).collect()
+    assert len(found) == 2 + 2 + 5 + 3
+    for row in found:
+        cloud, labels = schemes[row.scheme]
+        exact = brute_force.silhouettes(cloud, labels)
+        missed = abs(row.segment_silhouette - exact[labels == row.segment_id].mean())
+        assert missed - 1e-6 <= row.segment_error <= 0.03
+        assert abs(row.scheme_silhouette - exact.mean()) - 1e-6 <= row.scheme_error <= 0.009
+
+
 def test_principal_components_match_the_singular_vectors(results, points):
     found = results[exploration.rfmt_pca]
     _, lengths, axes = np.linalg.svd(points, full_matrices=False)

@@ -21,11 +21,8 @@ from tillsight.functions.distances import (
 )
 from tillsight.functions.numeric import double_sql
 from tillsight.operators.points import PointSet, Statistic
-from tillsight.settings import N_CLUSTERS, SEED
+from tillsight.settings import FUZZIFIER, FUZZY_TOLERANCE, N_CLUSTERS, SEED
 
-FUZZIFIER = 2.0
-# A run has converged when the root of the summed squared membership changes is below this.
-TOLERANCE = 0.005
 MAX_ITERATIONS = 1000
 
 STARTS = 5
@@ -54,10 +51,13 @@ class FuzzyFit:
 
 @dataclass(frozen=True)
 class FuzzyCMeans:
-    """The method and its stopping rule. The higher the fuzzifier, the more the clusters overlap."""
+    """The method and its stopping rule. The higher the fuzzifier, the more the clusters overlap.
+
+    A run ends when the root of the summed squared membership changes is below ``tolerance``.
+    """
 
     fuzzifier: float = FUZZIFIER
-    tolerance: float = TOLERANCE
+    tolerance: float = FUZZY_TOLERANCE
     max_iterations: int = MAX_ITERATIONS
 
     def __post_init__(self) -> None:
@@ -145,7 +145,8 @@ def _centre_sums(
     memberships = _memberships(squared, fuzzifier)
     changes = memberships - _memberships(squared_distances(previous, block), fuzzifier)
     weights = memberships**fuzzifier
-    sizes = np.bincount(memberships.argmax(axis=0), minlength=len(centres))
+    # Rounded, the memberships of two equal centres tie whatever their last digits are.
+    sizes = np.bincount(memberships.round(9).argmax(axis=0), minlength=len(centres))
     terms = (memberships**2, weights * squared, changes**2, weights)
     return np.column_stack([sizes, *(term.sum(axis=1) for term in terms), weights @ block])
 

@@ -1,14 +1,15 @@
 """K-means with many starts, and the elbow that suggests the number of clusters.
 
 MLlib fits one start of one k at a time, so an elbow curve would take ninety separate fits. Here all
-starts of all k share each pass over the data. They are seeded and roughly settled on a small sample
-first, so that few passes are needed.
+starts of all k share each pass over the data. Each is seeded on a weighted sample, and every one is
+then run to convergence on all points.
 """
 
 import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import batched
 from typing import Self
 
 import numpy as np
@@ -23,40 +24,16 @@ from tillsight.functions.distances import (
 )
 from tillsight.operators.points import PointSet, Statistic
 from tillsight.runtime import small_frame
-from tillsight.settings import N_CLUSTERS, SEED
+from tillsight.settings import MAX_K, MIN_K, N_CLUSTERS, SEED
 
 STARTS = 10
-# About this many centres are seeded for each k. With few centres most seedings end alike, so it
-# takes more of them to find different starts.
-SEEDS = 100
 SEEDING_SAMPLE = 1024
 MAX_ITERATIONS = 300
-ELBOW_RANGE = range(2, 11)
-
-
-@dataclass(frozen=True)
-class _Stopping:
-    """When a run ends.
-
-    Attributes:
-        movement: If the squared movements of its centres sum to no more than this.
-        gain: If a step lowers its cost by less than this share.
-        patience: If so many more steps like its last would not catch up with the best run.
-    """
-
-    movement: float = 1e-4
-    gain: float = -math.inf
-    patience: float | None = None
-
-    def applies(self, movement: float, gain: float, cost: float, best_cost: float) -> bool:
-        is_beaten = self.patience is not None and cost - self.patience * gain > best_cost
-        return movement <= self.movement or gain < self.gain * cost or is_beaten
-
-
-_TEXTBOOK = _Stopping()
-# Costs settle long before the centres do. Labels are taken further, until few points change.
-_FOR_COSTS = _Stopping(gain=5e-4, patience=50)
-_FOR_LABELS = _Stopping(movement=2e-5, patience=200)
+ELBOW_RANGE = range(MIN_K, MAX_K + 1)
+# A run has converged when the squared movements of its centres sum to no more than this.
+TOLERANCE = 1e-4
+# Where the labels are used and not just the cost, runs go on until still fewer points change.
+LABEL_TOLERANCE = 2e-5
 
 
 @dataclass(frozen=True)
@@ -122,49 +99,48 @@ class Elbow:
 
 def fit_kmeans(points: PointSet, k: int = N_CLUSTERS, seed: int = SEED) -> KMeansFit:
     """The best of ten k-means++ starts. It has fewer than k centres only for lack of points."""
-    return _best_fits(points, [k], seed, _FOR_LABELS)[0]
+    return _cheapest(converged_runs(points, [k], seed, LABEL_TOLERANCE)[0])
 
 
 def find_elbow(
     points: PointSet, ks: Sequence[int] = ELBOW_RANGE, fallback: int = N_CLUSTERS, seed: int = SEED
 ) -> Elbow:
     """Fit every k, and choose among them by the shape of the cost curve."""
-    return Elbow.of(ks, [fit.inertia for fit in _best_fits(points, ks, seed, _FOR_COSTS)], fallback)
+    inertias = [_cheapest(runs).inertia for runs in converged_runs(points, ks, seed)]
+    return Elbow.of(ks, inertias, fallback)
 
 
 def refit_kmeans(points: PointSet, centres: np.ndarray) -> KMeansFit:
     """Let given centres follow the data. They keep their order, and one without points stays."""
-    final = _converge(points.total, [centres], _TEXTBOOK)[0].means
+    final = _converge(points.total, [centres], TOLERANCE)[0].means
     return KMeansFit.of(final, points.total(partial(_cluster_sums, [final])))
 
 
-def weighted_starts(points: np.ndarray, weights: np.ndarray, k: int, seed: int) -> list[KMeansFit]:
-    """The ten cheapest distinct results of k-means++ on a small set of weighted points."""
-    random = np.random.default_rng([seed % 2**64, k])
-    starts = [_plus_plus(points, weights, k, random) for _ in range(max(STARTS, SEEDS // k))]
-    fits = _converge(lambda statistic: statistic(points, weights), starts, _TEXTBOOK, spare=points)
-    by_cost = {round(fit.inertia, 9): fit for fit in fits}
-    return [by_cost[cost] for cost in sorted(by_cost)[:STARTS]]
-
-
-def _best_fits(points: PointSet, ks: Sequence[int], seed: int, stop: _Stopping) -> list[KMeansFit]:
+def converged_runs(
+    points: PointSet, ks: Sequence[int], seed: int = SEED, tolerance: float = TOLERANCE
+) -> list[Sequence[KMeansFit]]:
+    """For each k, where its ten starts end on all points."""
     width = len(points.columns)
     if points.count == 0:
-        return [KMeansFit.of(np.empty((0, width)), np.empty((0, width + 2))) for _ in ks]
+        return [[KMeansFit.of(np.empty((0, width)), np.empty((0, width + 2)))] for _ in ks]
     sample, weights = points.weighted_sample(SEEDING_SAMPLE, seed, "k-means")
     if len(np.unique(sample, axis=0)) < max(ks):
         distinct = points.frame.select(*points.columns).distinct()
         rare = distinct.orderBy(*points.columns).take(max(ks))
         sample, weights = np.vstack([sample, rare]), np.append(weights, np.ones(len(rare)))
 
-    starts = [(k, fit.means) for k in ks for fit in weighted_starts(sample, weights, k, seed)]
-    fits = _converge(points.total, [centres for _, centres in starts], stop, spare=sample)
-    best: dict[int, KMeansFit] = {}
-    for (k, _), fit in zip(starts, fits):
-        # The last digits of a sum must not decide between starts that found the same clusters.
-        if k not in best or fit.inertia < best[k].inertia * (1 - 1e-10):
-            best[k] = fit
-    return [best[k] for k in ks]
+    randoms = {k: np.random.default_rng([seed % 2**64, k]) for k in ks}
+    seeds = [_plus_plus(sample, weights, k, randoms[k]) for k in ks for _ in range(STARTS)]
+    # The first steps are the longest, and on the sample they cost no pass.
+    warm = _converge(lambda statistic: statistic(sample, weights), seeds, TOLERANCE, spare=sample)
+    fits = _converge(points.total, [fit.means for fit in warm], tolerance, spare=sample)
+    return list(batched(fits, STARTS))
+
+
+def _cheapest(runs: Sequence[KMeansFit]) -> KMeansFit:
+    """The last digits of a sum must not decide between starts that found the same clusters."""
+    least = min(run.inertia for run in runs)
+    return next(run for run in runs if run.inertia <= least * (1 + 1e-10))
 
 
 def _plus_plus(
@@ -184,7 +160,7 @@ def _plus_plus(
 def _converge(
     total: Callable[[Statistic], np.ndarray],
     starts: Sequence[np.ndarray],
-    stop: _Stopping,
+    tolerance: float,
     spare: np.ndarray | None = None,
 ) -> list[KMeansFit]:
     """Run all starts in step. A centre without points moves to the farthest ``spare`` point."""
@@ -193,19 +169,15 @@ def _converge(
     for _ in range(MAX_ITERATIONS):
         runs = list(moving.values())
         sums = np.split(total(partial(_cluster_sums, runs)), np.cumsum(list(map(len, runs)))[:-1])
-        costs_before = {run: fit.inertia for run, fit in fits.items()}
         fits.update(zip(moving, map(KMeansFit.of, runs, sums)))
-        by_falling_cost = sorted(fits.values(), key=lambda fit: -fit.inertia)
-        best_costs = {len(fit.centres): fit.inertia for fit in by_falling_cost}
         for run in list(moving):
             fit = fits[run]
             moving[run] = fit.means.copy()
             movement = ((fit.means - fit.centres) ** 2).sum()
-            gain = costs_before.get(run, math.inf) - fit.inertia
             if spare is not None and not fit.sizes.all():
                 farthest = squared_distances(fit.means, spare).min(axis=0).argmax()
                 moving[run][fit.sizes.argmin()] = spare[farthest]
-            elif stop.applies(movement, gain, fit.inertia, best_costs[len(fit.centres)]):
+            elif movement <= tolerance:
                 del moving[run]
         if not moving:
             break

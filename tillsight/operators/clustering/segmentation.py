@@ -54,11 +54,7 @@ class Segmentation:
         scaler = Scaler.fit(customers, features)
         labelled = scaler.transform(customers)
         with PointSet(labelled, scaler.columns) as points:
-            k, elbow = settings.n_clusters, None
-            if settings.choose_k:
-                elbow = find_elbow(points, fallback=k, seed=settings.seed)
-                k = elbow.chosen
-                log.info("Using k = %d", k)
+            k, elbow = number_of_clusters(points, settings)
             fits = [partial(_FITTERS[method], points, k, settings) for method in methods]
             labellers = concurrently(customers.sparkSession, *fits)
         for method, label in zip(methods, labellers):
@@ -84,11 +80,26 @@ class Segmentation:
         return projected.drop(*self.scaler.features, *self.scaler.columns)
 
     def silhouettes(self) -> DataFrame:
-        """The methods that found at least two clusters, ranked by their mean silhouette."""
+        """The methods that found at least two clusters, ranked by their estimated silhouette."""
         segments = estimated_silhouettes(self.members(), self.scaler.columns)
         return rank_schemes(segments).withColumnRenamed("scheme", "algorithm")
 
 
+def cost_curve(points: PointSet, settings: Settings) -> Elbow:
+    """The k-means cost over the settings' range of k."""
+    ks = range(settings.min_k, settings.max_k + 1)
+    return find_elbow(points, ks, settings.n_clusters, settings.seed)
+
+
+def number_of_clusters(points: PointSet, settings: Settings) -> tuple[int, Elbow | None]:
+    """The k that the settings ask for, and the curve from which it was chosen, if it was."""
+    if not settings.choose_k:
+        return settings.n_clusters, None
+    elbow = cost_curve(points, settings)
+    log.info("Using k = %d", elbow.chosen)
+    return elbow.chosen, elbow
+
+
 def stack_labels(customers: DataFrame, names: Mapping[str, str]) -> DataFrame:
     """Turn whichever ``<method>_cluster`` columns there are into ``scheme`` and ``segment_id``."""
     columns = {name: f"{method}_cluster" for method, name in names.items()}
@@ -104,7 +115,7 @@ def _kmeans(points: PointSet, k: int, settings: Settings) -> Labeller:
 
 
 def _fuzzy(points: PointSet, k: int, settings: Settings) -> Labeller:
-    fit = FuzzyCMeans().fit(points, k, settings.seed)
+    fit = FuzzyCMeans(settings.fuzzifier, settings.fuzzy_tolerance).fit(points, k, settings.seed)
     log.info("Fuzzy partition coefficient: %.4f", fit.partition_coefficient)
     return partial(fit.label, columns=points.columns)
 

@@ -5,13 +5,14 @@ Schemes with fewer than two segments have no silhouette and give no rows.
 
 The exact value is defined by the distances between all pairs, so its arithmetic is quadratic. That
 work is cut into tiles of bounded size which return sums, never pairs. The estimate runs the same
-tiles on a grid summary whose size is bounded per segment, so its cost is two scans.
+tiles on a grid summary of all points, which is refined until its error is proven small enough.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillsight.functions.ranking import rank_descending
@@ -25,61 +26,56 @@ MAX_BLOCK_ROWS = 131_072
 TILES_PER_CORE = 4
 MAX_TASKS = 100_000
 
-# The summary's grid, in units of a segment's root mean square radius: steps of CELL_GROWTH times
-# CORE_RADIUS near the segment's mean, and of CELL_GROWTH times the distance from it farther out.
+# The summary's grid, in units of a segment's root mean square radius: steps of ``growth`` times
+# CORE_RADIUS near the segment's mean, and of ``growth`` times the distance from it farther out.
 CORE_RADIUS = 0.4
-CELL_GROWTH = 0.5
-# Segments up to this size keep every distinct point.
-UNSUMMARISED_SIZE = 256
+FIRST_GROWTH = 0.1
+SEGMENT_TOLERANCE = 0.03
+SCHEME_TOLERANCE = 0.009
 
 
 def exact_silhouettes(members: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Each member's mean distance ``a`` to its own and ``b`` to the next segment, and its value."""
     items = members.selectExpr(*SEGMENT, "customer_id item", "1L weight", "0D blur", *columns)
-    return _silhouettes(items, columns).selectExpr(
-        "scheme", "item AS customer_id", "segment_id", "a", "b", "silhouette"
+    means = _distance_sums(items, columns).groupBy(*ITEM)
+    means = means.agg(
+        F.expr("min(try_divide(total, n - 1)) FILTER (WHERE other_segment = segment_id) AS a"),
+        F.expr("min(total / n) FILTER (WHERE other_segment != segment_id) AS b"),
     )
+    silhouette = _silhouette(F.col("a"), F.col("b")).alias("silhouette")
+    means = means.dropna(subset="b").withColumnRenamed("item", "customer_id")
+    return means.select("scheme", "customer_id", "segment_id", "a", "b", silhouette)
 
 
 def estimated_silhouettes(members: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The size and mean silhouette of each segment, and the mean of its scheme, to about 0.003.
+    """The size and mean silhouette of each segment, and the mean of its scheme.
 
-    Every point counts: points are merged by grid cell into their number, mean and variance.
+    ``segment_error`` and ``scheme_error`` bound how far these lie from the exact means. They are at
+    most 0.03 and 0.009: a scheme that misses either is done again on a finer grid.
     """
-    variance = F.expr(" + ".join(f"var_pop(`{name}`)" for name in columns))
     members = members.select(*SEGMENT, "customer_id", *columns)
     shapes = members.groupBy(*SEGMENT).agg(
         F.array(*map(F.avg, columns)).alias("middle"),
-        (CORE_RADIUS * F.sqrt(variance)).alias("core"),
-        F.when(F.count("*") > UNSUMMARISED_SIZE, CELL_GROWTH).otherwise(1e-12).alias("growth"),
+        (CORE_RADIUS * F.sqrt(_variance(columns))).alias("core"),
     )
-    cell = [
-        F.expr(f"rint(asinh(try_divide(`{name}` - middle[{i}], core)) / growth) AS cell_{i}")
-        for i, name in enumerate(columns)
-    ]
-    # Only the scatter across the line between two cells lengthens their mean distance.
-    across = 1 - 1 / len(columns)
-    cells = (
-        join_lookup(members, shapes, SEGMENT, spread_by=["customer_id"])
-        .groupBy(*SEGMENT, *cell)
-        .agg(
-            F.min("customer_id").alias("item"),
-            F.count("*").alias("weight"),
-            (across * variance).alias("blur"),
-            *(F.avg(name).alias(name) for name in columns),
-        )
-    )
-    scheme = Window.partitionBy("scheme")
-    return (
-        _silhouettes(cells, columns, apart=["scheme"])
-        .groupBy(*SEGMENT)
-        .agg(F.expr("sum(weight) AS n_customers"), F.expr("sum(weight * silhouette) AS total"))
-        .withColumn("segment_silhouette", F.col("total") / F.col("n_customers"))
-        .withColumn(
-            "scheme_silhouette", F.sum("total").over(scheme) / F.sum("n_customers").over(scheme)
-        )
-        .drop("total")
+    members, growth = join_lookup(members, shapes, SEGMENT, ["customer_id"]), FIRST_GROWTH
+    excess = F.greatest(
+        F.max("segment_error").over(Window.partitionBy("scheme")) / SEGMENT_TOLERANCE,
+        F.col("scheme_error") / SCHEME_TOLERANCE,
     )
+    settled = []
+    while True:
+        means = _bounded_means(checkpointed(_cells(members, columns, growth)), columns)
+        means = checkpointed(means.withColumn("excess", excess))
+        settled.append(means.where("excess <= 1").drop("excess"))
+        worst = means.agg(F.max("excess")).first()[0] or 0
+        if worst <= 1:
+            return reduce(DataFrame.union, settled)
+        # The bound falls with the square of the step.
+        growth /= 2 ** math.ceil(math.log2(worst) / 2)
+        unsettled = means.select("scheme", "excess").distinct()
+        members = join_lookup(members, unsettled, ["scheme"], ["customer_id"])
+        members = members.where("excess > 1").drop("excess")
 
 
 def segment_means(silhouettes: DataFrame) -> DataFrame:
@@ -99,9 +95,100 @@ def rank_schemes(segments: DataFrame) -> DataFrame:
     return schemes.withColumn("silhouette_rank", rank_descending("silhouette", ["scheme"]))
 
 
-def _silhouettes(items: DataFrame, columns: Sequence[str], apart: Sequence[str] = ()) -> DataFrame:
-    """The silhouettes of items that each stand for ``weight`` points, scattered by ``blur``.
+def _silhouette(a: Column, b: Column) -> Column:
+    return F.coalesce(F.try_divide(b - a, F.greatest(a, b)), F.lit(0.0))
+
+
+def _variance(columns: Sequence[str]) -> Column:
+    return sum(map(F.var_pop, columns))
+
+
+def _cells(members: DataFrame, columns: Sequence[str], growth: float) -> DataFrame:
+    """The number, mean, variance and extent of the points in each cell of each segment's grid."""
+    cell = [
+        F.rint(F.asinh(F.try_divide(F.col(name) - F.col("middle")[i], "core")) / growth)
+        for i, name in enumerate(columns)
+    ]
+    return members.groupBy(*SEGMENT, F.array(*cell).alias("cell")).agg(
+        F.min("customer_id").alias("item"),
+        F.count("*").alias("weight"),
+        _variance(columns).alias("variance"),
+        F.sqrt(sum((F.max(name) - F.min(name)) ** 2 for name in columns)).alias("extent"),
+        # Rounding must not move the mean of equal points away from them.
+        *(F.least(F.greatest(F.avg(c), F.min(c)), F.max(c)).alias(c) for c in columns),
+    )
+
+
+def _bounded_means(cells: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Estimates of the mean silhouettes from these cells, with limits on their errors.
 
+    The silhouette is smooth in ``a`` and ``b``, and these move about as far as the point does. So
+    its mean over a cell differs from its value at their means only by a term in the variance.
+    """
+    a, b, slope, extent = map(F.col, ("a", "b", "slope", "extent"))
+    scale = F.greatest(a["low"] - slope * extent, b["low"] - extent, F.lit(1e-100))
+    bend = (1 + slope) * slope * F.col("variance") / scale**2
+    values = {
+        "low": F.greatest(_silhouette(a["high"], b["low"]) - bend, F.lit(-1.0)),
+        "likely": _silhouette(a["likely"], b["likely"]),
+        "high": F.least(_silhouette(a["low"], b["high"]) + bend, F.lit(1.0)),
+    }
+    sums = (F.sum(F.col("weight") * value).alias(name) for name, value in values.items())
+    segments = _cell_distances(cells, columns).groupBy(*SEGMENT)
+    segments = segments.agg(F.sum("weight").alias("n_customers"), *sums)
+
+    def estimate(level: str, total: Callable[[str], Column]) -> list[Column]:
+        low, likely, high = (total(name) / total("n_customers") for name in values)
+        error = F.greatest(likely - low, high - likely)
+        return [likely.alias(f"{level}_silhouette"), error.alias(f"{level}_error")]
+
+    of_scheme = estimate("scheme", lambda name: F.sum(name).over(Window.partitionBy("scheme")))
+    return segments.select(*SEGMENT, "n_customers", *estimate("segment", F.col), *of_scheme)
+
+
+def _cell_distances(cells: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """For each cell a ``low``, a ``likely`` and a ``high`` value of its mean ``a`` and ``b``.
+
+    The mean distance between two cells is at least that of their means, and at most that with both
+    variances added under the root. Both are summed at once, as two schemes.
+    """
+    both = "stack(2, concat('-', scheme), 0D, concat('+', scheme), variance) AS (scheme, blur)"
+    sums = _distance_sums(cells.selectExpr("* EXCEPT (scheme)", both), columns, apart=["scheme"])
+    is_own = F.col("other_segment") == F.col("segment_id")
+    mean = F.try_divide("total", F.col("n") - is_own.cast("int"))
+    low, high, variance = F.col("low"), F.col("high"), F.col("variance")
+    # Only the scatter across the line between two cells lengthens their mean distance.
+    likely = high - (high - low) / len(columns)
+    nearest = F.min(F.when(~is_own, F.struct(high, low, "other_segment")))
+    # A segment that is not the nearest on average may still be so for some of the cell's points.
+    lead = low - F.col("nearest.high")
+    is_rival = ~is_own & (F.col("other_segment") != F.col("nearest.other_segment"))
+    undercut = F.sum(F.when(is_rival, (F.sqrt(lead**2 + 4 * variance) - lead) / 2).otherwise(0))
+    b = F.struct(
+        F.greatest(F.min("nearest.low") - undercut, F.lit(0.0)).alias("low"),
+        F.min(F.when(~is_own, likely)).alias("likely"),
+        F.min("nearest.high").alias("high"),
+    )
+    readings = {"low": low, "likely": likely, "high": high}
+    a = F.struct(*(F.min(F.when(is_own, value)).alias(name) for name, value in readings.items()))
+    slope = F.coalesce(F.max(F.when(is_own, F.try_divide("n", F.col("n") - 1))), F.lit(1.0))
+    return (
+        sums.groupBy(F.substr("scheme", F.lit(2)).alias("scheme"), *ITEM[1:], "other_segment", "n")
+        .agg(F.min(mean).alias("low"), F.max(mean).alias("high"))
+        .join(cells.select(*ITEM, "variance", "extent"), ITEM)
+        .withColumn("nearest", nearest.over(Window.partitionBy(*ITEM)))
+        .dropna(subset="nearest")
+        .groupBy(*ITEM, "variance", "extent")
+        .agg(a.alias("a"), b.alias("b"), slope.alias("slope"))
+    )
+
+
+def _distance_sums(
+    items: DataFrame, columns: Sequence[str], apart: Sequence[str] = ()
+) -> DataFrame:
+    """Each item's ``total`` distance to the ``n`` points of every ``other_segment`` of its scheme.
+
+    An item stands for ``weight`` points, and its ``blur`` is added to its squared distances.
     Items are hashed into blocks, and a tile holds two blocks. Schemes share their tiles, and with
     them the distances of shared items, unless they are set ``apart``.
     """
@@ -112,7 +199,7 @@ def _silhouettes(items: DataFrame, columns: Sequence[str], apart: Sequence[str]
     n_blocks = max(1, enough_blocks, math.ceil(n_rows / MAX_BLOCK_ROWS))
     tasks = min(n_blocks * (n_blocks + 1) // 2, MAX_TASKS)
 
-    means = (
+    return (
         items.withColumn("block", F.pmod(F.xxhash64("item"), F.lit(n_blocks)))
         .selectExpr("*", f"explode(sequence(0L, {n_blocks - 1}L)) AS partner")
         .selectExpr("*", "least(block, partner) AS low", "greatest(block, partner) AS high")
@@ -122,11 +209,4 @@ def _silhouettes(items: DataFrame, columns: Sequence[str], apart: Sequence[str]
         .applyInArrow(lambda tile: tile_sums(tile, columns), TILE_SCHEMA)
         .groupBy(*ITEM, "other_segment")
         .agg(F.sum("distance_sum").alias("total"), F.sum("other_weight").alias("n"))
-        .groupBy(*ITEM)
-        .agg(
-            F.expr("min(try_divide(total, n - 1)) FILTER (WHERE other_segment = segment_id) AS a"),
-            F.expr("min(total / n) FILTER (WHERE other_segment != segment_id) AS b"),
-        )
     )
-    silhouette = F.expr("coalesce(try_divide(b - a, greatest(a, b)), 0D)")
-    return means.where("b IS NOT NULL").withColumn("silhouette", silhouette)

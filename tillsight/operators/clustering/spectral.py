@@ -1,124 +1,143 @@
-"""Spectral clustering of the exact nearest-neighbour graph, solved on several levels.
+"""Spectral clustering of the exact nearest-neighbour graph.
 
-The lowest eigenvalues of such a graph lie so close together that power iteration would need
-thousands of shuffles of all edges. But their eigenvectors hardly change along strong edges, so they
-survive when the ends of such edges are merged (as in Dhillon, Guan and Kulis, 2007):
-
-1. Points start as cells of their own. On each level every cell draws a random number, and takes the
-   least that it or a strongly tied neighbour drew; cells that take the same number become one. Edge
-   weights are summed, so every cut keeps its cost.
-2. A level is about a third of the size of the one before, so all levels together cost less than two
-   times the first. The last one has at most ``MAX_CELLS`` cells.
-3. Its eigenvectors are clustered by k-means, and joins hand the clusters back down to the points.
-
-With no more points than ``MAX_CELLS`` nothing is merged, and the eigenvectors are exact.
+Every point is embedded by the graph's smoothest eigenvectors, and k-means clusters the embedding.
+The vectors come from subspace iteration on the full edge list: a step averages each node's
+neighbours, a cycle of steps forms a Chebyshev filter, and a Rayleigh-Ritz projection follows. The
+lowest eigenvalues lie so close together that a random start would need thousands of steps, so the
+start is taken from a coarsened graph.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillsight.functions.distances import squared_distances
-from tillsight.functions.seeded import random_bits
-from tillsight.operators.clustering.kmeans import weighted_starts
+from tillsight.functions.numeric import double_sql
+from tillsight.operators.clustering.coarsening import rough_eigenvectors, summed
+from tillsight.operators.clustering.kmeans import fit_kmeans
 from tillsight.operators.neighbours import nearest_neighbours
 from tillsight.operators.points import PointSet
-from tillsight.runtime import checkpointed, small_frame
+from tillsight.reporting import log
+from tillsight.runtime import checkpointed
 from tillsight.settings import GRAPH_NEIGHBOURS, N_CLUSTERS, SEED
 
-MAX_CELLS = 1536
-# A neighbour is strongly tied to a cell if it pulls at least this share of the strongest pull.
-STRONG_PULL = 0.3
-# Equal points start in at most this many cells, and cells without neighbours end in as many.
-POOLED_CELLS = 128
+SPARE_VECTORS = 4
+STEPS_PER_CYCLE = 6
+MAX_CYCLES = 30
+# The filter damps at least the eigenvalues from this one up.
+LEAST_DAMPED = 0.05
+# The eigenvalues add up to the relaxed normalised cut. Cycles end when one lowers it by less.
+CUT_TOLERANCE = 0.005
+# Surplus copies of one point are held in so many nodes.
+NODES_PER_CROWD = 128
 
 
 def spectral_labels(
     points: PointSet, k: int = N_CLUSTERS, n_neighbours: int = GRAPH_NEIGHBOURS, seed: int = SEED
 ) -> DataFrame:
     """Each point's key and ``cluster``. A point counts as one of its own ``n_neighbours``."""
-    spark, key = points.frame.sparkSession, points.key
     if points.count < 2:
-        return points.frame.select(key, F.lit(0).alias("cluster"))
-
-    placed = checkpointed(_in_first_cells(points, n_neighbours - 1, seed))
-    edges, cells, levels = _first_edges(placed, key), placed.select("cell"), []
-    while cells.distinct().count() > MAX_CELLS:
-        merging = checkpointed(_with_parents(edges, seed, len(levels)))
-        levels.append(merging.where("cell = other").select("cell", "parent"))
-        edges = _summed(merging.selectExpr("parent AS cell", "other_parent AS other", "weight"))
-        cells = levels[-1].select("parent")
-
-    labels = small_frame(spark, _cluster_cells(edges.toArrow(), k, seed), "cell long, cluster int")
-    for level in reversed(levels):
-        labels = level.join(labels.withColumnRenamed("cell", "parent"), "parent").drop("parent")
-    return placed.join(labels, "cell").select(key, "cluster")
+        return points.frame.select(points.key, F.lit(0).alias("cluster"))
+    embedded = spectral_embedding(points, k, n_neighbours, seed)
+    with PointSet(embedded, embedded.columns[1:], points.key) as places:
+        fit = fit_kmeans(places, k, seed)
+    return fit.label(embedded, places.columns).select(points.key, "cluster")
 
 
-def _in_first_cells(points: PointSet, n_chosen: int, seed: int) -> DataFrame:
-    """Each point's key, the keys that it has ``chosen`` as neighbours, and its first ``cell``.
+def spectral_embedding(
+    points: PointSet, k: int = N_CLUSTERS, n_neighbours: int = GRAPH_NEIGHBOURS, seed: int = SEED
+) -> DataFrame:
+    """Each point's key and its entries in the normalised Laplacian's ``k`` lowest eigenvectors.
 
-    All of a point's own choices count as strong ties, so this first merge needs no shuffle.
+    The entries are divided by the root of the point's degree. There must be at least two points.
+    """
+    placed = checkpointed(_as_nodes(points, n_neighbours - 1))
+    edges = checkpointed(_edges(placed, points.key))
+    degrees = edges.groupBy("other").agg(F.sum("weight").alias("degree"))
+    walks = checkpointed(edges.join(degrees, "other"))
+
+    vectors, before = rough_eigenvectors(edges, k + SPARE_VECTORS, seed), np.inf
+    for _ in range(MAX_CYCLES):
+        ritz, values, residuals = _ritz_vectors(walks, checkpointed(vectors))
+        if residuals[:k].max() < 1e-6 or before - values[:k].sum() < CUT_TOLERANCE:
+            break
+        vectors = _filtered(walks, ritz, lowest=np.clip(values[-1], LEAST_DAMPED, 1))
+        before = values[:k].sum()
+    else:
+        log.warning("The eigenvectors have not settled in %d cycles", MAX_CYCLES)
+    # Rounding keeps the order of a sum from deciding a tie.
+    entries = (F.round(name, 5).alias(name) for name in ritz.columns[1 : k + 1])
+    return checkpointed(placed.join(ritz, "node").select(points.key, *entries))
+
+
+def _as_nodes(points: PointSet, n_chosen: int) -> DataFrame:
+    """Each point's key, the keys that it has ``chosen`` as neighbours, and its ``node``.
+
+    Of very many equal points, all choose the same first few and nobody chooses the surplus ones.
+    Those have equal entries in the eigenvectors, and pooling them bounds the edges of every node.
     """
-    key = points.key
-    # Equal points all choose the same few of their kind. Sharing draws bounds a cell's edges.
-    salt = F.col(key) if points.count <= MAX_CELLS else F.pmod(F.hash(key), F.lit(POOLED_CELLS))
-    draw = random_bits(seed, "first cells", *points.columns, salt)
-    drawn = points.frame.select(key, *points.columns, draw.alias("draw"))
-    is_small = drawn.select("draw").distinct().count() <= MAX_CELLS
-    cell = "draw" if is_small else "least(draw, array_min(neighbours.draw))"
-    found = nearest_neighbours(drawn, points.columns, n_chosen, key=[key], carry=["draw"])
-    return found.selectExpr(key, f"neighbours.`{key}` AS chosen", f"{cell} AS cell")
-
-
-def _first_edges(placed: DataFrame, key: str) -> DataFrame:
-    """Each choice of a neighbour weighs half in both directions. Every cell also gets a loop."""
-    ends = "cell, other, count / 2, other, cell, count / 2, cell, cell, 0D"
+    key = F.col(points.key)
+    coordinates = points.frame.select(key, *points.columns)
+    found = nearest_neighbours(coordinates, points.columns, n_chosen, key=[points.key])
+    is_surplus = F.forall("neighbours", lambda n: (n["distance"] == 0) & (n[points.key] < key))
+    chosen = F.col("neighbours")[points.key]
+    pooled = F.xxhash64(F.lit("crowd"), chosen, F.pmod(F.hash(key), F.lit(NODES_PER_CROWD)))
+    node = F.when(is_surplus, pooled).otherwise(F.xxhash64(key))
+    return found.select(key, chosen.alias("chosen"), node.alias("node"))
+
+
+def _edges(placed: DataFrame, key: str) -> DataFrame:
+    """Each choice of a neighbour weighs half in both directions. Every node also gets a loop."""
+    ends = "node, other, count / 2, other, node, count / 2, node, node, 0D"
     # Counting first spares the join the one point that a crowd of equal points has chosen.
-    choices = placed.select("cell", F.explode("chosen").alias(key)).groupBy("cell", key).count()
-    directed = choices.join(placed.select(key, F.col("cell").alias("other")), key)
-    return _summed(directed.selectExpr(f"stack(3, {ends}) AS (cell, other, weight)"))
-
-
-def _summed(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("cell", "other").agg(F.sum("weight").alias("weight"))
-
-
-def _with_parents(edges: DataFrame, seed: int, level: int) -> DataFrame:
-    """Add the cells of the next level that the two ends of each edge go to."""
-    of_cell, of_other = Window.partitionBy("cell"), Window.partitionBy("other")
-    is_loop = F.col("cell") == F.col("other")
-    # Dividing by the neighbour's whole weight keeps large cells from swallowing all around them.
-    pull = F.when(~is_loop, F.col("weight") / F.sum("weight").over(of_other))
-    is_candidate = is_loop | (F.col("pull") >= STRONG_PULL * F.col("strongest"))
-    draw = F.when(is_candidate, random_bits(seed, f"cells of level {level}", "other"))
-    pooled = F.when(F.isnull("strongest"), F.pmod("cell", F.lit(POOLED_CELLS)))
-    return (
-        edges.withColumn("pull", pull)
-        .withColumn("strongest", F.max("pull").over(of_cell))
-        .withColumn("parent", pooled.otherwise(F.min(draw).over(of_cell)))
-        .withColumn("other_parent", F.max(F.when(is_loop, F.col("parent"))).over(of_other))
-        .drop("pull", "strongest")
+    choices = placed.select("node", F.explode("chosen").alias(key)).groupBy("node", key).count()
+    directed = choices.join(placed.select(key, F.col("node").alias("other")), key)
+    return summed(directed.selectExpr(f"stack(3, {ends}) AS (node, other, weight)"))
+
+
+def _filtered(walks: DataFrame, vectors: DataFrame, lowest: float) -> DataFrame:
+    """Damp the eigenvalues from ``lowest`` to 2, with a step for each root of the polynomial."""
+    roots = lowest + (2 - lowest) * (1 - np.polynomial.chebyshev.chebpts1(STEPS_PER_CYCLE)) / 2
+    for root in map(double_sql, roots):
+        share = f"(weight / degree + if(node = other, {root} - 1, 0)) / {root}"
+        sums = (F.expr(f"sum({share} * {name}) AS {name}") for name in vectors.columns[1:])
+        vectors = walks.join(vectors, "node").groupBy(F.col("other").alias("node")).agg(*sums)
+    return vectors
+
+
+def _ritz_vectors(walks: DataFrame, vectors: DataFrame) -> tuple[DataFrame, np.ndarray, np.ndarray]:
+    """The best eigenvectors within the span of ``vectors``, their eigenvalues and residuals."""
+    own = vectors.columns[1:]
+    both = walks.join(vectors, "node").groupBy("other", "degree")
+    both = both.agg(
+        *(F.expr(f"sum(if(node = other, {name}, 0)) AS {name}") for name in own),
+        *(F.expr(f"sum(weight / degree * {name}) AS near_{name}") for name in own),
     )
-
-
-def _cluster_cells(edges: pa.Table, k: int, seed: int) -> list[tuple[int, int]]:
-    """The cluster of each cell of a small graph, numbered from the heaviest."""
-    cells, ends = np.unique([edges["cell"], edges["other"]], return_inverse=True)
-    weights = np.zeros((len(cells), len(cells)))
-    weights[*ends] = edges["weight"]
-    degrees = weights.sum(axis=1)
-    # The highest eigenvectors of this matrix are the lowest of the normalised Laplacian.
-    vectors = np.linalg.eigh(weights / np.sqrt(np.outer(degrees, degrees))).eigenvectors
-    embedding = vectors[:, -k:] / np.sqrt(degrees / degrees.sum())[:, None]
-
-    def normalised_cut(labels: np.ndarray) -> float:
-        leaving = (weights * (labels[:, None] != labels)).sum(axis=1)
-        return (np.bincount(labels, leaving) / np.bincount(labels, degrees)).sum()
-
-    fits = weighted_starts(embedding, degrees, k, seed)
-    choices = (squared_distances(fit.centres, embedding).argmin(axis=0) for fit in fits)
-    labels = min(choices, key=normalised_cut)
-    numbers = np.argsort(-np.bincount(labels, degrees), kind="stable").argsort()
-    return list(zip(cells.tolist(), numbers[labels].tolist()))
+    products = _inner_products(both.drop("other"))
+    (gram, stepped), (_, twice) = (np.hsplit(half, 2) for half in np.vsplit(products, 2))
+
+    basis = np.linalg.inv(np.linalg.cholesky(gram)).T
+    # Between equal eigenvalues, as of a disconnected graph, the earlier vector stays ahead.
+    precedence = np.diag(1e-8 * np.arange(len(own)))
+    turn = np.linalg.eigh(precedence - (basis.T @ stepped @ basis).round(11)).eigenvectors
+    basis = basis @ (turn * np.sign(turn[np.abs(turn).argmax(axis=0), range(len(own))]))
+    smoothness, power = (np.diag(basis.T @ matrix @ basis) for matrix in (stepped, twice))
+    mixes = (" + ".join(f"{double_sql(x)} * {v}" for x, v in zip(mix, own)) for mix in basis.T)
+    turned = vectors.selectExpr("node", *(f"{mix} AS {name}" for mix, name in zip(mixes, own)))
+    return turned, 1 - smoothness, np.sqrt(np.maximum(power - smoothness**2, 0))
+
+
+def _inner_products(vectors: DataFrame) -> np.ndarray:
+    """The mean products of all columns but the first, which holds the weights."""
+
+    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            weights, *entries = map(np.asarray, batch.columns)
+            sums = np.append(entries * weights @ np.transpose(entries), weights.sum())
+            yield pa.record_batch({"place": np.arange(len(sums)), "total": sums})
+
+    rows = vectors.mapInArrow(multiply, "place long, total double").groupBy("place").sum("total")
+    *sums, weight = (total for _, total in sorted(rows.collect()))
+    return np.reshape(sums, (len(vectors.columns) - 1, -1)) / weight
