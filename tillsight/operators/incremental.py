@@ -20,6 +20,16 @@ from tillsight.sources.versioned import AppendTable, KeyedTable, SnapshotTable
 
 # Years have four digits.
 MAX_QUARTERS = 4 * 9999
+MAX_MONTHS = 12 * 9999
+
+
+def on_same_days(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    """The stored rows of each ``invoice_day`` among the changes, read from its ``month``."""
+    months = collect_bounded(changes.select("month").distinct(), MAX_MONTHS, "months")
+    in_months = stored.where(F.col("month").isin([row.month for row in months]))
+    # There are fewer than four million days to broadcast.
+    days = F.broadcast(changes.select("invoice_day").distinct())
+    return in_months.join(days, "invoice_day", "left_semi")
 
 
 class LineStore:
@@ -65,6 +75,7 @@ class CustomerStore:
         self.lines = LineStore(spark, f"{folder}/lines")
         self._limits = SnapshotTable(spark, f"{folder}/limits")
         self._totals = KeyedTable(spark, f"{folder}/totals", ["customer_id"])
+        self._invoices = AppendTable(spark, f"{folder}/invoices")
 
     def initialise(self, exported: DataFrame) -> None:
         """Fill the store from the export lines, leaving alone whatever is there already."""
@@ -74,6 +85,8 @@ class CustomerStore:
             rows = [(name, *astuple(of)) for name, of in fit_limits(lines, rfmt.AMOUNTS).items()]
             schema = "column_name string, p01 double, p99 double"
             self._limits.replace(small_frame(self.spark, rows, schema))
+        if not self._invoices.exists():
+            self._invoices.append(_invoices_of(lines).orderBy("invoice", "customer_id"))
         if not self._totals.exists():
             totals = rfmt.customer_totals(self._priced(lines))
             self._totals.upsert(totals.withColumn("change_type", F.lit("aged")), version=0)
@@ -82,11 +95,10 @@ class CustomerStore:
         """Merge the delivered lines, then upsert the customers who have new ones."""
         self.lines.merge(delivered)
         applied, newest = max(self._totals.versions()), max(self.lines.table.versions())
-        old = self.lines.table.read(range(applied + 1))
         new = self.lines.table.read(range(applied + 1, newest + 1))
 
-        invoices = checkpointed(new.select("customer_id", "invoice").dropna().distinct())
-        first_seen = not_among(invoices, old, invoices.columns).groupBy("customer_id").count()
+        unseen = self.unseen_invoices(checkpointed(_invoices_of(new)), applied)
+        first_seen = self._invoices.append(unseen, newest).groupBy("customer_id").count()
         changed = (
             rfmt.customer_totals(self._priced(new))
             .alias("new")
@@ -103,6 +115,16 @@ class CustomerStore:
         )
         self._totals.upsert(changed, newest)
 
+    def unseen_invoices(self, invoices: DataFrame, version: int) -> DataFrame:
+        """Those customers' invoices that the totals of this version do not count yet.
+
+        Invoice numbers rise over time, so their range lets the scan skip most stored files.
+        """
+        first, last = invoices.agg(F.min("invoice"), F.max("invoice")).first()
+        counted = self._invoices.read(range(version + 1))
+        nearby = counted.where(F.col("invoice").between(F.lit(first), F.lit(last)))
+        return not_among(invoices, nearby, invoices.columns)
+
     def features(self) -> DataFrame:
         """Each customer's features as of a day after the latest stored line.
 
@@ -116,3 +138,7 @@ class CustomerStore:
         saved = collect_bounded(self._limits.read(), len(rfmt.AMOUNTS), "capped columns")
         limits = {name: Limits(*percentiles) for name, *percentiles in saved}
         return rfmt.with_total_price(cap_columns(lines, limits))
+
+
+def _invoices_of(lines: DataFrame) -> DataFrame:
+    return lines.select("customer_id", "invoice").dropna().distinct()

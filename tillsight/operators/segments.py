@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillsight.runtime import collect_bounded
+from tillsight.runtime import collect_bounded, stored
 
 SEGMENT = ("scheme", "segment_id")
 UNASSIGNED = -1
@@ -26,19 +26,30 @@ def members(customers: DataFrame, assignments: DataFrame) -> DataFrame:
     return customers.join(assigned(assignments), "customer_id")
 
 
+class SegmentDirectory:
+    """The schemes, and each customer's segments in them; prepared once for many lookups."""
+
+    def __init__(self, assignments: DataFrame) -> None:
+        schemes = collect_bounded(assignments.select("scheme").distinct(), MAX_SCHEMES, "schemes")
+        self._schemes = sorted(row.scheme for row in schemes)
+        segments = F.map_from_entries(F.collect_set(F.struct(*SEGMENT))).alias("_segments")
+        known = assignments.where("segment_id IS NOT NULL").groupBy("customer_id").agg(segments)
+        self._known = stored(known, "segment-directory")
+
+    def in_every_scheme(self, customers: DataFrame) -> DataFrame:
+        """One row per customer and scheme, with segment -1 where they have none."""
+        segment_id = F.coalesce(F.try_element_at("_segments", F.col("scheme")), F.lit(UNASSIGNED))
+        return (
+            customers.join(self._known, "customer_id", "left")
+            .withColumn("scheme", F.explode(F.lit(self._schemes).cast("array<string>")))
+            .withColumn("segment_id", segment_id)
+            .drop("_segments")
+        )
+
+
 def in_every_scheme(customers: DataFrame, assignments: DataFrame) -> DataFrame:
-    """One row per customer and scheme, with segment -1 where they have none."""
-    schemes = collect_bounded(assignments.select("scheme").distinct(), MAX_SCHEMES, "schemes")
-    names = F.lit(sorted(row.scheme for row in schemes)).cast("array<string>")
-    segments = F.map_from_entries(F.collect_set(F.struct(*SEGMENT))).alias("_segments")
-    known = assignments.where("segment_id IS NOT NULL").groupBy("customer_id").agg(segments)
-    segment_id = F.coalesce(F.try_element_at("_segments", F.col("scheme")), F.lit(UNASSIGNED))
-    return (
-        customers.join(known, "customer_id", "left")
-        .withColumn("scheme", F.explode(names))
-        .withColumn("segment_id", segment_id)
-        .drop("_segments")
-    )
+    """A single lookup in the ``SegmentDirectory`` of these assignments."""
+    return SegmentDirectory(assignments).in_every_scheme(customers)
 
 
 def with_segment_columns(

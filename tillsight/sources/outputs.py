@@ -20,6 +20,10 @@ class Outputs:
         """Where the table of this name lies."""
         return f"{self.folder}/{name}"
 
+    def location(self, name: str) -> str:
+        """The folder with just the current rows of a saved result, to hand to other programs."""
+        return SnapshotTable(self.spark, self.path(name)).location()
+
     def has(self, name: str) -> bool:
         """Whether a table of this name has been saved completely."""
         return VersionedTable(self.spark, self.path(name)).exists()

@@ -70,6 +70,13 @@ class SnapshotTable(VersionedTable):
         """Make ``frame`` the table's content and return it as saved."""
         return self._commit(frame, None)
 
+    def location(self) -> str:
+        """The folder of the latest complete version, which any Parquet or text reader can open."""
+        versions = self.versions()
+        if not versions:
+            raise FileNotFoundError(f"no complete table at {self.path}")
+        return f"{self.path}/saved={versions[max(versions)]}"
+
     def read(self) -> DataFrame:
         """The latest complete version."""
         return self._load(list(self.versions().values())[-1:]).drop("saved")
@@ -97,8 +104,10 @@ class KeyedTable(VersionedTable):
 
     FULL_EVERY = 16
 
-    def __init__(self, spark: SparkSession, path: str, keys: Iterable[str]) -> None:
-        super().__init__(spark, path)
+    def __init__(
+        self, spark: SparkSession, path: str, keys: Iterable[str], partition_by: Sequence[str] = ()
+    ) -> None:
+        super().__init__(spark, path, partition_by)
         self.keys = list(keys)
 
     def upsert(self, changes: DataFrame, version: int) -> DataFrame:

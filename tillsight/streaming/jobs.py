@@ -8,12 +8,12 @@ from tillsight.functions.numeric import stable_sum
 from tillsight.operators import metrics, rfmt
 from tillsight.operators.cleaning import clean_lines, valid_lines
 from tillsight.operators.copies import distinct_rows
-from tillsight.operators.incremental import CustomerStore
+from tillsight.operators.incremental import CustomerStore, on_same_days
 from tillsight.operators.scaling import Scaler
-from tillsight.operators.segments import SEGMENT, in_every_scheme
+from tillsight.operators.segments import SEGMENT, SegmentDirectory
 from tillsight.plans.evaluation import SET_UP
 from tillsight.plans.inputs import segment_assignments, stored_centres
-from tillsight.runtime import widened
+from tillsight.runtime import checkpointed, widened
 from tillsight.settings import DEFAULTS, Settings
 from tillsight.sources import exports
 from tillsight.sources.outputs import Outputs
@@ -124,19 +124,21 @@ def stream_segment_revenue(
     """Keep the daily revenue of each customer segment current from the feed.
 
     Lines are summed per customer and day before they meet the segments, so that the largest account
-    weighs no more in that join than any other. Each day that a batch touches is then totalled anew.
+    weighs no more in that join than any other. Each day that a batch touches is then totalled anew,
+    from the stored sums of just those months.
     """
     outputs = Outputs(spark, output_dir)
-    visits = KeyedTable(spark, outputs.path("customer_days"), ["invoice_day", "customer_id"])
+    keys = ["month", "invoice_day", "customer_id"]
+    visits = KeyedTable(spark, outputs.path("customer_days"), keys, partition_by=["month"])
     days = KeyedTable(spark, outputs.path("segment_revenue_by_day"), ["invoice_day"])
-    assignments = segment_assignments(spark, data_dir)
+    directory = SegmentDirectory(segment_assignments(spark, data_dir))
 
     def total_days(changes: DataFrame, version: int) -> None:
-        touched = visits.upsert(changes, version).select("invoice_day").distinct()
-        # Years have four digits, so there are fewer than four million days to broadcast.
-        on_touched_days = visits.read().join(F.broadcast(touched), "invoice_day", "left_semi")
+        month = F.year("invoice_day") * 100 + F.month("invoice_day")
+        changes = checkpointed(changes.withColumn("month", month))
+        visits.upsert(changes.hint("rebalance", "month"), version)
         totals = (
-            in_every_scheme(on_touched_days, assignments)
+            directory.in_every_scheme(on_same_days(visits.read(), changes))
             .groupBy("invoice_day", *SEGMENT)
             .agg(
                 F.sum("n_lines").alias("n_lines"),
