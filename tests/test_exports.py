@@ -1,10 +1,12 @@
 """Reading and typing delimited export files. The malformed lines are made up for the tests."""
 
 import gzip
+from datetime import datetime
 
 import pytest
 
 from tests.odd_tables import HEADER
+from tillsight.functions.dates import parse_date
 from tillsight.plans.lines import load_export_files
 from tillsight.sources import exports
 from tillsight.sources.outputs import Outputs
@@ -70,3 +72,26 @@ def test_files_are_stacked_and_numbered_across_their_splits(spark, tmp_path):
     (malformed,) = exports.malformed_lines(loaded).collect()
     assert malformed.file_name.endswith("unix.csv")
     assert malformed[1:] == (1501, "cut;line", "layout")
+
+
+def test_columns_are_found_by_their_header(spark, tmp_path):
+    (tmp_path / "usual.csv").write_text(f"{HEADER}\n1;A;mug;6;d;1.5;13085;X")
+    (tmp_path / "other.csv").write_text(
+        'Till;"customer_id";Invoice;StockCode;Description;InvoiceDate;Price;Country;QUANTITY\n'
+        "9;13085;1;A;mug;d;1.5;X;6"
+    )
+    loaded = load_export_files(Outputs(spark), [f"{tmp_path}/*.csv"]).select(*LINE_COLUMNS)
+    assert loaded.collect() == [("1", "A", "mug", 6, "d", 1.5, 13085, "X")] * 2
+
+
+def test_a_file_without_a_column_is_refused(spark, tmp_path):
+    (tmp_path / "short.csv").write_text(HEADER.replace("Price", "Cost"))
+    with pytest.raises(ValueError, match="short.csv: a column is missing"):
+        load_export_files(Outputs(spark), [str(tmp_path)])
+
+
+def test_other_date_formats_are_read_as_wall_clock_times(spark):
+    rows = [("2023-03-26 02:30",), ("2023-02-30 10:00",), (None,)]
+    texts = spark.createDataFrame(rows, "t string")
+    times = texts.select(parse_date(texts.t, "yyyy-MM-dd HH:mm")).collect()
+    assert times == [(datetime(2023, 3, 26, 2, 30),), (None,), (None,)]

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_rows
 from tillsight import runtime
 from tillsight.operators import lookups
-from tillsight.operators.cleaning import clean_lines
+from tillsight.operators.cleaning import audit_without_guests, clean_lines
 from tillsight.operators.clustering.segmentation import Segmentation
 from tillsight.operators.models.experiments import Experiment
 from tillsight.operators.splitting import MODEL_FEATURES
@@ -83,6 +83,11 @@ def test_cleaning_filters_at_the_scan_and_merges_copies_before_its_shuffle(spark
     assert plan.count(") Exchange") == 1 and plan.count(") HashAggregate") == 2
 
 
+def test_the_audit_behind_the_cleaning_report_drops_guests_at_the_scan(spark, odd_dir, capsys):
+    audited, _ = audit_without_guests(read_table(spark, odd_dir, "invoice_lines"))
+    assert "PushedFilters: [IsNotNull(customer_id)]" in plan_of(audited, capsys)
+
+
 def test_clean_lines_are_saved_narrow_and_in_the_shared_folder(spark, odd_dir):
     purchases = Purchases.read(spark, odd_dir)
     assert "description" not in purchases.clean.columns

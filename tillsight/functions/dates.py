@@ -16,6 +16,13 @@ def parse_invoice_date(text: Column) -> Column:
     return iso.try_cast("timestamp_ntz")
 
 
+def parse_date(text: Column, pattern: str) -> Column:
+    """The wall-clock time that ``text`` states in a Spark pattern without a zone; else null."""
+    # Read as UTC, so that the session's summer time cannot move it.
+    instant = F.try_to_timestamp(F.concat(text, F.lit(" Z")), F.lit(f"{pattern} X"))
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), wall_clock(datetime(1970, 1, 1)))
+
+
 def wall_clock(moment: datetime | None) -> Column:
     """A literal time without a zone."""
     return F.lit(moment and moment.isoformat()).cast("timestamp_ntz")

@@ -70,6 +70,15 @@ def audit_lines(lines: DataFrame, noise_codes: Sequence[str] = NOISE_CODES) -> D
     return _with_invoice_ts(distinct).withColumn("reason", reason)
 
 
+def audit_without_guests(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The audit of the customers' lines, and one row with the ``copies`` of all guests' lines.
+
+    That is all that the funnel needs to know of guests, so their lines are dropped at the scan.
+    """
+    guests = lines.where("customer_id IS NULL").agg(F.count("*").alias("copies"))
+    return audit_lines(lines.where("customer_id IS NOT NULL")), guests
+
+
 def kept_lines(audited: DataFrame) -> DataFrame:
     """The audited lines that are clean; the same rows as ``clean_lines`` gives."""
     return audited.where("reason IS NULL").drop("copies", "reason")

@@ -26,16 +26,18 @@ def load_export_files(
     One pass fills both of its partitions: the typed lines under ``status=accepted``, and the
     malformed ones, with their text and reason, under ``status=rejected``.
     """
-    lines = widened(exports.read_export_lines(outputs.spark, paths), "file_name", "line_no")
+    lines = exports.read_export_lines(outputs.spark, paths, separator)
+    lines = widened(lines, "file_name", "line_no")
     parsed = exports.parse_export_lines(exports.data_lines(lines), separator)
     return outputs.save("loaded_lines", parsed, partition_by=["status"])
 
 
 def clean_with_report(lines: DataFrame, columns: Sequence[str] = CLEAN_COLUMNS) -> DataFrame:
     """These columns of the clean lines, saved, with a report of how many lines each rule left."""
-    audited = cleaning.audit_lines(lines).select(*columns, "copies", "reason")
-    audited = stored(audited, "audited-lines")
-    report("Lines left after each cleaning rule", cleaning.funnel(audited))
+    of_customers, guests = cleaning.audit_without_guests(lines)
+    audited = stored(of_customers.select(*columns, "copies", "reason"), "audited-lines")
+    funnel = cleaning.funnel(audited.unionByName(guests, allowMissingColumns=True))
+    report("Lines left after each cleaning rule", funnel)
     return cleaning.kept_lines(audited)
 
 

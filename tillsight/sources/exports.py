@@ -6,16 +6,20 @@ An audit needs the file, the line number and the reason, so lines are read as te
 
 import re
 from collections.abc import Sequence
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillsight.operators.lookups import join_lookup
-from tillsight.runtime import stored
+from tillsight.runtime import checkpointed, stored
 from tillsight.sources.tables import LINE_COLUMNS, LINE_FIELDS, TABLE_FIELDS
 
 SEPARATOR = ";"
 
+# The header's name for each column. Case, blanks, quotes and underscores do not matter.
+HEADER_NAMES = tuple(name.replace("_", "") for name in LINE_COLUMNS)
+
 # What a number field may hold, in the order in which the fields are checked.
 NUMBER_PATTERNS = {
     "quantity": r"\A(-?[0-9]+)\z",
@@ -24,11 +28,14 @@ NUMBER_PATTERNS = {
 }
 
 
-def read_export_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+def read_export_lines(
+    spark: SparkSession, paths: Sequence[str], separator: str = SEPARATOR
+) -> DataFrame:
     """Stack any number of exports as rows of ``file_name``, ``line_no`` and ``line_text``.
 
     A path may name text files (one, a folder or a pattern) or, if it ends in ``.parquet``, a table
-    of lines that have been landed in this form before.
+    of lines that have been landed in this form before. Lines of text files also get the ``layout``
+    of their header, so their columns may come in any order; a file that lacks one is refused.
     """
     if not paths:
         raise ValueError("no export files were given")
@@ -36,11 +43,11 @@ def read_export_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     text = [path for path in paths if path not in landed]
     parts = [spark.read.parquet(*landed).select(*TABLE_FIELDS["export_lines"])] if landed else []
     if text:
-        parts.append(_numbered_lines(spark, text))
-    return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+        parts.append(_numbered_lines(spark, text, separator))
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
 
 
-def _numbered_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
+def _numbered_lines(spark: SparkSession, paths: list[str], separator: str) -> DataFrame:
     """Number each file's lines without a sort: a split starts where the splits before it end."""
     lines = spark.read.text(paths, lineSep="\n").select(
         F.col("_metadata.file_path").alias("file_name"),
@@ -50,13 +57,30 @@ def _numbered_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
     )
     lines = stored(lines, "export-lines")
     splits = lines.groupBy("file_name", "split").agg(
-        F.count("*").alias("n_lines"), F.max("serial").alias("last_serial")
+        F.count("*").alias("n_lines"), F.min("serial").alias("first_serial")
     )
-    last_line_no = F.sum("n_lines").over(Window.partitionBy("file_name").orderBy("split"))
-    shifts = splits.select("file_name", "split", (last_line_no - F.col("last_serial")).alias("by"))
-    return join_lookup(lines, shifts, ["file_name", "split"], spread_by=["serial"]).selectExpr(
+    lines_before = F.sum("n_lines").over(Window.partitionBy("file_name").orderBy("split"))
+    shift = lines_before - F.col("n_lines") + 1 - F.col("first_serial")
+    shifts = splits.select("file_name", "split", shift.alias("by"))
+    numbered = join_lookup(lines, shifts, ["file_name", "split"], spread_by=["serial"]).selectExpr(
         "file_name", "serial + by AS line_no", "line_text"
     )
+    layouts = _layouts(numbered.where("line_no = 1"), separator)
+    return join_lookup(numbered, layouts, ["file_name"], spread_by=["line_no"])
+
+
+def _layouts(headers: DataFrame, separator: str) -> DataFrame:
+    """For each file, how many fields its lines have and at which places the eight columns lie."""
+    text = F.regexp_replace("line_text", r"\A\uFEFF|\r\z", "")
+    names = F.transform(
+        _split(text, separator), lambda name: F.lower(F.regexp_replace(name, r'[\s"_]', ""))
+    )
+    places = F.array(*(F.array_position(names, name).cast("int") - 1 for name in HEADER_NAMES))
+    layout = F.struct(F.array_size(names).alias("n_fields"), places.alias("places"))
+    layouts = checkpointed(headers.withColumn("layout", layout))
+    if faulty := layouts.where("coalesce(array_min(layout.places), -1) < 0").first():
+        raise ValueError(f"{faulty.file_name}: a column is missing from {faulty.line_text!r}")
+    return layouts.select("file_name", "layout")
 
 
 def data_lines(lines: DataFrame) -> DataFrame:
@@ -72,18 +96,23 @@ def parse_export_lines(lines: DataFrame, separator: str = SEPARATOR) -> DataFram
     streams too, and needs no shuffle.
     """
     text = r"if(endswith(line_text, '\r'), substr(line_text, 1, length(line_text) - 1), line_text)"
-    cells = ", ".join(f"get(fields, {i}) AS cell_{name}" for i, name in enumerate(LINE_COLUMNS))
+    width, places = len(LINE_COLUMNS), range(len(LINE_COLUMNS))
+    if "layout" in lines.columns:
+        width = f"coalesce(layout.n_fields, {width})"
+        places = [f"coalesce(layout.places[{place}], {place})" for place in places]
+    cells = ", ".join(f"get(fields, {i}) AS cell_{name}" for i, name in zip(places, LINE_COLUMNS))
+    cells = f"array_size(fields) <=> {width} AS is_complete, {cells}"
     typed = (
         lines.withColumn("text", F.expr(text))
         .withColumn("fields", _split(F.col("text"), separator))
         # Behind a generator the line is split once, instead of again in every filter on a field.
-        .selectExpr(*lines.columns, f"inline(array(struct(array_size(fields) AS n, {cells})))")
+        .selectExpr(*lines.columns, f"inline(array(struct({cells})))")
         .withColumns({f"raw_{name}": _unquote(f"cell_{name}") for name in LINE_COLUMNS})
         .withColumns({name: _typed(name) for name in LINE_COLUMNS})
     )
 
     skipped = _is_skipped()
-    reason = F.when(skipped, None).when(~F.col("n").eqNullSafe(len(LINE_COLUMNS)), "layout")
+    reason = F.when(skipped, None).when(~F.col("is_complete"), "layout")
     for name in NUMBER_PATTERNS:
         reason = reason.when(F.expr(f"raw_{name} IS NOT NULL AND {name} IS NULL"), name)
     status = F.when(skipped, "skipped").when(F.isnull("reject_reason"), "accepted")
