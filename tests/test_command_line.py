@@ -4,7 +4,7 @@ from itertools import groupby, product
 
 import pytest
 
-from tests.odd_tables import odd_tables
+from tests.odd_tables import HEADER, odd_tables
 from tests.support import assert_same_rows, run_sql, write_tables
 from tillsight.cli import available_jobs, main
 from tillsight.operators.models.experiments import MODEL_TYPES
@@ -34,7 +34,16 @@ def test_run_saves_the_result_of_a_job_that_saves_nothing(spark, odd_dir, tmp_pa
     assert_same_rows(saved, run_sql(profiling_sql.SEGMENT_SIZES, odd_dir))
 
 
-@pytest.mark.parametrize("arguments", ["no_job", "knn_graph --clusters 0", "knn_graph --conf key"])
+@pytest.mark.parametrize(
+    "arguments",
+    [
+        "no_job",
+        "knn_graph --clusters 0",
+        "knn_graph --conf key",
+        "knn_graph --interval 1m",
+        "segment_sizes --leak-free",
+    ],
+)
 def test_mistakes_end_with_a_usage_message(arguments, capsys):
     with pytest.raises(SystemExit):
         main(["run", *arguments.split(), "--data", "in", "--output", "out"])
@@ -81,3 +90,16 @@ def test_study_goes_from_files_to_the_comparison(spark, odd_dir, tmp_path, repor
     assert_same_rows(boxes, expected.select(boxes.columns))
     for title in ("cleaning rule", "Customer features", "Confusion matrix", "cluster profiles"):
         assert title in reports.text
+
+
+def test_a_study_runs_on_iso_dates_and_profiles_another_method(spark, tmp_path):
+    dates = [f"2023-0{1 + n % 5}-1{n % 9} 10:00" for n in range(70)]
+    lines = [f"{n};A;mug;{1 + n % 7};{date};2;{n % 23};X" for n, date in enumerate(dates)]
+    (tmp_path / "iso.csv").write_text("\n".join([HEADER, *lines]))
+    options = [f"--output={tmp_path}/out", "--date-format=yyyy-MM-dd HH:mm", "--method=fuzzy"]
+    main(["study", f"{tmp_path}/iso.csv", *options])
+    outputs = Outputs(spark, f"{tmp_path}/out")
+    assert outputs.read("approach_comparison").first().n_lines == 70
+    sizes = outputs.read("clustered_customers").groupBy("fuzzy_cluster").count()
+    profiles = outputs.read("cluster_profiles").select("cluster", "n")
+    assert set(profiles.collect()) == set(sizes.collect())

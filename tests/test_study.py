@@ -14,7 +14,7 @@ from tillsight.operators.models.experiments import MODEL_TYPES
 from tillsight.plans import customers_sql, lines_sql, study_clusters, study_models
 from tillsight.plans.full_run import full_study_run
 from tillsight.plans.resumable import resume_study, run_stages
-from tillsight.plans.study import MODELLED_METHODS
+from tillsight.plans.study import MODELLED_METHODS, Study
 from tillsight.settings import Settings
 from tillsight.sources.outputs import Outputs
 
@@ -80,6 +80,20 @@ def test_clustered_customers_have_capped_features_and_good_labels(clustered, fea
     assert set(clustered.fuzzy_cluster) == {0, 1, 2, 3} and clustered.meanshift_cluster.min() == 0
 
 
+def test_fuzzy_and_mean_shift_labels_are_those_of_settled_fits(clustered, points):
+    shares = brute_force.fuzzy_c_means(points, np.eye(4)[clustered.fuzzy_cluster])[1]
+    assert (shares.argmax(axis=1) == clustered.fuzzy_cluster).mean() >= 0.99
+
+    width = brute_force.bandwidth(points)
+    summits, modes = brute_force.mean_shift_summits(points, width), []
+    for summit in summits[np.argsort(-(brute_force.distances(summits, points) <= width).sum(1))]:
+        if all(np.linalg.norm(summit - mode) > width for mode in modes):
+            modes.append(summit)
+    nearest = brute_force.distances(points, np.array(modes)).argmin(axis=1)
+    overlap = pd.crosstab(nearest, clustered.meanshift_cluster).to_numpy()
+    assert min(overlap.max(axis=0).sum(), overlap.max(axis=1).sum()) >= 0.85 * len(points)
+
+
 def test_methods_are_ranked_by_nearly_their_exact_silhouette(results, clustered, points):
     ranked = results[study_clusters.cluster_metrics].set_index("algorithm")
     assert ranked.sort_values("silhouette_rank").silhouette.is_monotonic_decreasing
@@ -152,6 +166,38 @@ def test_every_cluster_has_its_models_or_a_reason(results, job):
     assert not found
 
 
+def test_rebalanced_clusters_fit_equal_classes_of_at_most_the_majority(results):
+    rows = results[study_models.cluster_based_models_balanced].dropna(subset="n_fit")
+    n_train, returners = rows.n - rows.n_test, rows.n_returned - rows.tp - rows.fn
+    minority = np.minimum(returners, n_train - returners)
+    assert (rows.n_fit == n_train)[minority < 2].all()
+    assert ((rows.n_fit % 2 == 0) & (rows.n_fit <= 2 * (n_train - minority)))[minority >= 2].all()
+    assert rows.n_fit.sum() > (n_train - minority).sum()
+
+
+@pytest.mark.parametrize("data_dir", ["sample"], indirect=True)
+def test_the_chosen_set_up_learns_something_with_and_without_the_leak(results, targets):
+    matrix = results[study_models.best_model_confusion]
+    assert matrix.query("actual == predicted").share_of_actual.sum() > 1.1
+    scores = results[study_models.leak_free_cluster_scores].assign(recency=targets.recency)
+    brute_force.assert_good_scores(scores, ["cluster"])
+    held_out = scores.query("is_test")
+    by_recency = brute_force.roc_auc(held_out.will_return, -held_out.recency)
+    assert brute_force.roc_auc(held_out.will_return, held_out.score) >= by_recency - 0.15
+
+
+@pytest.mark.parametrize("data_dir", ["odd"], indirect=True)
+@pytest.mark.parametrize("method", ["fuzzy", "spectral"])
+def test_any_clustering_can_be_profiled_and_named(spark, data_dir, clustered, method):
+    study = Study.read(spark, data_dir, [method], Settings())
+    names = spark.createDataFrame([(2, "Loyal", 1)], ["cluster", "name", "display_order"])
+    report = study.profiles(method, names).orderBy("order_no").toPandas()
+    sizes = clustered[f"{method}_cluster"].value_counts()
+    assert report.n.tolist() == sizes[[2, 0, 1, 3]].tolist()
+    assert report.name.tolist() == ["Loyal", None, None, None]
+    assert np.allclose(report.cumulative_pct, report.revenue_pct.cumsum())
+
+
 def test_pooled_confusion_is_the_sum_over_the_kmeans_clusters(results):
     matrix = results[study_models.best_model_confusion].sort_values(["actual", "predicted"])
     models = results[study_models.cluster_based_models_balanced]
@@ -198,6 +244,13 @@ def test_a_resumed_run_reuses_only_complete_stages(spark, data_dir, results, tmp
         assert (stage.n_rows, stage.n_customers) == (len(table), len(table["customer_id"].unique()))
 
 
+@pytest.mark.parametrize("data_dir", ["odd"], indirect=True)
+def test_a_resumable_run_can_cluster_on_the_observation_period(spark, data_dir, results):
+    *_, third = islice(run_stages(spark, data_dir, settings=Settings(leak_free=True)), 3)
+    labels = third.table.orderBy("customer_id").toPandas().kmeans_cluster
+    assert labels.tolist() == results[study_models.leak_free_cluster_scores].cluster.tolist()
+
+
 def test_no_lines_give_empty_results(spark, empty_dir):
     jobs = (full_study_run, resume_study, *JOBS)
     results = Results(spark, empty_dir, jobs)

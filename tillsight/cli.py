@@ -21,7 +21,7 @@ from tillsight.plans import (
     training,
 )
 from tillsight.session import build_session
-from tillsight.settings import DEFAULTS, Settings
+from tillsight.settings import DEFAULTS, METHODS, Settings
 from tillsight.sources.exports import SEPARATOR
 from tillsight.sources.outputs import Outputs
 from tillsight.streaming import jobs as streams
@@ -50,6 +50,12 @@ SETTING_OPTIONS = {
     "test_share": (["--test-share"], "share of each segment that is held out"),
     "graph_neighbours": (["--graph-neighbours"], "neighbours in spectral clustering"),
     "bandwidth_quantile": (["--bandwidth-quantile"], "share of customers in a mean-shift window"),
+    "min_k": (["--min-k"], "fewest clusters on the elbow curve"),
+    "max_k": (["--max-k"], "most clusters on the elbow curve"),
+    "fuzzifier": (["--fuzzifier"], "how much fuzzy clusters overlap"),
+    "fuzzy_tolerance": (["--fuzzy-tolerance"], "membership change at which fuzzy c-means stops"),
+    "method": (["--method"], f"the clustering to profile: {', '.join(METHODS)}"),
+    "max_forest_rows": (["--max-forest-rows"], "most rows of a segment that a forest learns from"),
 }
 
 
@@ -83,13 +89,24 @@ def main(arguments: Sequence[str] | None = None) -> None:
         settings = Settings(**{name: getattr(options, name) for name in SETTING_OPTIONS})
     except ValueError as error:
         parser.error(str(error))
+    if options.command == "run":
+        parameters = inspect.signature(available_jobs()[options.job]).parameters
+        for name, is_given in (("settings", settings != DEFAULTS), ("interval", options.interval)):
+            if is_given and name not in parameters:
+                parser.error(f"{options.job} takes no {name}")
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("tillsight").setLevel(logging.INFO)
     spark = build_session(options.master, dict(options.conf))
 
     if options.command == "study":
         result = full_run.run_study(
-            spark, options.files, options.separator, options.output, settings, options.chart_data
+            spark,
+            options.files,
+            options.separator,
+            options.output,
+            settings,
+            options.chart_data,
+            options.date_format,
         )
     else:
         result = _run_job(spark, options, settings)
@@ -143,5 +160,6 @@ def _parser() -> argparse.ArgumentParser:
     study = commands.add_parser("study", parents=[shared], help="run everything on export files")
     study.add_argument("files", nargs="+", help="delimited files, folders or patterns")
     study.add_argument("--separator", default=SEPARATOR, help="the character between fields")
+    study.add_argument("--date-format", help='a Spark pattern, such as "yyyy-MM-dd HH:mm:ss"')
     study.add_argument("--chart-data", action="store_true", help="save the tables behind charts")
     return parser

@@ -7,6 +7,7 @@ from itertools import product
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillsight.functions.dates import parse_date
 from tillsight.operators import comparison, statistics
 from tillsight.operators.clustering.segmentation import METHOD_NAMES
 from tillsight.operators.comparison import GLOBAL, LONG_NAMES
@@ -45,6 +46,7 @@ def run_study(
     output_dir: str | None = None,
     settings: Settings = DEFAULTS,
     chart_data: bool = False,
+    date_format: str | None = None,
 ) -> DataFrame:
     """Load, clean, cluster, train and compare, saving every table on the way.
 
@@ -61,12 +63,17 @@ def run_study(
         settings: The seed, the forecast days and so on. The number of clusters is chosen at the
             elbow, with ``n_clusters`` as the fallback.
         chart_data: Whether to save the tables behind the usual charts too, named ``chart_*``.
+        date_format: A Spark pattern for the dates, if they are not like ``07.03.2023 09:05``.
 
     Returns:
         Mean F1 and ROC AUC per approach and model type, beside the chosen k and the study's sizes.
     """
+    if settings.method not in MODELLED_METHODS:
+        raise ValueError(f"a study trains no models within the clusters of {settings.method}")
     outputs = Outputs(spark, output_dir)
     lines = accepted_lines(load_export_files(outputs, paths, separator))
+    if date_format:
+        lines = lines.withColumn("invoice_date", parse_date(F.col("invoice_date"), date_format))
     purchases = Purchases(clean_with_report(lines, PURCHASE_COLUMNS), settings.forecast_days)
     study = Study(purchases, METHOD_NAMES, replace(settings, choose_k=True))
 
@@ -115,9 +122,10 @@ def _describe_customers(study: Study, outputs: Outputs) -> None:
 def _describe_clusters(study: Study, outputs: Outputs) -> None:
     outputs.export("clustered_customers", study.segmentation.table())
     silhouettes = outputs.export("cluster_metrics", study.segmentation.silhouettes())
-    report("Mean silhouette per method", silhouettes)
+    report("Estimated silhouette per method", silhouettes)
     report("Cluster sizes", study.segmentation.sizes().orderBy("algorithm", "cluster"))
-    report("K-means cluster profiles", outputs.export("cluster_profiles", study.kmeans_profiles()))
+    profiles = outputs.export("cluster_profiles", study.profiles(study.settings.method))
+    report(f"{METHOD_NAMES[study.settings.method]} cluster profiles", profiles)
 
 
 def _compare_models(study: Study, outputs: Outputs) -> DataFrame:
@@ -132,14 +140,14 @@ def _compare_models(study: Study, outputs: Outputs) -> DataFrame:
     )
     results = checkpointed(experiment.results())
 
-    chosen = results.where(F.col("scheme") == MODELLED_METHODS["kmeans"])
+    chosen = results.where(F.col("scheme") == MODELLED_METHODS[study.settings.method])
     chosen = chosen.where(F.col("model_type") == BEST_MODEL_TYPE)
     concurrently(
         outputs.spark,
         lambda: save_global_results(outputs, results.where(is_global & ~balanced), balanced=False),
         lambda: save_global_results(outputs, results.where(is_global & balanced), balanced=True),
         lambda: save_segment_results(outputs, results.where(~is_global), balanced=True),
-        lambda: report("Confusion matrix of k-means with deep boosting", pooled_confusion(chosen)),
+        lambda: report("Confusion matrix of deep boosting in clusters", pooled_confusion(chosen)),
         lambda: report("Mean F1 by approach and model type", comparison.f1_table(results)),
         lambda: report("Best set-ups and their gain in F1", comparison.f1_gains(results)),
     )

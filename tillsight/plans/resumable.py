@@ -2,7 +2,7 @@
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import cache, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillsight.operators import rfmt
 from tillsight.operators.clustering.segmentation import Segmentation
 from tillsight.plans.lines import capped_lines
-from tillsight.plans.study import with_cluster_labels
+from tillsight.plans.study import past_features, with_cluster_labels
 from tillsight.reporting import log
 from tillsight.runtime import checkpointed, small_frame
 from tillsight.settings import DEFAULTS, Settings
@@ -42,19 +42,21 @@ def run_stages(
     def features() -> DataFrame:
         return rfmt.customer_features(checkpointed(rfmt.customer_totals(saved["capped_lines"])))
 
-    def clustered_customers() -> DataFrame:
-        return Segmentation.fit(saved["rfmt_features"], rfmt.FEATURES, settings=settings).table()
-
-    def train_data() -> DataFrame:
+    @cache
+    def examples() -> DataFrame:
         cutoff = rfmt.forecast_cutoff(saved["capped_lines"], settings.forecast_days)
         totals = checkpointed(rfmt.customer_totals(saved["capped_lines"], cutoff))
-        return with_cluster_labels(rfmt.repurchase_examples(totals), saved["clustered_customers"])
+        return rfmt.repurchase_examples(totals)
+
+    def clustered_customers() -> DataFrame:
+        customers = past_features(examples()) if settings.leak_free else saved["rfmt_features"]
+        return Segmentation.fit(customers, rfmt.FEATURES, settings=settings).table()
 
     stages = {
         "capped_lines": lambda: capped_lines(spark, data_dir),
         "rfmt_features": features,
         "clustered_customers": clustered_customers,
-        "train_data_export": train_data,
+        "train_data_export": lambda: with_cluster_labels(examples(), saved["clustered_customers"]),
     }
     for name, compute in stages.items():
         reused = outputs.has(name)

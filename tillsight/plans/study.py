@@ -1,6 +1,6 @@
 """The cluster-then-predict study: its customers, its experiments and its result tables."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tillsight.functions.numeric import stable_sum
 from tillsight.functions.ranking import rank_descending
 from tillsight.operators import comparison, metrics, profiles
-from tillsight.operators.clustering.segmentation import Segmentation, stack_labels
+from tillsight.operators.clustering.segmentation import METHOD_NAMES, Segmentation, stack_labels
 from tillsight.operators.models.experiments import Experiment
 from tillsight.operators.rfmt import FEATURES
 from tillsight.operators.segments import SEGMENT
@@ -36,11 +36,7 @@ class Study:
     def __init__(self, purchases: Purchases, methods: Iterable[str], settings: Settings) -> None:
         self.purchases = purchases
         self.settings = settings
-        if settings.leak_free:
-            customers = purchases.examples.withColumnRenamed("monetary_past", "monetary")
-            customers = customers.drop("will_return")
-        else:
-            customers = purchases.features
+        customers = past_features(purchases.examples) if settings.leak_free else purchases.features
         self.segmentation = Segmentation.fit(customers, FEATURES, list(methods), settings)
 
     @classmethod
@@ -54,38 +50,56 @@ class Study:
         """The labelled examples, with their labels under the modelled clusterings."""
         return with_cluster_labels(self.purchases.examples, self.segmentation.customers)
 
-    def segment_examples(self) -> DataFrame:
+    def segment_examples(self, names: Mapping[str, str] = MODELLED_METHODS) -> DataFrame:
         """Each labelled example once per clustering, with its ``scheme`` and ``segment_id``."""
-        return stack_labels(self.train_data(), MODELLED_METHODS)
+        labelled = with_cluster_labels(self.purchases.examples, self.segmentation.customers, names)
+        return stack_labels(labelled, names)
 
     def segment_experiment(self, balanced: bool) -> Experiment:
-        """Every cluster of every clustering, split and perhaps rebalanced on its own."""
-        examples = self.segment_examples()
+        """Every cluster of every fitted clustering, split and perhaps rebalanced on its own."""
+        examples = self.segment_examples(METHOD_NAMES | MODELLED_METHODS)
         return Experiment.prepare(examples, PAST_MODEL_FEATURES, SEGMENT, balanced, self.settings)
 
-    def kmeans_profiles(self) -> DataFrame:
-        """Each k-means cluster's mean behaviour, size, return rate and share of revenue."""
+    def profiles(self, method: str, names: DataFrame | None = None) -> DataFrame:
+        """The mean behaviour, size, return rate and share of revenue of a method's clusters.
+
+        ``names`` may give each ``cluster`` a ``name`` and a ``display_order``, along which the
+        running share is then taken.
+        """
         features, examples = self.purchases.features, self.purchases.examples
         customers = self.segmentation.customers
         members = (
-            stack_labels(customers, {"kmeans": MODELLED_METHODS["kmeans"]})
+            stack_labels(customers, {method: METHOD_NAMES[method]})
             .join(features.selectExpr("customer_id", "monetary AS spend"), "customer_id")
             .join(examples.select("customer_id", "will_return"), "customer_id", "left")
         )
         observed = F.count("will_return").alias("n_observed")
         revenue = stable_sum(F.col("spend")).alias("revenue")
         clusters = profiles.centroids(members, FEATURES, customers.count(), observed, revenue)
-        return profiles.with_revenue_shares(clusters).selectExpr(
+        order, captions = [], []
+        if names is not None:
+            names = names.selectExpr("cluster AS segment_id", "name", "display_order")
+            clusters = clusters.join(names, "segment_id", "left")
+            order, captions = [F.asc_nulls_last("display_order")], ["name", "order_no"]
+        return profiles.with_revenue_shares(clusters, *order).selectExpr(
             "segment_id AS cluster",
+            *captions,
             *FEATURES,
             *("n", "pct_total", "n_observed", "return_rate"),
             *("revenue", "revenue_pct", "cumulative_pct"),
         )
 
 
-def with_cluster_labels(examples: DataFrame, clustered: DataFrame) -> DataFrame:
-    """Add to the examples whichever labels of the modelled clusterings ``clustered`` has."""
-    labels = [f"{method}_cluster" for method in MODELLED_METHODS]
+def past_features(examples: DataFrame) -> DataFrame:
+    """The features of the observation period, to cluster on without a hint of the label."""
+    return examples.withColumnRenamed("monetary_past", "monetary").drop("will_return")
+
+
+def with_cluster_labels(
+    examples: DataFrame, clustered: DataFrame, methods: Iterable[str] = tuple(MODELLED_METHODS)
+) -> DataFrame:
+    """Add to the examples whichever labels of these clusterings ``clustered`` has."""
+    labels = [f"{method}_cluster" for method in methods]
     present = [name for name in labels if name in clustered.columns]
     return examples.join(clustered.select("customer_id", *present), "customer_id")
 

@@ -26,7 +26,7 @@ def clustered_customers(
     saved, _ = concurrently(
         spark,
         lambda: Outputs(spark, output_dir).export("clustered_customers", segmentation.table()),
-        lambda: report("Mean silhouette per method", segmentation.silhouettes()),
+        lambda: report("Estimated silhouette per method", segmentation.silhouettes()),
     )
     return saved
 
@@ -37,7 +37,7 @@ def cluster_metrics(
     """Compare the four clustering methods by their mean silhouette, and save the comparison.
 
     One row per method that found at least two clusters, ranked from the best separated. The
-    silhouette is estimated from all customers, to about 0.003.
+    silhouette is estimated from all customers, and proven to be right to 0.01.
     """
     silhouettes = _segmentation(spark, data_dir, settings).silhouettes()
     return Outputs(spark, output_dir).export("cluster_metrics", silhouettes)
@@ -62,13 +62,13 @@ def cluster_scatter(spark: SparkSession, data_dir: str, settings: Settings = DEF
 def cluster_profile_report(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Profile the k-means clusters: mean behaviour, size, return rate and share of revenue.
+    """Profile the fitted clusters: mean behaviour, size, return rate and share of revenue.
 
-    One row per cluster: what a marketing team needs to name the clusters and choose among them. The
-    return rate is a percentage of ``n_observed``, the members who bought before the forecast
-    window.
+    One row per cluster of the settings' method, by default k-means: what a marketing team needs to
+    name the clusters and choose among them. The return rate is a percentage of ``n_observed``, the
+    members who bought before the forecast window.
     """
-    return Study.read(spark, data_dir, ["kmeans"], settings).kmeans_profiles()
+    return Study.read(spark, data_dir, [settings.method], settings).profiles(settings.method)
 
 
 def train_data_export(

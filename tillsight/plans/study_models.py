@@ -86,12 +86,13 @@ def cluster_based_models_balanced(
 def best_model_confusion(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Give the pooled confusion matrix of rebalanced deep boosting inside the k-means clusters.
+    """Give the pooled confusion matrix of rebalanced deep boosting inside the fitted clusters.
 
     Four rows, one per actual and predicted class. Here every test customer weighs the same, whereas
-    in a mean over clusters every cluster does.
+    in a mean over clusters every cluster does. The settings name the method, by default k-means.
     """
-    experiment = Study.read(spark, data_dir, ["kmeans"], settings).segment_experiment(balanced=True)
+    study = Study.read(spark, data_dir, [settings.method], settings)
+    experiment = study.segment_experiment(balanced=True)
     return pooled_confusion(metrics.confusion_counts(experiment.predictions([BEST_MODEL_TYPE]), []))
 
 
@@ -103,7 +104,7 @@ def leak_free_cluster_scores(
     Clusters that are fitted on the whole history know who bought in the forecast window, which
     flatters the per-cluster models. These scores show what to expect of the approach on new data.
     """
-    study = Study.read(spark, data_dir, ["kmeans"], replace(settings, leak_free=True))
+    study = Study.read(spark, data_dir, [settings.method], replace(settings, leak_free=True))
     scores = study.segment_experiment(balanced=True).scores(BEST_MODEL_TYPE)
     return scores.selectExpr(
         "customer_id", "will_return", "segment_id AS cluster", "is_test", "score"
