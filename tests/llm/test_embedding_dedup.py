@@ -9,6 +9,7 @@ import pytest
 from tests.llm.corpus import bag, with_clashing_columns
 from tests.llm.test_components import smallest_reachable
 from tillsight.llm import jobs
+from tillsight.llm.cells import divided_into_cells
 from tillsight.llm.embedding_dedup import group_embeddings
 
 SCHEMA = "vec_id long, embedding array<double>, label int"
@@ -30,7 +31,19 @@ def test_pairs_near_the_threshold_and_a_hot_group_are_found(spark, width):
     vectors = np.vstack([spread, partners, hot, hot[:300]])
     labels = np.append(np.arange(1800) % 2, np.zeros(900, int))
     frame = spark.createDataFrame(zip(range(2700), vectors.tolist(), labels.tolist()), SCHEMA)
-    assert bag(group_embeddings(frame, block_rows=100)) == brute_force(vectors, labels)
+    found = group_embeddings(frame, cell_rows=30, block_rows=100)
+    assert bag(found) == brute_force(vectors, labels)
+
+
+def test_crowded_cells_are_divided_until_they_are_small(spark):
+    vectors = np.random.default_rng(0).normal(size=(5000, 64)).tolist()
+    frame = spark.createDataFrame(enumerate(vectors), "node long, vector array<double>")
+    visits = divided_into_cells(frame.selectExpr("*", "0L AS group"), 0.98, 40, 1000).toPandas()
+    residents = visits[visits.resident]
+    assert sorted(residents.node) == list(range(5000))
+    sizes = residents.group.value_counts()
+    assert sizes.max() <= 40
+    assert (sizes * visits.group.value_counts()).sum() < 0.03 * 5000**2
 
 
 def test_odd_vectors_have_defined_results(spark):

@@ -1,81 +1,127 @@
-"""Spherical k-means cells over embedding vectors."""
+"""Dividing embedding vectors into cells by spherical k-means, level by level.
+
+Every vector is a *resident* of one cell, and near a border it also visits the cells beyond. A
+crowded cell is divided again by a k-means of its own, so cells stay small however many vectors
+there are.
+"""
 
 import math
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tillsight.llm.arrays import listed, owners_of, ranges
+from tillsight.llm.arrays import mixed
+from tillsight.llm.joins import broadcast_if_small
+from tillsight.runtime import stored
 
+MAX_BRANCHES = 256
 ITERATIONS = 10
-PRODUCTS_PER_STEP = 2**21
-# Two linked vectors miss each other only if their difference lies twice this many standard
+# Fewer vectors than this are not worth a k-means.
+MIN_DIVIDED_ROWS = 16
+ROWS_PER_BLOCK = 4096
+# Two linked vectors miss each other only if their difference lies about twice this many standard
 # deviations along the direction that parts their cells.
 PROBE_DEVIATIONS = 2.5
 
 
-def unit_rows(matrix: np.ndarray) -> np.ndarray:
+def divided_into_cells(
+    vectors: DataFrame, min_cosine: float, cell_rows: int, sample_rows: int
+) -> DataFrame:
+    """Replace the ``group`` of each ``node`` and ``vector`` by its cells, and add ``resident``.
+
+    Each k-means is fitted on at most ``sample_rows`` vectors and assigns all. A cell with more than
+    ``cell_rows`` residents is divided again, unless it kept most of its parent's: those are near
+    copies, which no border can part.
+    """
+    visits = vectors.withColumns({"resident": F.lit(True), "parent_size": F.lit(2**62)})
+    size, limit = F.col("size"), MIN_DIVIDED_ROWS
+    while True:
+        sizes = visits.groupBy("group", "parent_size").agg(
+            F.count_if("resident").alias("size"),
+            F.ceil(F.count("*") / ROWS_PER_BLOCK).alias("blocks"),
+        )
+        crowded = sizes.where((size > limit) & (2 * size <= F.col("parent_size")))
+        crowded = stored(crowded.drop("parent_size"), "crowded-cells")
+        if crowded.isEmpty():
+            return visits.drop("parent_size")
+        marked = visits.join(broadcast_if_small(crowded), "group", "left")
+        divided = _divided(marked.where(size.isNotNull()), min_cosine, sample_rows)
+        settled = marked.where(size.isNull()).select(visits.columns)
+        visits, limit = stored(settled.union(divided.select(visits.columns)), "cells"), cell_rows
+
+
+def directions(vectors: pa.ListArray) -> np.ndarray:
+    """Vectors of one length as the unit rows of a matrix."""
+    return _unit_rows(vectors.flatten().to_numpy().reshape(len(vectors), -1).astype(np.float64))
+
+
+def spherical_kmeans(sample: np.ndarray, count: int, min_cosine: float) -> np.ndarray:
+    """Unit centres by Lloyd's iterations, from the first rows of a shuffled sample."""
+    centres = _distinct(sample[:count], min_cosine)
+    for _ in range(ITERATIONS):
+        is_member = (sample @ centres.T).argmax(axis=1) == np.arange(len(centres))[:, None]
+        sums = is_member.astype(np.float64) @ sample
+        centres = np.where(sums.any(axis=1, keepdims=True), _unit_rows(sums), centres)
+    return _distinct(centres, min_cosine)
+
+
+def _divided(rows: DataFrame, min_cosine: float, sample_rows: int) -> DataFrame:
+    """Fit each cell's centres in a task, and send a copy of them to every block of its rows."""
+
+    def fit(drawn: pa.Table) -> pa.Table:
+        sample = directions(drawn.sort_by("draw")["vector"][:sample_rows].combine_chunks())
+        count = min(math.isqrt(drawn["size"][0].as_py()), MAX_BRANCHES)
+        centres = spherical_kmeans(sample, count, min_cosine)
+        model = drawn.select(["group", "blocks"])[:1].append_column("centres", [[centres.ravel()]])
+        return model.append_column("margin", [[_margin(sample, min_cosine)]])
+
+    def assign(block: pa.Table, model: pa.Table) -> pa.Table:
+        points = directions(block["vector"].combine_chunks())
+        centres = model["centres"][0].values.to_numpy().reshape(-1, points.shape[1])
+        cosines = points @ centres.T
+        nearest = cosines.argmax(axis=1)
+        apart = np.sqrt(np.maximum(2 - 2 * centres @ centres.T, 0))[nearest]
+        gaps = cosines.max(axis=1, keepdims=True) - cosines
+        row, cell = np.nonzero(gaps <= model["margin"][0].as_py() * apart + 1e-12)
+        group = mixed(block["group"].to_numpy()[row] + cell).view(np.int64)
+        resident = block["resident"].to_numpy()[row] & (cell == nearest[row])
+        visits = block.drop_columns(["group", "resident"]).take(row)
+        return visits.append_column("group", [group]).append_column("resident", [resident])
+
+    draw = F.pmod(F.xxhash64("group", "vector"), F.lit(2**52)) / 2**52
+    models = (
+        rows.where(F.col("resident") & (draw * F.col("size") < 1.2 * sample_rows + 100))
+        .withColumn("draw", draw)
+        .groupBy("group")
+        .applyInArrow(fit, "group long, blocks long, centres array<double>, margin double")
+    )
+    copies = stored(models, "centres").selectExpr("*", "explode(sequence(0L, blocks - 1)) AS block")
+    blocks = rows.withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
+    both = blocks.groupBy("group", "block").cogroup(copies.groupBy("group", "block"))
+    return both.applyInArrow(assign, blocks.schema).withColumn("parent_size", F.col("size"))
+
+
+def _margin(sample: np.ndarray, min_cosine: float) -> float:
+    """How near to a border a vector must lie to visit the cell beyond.
+
+    Half the distance of two linked vectors is always enough. The more dimensions the vectors spread
+    over, the less of that distance lies across any one border.
+    """
+    spread = _distinct(sample[:MAX_BRANCHES], min_cosine)
+    variances = np.linalg.svdvals(spread - spread.mean(axis=0)) ** 2 + 1e-12
+    dimensions = variances.sum() ** 2 / (variances**2).sum()
+    return math.sqrt(2 - 2 * min_cosine) * min(0.5, PROBE_DEVIATIONS / math.sqrt(dimensions))
+
+
+def _distinct(points: np.ndarray, min_cosine: float) -> np.ndarray:
+    """Without the points that nearly repeat an earlier one."""
+    return points[~np.tril(points @ points.T >= min_cosine, -1).any(axis=1)]
+
+
+def _unit_rows(matrix: np.ndarray) -> np.ndarray:
     """Rows of length 1, without overflow or underflow; zero rows stay zero."""
-    largest = np.abs(matrix).max(axis=1, keepdims=True, initial=0)
+    largest = np.abs(matrix).max(axis=1, keepdims=True)
     scaled = matrix / np.where(largest > 0, largest, 1)
     return scaled / np.maximum(np.linalg.norm(scaled, axis=1, keepdims=True), 1)
-
-
-def directions(vectors: pa.ListArray, width: int) -> np.ndarray:
-    """Unit vectors of one width. Shorter ones are filled with zeros, longer ones wrap around."""
-    lengths, values = vectors.value_lengths().to_numpy(), vectors.flatten().to_numpy()
-    if (lengths != width).any():
-        places = owners_of(lengths) * width + ranges(np.zeros_like(lengths), lengths) % width
-        values = np.bincount(places, values / lengths.max(), len(vectors) * width)
-    return unit_rows(values.reshape(-1, width).astype(np.float64))
-
-
-@dataclass(frozen=True)
-class Cells:
-    """Unit ``centres``, and how near to the border of a cell a vector must lie to visit it."""
-
-    centres: np.ndarray
-    margin: float
-
-    @classmethod
-    def fit(cls, sample: np.ndarray, count: int, min_cosine: float) -> "Cells":
-        """Run Lloyd's iterations on the sphere, from the first rows of a shuffled sample."""
-        centres = _distinct(sample[:count], min_cosine)
-        for _ in range(ITERATIONS):
-            parts = np.array_split(sample, _steps(len(sample), len(centres)))
-            sums = np.zeros_like(centres)
-            np.add.at(sums, np.concatenate([(x @ centres.T).argmax(axis=1) for x in parts]), sample)
-            centres = np.where(sums.any(axis=1, keepdims=True), unit_rows(sums), centres)
-        centres = _distinct(centres, min_cosine)
-
-        # Differences spread over about as many dimensions as the centres do.
-        variances = np.linalg.svd(centres - centres.mean(axis=0), compute_uv=False) ** 2 + 1e-12
-        dimensions = variances.sum() ** 2 / (variances**2).sum()
-        chord = math.sqrt(2 - 2 * min_cosine)
-        return cls(centres, chord * min(0.5, PROBE_DEVIATIONS / math.sqrt(dimensions)))
-
-    def assign(self, vectors: pa.ListArray) -> pa.ListArray:
-        """For each vector its home cell, followed by the cells that it visits."""
-        found = []
-        points = directions(vectors, self.centres.shape[1])
-        for part in np.array_split(points, _steps(len(points), len(self.centres))):
-            cosines = part @ self.centres.T
-            home = cosines.argmax(axis=1)
-            apart = np.sqrt(np.maximum(2 - 2 * self.centres[home] @ self.centres.T, 0))
-            gaps = cosines.max(axis=1, keepdims=True) - cosines
-            rows, cells = np.nonzero(gaps <= self.margin * apart + 1e-12)
-            order = np.lexsort((cells != home[rows], rows))
-            found.append(listed(cells[order].astype(np.int32), np.bincount(rows)))
-        return pa.concat_arrays(found)
-
-
-def _steps(rows: int, columns: int) -> int:
-    return math.ceil(rows * columns / PRODUCTS_PER_STEP)
-
-
-def _distinct(centres: np.ndarray, min_cosine: float) -> np.ndarray:
-    """Without centres that nearly repeat an earlier one: cells cannot part a group of copies."""
-    parts = np.array_split(centres, _steps(len(centres), len(centres)))
-    first = np.concatenate([(x @ centres.T >= min_cosine - 1e-9).argmax(axis=1) for x in parts])
-    return centres[first == np.arange(len(centres))]

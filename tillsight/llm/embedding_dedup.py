@@ -1,8 +1,7 @@
 """Finding near copies among embedding vectors.
 
-Spherical k-means gives every vector a home cell, and one near a border also visits the cells beyond
-it. Within a cell, cosines are matrix products of blocks. A tile reports only a count and one link
-per vector, so that a large group of copies never turns into pairs.
+Vectors are compared within the cells of a spherical k-means, as matrix products of blocks. A tile
+reports only a count and one link per vector, so a large group of copies never turns into pairs.
 """
 
 import math
@@ -10,18 +9,16 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillsight.llm.arrays import offsets_of, owners_of, positions_in, run_heads, run_lengths
-from tillsight.llm.batches import computed, whole_groups
-from tillsight.llm.cells import Cells, directions
+from tillsight.llm.batches import whole_groups
+from tillsight.llm.cells import directions, divided_into_cells
 from tillsight.llm.components import connected_components, local_roots
-from tillsight.llm.sampling import hash_sample
 from tillsight.llm.tiles import dealt_into_tiles
 from tillsight.runtime import stored
 
-MIN_SAMPLE_PER_CELL = 8
 FINGERPRINT = ["print_a", "print_b"]
 
 
@@ -29,15 +26,16 @@ def group_embeddings(
     embeddings: DataFrame,
     min_cosine: float = 0.98,
     within: str | None = "label",
-    max_sample_values: int = 2**22,
+    cell_rows: int = 2048,
+    sample_rows: int = 8192,
     block_rows: int = 1024,
 ) -> DataFrame:
     """Group rows of ``vec_id`` and ``embedding`` that are linked by ``min_cosine`` or more.
 
     Returns per row ``vec_id``, ``n_links`` (other rows linked directly), ``component_id`` (the
     smallest id reachable) and ``kept``, true for that representative. Cosines are exact in double
-    precision, and only vectors of one length and one value of ``within`` are compared. The cells
-    are fitted on a sample of at most ``max_sample_values`` numbers; every row is assigned.
+    precision, and only vectors of one length and one value of ``within`` are compared. Cells are
+    divided down to ``cell_rows``, each by centres fitted on at most ``sample_rows`` of its vectors.
 
     A vector that is null, empty or zero, that has a null or non-finite component, or whose
     ``within`` is null links with nothing. Repeated rows link with each other and share their
@@ -54,8 +52,9 @@ def group_embeddings(
         F.first("vector").alias("vector"),
     )
     distinct = stored(distinct.withColumn("node", F.monotonically_increasing_id()), "vectors")
-    cells = _fit_cells(distinct, min_cosine, max_sample_values)
-    found = _compare_in_cells(distinct, cells, min_cosine, block_rows)
+    nodes = distinct.selectExpr("node", "scope AS group", "copies", "vector")
+    visits = divided_into_cells(nodes, min_cosine, cell_rows, sample_rows)
+    found = _compare_in_cells(visits, min_cosine, block_rows)
 
     components = connected_components(found.selectExpr("node AS a", "root AS b"))
     classes = (
@@ -87,33 +86,11 @@ def _fingerprinted(embeddings: DataFrame, within: str | None) -> DataFrame:
     )
 
 
-def _fit_cells(vectors: DataFrame, min_cosine: float, max_sample_values: int) -> Cells:
-    """As many cells as the root of the count, which balances assigning against comparing."""
-    usual = vectors.groupBy(F.size("vector").alias("width")).count()
-    usual = usual.orderBy(F.desc("count"), "width").first()
-    if usual is None:
-        return Cells(np.ones((1, 1)), 0.0)
-    width, count = usual
-    candidates = vectors.where(F.size("vector") == width)
-    sample = hash_sample(candidates, max(max_sample_values // width, 1), *FINGERPRINT)
-    sample = directions(sample.select("vector").toArrow()["vector"].combine_chunks(), width)
-    n_cells = max(1, min(math.isqrt(count), len(sample) // MIN_SAMPLE_PER_CELL))
-    return Cells.fit(sample, n_cells, min_cosine)
-
-
-def _compare_in_cells(
-    vectors: DataFrame, cells: Cells, min_cosine: float, block_rows: int
-) -> DataFrame:
+def _compare_in_cells(visits: DataFrame, min_cosine: float, block_rows: int) -> DataFrame:
     """Per tile and linked ``node``, its ``links`` there and a ``root`` that it reaches."""
-    centres, margin = vectors.sparkSession.sparkContext.broadcast(cells.centres), cells.margin
-    assigned = computed(F.col("vector"), lambda: Cells(centres.value, margin).assign, "array<int>")
-    placed = vectors.select("node", "scope", "copies", "vector", assigned.alias("cells"))
-    visits = (
-        stored(placed, "cells")
-        .select("*", F.posexplode("cells").alias("rank", "cell"))
-        .withColumns({"group": F.xxhash64("scope", "cell"), "resident": F.col("rank") == 0})
-        .drop("scope", "rank", "cell")
-    )
+    of_node = Window.partitionBy("node")
+    home = F.max(F.when(F.col("resident"), F.col("group"))).over(of_node)
+    visits = visits.withColumns({"home": home, "cells": F.collect_list("group").over(of_node)})
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in whole_groups(batches, "tile"):
@@ -126,14 +103,15 @@ def _compare_in_cells(
 
 
 def _compare_tile(tile: pa.RecordBatch, min_cosine: float) -> pa.RecordBatch:
-    points = directions(tile["vector"], len(tile["vector"][0]))
+    points = directions(tile["vector"])
     left, right = np.flatnonzero(tile["left"]), np.flatnonzero(tile["right"])
     a, b = np.nonzero((points[left] @ points[right].T >= min_cosine) & (left[:, None] < right))
     a, b = left[a], right[b]
 
     # Two vectors that visit each other's home meet twice; the lower cell counts them.
-    cells, lengths = tile["cells"].flatten().to_numpy(), tile["cells"].value_lengths().to_numpy()
-    homes, visits = cells[offsets_of(lengths)[:-1]], np.sort(owners_of(lengths) << 32 | cells)
+    known, cells = np.unique(tile["cells"].flatten(), return_inverse=True)
+    homes = known.searchsorted(tile["home"])
+    visits = np.sort(owners_of(tile["cells"].value_lengths().to_numpy()) << 32 | cells)
     counted_here = (homes[a] <= homes[b]) | (positions_in(visits, a << 32 | homes[b]) < 0)
     a, b = a[counted_here], b[counted_here]
 
