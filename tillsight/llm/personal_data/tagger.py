@@ -87,7 +87,7 @@ def tagged_spans(network: Network, texts: list[str]) -> list[list[Span]]:
     spans = [[] for _ in texts]
     for at, kind, length in zip(found[heads], kinds[heads], run_lengths(heads)):
         row = np.searchsorted(places - GAP_BETWEEN_EXAMPLES, at, side="right") - 1
-        start, end = np.clip([at - places[row], at - places[row] + length], 0, lengths[row]).tolist()
+        start, end = np.clip([at, at + length] - places[row], 0, lengths[row]).tolist()
         if start < end:
             spans[row].append((KINDS[kind], start, end))
     return spans
