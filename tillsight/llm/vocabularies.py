@@ -7,6 +7,7 @@ from itertools import batched, chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 import tokenizers
 from pyspark import Broadcast
@@ -24,7 +25,9 @@ from tillsight.llm.batches import SLAB_BYTES, portions
 from tillsight.llm.words import Words
 
 MAX_FILE_BYTES = 64 * 2**20
-WORDS_PER_CALL = 200
+WORDS_PER_CALL = 500
+# Latin letters, perhaps followed by a full stop or a comma.
+PLAIN_WORD = "^[A-Za-zÀ-ÖØ-öø-ÿ]+[.,]?$"
 WORD_MARK = "▁"
 
 
@@ -114,6 +117,9 @@ class JsonTokenizer:
         self.size = self._library.get_vocab_size()
         probe = " One  two,\tthree's\r\n4\v(five)\f六 "
         self._drops_blanks = self._ids(probe) == [*chain(*map(self._ids, probe.split()))]
+        added = self._library.get_added_tokens_decoder().values()
+        self._folds_words = self._ids("Ones. TWOé, Ünd.") == self._ids("ones . twoé , Ünd .")
+        self._folds_words &= all(token.content[0] in "<[" for token in added)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text. If white space is dropped, each distinct word is encoded once."""
@@ -139,6 +145,16 @@ class JsonTokenizer:
         return self._library.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        """If neither case nor a final stop changes a word's ids, its forms are encoded as one."""
+        if not self._folds_words:
+            return self._encode_apart(words)
+        folded = pc.ascii_lower(words)
+        for stop in ".,":
+            folded = pc.replace_substring(folded, stop, f" {stop}")
+        folded = pc.if_else(pc.match_substring_regex(words, PLAIN_WORD), folded, words)
+        return encode_by_word([Words.of(folded)], self._encode_apart)
+
+    def _encode_apart(self, words: pa.Array) -> pa.ListArray:
         """Many words share a call, each followed by a fence, unless one holds the fence itself."""
         fence = self._ids("~")
         groups = [_as_lists([])]
