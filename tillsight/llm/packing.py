@@ -30,7 +30,7 @@ from tillsight.runtime import stored
 # Large slabs let the tokenizer meet each distinct word less often.
 ENCODING_SLAB_BYTES = 32 * 2**20
 PLACING_SLAB_BYTES = 2**19
-TOKENS_PER_BUCKET = 2**20
+TOKENS_PER_BUCKET = 2**17
 MAX_BUCKET_BITS = 20
 MAX_OWN_QUEUES = 128
 PIECE_FIELDS = "start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
