@@ -28,8 +28,8 @@ STEPS_PER_CYCLE = 6
 MAX_CYCLES = 30
 # The filter damps at least the eigenvalues from this one up.
 LEAST_DAMPED = 0.05
-# The eigenvalues add up to the relaxed normalised cut. Cycles end when one lowers it by less.
-CUT_TOLERANCE = 0.005
+# The eigenvalues add up to the relaxed normalised cut. Cycles go on while they lower it this much.
+LEAST_GAIN = 0.25
 # Surplus copies of one point are held in so many nodes.
 NODES_PER_CROWD = 128
 
@@ -61,7 +61,7 @@ def spectral_embedding(
     vectors, before = rough_eigenvectors(edges, k + SPARE_VECTORS, seed), np.inf
     for _ in range(MAX_CYCLES):
         ritz, values, residuals = _ritz_vectors(walks, checkpointed(vectors))
-        if residuals[:k].max() < 1e-6 or before - values[:k].sum() < CUT_TOLERANCE:
+        if residuals[:k].max() < 1e-6 or values[:k].sum() > (1 - LEAST_GAIN) * before:
             break
         vectors = _filtered(walks, ritz, lowest=np.clip(values[-1], LEAST_DAMPED, 1))
         before = values[:k].sum()
