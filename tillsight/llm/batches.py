@@ -5,12 +5,15 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsight.llm.arrays import run_heads
 
 SLAB_BYTES = 2 * 2**20
+# A batch ends with the row that crosses this size, and then still fits into two slabs.
+BATCH_BYTES = 4_000_000
+BATCH_OPTION = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Kernel = Callable[[pa.Array], pa.Array]
 
@@ -31,6 +34,15 @@ def portions(sizes: np.ndarray, limit: int) -> Iterator[slice]:
         start = stop
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Have Spark send Python small batches, unless the session has made its own choice.
+
+    By default a batch of documents may take 64 MB, which the JVM and Python each hold twice.
+    """
+    if spark.conf.get(BATCH_OPTION, None) is None:
+        spark.conf.set(BATCH_OPTION, BATCH_BYTES)
+
+
 def slabs(
     batches: Iterable[pa.RecordBatch], column: str = "text", limit: int = SLAB_BYTES
 ) -> Iterator[pa.RecordBatch]:
@@ -64,7 +76,11 @@ def computed(
         for array in arrays:
             for rows in portions(_sizes(array), limit):
                 yield kernel(array[rows])
+        # Workers outlive their tasks, and Arrow would keep its peak for good.
+        del kernel
+        pa.default_memory_pool().release_unused()
 
+    limit_batches(SparkSession.active())
     # Otherwise a filter on the result is pushed below the projection, and the kernel runs twice.
     return apply_kernel.asNondeterministic()(column)
 

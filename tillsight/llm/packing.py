@@ -27,8 +27,6 @@ from tillsight.llm.joins import broadcast_if_small
 from tillsight.llm.vocabularies import TokenizerFile
 from tillsight.runtime import stored
 
-# Large slabs let the tokenizer meet each distinct word less often.
-ENCODING_SLAB_BYTES = 32 * 2**20
 PLACING_SLAB_BYTES = 2**19
 TOKENS_PER_BUCKET = 2**17
 MAX_BUCKET_BITS = 20
@@ -138,20 +136,20 @@ def assemble_sequences(pieces: DataFrame, pad_id: int, sequence_length: int = 20
 
 def _encoded(docs: DataFrame, file: TokenizerFile, end_id: int, id_type: np.dtype) -> DataFrame:
     def encoder() -> Kernel:
-        tokenizer = file.open()
+        encode = file.open().encoder()
 
-        def encode(texts: pa.Array) -> pa.Array:
-            ids = tokenizer.encode(texts)
+        def encode_narrowly(texts: pa.Array) -> pa.Array:
+            ids = encode(texts)
             lengths = ids.value_lengths().to_numpy()
             narrow = ids.flatten().to_numpy().astype(id_type)
             return packed(np.insert(narrow, np.cumsum(lengths), end_id), lengths + 1)
 
-        return encode
+        return encode_narrowly
 
     return docs.select(
         F.col("doc_id").cast("long").alias("doc_id"),
         F.col("source").cast("string").alias("source"),
-        computed(whole_text(), encoder, "binary", ENCODING_SLAB_BYTES).alias("ids"),
+        computed(whole_text(), encoder, "binary").alias("ids"),
     ).withColumn("n_tokens", (F.octet_length("ids") / id_type.itemsize).cast("long"))
 
 

@@ -10,7 +10,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import sentencepiece
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,13 +22,13 @@ from tillsight.llm.arrays import (
     run_sums,
     unpacked,
 )
-from tillsight.llm.batches import SLAB_BYTES, computed, portions, whole_text
+from tillsight.llm.batches import BATCH_BYTES, computed, whole_text
 from tillsight.llm.piece_lattice import Lattice
-from tillsight.llm.vocabularies import WORD_MARK, TokenizerFile, encode_by_word, piece_model
+from tillsight.llm.vocabularies import WORD_MARK, TokenizerFile, WordMemory, piece_model
 from tillsight.llm.words import Words
 
-# The more text shares a trie, the more words and prefixes repeat.
-TRIE_SLAB_BYTES = 16 * 2**20
+# The more text shares a trie, the longer the common prefixes.
+TRIE_SLAB_BYTES = 2 * BATCH_BYTES
 MAX_REMEMBERED = 400_000
 # Stands in for the word mark while words are found; it never occurs in UTF-8.
 MARK_BYTE = b"\xff"
@@ -41,8 +40,8 @@ def encode_pieces(docs: DataFrame, model_path: str) -> DataFrame:
     A null or empty text has no ids; texts and words may be of any length. Every row stays, repeated
     ones too, and so does every column but an earlier ``ids``. An empty table gives an empty table.
     """
-    content = _read_model(docs, model_path)
-    ids = computed(whole_text(), lambda: _Encoder(content.value), "array<int>", TRIE_SLAB_BYTES)
+    file = _read_model(docs, model_path)
+    ids = computed(whole_text(), lambda: _Encoder(file.content), "array<int>", TRIE_SLAB_BYTES)
     return docs.withColumn("ids", ids)
 
 
@@ -54,23 +53,23 @@ def decode_pieces(encoded: DataFrame, model_path: str, output: str = "text") ->
     A null or empty list gives the empty text, and a null or unknown id the model's sign for that.
     All rows and other columns stay.
     """
-    content = _read_model(encoded, model_path)
+    file = _read_model(encoded, model_path)
     ids = F.coalesce(F.col("ids").cast("array<int>"), F.array().cast("array<int>"))
-    return encoded.withColumn(output, computed(ids, lambda: _Decoder(content.value), "string"))
+    return encoded.withColumn(output, computed(ids, lambda: _Decoder(file.content), "string"))
 
 
-def _read_model(frame: DataFrame, path: str) -> Broadcast:
+def _read_model(frame: DataFrame, path: str) -> TokenizerFile:
     file = TokenizerFile.read(frame.sparkSession, path)
     if file.is_json:
         raise ValueError(f"{path} is not a SentencePiece model")
-    model = piece_model(file.content.value)
+    model = piece_model(file.content)
     if model.trainer_spec.model_type not in (model.trainer_spec.UNIGRAM, model.trainer_spec.BPE):
         raise ValueError(f"{path} is neither a unigram nor a BPE model")
     for entry in model.pieces:
         spans_words = entry.type == entry.NORMAL and WORD_MARK in entry.piece.lstrip(WORD_MARK)
         if spans_words or entry.type in (entry.USER_DEFINED, entry.UNUSED):
             raise ValueError(f"{path}: pieces such as {entry.piece!r} are not supported")
-    return file.content
+    return file
 
 
 class _Encoder:
@@ -84,12 +83,11 @@ class _Encoder:
             model.trainer_spec.model_type == model.trainer_spec.BPE,
         )
         self._byte_ids = {int(e.piece[1:-1], 16): n for n, e in entries if e.type == e.BYTE}
+        self._memory = WordMemory()
 
     def __call__(self, texts: pa.Array) -> pa.ListArray:
-        sizes = pc.binary_length(texts).to_numpy()
-        parts = [self._marked_words(texts[rows]) for rows in portions(sizes, SLAB_BYTES)]
         self._lattice.forget(MAX_REMEMBERED)
-        return encode_by_word(parts, self._encode_words)
+        return self._memory.spell(self._marked_words(texts), self._encode_words)
 
     def _marked_words(self, texts: pa.Array) -> Words:
         """Normalised texts, cut before every run of word marks."""

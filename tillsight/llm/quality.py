@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.llm.arrays import mixed, offsets_of, owners_of, positions_in, ranges, run_sums
-from tillsight.llm.batches import computed, record, slabs, whole_text, with_fields
+from tillsight.llm.batches import computed, limit_batches, record, slabs, whole_text, with_fields
 from tillsight.llm.words import PUNCTUATION_APART, Words, ngrams
 
 SYMBOLS = "[#*$%&|<>]"
@@ -52,6 +52,7 @@ def fit_log_ratios(
     if not 1 <= bucket_bits <= MAX_BUCKET_BITS:
         raise ValueError(f"bucket_bits must be from 1 to {MAX_BUCKET_BITS}")
     size = 2**bucket_bits
+    limit_batches(raw.sparkSession)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(2 * size, np.int64)

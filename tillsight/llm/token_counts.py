@@ -41,8 +41,8 @@ def count_tokens(
     file = TokenizerFile.read(docs.sparkSession, tokenizer_path)
 
     def counter() -> Kernel:
-        tokenizer = file.open()
-        return lambda texts: tokenizer.encode(texts).value_lengths().cast(pa.int64())
+        encode = file.open().encoder()
+        return lambda texts: encode(texts).value_lengths().cast(pa.int64())
 
     docs = docs.drop("n_tokens")
     is_huge = F.octet_length(whole_text()) > chunk_chars

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.llm.arrays import listed, mixed, owners_of, positions_in, run_heads
-from tillsight.llm.batches import computed, record, slabs, whole_text, with_fields
+from tillsight.llm.batches import computed, limit_batches, record, slabs, whole_text, with_fields
 from tillsight.llm.joins import broadcast_if_small
 from tillsight.llm.ordinal import SparseRows, exceedance, fit_ordinal
 from tillsight.llm.sampling import hash_sample
@@ -53,6 +53,7 @@ def fit_severity(
     """
     if not 0 < max_cues <= MAX_CUES:
         raise ValueError(f"max_cues must be from 1 to {MAX_CUES:,}")
+    limit_batches(docs.sparkSession)
     examples = _examples(docs, labels, max_examples)
     cues = _select_cues(examples, max_cues)
     grades, counts, n_words = _collect_counts(examples, cues)

@@ -3,7 +3,7 @@
 import os
 from collections.abc import Callable
 from dataclasses import dataclass
-from itertools import batched, chain
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -16,20 +16,22 @@ from pyspark.sql import SparkSession
 from tillsight.llm.arrays import (
     listed,
     offsets_of,
+    packed,
     python_values,
     run_heads,
     run_sums,
     unpacked,
 )
-from tillsight.llm.batches import SLAB_BYTES, portions
-from tillsight.llm.words import Words
+from tillsight.llm.words import BETWEEN_BLANKS, Words
 
 MAX_FILE_BYTES = 64 * 2**20
 WORDS_PER_CALL = 500
-# Latin letters, perhaps followed by a full stop or a comma.
-PLAIN_WORD = "^[A-Za-zÀ-ÖØ-öø-ÿ]+[.,]?$"
+MAX_REMEMBERED_BYTES = 16 * 2**20
 WORD_MARK = "▁"
 
+# Gives the list of ids for each string.
+Encoder = Callable[[pa.Array], pa.ListArray]
+
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
     """A file in ``folder``, which defaults to the environment variable ``TOKENIZER_DIR``."""
@@ -47,7 +49,7 @@ def piece_model(content: bytes):
 class TokenizerFile:
     """A ``.model`` file for sentencepiece or a ``.json`` file for tokenizers."""
 
-    content: Broadcast
+    shared: Broadcast
     is_json: bool
 
     @classmethod
@@ -58,10 +60,19 @@ class TokenizerFile:
         if os.path.getsize(path) > MAX_FILE_BYTES:
             raise ValueError(f"{path} is larger than {MAX_FILE_BYTES:,} bytes")
         with open(path, "rb") as file:
-            return cls(spark.sparkContext.broadcast(file.read()), path.endswith(".json"))
+            shared = spark.sparkContext.broadcast({"content": file.read()})
+        return cls(shared, path.endswith(".json"))
+
+    @property
+    def content(self) -> bytes:
+        return self.shared.value["content"]
 
     def open(self) -> "JsonTokenizer | PieceTokenizer":
-        return (JsonTokenizer if self.is_json else PieceTokenizer)(self.content.value)
+        """One tokenizer serves all tasks of a process, as a dropped one leaves its cache behind."""
+        held = self.shared.value
+        if "tokenizer" not in held:
+            held["tokenizer"] = (JsonTokenizer if self.is_json else PieceTokenizer)(self.content)
+        return held["tokenizer"]
 
 
 @dataclass(frozen=True)
@@ -87,8 +98,8 @@ class PieceTokenizer:
         self._merges_pairs = settings.model_type == settings.BPE
         self.size = self._library.vocab_size()
 
-    def encode(self, texts: pa.Array) -> pa.ListArray:
-        return _as_lists([self._library.encode(text) for text in python_values(texts)])
+    def encoder(self) -> Encoder:
+        return lambda texts: _as_lists([*map(self._library.encode, python_values(texts))])
 
     def locate(self, text: str) -> Located:
         """Encode one text with offsets.
@@ -121,13 +132,17 @@ class JsonTokenizer:
         self._folds_words = self._ids("Ones. TWOé, Ünd.") == self._ids("ones . twoé , Ünd .")
         self._folds_words &= all(token.content[0] in "<[" for token in added)
 
-    def encode(self, texts: pa.Array) -> pa.ListArray:
-        """The ids of each text. If white space is dropped, each distinct word is encoded once."""
+    def encoder(self) -> Encoder:
+        """If white space is dropped, the encoder passes each word to the library only once."""
         if not self._drops_blanks:
-            return _as_lists([self._ids(text) for text in python_values(texts)])
-        sizes = unpacked(texts, np.uint8)[1]
-        parts = [Words.of(texts[rows]) for rows in portions(sizes, SLAB_BYTES)]
-        return encode_by_word(parts, self._encode_words)
+            return lambda texts: _as_lists([*map(self._ids, python_values(texts))])
+        memory = WordMemory()
+
+        def encode(texts: pa.Array) -> pa.ListArray:
+            words = Words.of(_folded(texts) if self._folds_words else texts)
+            return memory.spell(words, self._encode_words)
+
+        return encode
 
     def locate(self, text: str) -> Located:
         """Encode one text with offsets.
@@ -145,20 +160,11 @@ class JsonTokenizer:
         return self._library.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
-        """If neither case nor a final stop changes a word's ids, its forms are encoded as one."""
-        if not self._folds_words:
-            return self._encode_apart(words)
-        folded = pc.ascii_lower(words)
-        for stop in ".,":
-            folded = pc.replace_substring(folded, stop, f" {stop}")
-        folded = pc.if_else(pc.match_substring_regex(words, PLAIN_WORD), folded, words)
-        return encode_by_word([Words.of(folded)], self._encode_apart)
-
-    def _encode_apart(self, words: pa.Array) -> pa.ListArray:
         """Many words share a call, each followed by a fence, unless one holds the fence itself."""
         fence = self._ids("~")
         groups = [_as_lists([])]
-        for group in batched(python_values(words), WORDS_PER_CALL):
+        for start in range(0, len(words), WORDS_PER_CALL):
+            group = python_values(words[start : start + WORDS_PER_CALL])
             ids = np.array(self._ids(" ~ ".join(group) + " ~"), np.int32)
             fences = np.flatnonzero(ids == fence[0]) if len(fence) == 1 else []
             if len(fences) == len(group):
@@ -168,16 +174,45 @@ class JsonTokenizer:
         return pa.concat_arrays(groups)
 
 
-def encode_by_word(parts: list[Words], encode: Callable[[pa.Array], pa.ListArray]) -> pa.ListArray:
-    """The ids of all texts of these parts, from one call of ``encode`` on their distinct words."""
-    distinct = pa.concat_arrays([part.vocabulary for part in parts]).dictionary_encode()
-    encoded, numbers = encode(distinct.dictionary), distinct.indices.to_numpy()
-    texts = []
-    for part, start in zip(parts, offsets_of([len(part.vocabulary) for part in parts])):
-        by_word = encoded.take(numbers[start:][part.ids])
-        lengths = run_sums(by_word.value_lengths().to_numpy(), part.lengths)
-        texts.append(listed(by_word.flatten(), lengths))
-    return pa.concat_arrays(texts)
+class WordMemory:
+    """Puts texts together from the ids of their words, and encodes only words that are new to it.
+
+    When it is full, it keeps the half that it met first, among which are the frequent words.
+    """
+
+    def __init__(self) -> None:
+        self._words, self._ids = pa.array([], pa.string()), _as_lists([])
+
+    def spell(self, words: Words, encode: Encoder) -> pa.ListArray:
+        """The ids of each text."""
+        while self._words.nbytes + self._ids.nbytes > MAX_REMEMBERED_BYTES:
+            half = len(self._words) // 2
+            self._words, self._ids = self._words[:half], self._ids[:half]
+        found = pc.index_in(self._words, words.vocabulary).fill_null(-1).to_numpy()
+        places = np.full(len(words.vocabulary), -1)
+        places[found[found >= 0]] = np.flatnonzero(found >= 0)
+        new = words.vocabulary.filter(places < 0)
+        places[places < 0] = len(self._words) + np.arange(len(new))
+        self._words = pa.concat_arrays([self._words, new])
+        self._ids = pa.concat_arrays([self._ids, encode(new)])
+        by_word = self._ids.take(places).take(words.ids)
+        lengths = run_sums(by_word.value_lengths().to_numpy(), words.lengths)
+        return listed(by_word.flatten(), lengths)
+
+
+def _folded(texts: pa.Array) -> pa.Array:
+    """Lower-case the initials and set final stops apart, which leaves far fewer distinct words."""
+    data, sizes = unpacked(pc.binary_join_element_wise(" ", texts, " ", ""), np.uint8)
+    capitals = np.flatnonzero((data >= ord("A")) & (data <= ord("Z")))
+    stops = np.flatnonzero((data == ord(".")) | (data == ord(",")))
+    # An accent after a capital might combine with it otherwise than with the small letter.
+    initials = capitals[(data[capitals - 1] <= ord(" ")) & (data[capitals + 1] < 0xCC)]
+    is_letter = (data[stops - 1] >= ord("a")) & (data[stops - 1] <= ord("z"))
+    stops = stops[is_letter & (BETWEEN_BLANKS[data[stops + 1]] == 0)]
+    data = data.copy()
+    data[initials] += ord("a") - ord("A")
+    sizes = sizes + np.diff(stops.searchsorted(offsets_of(sizes)))
+    return packed(np.insert(data, stops, ord(" ")), sizes)
 
 
 def _as_lists(ids: list[list[int]]) -> pa.ListArray:
