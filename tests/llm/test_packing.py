@@ -92,6 +92,15 @@ def test_target_shares_hold_until_a_source_runs_dry(spark):
     assert all(abs(s["web"] - 128) <= 3 for s in sequences[dry + 1 : dry + 20])
 
 
+def test_wider_windows_keep_the_mix_with_longer_pieces(spark):
+    docs = documents(spark, MIXED_ROWS)
+    pieces = pack(docs, shares={"web": 0.5}, sequences_per_window=8).collect()
+    assert_gapless(pieces, 256)
+    web = np.reshape([sequence["web"] for sequence in tokens_by_source(pieces)[:80]], (-1, 8))
+    assert np.abs(web.sum(axis=1) - 1024).max() <= 3
+    assert len(pieces) < 0.7 * pack(docs, shares={"web": 0.5}).count()
+
+
 def test_countless_small_sources_share_a_queue(spark):
     pieces = pack(documents(spark, [(n, prose(n, 10), f"host{n}") for n in range(500)])).collect()
     assert_gapless(pieces, 256)

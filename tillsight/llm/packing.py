@@ -87,6 +87,7 @@ def pack_documents(
     end_id: int,
     sequence_length: int = 2048,
     shares: Mapping[str, float] | None = None,
+    sequences_per_window: int = 1,
     seed: int = 0,
 ) -> DataFrame:
     """Cut ``doc_id``, ``source`` and ``text`` into pieces that fill all sequences but the last.
@@ -98,23 +99,24 @@ def pack_documents(
     ``shares`` gives sources their target part of each sequence, until they run dry. The others
     split the rest by their sizes, so that by default every sequence mirrors the corpus. Those under
     1/128 of the corpus, and the null source, share one queue. Each queue is shuffled by ``seed``.
+    If the mix need only hold over several ``sequences_per_window``, pieces get that much longer.
 
     A null or empty text is just the end id, and a long one spans many sequences. Each row is packed
     by itself, even if it is repeated or its id is null. Other columns are ignored, and an empty
     table gives no pieces.
     """
-    shares = dict(shares or {})
-    if sum(shares.values()) > 1 + 1e-9 or min(shares.values(), default=1) * sequence_length < 1:
-        raise ValueError("shares must add up to 1 at most, and each be worth a token per sequence")
+    shares, window = dict(shares or {}), sequence_length * sequences_per_window
+    if sum(shares.values()) > 1 + 1e-9 or min(shares.values(), default=1) * window < 1:
+        raise ValueError("shares must add up to 1 at most, and each be worth a token per window")
     file = TokenizerFile.read(docs.sparkSession, tokenizer_path)
     id_type = np.dtype("<u2" if max(file.open().size - 1, end_id) < 2**16 else "<u4")
     encoded = stored(_encoded(docs, file, end_id, id_type), "token-ids")
-    queue, schedule = _queues(encoded, shares, sequence_length)
+    queue, schedule = _queues(encoded, shares, window)
     queued = _positions(encoded.withColumn("queue", queue), int(schedule.sizes.sum()), seed)
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for slab in slabs(batches, "ids", PLACING_SLAB_BYTES):
-            yield _pieces(slab, schedule, id_type)
+            yield _pieces(slab, schedule, sequence_length, id_type)
 
     return queued.mapInArrow(place, f"doc_id long, source string, {PIECE_FIELDS}")
 
@@ -196,7 +198,9 @@ def _positions(encoded: DataFrame, total_tokens: int, seed: int) -> DataFrame:
     )
 
 
-def _pieces(docs: pa.RecordBatch, schedule: RoundRobin, id_type: np.dtype) -> pa.RecordBatch:
+def _pieces(
+    docs: pa.RecordBatch, schedule: RoundRobin, size: int, id_type: np.dtype
+) -> pa.RecordBatch:
     """Join a document's turns where nothing lies between them, and cut them where sequences end."""
     ids, doc_tokens = unpacked(docs["ids"], id_type)
     doc, places, lengths = schedule.turns(
@@ -205,11 +209,10 @@ def _pieces(docs: pa.RecordBatch, schedule: RoundRobin, id_type: np.dtype) -> pa
     heads = run_heads(doc, places + lengths - np.cumsum(lengths))
     doc, places, lengths = doc[heads], places[heads], run_sums(lengths, run_lengths(heads))
 
-    window = schedule.window
-    counts = (places + lengths - 1) // window - places // window + 1
-    run, sequences = owners_of(counts), ranges(places // window, counts)
-    begin = np.maximum(places[run], sequences * window)
-    lengths = np.minimum((places + lengths)[run], (sequences + 1) * window) - begin
+    counts = (places + lengths - 1) // size - places // size + 1
+    run, sequences = owners_of(counts), ranges(places // size, counts)
+    begin = np.maximum(places[run], sequences * size)
+    lengths = np.minimum((places + lengths)[run], (sequences + 1) * size) - begin
     doc = doc[run]
     return pa.record_batch(
         {
@@ -219,7 +222,7 @@ def _pieces(docs: pa.RecordBatch, schedule: RoundRobin, id_type: np.dtype) -> pa
             "length": lengths,
             "doc_tokens": doc_tokens[doc],
             "sequence_id": sequences,
-            "offset": begin - sequences * window,
+            "offset": begin - sequences * size,
             "ids": packed(ids.astype("<u4"), lengths),
         }
     )

@@ -4,6 +4,7 @@ import os
 from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import chain
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -38,8 +39,9 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def piece_model(content: bytes):
+def piece_model(content: bytes) -> Any:
     """The pieces and settings that a SentencePiece file holds."""
+    # The generated class cannot be pickled, so each process has to import it by itself.
     from sentencepiece.sentencepiece_model_pb2 import ModelProto
 
     return ModelProto.FromString(content)
@@ -126,7 +128,7 @@ class JsonTokenizer:
         self._library.no_truncation()
         self._library.no_padding()
         self.size = self._library.get_vocab_size()
-        probe = " One  two,\tthree's\r\n4\v(five)\f六 "
+        probe = " One  two,\tthree's\r\n4 (five)\nsix\vseven\feight 九 "
         self._drops_blanks = self._ids(probe) == [*chain(*map(self._ids, probe.split()))]
         added = self._library.get_added_tokens_decoder().values()
         self._folds_words = self._ids("Ones. TWOé, Ünd.") == self._ids("ones . twoé , Ünd .")
