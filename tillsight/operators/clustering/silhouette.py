@@ -189,12 +189,14 @@ def _distance_sums(
     """Each item's ``total`` distance to the ``n`` points of every ``other_segment`` of its scheme.
 
     An item stands for ``weight`` points, and its ``blur`` is added to its squared distances.
-    Items are hashed into blocks, and a tile holds two blocks. Schemes share their tiles, and with
-    them the distances of shared items, unless they are set ``apart``.
+    Items are hashed into blocks, and a tile holds two blocks. An item travels there once for all
+    its schemes, which also share its distances unless they are set ``apart``.
     """
-    whole_numbers = [F.col(name).cast("bigint") for name in ITEM[1:]]
-    items = checkpointed(items.select("scheme", *whole_numbers, *columns, "blur"))
-    n_rows, cores = items.count(), items.sparkSession.sparkContext.defaultParallelism
+    item, *whole_numbers = (F.col(name).cast("bigint").alias(name) for name in ITEM[1:])
+    memberships = F.collect_list(F.struct("scheme", *whole_numbers)).alias("memberships")
+    items = checkpointed(items.groupBy(item, *columns, "blur").agg(memberships))
+    n_rows = items.agg(F.sum(F.size("memberships"))).first()[0] or 0
+    cores = items.sparkSession.sparkContext.defaultParallelism
     enough_blocks = min(math.isqrt(2 * TILES_PER_CORE * cores), n_rows // MIN_BLOCK_ROWS)
     n_blocks = max(1, enough_blocks, math.ceil(n_rows / MAX_BLOCK_ROWS))
     tasks = min(n_blocks * (n_blocks + 1) // 2, MAX_TASKS)
@@ -205,6 +207,7 @@ def _distance_sums(
         .selectExpr("*", "least(block, partner) AS low", "greatest(block, partner) AS high")
         .selectExpr("*", f"int((high * (high + 1) DIV 2 + low) % {tasks}) AS task")
         .repartitionById(tasks, "task")
+        .selectExpr("* EXCEPT (memberships)", "inline(memberships)")
         .groupBy("task", "low", "high", *apart)
         .applyInArrow(lambda tile: tile_sums(tile, columns), TILE_SCHEMA)
         .groupBy(*ITEM, "other_segment")
