@@ -112,7 +112,7 @@ def test_unseen_values_are_found_wherever_the_windows_cut(network):
         value = invented_value(kind, VOCABULARY, draw)
         texts.append(f"{before}{value} {prose(3000 + n, 30)}")
         wanted.append([(kind, len(before), len(before + value))])
-    assert sum(a == b for a, b in zip(tagged_spans(network, texts), wanted)) >= 880
+    assert sum(a == b for a, b in zip(tagged_spans(network, texts), wanted)) >= 930
 
 
 def test_the_network_adds_what_patterns_miss_and_leaves_look_alikes(spark, network):

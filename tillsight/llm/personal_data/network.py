@@ -16,14 +16,15 @@ HIDDEN = 12
 LATIN, OTHER, BEYOND = 128, 129, 130
 OUTSIDE = 0
 FORBIDDEN = -30.0
-LEARNING_RATE = 0.02
+LEARNING_RATE = 0.01
 
 
 def character_codes(text: str) -> np.ndarray:
-    """The network's code of every character."""
+    """The network's code of every character. All digits are alike, so that it learns shapes."""
     points = np.frombuffer(text.encode("utf-32-le"), np.uint32)
     codes = np.minimum(points, LATIN).astype(np.uint8)
     codes[(points >= 0x250) | ((points >= LATIN) & (points < 0xC0))] = OTHER
+    codes[(codes > ord("0")) & (codes <= ord("9"))] = ord("0")
     return codes
 
 

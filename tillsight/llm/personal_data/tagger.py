@@ -24,7 +24,7 @@ GAP_BETWEEN_EXAMPLES = 8
 
 
 def train_tagger(
-    labelled: DataFrame, max_examples: int = 8000, steps: int = 500, seed: int = 0
+    labelled: DataFrame, max_examples: int = 8000, steps: int = 900, seed: int = 0
 ) -> Network | None:
     """Fit the network to rows of ``text`` and ``spans`` (``kind``, ``start`` and ``end``).
 

@@ -70,8 +70,6 @@ NOTATIONS = {
         "###,### ###",
         "v#.##.#",
         "~.~.~",
-        "~.9##.~.~",
-        "~.~.~.3##",
         "~ ~ ~ ~ ~",
         "##########",
         "####",
