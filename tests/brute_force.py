@@ -79,7 +79,7 @@ def memberships(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
 
 
 def fuzzy_centres(points: np.ndarray, shares: np.ndarray) -> np.ndarray:
-    return (shares**2).T @ points / (shares**2).sum(axis=0)[:, None]
+    return np.array([np.average(points, axis=0, weights=share**2) for share in shares.T])
 
 
 def fuzzy_cost(points: np.ndarray, shares: np.ndarray) -> float:

@@ -145,10 +145,11 @@ def _centre_sums(
     memberships = _memberships(squared, fuzzifier)
     changes = memberships - _memberships(squared_distances(previous, block), fuzzifier)
     weights = memberships**fuzzifier
-    # Rounded, the memberships of two equal centres tie whatever their last digits are.
-    sizes = np.bincount(memberships.round(9).argmax(axis=0), minlength=len(centres))
+    sizes = np.bincount(memberships.argmax(axis=0), minlength=len(centres))
     terms = (memberships**2, weights * squared, changes**2, weights)
-    return np.column_stack([sizes, *(term.sum(axis=1) for term in terms), weights @ block])
+    # A matrix product may round equal rows differently, which would drive equal centres apart.
+    coordinates = ((weights * column).sum(axis=1) for column in block.T)
+    return np.column_stack([sizes, *(term.sum(axis=1) for term in terms), *coordinates])
 
 
 def _extrapolate(trail: Sequence[FuzzyFit]) -> np.ndarray:
