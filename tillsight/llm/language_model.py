@@ -25,13 +25,23 @@ from tillsight.llm.arrays import (
     run_sums,
     unpacked,
 )
-from tillsight.llm.batches import computed, record, slabs, unused_name, whole_text, with_fields
+from tillsight.llm.batches import (
+    computed,
+    limit_batches,
+    record,
+    slabs,
+    unused_name,
+    whole_text,
+    with_fields,
+)
 from tillsight.llm.bloom import build_filter, read_levels, typical_counts
 from tillsight.llm.words import Words, ngrams, padded
 from tillsight.runtime import stored
 
 END = np.uint64(1)
-KEYS_PER_TALLY = 4_000_000
+KEYS_PER_TALLY = 2_000_000
+# Small slabs leave a worker's memory to the filter.
+SCORING_SLAB_BYTES = 2**19
 MAX_BROADCAST_BYTES = 256 * 2**20
 # The most weight that an order gets, and the count of a context at which it gets half of that.
 MAX_ORDER_WEIGHT = 0.5
@@ -65,6 +75,7 @@ def fit_ngram_model(
     """Count all runs of up to ``order`` tokens in every ``text``; a null text is an empty one."""
     if order < 1:
         raise ValueError("order must be at least 1")
+    limit_batches(training.sparkSession)
     texts = training.select(whole_text())
     n_texts, size = texts.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
     n_shards = math.ceil(((size or 0) + 1) / text_bytes_per_shard)
@@ -124,7 +135,8 @@ def _score_with_broadcast(docs: DataFrame, model: NgramModel) -> DataFrame:
         levels = read_levels(words, distinct, starts[shards], sizes[shards])
         return _scores(_answers(distinct, levels, tokens, counts)[places], lengths, totals)
 
-    return with_fields(docs, computed(whole_text(), lambda: score, SCORE_FIELDS))
+    scores = computed(whole_text(), lambda: score, SCORE_FIELDS, SCORING_SLAB_BYTES)
+    return with_fields(docs, scores)
 
 
 def _score_at_shards(docs: DataFrame, model: NgramModel) -> DataFrame:
