@@ -37,6 +37,7 @@ def group_near_duplicates(
     """
     rows = _grouped_rows(docs, shingle_words, forest)
     smallest = rows.groupBy("component").agg(F.min("doc_id").alias("component_id"))
+    smallest = broadcast_if_small(stored(smallest, "smallest-ids"))
     kept = F.col("doc_id").eqNullSafe(F.col("component_id"))
     return rows.join(smallest, "component").select(
         "doc_id", "n_shingles", "component_id", kept.alias("kept")
