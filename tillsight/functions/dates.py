@@ -1,19 +1,49 @@
 """Wall-clock time arithmetic. Nothing here depends on the session's time zone."""
 
+import re
 from datetime import datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# day.month.year hour:minute, as in "07.03.2023 09:05" or "7.3.2023 9:05". There is no year 0.
-INVOICE_DATE_PATTERN = r"([0-9]{1,2})\.([0-9]{1,2})\.(?!0000)([0-9]{4}) ([0-9]{1,2}):([0-9]{2})"
+# As in "07.03.2023 09:05" or "7.3.2023 9:05".
+INVOICE_DATE_FORMAT = "d.M.yyyy H:mm"
+
+# The digits that each part of a date format stands for. There is no year 0.
+_DIGITS = {
+    "yyyy": "(?!0000)[0-9]{4}",
+    **dict.fromkeys(("M", "d", "H", "m", "s"), "[0-9]{1,2}"),
+    **dict.fromkeys(("MM", "dd", "HH", "mm", "ss"), "[0-9]{2}"),
+}
 
 
 def parse_invoice_date(text: Column) -> Column:
     """The time that ``text`` states; null if it has another form or names no real day and time."""
-    # Any other text matches the second branch and becomes "-- :", which is not a time.
-    iso = F.regexp_replace(text, rf"(?s)\A(?:{INVOICE_DATE_PATTERN}\z|.*)", "$3-$2-$1 $4:$5")
-    return iso.try_cast("timestamp_ntz")
+    return parse_exact_date(text, INVOICE_DATE_FORMAT)
+
+
+def parse_exact_date(text: Column, date_format: str) -> Column:
+    """The real wall-clock time that ``text`` states in exactly this numeric format; else null.
+
+    A format has ``yyyy``, ``M`` and ``d``, and may have ``H``, ``m`` and ``s``. A single letter
+    takes one or two digits and a doubled one two. Other letters must be quoted, as in ``'T'``.
+    Spark's own parser would also let signs, further digits and the year 0 through.
+    """
+    shape, groups = "", {}
+    for token in re.finditer(r"'([^']+)'|([A-Za-z])\2*|.", date_format):
+        part, quoted, letter = token.group(0, 1, 2)
+        if not letter:
+            shape += re.escape(quoted or part)
+        elif part in _DIGITS and letter not in groups:
+            shape += f"({_DIGITS[part]})"
+            groups[letter] = f"${len(groups) + 1}"
+        else:
+            raise ValueError(f"the date format {date_format!r} cannot hold {part!r}")
+    if not groups.keys() >= set("yMd"):
+        raise ValueError(f"the date format {date_format!r} needs a year, a month and a day")
+    iso = "{y}-{M}-{d} {H}:{m}:{s}".format_map(dict.fromkeys("Hms", "0") | groups)
+    # Any other text matches the second branch and so loses its date.
+    return F.regexp_replace(text, rf"(?s)\A(?:{shape}\z|.*)", iso).try_cast("timestamp_ntz")
 
 
 def parse_date(text: Column, pattern: str) -> Column:

@@ -9,8 +9,8 @@ from tillsight.operators.incremental import LineStore
 from tillsight.operators.rfmt import AMOUNTS
 from tillsight.plans.inputs import Purchases
 from tillsight.reporting import report
-from tillsight.runtime import stored, widened
-from tillsight.sources import exports
+from tillsight.runtime import checkpointed, stored, widened
+from tillsight.sources import exports, headed_exports
 from tillsight.sources.outputs import Outputs
 from tillsight.sources.tables import LINE_COLUMNS, read_table, table_path
 
@@ -52,6 +52,32 @@ def load_exports(spark: SparkSession, data_dir: str, output_dir: str | None = No
     return loaded.select("file_name", "line_no", *LINE_COLUMNS, "reject_reason")
 
 
+def load_exports_by_header(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    files: Sequence[str] = ("export_lines.parquet",),
+    separator: str = exports.SEPARATOR,
+    date_formats: Sequence[str] = headed_exports.DATE_FORMATS,
+) -> DataFrame:
+    """Load exports whose column order and date format may differ into one typed table.
+
+    ``files`` names text files, patterns or landed tables within the data folder. Returns a row for
+    every line but headers and empty ones, with its time as ``invoice_ts`` or a ``reject_reason``.
+    ``typed_lines`` holds the accepted lines and, with their text, the rejected ones. A file that
+    lacks a column other than Description or Country is refused and listed in ``refused_files``.
+    """
+    outputs = Outputs(spark, output_dir)
+    lines = exports.read_raw_lines(spark, [f"{data_dir}/{name}" for name in files])
+    headers = checkpointed(headed_exports.file_headers(lines, separator))
+    lines = widened(lines, "file_name", "line_no")
+    parsed = headed_exports.parse_by_header(lines, headers, separator, date_formats)
+    loaded = outputs.save("typed_lines", parsed, partition_by=["status"])
+    refused = outputs.save("refused_files", headed_exports.refused_files(loaded, headers))
+    report("Refused files", refused.orderBy("file_name"))
+    return loaded.drop("line_text", "status")
+
+
 def load_and_clean_exports(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -35,6 +35,47 @@ LOADED_EXPORTS = rf"""
            reject_reason
     FROM checked"""
 
+_HOUR_AND_MINUTE = r"([01]?\d|2[0-3]):[0-5]\d"
+
+EXPORTS_BY_HEADER = rf"""
+    WITH split AS (
+        SELECT file_name, line_no,
+               regexp_replace(line_text, if(line_no = 1, '^\x{{FEFF}}|\r$', '\r$'), '', 'g') AS text,
+               if(regexp_full_match(text || ';', '({_FIELD};)+'),
+                  regexp_extract_all(text || ';', '{_FIELD};', 1), NULL) AS quoted,
+               [nullif(if(x[1] = '"', replace(x[2:-2], '""', '"'), x), '') FOR x IN quoted] AS cells
+        FROM export_lines),
+    named AS (
+        SELECT file_name, line.line_no, len(line.cells) = len(header.cells) AS is_complete,
+               list_has_all(header.cells, ['Invoice', 'StockCode', 'Quantity', 'InvoiceDate',
+                                           'Price', 'Customer ID']) AS has_header,
+               [line.cells[list_position(header.cells, heading)]
+                FOR heading IN ['Invoice', 'StockCode', 'Description', 'Quantity', 'InvoiceDate',
+                                'Price', 'Customer ID', 'Country']] AS f
+        FROM split AS line LEFT JOIN (FROM split WHERE line_no = 1) AS header USING (file_name)
+        WHERE line.line_no != 1 AND line.text != ''),
+    checked AS (
+        SELECT file_name, line_no,
+               CASE WHEN regexp_full_match(f[5], '\d\d?\.\d\d?\.\d{{4}} {_HOUR_AND_MINUTE}')
+                    THEN try_strptime(f[5], '%d.%m.%Y %H:%M')
+                    WHEN regexp_full_match(f[5], '\d{{4}}-\d\d-\d\d ([01]\d|2[0-3])(:[0-5]\d){{2}}')
+                    THEN try_strptime(f[5], '%Y-%m-%d %H:%M:%S') END AS moment,
+               CASE WHEN has_header IS NOT TRUE THEN 'header'
+                    WHEN is_complete IS NOT TRUE THEN 'layout'
+                    WHEN NOT regexp_full_match(f[4], '-?\d+')
+                      OR (f[4] IS NOT NULL AND try_cast(f[4] AS INTEGER) IS NULL) THEN 'quantity'
+                    WHEN NOT regexp_full_match(f[6], '-?\d+(\.\d+)?') THEN 'price'
+                    WHEN NOT regexp_full_match(f[7], '\d{{1,18}}(\.0)?') THEN 'customer_id'
+                    WHEN f[5] IS NOT NULL AND (year(moment) > 0) IS NOT TRUE THEN 'date'
+               END AS reject_reason,
+               if(reject_reason IS NULL, f, NULL) AS kept
+        FROM named)
+    SELECT file_name, line_no, kept[1] AS invoice, kept[2] AS stock_code, kept[3] AS description,
+           kept[4]::INTEGER AS quantity, if(reject_reason IS NULL, moment, NULL) AS invoice_ts,
+           kept[6]::DOUBLE AS price, regexp_replace(kept[7], '\.0$', '')::BIGINT AS customer_id,
+           kept[8] AS country, reject_reason
+    FROM checked"""
+
 CLEAN_EXPORTS = clean(f"FROM ({LOADED_EXPORTS}) WHERE reject_reason IS NULL")
 
 MISSING_VALUES = f"""

@@ -5,7 +5,7 @@ An audit needs the file, the line number and the reason, so lines are read as te
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -37,17 +37,28 @@ def read_export_lines(
     of lines that have been landed in this form before. Lines of text files also get the ``layout``
     of their header, so their columns may come in any order; a file that lacks one is refused.
     """
+    return _stacked(spark, paths, partial(_with_layouts, separator=separator))
+
+
+def read_raw_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """Like ``read_export_lines``, but without looking at any header."""
+    return _stacked(spark, paths, lambda lines: lines)
+
+
+def _stacked(
+    spark: SparkSession, paths: Sequence[str], prepare_text: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
     if not paths:
         raise ValueError("no export files were given")
     landed = [path for path in paths if path.rstrip("/").endswith(".parquet")]
     text = [path for path in paths if path not in landed]
     parts = [spark.read.parquet(*landed).select(*TABLE_FIELDS["export_lines"])] if landed else []
     if text:
-        parts.append(_numbered_lines(spark, text, separator))
+        parts.append(prepare_text(_numbered_lines(spark, text)))
     return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
 
 
-def _numbered_lines(spark: SparkSession, paths: list[str], separator: str) -> DataFrame:
+def _numbered_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
     """Number each file's lines without a sort: a split starts where the splits before it end."""
     lines = spark.read.text(paths, lineSep="\n").select(
         F.col("_metadata.file_path").alias("file_name"),
@@ -62,9 +73,12 @@ def _numbered_lines(spark: SparkSession, paths: list[str], separator: str) -> Da
     lines_before = F.sum("n_lines").over(Window.partitionBy("file_name").orderBy("split"))
     shift = lines_before - F.col("n_lines") + 1 - F.col("first_serial")
     shifts = splits.select("file_name", "split", shift.alias("by"))
-    numbered = join_lookup(lines, shifts, ["file_name", "split"], spread_by=["serial"]).selectExpr(
+    return join_lookup(lines, shifts, ["file_name", "split"], spread_by=["serial"]).selectExpr(
         "file_name", "serial + by AS line_no", "line_text"
     )
+
+
+def _with_layouts(numbered: DataFrame, separator: str) -> DataFrame:
     layouts = _layouts(numbered.where("line_no = 1"), separator)
     return join_lookup(numbered, layouts, ["file_name"], spread_by=["line_no"])
 
@@ -72,9 +86,8 @@ def _numbered_lines(spark: SparkSession, paths: list[str], separator: str) -> Da
 def _layouts(headers: DataFrame, separator: str) -> DataFrame:
     """For each file, how many fields its lines have and at which places the eight columns lie."""
     text = F.regexp_replace("line_text", r"\A\uFEFF|\r\z", "")
-    names = F.transform(
-        _split(text, separator), lambda name: F.lower(F.regexp_replace(name, r'[\s"_]', ""))
-    )
+    fields = split_fields(text, separator)
+    names = F.transform(fields, lambda name: F.lower(F.regexp_replace(name, r'[\s"_]', "")))
     places = F.array(*(F.array_position(names, name).cast("int") - 1 for name in HEADER_NAMES))
     layout = F.struct(F.array_size(names).alias("n_fields"), places.alias("places"))
     layouts = checkpointed(headers.withColumn("layout", layout))
@@ -95,7 +108,6 @@ def parse_export_lines(lines: DataFrame, separator: str = SEPARATOR) -> DataFram
     "accepted". Only accepted lines have fields, and only rejected ones keep their text. Works on
     streams too, and needs no shuffle.
     """
-    text = r"if(endswith(line_text, '\r'), substr(line_text, 1, length(line_text) - 1), line_text)"
     width, places = len(LINE_COLUMNS), range(len(LINE_COLUMNS))
     if "layout" in lines.columns:
         width = f"coalesce(layout.n_fields, {width})"
@@ -103,12 +115,12 @@ def parse_export_lines(lines: DataFrame, separator: str = SEPARATOR) -> DataFram
     cells = ", ".join(f"get(fields, {i}) AS cell_{name}" for i, name in zip(places, LINE_COLUMNS))
     cells = f"array_size(fields) <=> {width} AS is_complete, {cells}"
     typed = (
-        lines.withColumn("text", F.expr(text))
-        .withColumn("fields", _split(F.col("text"), separator))
+        lines.withColumn("text", text_without_return())
+        .withColumn("fields", split_fields(F.col("text"), separator))
         # Behind a generator the line is split once, instead of again in every filter on a field.
         .selectExpr(*lines.columns, f"inline(array(struct({cells})))")
-        .withColumns({f"raw_{name}": _unquote(f"cell_{name}") for name in LINE_COLUMNS})
-        .withColumns({name: _typed(name) for name in LINE_COLUMNS})
+        .withColumns({f"raw_{name}": unquote(F.col(f"cell_{name}")) for name in LINE_COLUMNS})
+        .withColumns({name: typed_field(name) for name in LINE_COLUMNS})
     )
 
     skipped = _is_skipped()
@@ -152,7 +164,13 @@ def _is_skipped() -> Column:
     return (F.col("line_no") == 1) | F.col("line_text").isin("", "\r")
 
 
-def _split(text: Column, separator: str) -> Column:
+def text_without_return() -> Column:
+    """``line_text`` without the one carriage return that it may end with."""
+    text = F.col("line_text")
+    return F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
+
+
+def split_fields(text: Column, separator: str) -> Column:
     """A line's fields, still quoted; null if its quoting is broken."""
     if len(separator) != 1 or separator in '"\r\n':
         raise ValueError("the separator must be one character other than a quote or line break")
@@ -166,16 +184,14 @@ def _split(text: Column, separator: str) -> Column:
     )
 
 
-def _unquote(field: str) -> Column:
+def unquote(field: Column) -> Column:
     """A field's text; null if it is empty."""
-    inner = f"""replace(substr({field}, 2, length({field}) - 2), '""', '"')"""
-    return F.expr(
-        f"""CASE WHEN {field} = '' OR {field} = '""' THEN NULL
-                 WHEN startswith({field}, '"') THEN {inner} ELSE {field} END"""
-    )
+    inner = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.isin("", '""'), None).when(field.startswith('"'), inner).otherwise(field)
 
 
-def _typed(name: str) -> Column:
+def typed_field(name: str) -> Column:
+    """The text ``raw_<name>``, or for a number field its value; null if that is malformed."""
     text = F.col(f"raw_{name}")
     if name not in NUMBER_PATTERNS:
         return text
