@@ -73,24 +73,26 @@ def assert_good_kmeans(points: np.ndarray, labels: np.ndarray, k: int = 4) -> np
     return own
 
 
-def memberships(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    pull = np.maximum(distances(points, centres), 1e-100) ** -2
+def memberships(points: np.ndarray, centres: np.ndarray, m: float = 2) -> np.ndarray:
+    pull = np.maximum(distances(points, centres), 1e-50) ** (-2 / (m - 1))
     return pull / pull.sum(axis=1, keepdims=True)
 
 
-def fuzzy_centres(points: np.ndarray, shares: np.ndarray) -> np.ndarray:
-    return np.array([np.average(points, axis=0, weights=share**2) for share in shares.T])
+def fuzzy_centres(points: np.ndarray, shares: np.ndarray, m: float = 2) -> np.ndarray:
+    return np.array([np.average(points, axis=0, weights=share**m) for share in shares.T])
 
 
-def fuzzy_cost(points: np.ndarray, shares: np.ndarray) -> float:
-    return ((shares * distances(points, fuzzy_centres(points, shares))) ** 2).sum()
+def fuzzy_cost(points: np.ndarray, shares: np.ndarray, m: float = 2) -> float:
+    return (shares**m * distances(points, fuzzy_centres(points, shares, m)) ** 2).sum()
 
 
-def fuzzy_c_means(points: np.ndarray, shares: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def fuzzy_c_means(
+    points: np.ndarray, shares: np.ndarray, m: float = 2
+) -> tuple[np.ndarray, np.ndarray]:
     """The final centres and memberships, from starting memberships."""
     for _ in range(1000):
-        centres = fuzzy_centres(points, shares)
-        before, shares = shares, memberships(points, centres)
+        centres = fuzzy_centres(points, shares, m)
+        before, shares = shares, memberships(points, centres, m)
         if np.linalg.norm(shares - before) < 0.005:
             break
     return centres, shares

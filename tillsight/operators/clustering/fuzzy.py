@@ -1,15 +1,20 @@
 """Fuzzy c-means: every customer belongs to every cluster to some degree.
 
 The membership matrix is never stored. Each pass derives the old and the new memberships from the
-old and the new centres, so the whole state of an iteration is two sets of centres.
+old and the new centres, so the whole state of an iteration is two sets of centres. Any
+number of fits can therefore share a pass.
 """
 
-from collections.abc import Callable, Sequence
+from __future__ import annotations
+
+from collections.abc import Callable, Generator, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from operator import attrgetter
+from typing import Self
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,9 +26,14 @@ from tillsight.functions.distances import (
 )
 from tillsight.functions.numeric import double_sql
 from tillsight.operators.points import PointSet, Statistic
-from tillsight.settings import FUZZIFIER, FUZZY_TOLERANCE, N_CLUSTERS, SEED
-
-MAX_ITERATIONS = 1000
+from tillsight.settings import (
+    FUZZIFIER,
+    FUZZY_ITERATIONS,
+    FUZZY_TOLERANCE,
+    N_CLUSTERS,
+    SEED,
+    Settings,
+)
 
 STARTS = 5
 SEEDING_SAMPLE = 2048
@@ -49,6 +59,12 @@ class FuzzyFit:
         return frame.withColumn("cluster", position_of_greatest(F.col("membership")))
 
 
+# A fit under way. It yields its previous centres, its centres and its fuzzifier, and is sent the
+# sums of one pass for them.
+Request = tuple[np.ndarray, np.ndarray, float]
+Run = Generator[Request, np.ndarray, FuzzyFit]
+
+
 @dataclass(frozen=True)
 class FuzzyCMeans:
     """The method and its stopping rule. The higher the fuzzifier, the more the clusters overlap.
@@ -58,49 +74,52 @@ class FuzzyCMeans:
 
     fuzzifier: float = FUZZIFIER
     tolerance: float = FUZZY_TOLERANCE
-    max_iterations: int = MAX_ITERATIONS
+    max_iterations: int = FUZZY_ITERATIONS
 
     def __post_init__(self) -> None:
         if self.fuzzifier <= 1:
             raise ValueError("the fuzzifier must be above 1")
 
+    @classmethod
+    def of(cls, settings: Settings) -> Self:
+        """The method as the settings describe it."""
+        return cls(settings.fuzzifier, settings.fuzzy_tolerance, settings.fuzzy_iterations)
+
     def fit(self, points: PointSet, k: int = N_CLUSTERS, seed: int = SEED) -> FuzzyFit:
         """Settle a few random starts on a small sample, then converge the best on all points."""
-        sample = np.asfortranarray(points.sample(SEEDING_SAMPLE, seed, "fuzzy c-means"))
-        random = np.random.default_rng(seed % 2**64)
-        trials = []
-        for _ in range(STARTS):
-            weights = random.dirichlet(np.ones(k), len(sample)).T ** self.fuzzifier
-            start = weights / weights.sum(axis=1, keepdims=True) @ sample
-            trials.append(self._converge(lambda statistic: statistic(sample), start, jump=False))
-        best = min(trials, key=attrgetter("objective"))
-        return self._converge(points.total, best.centres, jump=True)
+        return fit_together(points, [(self, k)], seed)[0]
 
     def refit(self, points: PointSet, centres: np.ndarray) -> FuzzyFit:
         """Let given centres follow the data, step by step. They keep their order."""
-        return self._converge(points.total, centres, jump=False)
+        return _in_step(points.total, [self._converge(centres, jump=False)])[0]
 
-    def _converge(
-        self, total: Callable[[Statistic], np.ndarray], centres: np.ndarray, jump: bool
-    ) -> FuzzyFit:
+    def _best_start(self, sample: np.ndarray, k: int, seed: int) -> np.ndarray:
+        random, runs = np.random.default_rng(seed % 2**64), []
+        for _ in range(STARTS):
+            weights = random.dirichlet(np.ones(k), len(sample)).T ** self.fuzzifier
+            start = weights / weights.sum(axis=1, keepdims=True) @ sample
+            runs.append(self._converge(start, jump=False))
+        trials = _in_step(lambda statistic: statistic(sample), runs)
+        return min(trials, key=attrgetter("objective")).centres
+
+    def _converge(self, centres: np.ndarray, jump: bool) -> Run:
         """Iterate. With ``jump``, skip ahead now and then if that lowers the objective."""
-        state = self._evaluate(total, centres, centres)
+        state = yield from self._evaluate(centres, centres)
         trail = [state]
         for _ in range(self.max_iterations):
-            state = self._evaluate(total, state.centres, state.next_centres)
+            state = yield from self._evaluate(state.centres, state.next_centres)
             if state.membership_change < self.tolerance:
                 break
             trail.append(state)
             if jump and len(trail) == STEPS_PER_JUMP:
                 ahead = _extrapolate(trail)
-                state = min(state, self._evaluate(total, ahead, ahead), key=attrgetter("objective"))
+                jumped = yield from self._evaluate(ahead, ahead)
+                state = min(state, jumped, key=attrgetter("objective"))
                 trail = [state]
         return state
 
-    def _evaluate(
-        self, total: Callable[[Statistic], np.ndarray], previous: np.ndarray, centres: np.ndarray
-    ) -> FuzzyFit:
-        sums = total(partial(_centre_sums, previous, centres, self.fuzzifier))
+    def _evaluate(self, previous: np.ndarray, centres: np.ndarray) -> Run:
+        sums = yield previous, centres, self.fuzzifier
         sizes, squares, costs, changes, weights = sums[:, :5].T
         pulled = weights[:, None] > 0
         return FuzzyFit(
@@ -114,6 +133,29 @@ class FuzzyCMeans:
         )
 
 
+def fit_together(
+    points: PointSet, set_ups: Sequence[tuple[FuzzyCMeans, int]], seed: int = SEED
+) -> list[FuzzyFit]:
+    """Fit each pair of a method and k as ``fit`` would, in the passes that the slowest needs."""
+    if not set_ups:
+        return []
+    sample = points.sample(SEEDING_SAMPLE, seed, "fuzzy c-means")
+
+    def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for number in (number for batch in batches for number in batch["id"].to_pylist()):
+            method, k = set_ups[number]
+            centres = method._best_start(np.asfortranarray(sample), k, seed)
+            yield pa.record_batch({"id": [number], "centres": [centres.tolist()]})
+
+    numbers = points.frame.sparkSession.range(0, len(set_ups), numPartitions=len(set_ups))
+    starts = dict(numbers.mapInArrow(settle, "id long, centres array<array<double>>").collect())
+    runs = [
+        method._converge(np.array(starts[number]), jump=True)
+        for number, (method, _) in enumerate(set_ups)
+    ]
+    return _in_step(points.total, runs)
+
+
 def with_memberships(
     frame: DataFrame, centres: np.ndarray, columns: Sequence[str], fuzzifier: float = FUZZIFIER
 ) -> DataFrame:
@@ -131,6 +173,26 @@ def with_memberships(
     )
 
 
+def _in_step(total: Callable[[Statistic], np.ndarray], runs: Sequence[Run]) -> list[FuzzyFit]:
+    """Serve all unfinished runs from the same pass, until none is left."""
+    waiting, fits = {run: next(run) for run in runs}, {}
+    while waiting:
+        requests = list(waiting.values())
+        borders = np.cumsum([len(centres) for _, centres, _ in requests])
+        answers = np.split(total(partial(_requested_sums, requests)), borders)
+        for run, sums in zip(list(waiting), answers):
+            try:
+                waiting[run] = run.send(sums)
+            except StopIteration as finished:
+                fits[run] = finished.value
+                del waiting[run]
+    return [fits[run] for run in runs]
+
+
+def _requested_sums(requests: Sequence[Request], block: np.ndarray) -> np.ndarray:
+    return np.vstack([_centre_sums(*request, block) for request in requests])
+
+
 def _memberships(squared: np.ndarray, fuzzifier: float) -> np.ndarray:
     pull = np.divide(squared.min(axis=0), squared, np.ones_like(squared), where=squared > 0)
     pull **= 1 / (fuzzifier - 1)

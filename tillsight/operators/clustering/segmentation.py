@@ -115,7 +115,7 @@ def _kmeans(points: PointSet, k: int, settings: Settings) -> Labeller:
 
 
 def _fuzzy(points: PointSet, k: int, settings: Settings) -> Labeller:
-    fit = FuzzyCMeans(settings.fuzzifier, settings.fuzzy_tolerance).fit(points, k, settings.seed)
+    fit = FuzzyCMeans.of(settings).fit(points, k, settings.seed)
     log.info("Fuzzy partition coefficient: %.4f", fit.partition_coefficient)
     return partial(fit.label, columns=points.columns)
 

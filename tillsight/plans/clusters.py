@@ -1,11 +1,14 @@
 """Jobs that segment a table of customer features, or assess and maintain given segments."""
 
+from collections.abc import Sequence
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsight.operators import neighbours, rfmt, segments
 from tillsight.operators.clustering import kmeans, meanshift, silhouette
-from tillsight.operators.clustering.fuzzy import FuzzyCMeans
+from tillsight.operators.clustering.fuzzy import FuzzyCMeans, fit_together
 from tillsight.operators.clustering.segmentation import cost_curve, number_of_clusters
 from tillsight.operators.clustering.spectral import spectral_labels
 from tillsight.operators.points import PointSet
@@ -24,6 +27,8 @@ from tillsight.settings import DEFAULTS, Settings
 # How far the approximate search looks, as a share of what the exact search would.
 APPROXIMATE_REACH = 0.5
 
+SWEPT_FUZZIFIERS = (1.5, 2.0, 3.0)
+
 _CENTRE_SCHEMA = ", ".join(["centre_id bigint", *(f"{name} double" for name in Z_SCORES)])
 
 
@@ -35,10 +40,6 @@ def _covered_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return segments.members(scaled_customers(spark, data_dir), segment_assignments(spark, data_dir))
 
 
-def _fuzzy_c_means(settings: Settings) -> FuzzyCMeans:
-    return FuzzyCMeans(settings.fuzzifier, settings.fuzzy_tolerance)
-
-
 def _silhouettes(labelled: DataFrame) -> DataFrame:
     members = labelled.withColumns({"scheme": F.lit("fitted"), "segment_id": F.col("cluster")})
     return silhouette.estimated_silhouettes(members, Z_SCORES).selectExpr(
@@ -96,13 +97,42 @@ def fuzzy_segments(spark: SparkSession, data_dir: str, settings: Settings = DEFA
     """
     with _points(spark, data_dir) as points:
         k, _ = number_of_clusters(points, settings)
-        fit = _fuzzy_c_means(settings).fit(points, k, settings.seed)
+        fit = FuzzyCMeans.of(settings).fit(points, k, settings.seed)
     labelled = checkpointed(fit.label(points.frame, Z_SCORES))
     report("Estimated silhouettes of fuzzy c-means", _silhouettes(labelled))
     fpc = F.lit(fit.partition_coefficient).alias("fpc")
     return labelled.select("customer_id", "cluster", "membership", fpc)
 
 
+def fuzzy_settings_sweep(
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = DEFAULTS,
+    fuzzifiers: Sequence[float] = SWEPT_FUZZIFIERS,
+) -> DataFrame:
+    """Fit fuzzy c-means for several fuzzifiers and numbers of clusters, to choose among them.
+
+    One row per ``fuzzifier``, ``k`` and ``cluster``, with its centre in z-scores and the customers
+    who belong to it most. The fit's ``objective`` and partition coefficient ``fpc`` are repeated on
+    its rows. k runs from ``min_k`` to ``max_k``, as far as there are distinct customers.
+    """
+    methods = [FuzzyCMeans.of(replace(settings, fuzzifier=m)) for m in dict.fromkeys(fuzzifiers)]
+    with _points(spark, data_dir) as points:
+        max_k = points.frame.select(*Z_SCORES).distinct().limit(settings.max_k).count()
+        set_ups = [(method, k) for method in methods for k in range(settings.min_k, max_k + 1)]
+        fits = fit_together(points, set_ups, settings.seed)
+    rows = [
+        (fit.fuzzifier, k, cluster, centre, int(size), fit.objective, fit.partition_coefficient)
+        for (_, k), fit in zip(set_ups, fits)
+        for cluster, (centre, size) in enumerate(zip(fit.centres.tolist(), fit.sizes))
+    ]
+    schema = (
+        "fuzzifier double, k int, cluster int, centre_z array<double>, n_customers bigint, "
+        "objective double, fpc double"
+    )
+    return small_frame(spark, rows, schema)
+
+
 def knn_graph(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Build the symmetric nearest-neighbour graph on which spectral clustering works.
 
@@ -247,7 +277,7 @@ def fuzzy_refit_centres(
     centres, rows = stored_centres(spark, data_dir), []
     with _points(spark, data_dir) as points:
         if centres.ids and points.count:
-            fit = _fuzzy_c_means(settings).refit(points, centres.coordinates)
+            fit = FuzzyCMeans.of(settings).refit(points, centres.coordinates)
             refitted = zip(centres.ids, *fit.centres.T, fit.sizes.astype(int))
             rows = [(*centre, fit.partition_coefficient) for centre in refitted]
     return small_frame(spark, rows, f"{_CENTRE_SCHEMA}, n_customers bigint, fpc double")

@@ -11,6 +11,7 @@ BANDWIDTH_QUANTILE = 0.2
 MIN_K, MAX_K = 2, 10
 FUZZIFIER = 2.0
 FUZZY_TOLERANCE = 0.005
+FUZZY_ITERATIONS = 1000
 MAX_FOREST_ROWS = 100_000
 METHODS = ("kmeans", "fuzzy", "spectral", "meanshift")
 
@@ -33,6 +34,7 @@ class Settings:
         max_k: The most clusters on the elbow curve.
         fuzzifier: How much fuzzy clusters overlap; towards 1 they become those of k-means.
         fuzzy_tolerance: The change in memberships at which fuzzy c-means stops.
+        fuzzy_iterations: The iterations after which fuzzy c-means stops in any case.
         method: The clustering that is profiled, and within which the chosen model is tested.
         max_forest_rows: The most labelled rows of a segment that its forest learns from. They are
             drawn at random, and every row is still scored.
@@ -50,6 +52,7 @@ class Settings:
     max_k: int = MAX_K
     fuzzifier: float = FUZZIFIER
     fuzzy_tolerance: float = FUZZY_TOLERANCE
+    fuzzy_iterations: int = FUZZY_ITERATIONS
     method: str = "kmeans"
     max_forest_rows: int = MAX_FOREST_ROWS
 
@@ -60,6 +63,8 @@ class Settings:
             raise ValueError("min_k must be at least 1 and below max_k")
         if self.fuzzifier <= 1 or self.fuzzy_tolerance <= 0:
             raise ValueError("the fuzzifier must be above 1, and its tolerance above 0")
+        if self.fuzzy_iterations < 1:
+            raise ValueError("fuzzy_iterations must be at least 1")
         if self.method not in METHODS:
             raise ValueError(f"method must be one of {', '.join(METHODS)}")
         if self.graph_neighbours < 2:
