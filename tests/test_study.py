@@ -8,7 +8,7 @@ import pandas as pd
 import pytest
 
 from tests import brute_force
-from tests.support import Results, assert_same_rows, run_sql
+from tests.support import Results, as_arrow, assert_same_rows, run_sql
 from tillsight.operators.clustering.segmentation import METHOD_NAMES
 from tillsight.operators.models.experiments import MODEL_TYPES
 from tillsight.plans import customers_sql, lines_sql, study_clusters, study_models
@@ -17,6 +17,7 @@ from tillsight.plans.resumable import resume_study, run_stages
 from tillsight.plans.study import MODELLED_METHODS, Study
 from tillsight.settings import Settings
 from tillsight.sources.outputs import Outputs
+from tillsight.streaming.jobs_sql import REPURCHASE_LABELS
 
 FEATURES = ["recency", "frequency", "monetary", "t"]
 PAST_FEATURES = ["recency", "frequency", "monetary_past", "t"]
@@ -24,6 +25,9 @@ CELLS = ["tn", "fp", "fn", "tp"]
 JOBS = (
     study_models.cluster_based_models_balanced,
     study_models.cluster_based_models,
+    study_models.study_score_log,
+    study_models.cluster_model_forward_test,
+    study_clusters.named_cluster_profiles,
     study_models.best_model_confusion,
     study_models.leak_free_cluster_scores,
     study_models.global_baseline_balanced,
@@ -135,6 +139,70 @@ def test_profiles_sum_up_the_kmeans_clusters(results, clustered, features, targe
     assert np.allclose(report.cumulative_pct, shares.cumsum())
 
 
+def test_the_clusters_of_every_method_are_named_by_return_rate(results, clustered, features, targets):
+    members = clustered.assign(revenue=features.monetary)
+    members = members.merge(targets[["customer_id", "will_return"]], how="left")
+    report = results[study_clusters.named_cluster_profiles].sort_values("order_no")
+    for method, name in METHOD_NAMES.items():
+        rows, groups = report[report.algorithm == name], members.groupby(f"{method}_cluster")
+        rates = (100 * groups.will_return.mean()).sort_values(ascending=False, kind="stable")
+        order = rates.index.tolist()
+        assert list(zip(rows.order_no, rows.cluster)) == list(enumerate(order, start=1))
+        names = ["VIPs", "Potential Loyalists", "Occasional Buyers", "At-Risk", "Churned"]
+        assert rows.segment_name.tolist() == [*names[: len(order)], *map(str, order[5:])]
+        assert np.allclose(rows.return_rate, rates, equal_nan=True)
+        assert np.allclose(rows[FEATURES], groups[FEATURES].mean().loc[order])
+        assert rows.n.tolist() == groups.size()[order].tolist()
+        assert rows.n_observed.sum() == len(targets)
+        assert np.allclose(rows.revenue, groups.revenue.sum()[order])
+        assert np.allclose(rows.cumulative_pct, rows.revenue_pct.cumsum())
+
+
+def test_logged_scores_reproduce_the_results_of_all_four_approaches(results, targets):
+    table = results.table(study_models.study_score_log)
+    expected_schema = as_arrow("score_log", []).schema
+    assert (table.schema.names, table.schema.types) == (expected_schema.names, expected_schema.types)
+    logged = results[study_models.study_score_log].merge(targets, how="left")
+    assert logged.notna().all(axis=None) and (logged.actual == logged.will_return).all()
+    assert (logged.groupby(["scheme", "customer_id"]).size() == 8).all()
+
+    everyone = {"clustering": "global", "segment_id": 0}
+    approaches = [
+        results[study_models.global_baseline].assign(balanced=False, **everyone),
+        results[study_models.global_baseline_balanced].assign(balanced=True, **everyone),
+        results[study_models.cluster_based_models].assign(balanced=False),
+        results[study_models.cluster_based_models_balanced].assign(balanced=True),
+    ]
+    found = dict(iter(logged.groupby(["scheme", "segment_id", "balanced", "model_type"])))
+    for model in pd.concat(approaches).dropna(subset="n_test").itertuples():
+        rows = found.pop((model.clustering, model.segment_id, model.balanced, model.model_type))
+        cells = np.bincount(2 * rows.actual + (rows.score > 0.5), minlength=4)
+        assert cells.tolist() == [model.tn, model.fp, model.fn, model.tp]
+        if rows.actual.nunique() == 2:
+            assert brute_force.roc_auc(rows.actual, rows.score) == pytest.approx(model.roc_auc)
+    assert not found
+
+
+def test_the_forward_test_applies_past_clusters_to_everyone(results, data_dir, features, targets):
+    scores = results[study_models.cluster_model_forward_test]
+    assert scores.customer_id.equals(features.customer_id)
+    assert scores.actual.equals(brute_force.by_customer(REPURCHASE_LABELS, data_dir).will_return)
+
+    raw = targets[PAST_FEATURES].to_numpy(float)
+    past, (low, high) = brute_force.capped(raw), np.percentile(raw, [1, 99], axis=0)
+    now = features[FEATURES].to_numpy(float).clip(2.5 * low - 1.5 * high, 2.5 * high - 1.5 * low)
+    labels = results[study_models.leak_free_cluster_scores].cluster
+    centres = pd.DataFrame(brute_force.z_scores(past)).groupby(labels).mean().to_numpy()
+    apart = brute_force.distances((now - past.mean(axis=0)) / past.std(axis=0), centres)
+    assert scores.cluster.tolist() == apart.argmin(axis=1).tolist()
+
+    by_recency = brute_force.roc_auc(scores.actual, -features.recency)
+    for name, margin in {"global_score": 0.1, "cluster_score": 0.15}.items():
+        assert scores[name].between(0, 1).all()
+        if np.bincount(scores.actual).min() >= 100:
+            assert brute_force.roc_auc(scores.actual, scores[name]) >= by_recency - margin
+
+
 def test_global_models_share_one_split_and_learn_something(results, targets):
     plain = results[study_models.global_baseline]
     balanced = results[study_models.global_baseline_balanced]

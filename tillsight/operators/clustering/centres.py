@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from typing import Self
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillsight.functions.distances import (
@@ -16,7 +16,7 @@ from tillsight.functions.distances import (
 )
 from tillsight.functions.numeric import all_finite
 from tillsight.operators.clustering.fuzzy import with_memberships
-from tillsight.runtime import collect_bounded
+from tillsight.runtime import collect_bounded, small_frame
 
 MAX_CENTRES = 1000
 NO_CENTRE = -1
@@ -38,6 +38,11 @@ class Centres:
         coordinates = np.array([row[1:] for row in rows], float).reshape(-1, len(columns))
         return cls([row[0] for row in rows], coordinates, list(columns))
 
+    def to_frame(self, spark: SparkSession) -> DataFrame:
+        """The centres as a table that ``from_frame`` reads back."""
+        schema = ", ".join(["centre_id bigint", *(f"`{name}` double" for name in self.columns)])
+        return small_frame(spark, zip(self.ids, *self.coordinates.T), schema)
+
     def assign(self, points: DataFrame) -> DataFrame:
         """Add the nearest ``centre_id`` and the ``distance`` to it. No centres give no rows."""
         return (

@@ -57,9 +57,18 @@ class KMeansFit:
         """The summed squared distance of all points to their centres."""
         return float(self.costs.sum())
 
+    @property
+    def order(self) -> np.ndarray:
+        """The positions of the centres, from that of the largest cluster."""
+        return np.lexsort([*self.means.round(9).T, -self.sizes])
+
+    def numbered_means(self) -> np.ndarray:
+        """The means of the clusters that have points, in the order of their labels."""
+        return self.means[self.order][: np.count_nonzero(self.sizes)]
+
     def label(self, frame: DataFrame, columns: Sequence[str]) -> DataFrame:
         """Add ``cluster``, numbered from the largest, and the ``distance`` to its mean."""
-        numbers = np.lexsort([*self.means.round(9).T, -self.sizes]).argsort().tolist()
+        numbers = self.order.argsort().tolist()
         return (
             frame.withColumn("_squared", squared_distances_to(self.centres, columns))
             .withColumn("_nearest", position_of_least(F.col("_squared")))

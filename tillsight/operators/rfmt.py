@@ -119,6 +119,16 @@ def repurchase_examples(totals: DataFrame, as_of: Column | None = None) -> DataF
     return examples.select("customer_id", *PAST_FEATURES, "will_return")
 
 
+def returners(lines: DataFrame, start: Column, forecast_days: int = FORECAST_DAYS) -> DataFrame:
+    """Who buys after ``start`` and within so many days of it, and when first. Works on streams."""
+    time = F.col("invoice_ts")
+    return (
+        lines.where((time > start) & (time <= add_days(start, forecast_days)))
+        .groupBy("customer_id")
+        .agg(F.lit(1).alias("will_return"), F.min(time).alias("first_return_ts"))
+    )
+
+
 def class_balance(lines: DataFrame, windows: Sequence[int]) -> DataFrame:
     """How many observed customers do and do not return, for forecast windows of several lengths.
 

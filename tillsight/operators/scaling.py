@@ -71,11 +71,15 @@ class Scaler:
         """False if it was fitted on an empty table, and so has no scale to apply."""
         return all(math.isfinite(scale.mean) for scale in self.scales)
 
+    def with_z_scores(self, frame: DataFrame) -> DataFrame:
+        """Add the z-score of each capped feature as ``<feature>_z``."""
+        z_scores = {name: scale.z_score() for name, scale in zip(self.columns, self.scales)}
+        return frame.withColumns(z_scores)
+
     def transform(self, frame: DataFrame) -> DataFrame:
-        """Cap each feature in place and add its z-score as ``<feature>_z``."""
+        """Add the z-scores, and cap each feature in place."""
         capped = {scale.feature: scale.capped() for scale in self.scales}
-        z_scores = {name: scale.z_score() for name, scale in zip(self.columns, self.scales)}
-        return frame.withColumns(capped | z_scores)
+        return self.with_z_scores(frame).withColumns(capped)
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
         """The fitted values as a table that ``from_frame`` reads back."""

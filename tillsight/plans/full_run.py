@@ -21,6 +21,7 @@ from tillsight.plans.study import (
     MODELLED_METHODS,
     PAST_MODEL_FEATURES,
     Study,
+    plain_and_balanced,
     pooled_confusion,
     save_global_results,
     save_segment_results,
@@ -130,9 +131,7 @@ def _describe_clusters(study: Study, outputs: Outputs) -> None:
 
 def _compare_models(study: Study, outputs: Outputs) -> DataFrame:
     """Test all approaches in one experiment, in which the global models are two more segments."""
-    everyone = study.purchases.examples.selectExpr(
-        "*", f"'{GLOBAL}' AS scheme", "0 AS segment_id", "explode(array(false, true)) AS balanced"
-    )
+    everyone = plain_and_balanced(study.global_examples())
     examples = everyone.unionByName(study.segment_examples().withColumn("balanced", F.lit(True)))
     is_global, balanced = F.col("scheme") == GLOBAL, F.col("balanced")
     experiment = Experiment.prepare(

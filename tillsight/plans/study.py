@@ -1,9 +1,9 @@
 """The cluster-then-predict study: its customers, its experiments and its result tables."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsight.functions.numeric import stable_sum
@@ -29,6 +29,9 @@ MODELLED_METHODS = {
     "spectral": "Spectral Clustering",
 }
 
+# What describes a cluster in a profile. Clusters can be put in order by any of these.
+PROFILE_FIGURES = (*FEATURES, "n", "pct_total", "n_observed", "return_rate", "revenue")
+
 
 class Study:
     """The customers of some purchases, clustered by their history and labelled by its end."""
@@ -55,6 +58,11 @@ class Study:
         labelled = with_cluster_labels(self.purchases.examples, self.segmentation.customers, names)
         return stack_labels(labelled, names)
 
+    def global_examples(self) -> DataFrame:
+        """The labelled examples as the only segment of the scheme "global"."""
+        segment = {"scheme": F.lit(comparison.GLOBAL), "segment_id": F.lit(0)}
+        return self.purchases.examples.withColumns(segment)
+
     def segment_experiment(self, balanced: bool) -> Experiment:
         """Every cluster of every fitted clustering, split and perhaps rebalanced on its own."""
         examples = self.segment_examples(METHOD_NAMES | MODELLED_METHODS)
@@ -66,35 +74,54 @@ class Study:
         ``names`` may give each ``cluster`` a ``name`` and a ``display_order``, along which the
         running share is then taken.
         """
-        features, examples = self.purchases.features, self.purchases.examples
-        customers = self.segmentation.customers
-        members = (
-            stack_labels(customers, {method: METHOD_NAMES[method]})
-            .join(features.selectExpr("customer_id", "monetary AS spend"), "customer_id")
-            .join(examples.select("customer_id", "will_return"), "customer_id", "left")
-        )
-        observed = F.count("will_return").alias("n_observed")
-        revenue = stable_sum(F.col("spend")).alias("revenue")
-        clusters = profiles.centroids(members, FEATURES, customers.count(), observed, revenue)
+        clusters = self._cluster_figures([method])
         order, captions = [], []
         if names is not None:
             names = names.selectExpr("cluster AS segment_id", "name", "display_order")
             clusters = clusters.join(names, "segment_id", "left")
             order, captions = [F.asc_nulls_last("display_order")], ["name", "order_no"]
         return profiles.with_revenue_shares(clusters, *order).selectExpr(
-            "segment_id AS cluster",
-            *captions,
-            *FEATURES,
-            *("n", "pct_total", "n_observed", "return_rate"),
-            *("revenue", "revenue_pct", "cumulative_pct"),
+            "segment_id AS cluster", *captions, *PROFILE_FIGURES, "revenue_pct", "cumulative_pct"
+        )
+
+    def ranked_profiles(self, names: Sequence[str], order: Column) -> DataFrame:
+        """The profiles of every fitted clustering, named after their place in ``order``.
+
+        Clusters for which no name is left go by their number.
+        """
+        ranked = profiles.with_revenue_shares(self._cluster_figures(METHOD_NAMES), order)
+        name = F.try_element_at(F.lit(list(names)).cast("array<string>"), "order_no")
+        return ranked.select(
+            F.col("scheme").alias("algorithm"),
+            F.col("segment_id").alias("cluster"),
+            "order_no",
+            F.coalesce(name, F.col("segment_id").cast("string")).alias("segment_name"),
+            *PROFILE_FIGURES,
+            "revenue_pct",
+            "cumulative_pct",
         )
 
+    def _cluster_figures(self, methods: Iterable[str]) -> DataFrame:
+        features, examples = self.purchases.features, self.purchases.examples
+        customers = self.segmentation.customers
+        known = customers.join(features.selectExpr("customer_id", "monetary spend"), "customer_id")
+        known = known.join(examples.select("customer_id", "will_return"), "customer_id", "left")
+        members = stack_labels(known, {method: METHOD_NAMES[method] for method in methods})
+        observed = F.count("will_return").alias("n_observed")
+        revenue = stable_sum(F.col("spend")).alias("revenue")
+        return profiles.centroids(members, FEATURES, customers.count(), observed, revenue)
+
 
 def past_features(examples: DataFrame) -> DataFrame:
     """The features of the observation period, to cluster on without a hint of the label."""
     return examples.withColumnRenamed("monetary_past", "monetary").drop("will_return")
 
 
+def plain_and_balanced(examples: DataFrame) -> DataFrame:
+    """Each example twice, with ``balanced`` false and true."""
+    return examples.withColumn("balanced", F.explode(F.lit([False, True])))
+
+
 def with_cluster_labels(
     examples: DataFrame, clustered: DataFrame, methods: Iterable[str] = tuple(MODELLED_METHODS)
 ) -> DataFrame:

@@ -1,14 +1,20 @@
 """Jobs that go all the way from invoice lines to clusters, and compare and describe those."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillsight.operators.clustering.segmentation import METHOD_NAMES, Segmentation
-from tillsight.plans.study import MODELLED_METHODS, Study
+from tillsight.plans.study import MODELLED_METHODS, PROFILE_FIGURES, Study
 from tillsight.reporting import report
 from tillsight.runtime import concurrently
 from tillsight.settings import DEFAULTS, Settings
 from tillsight.sources.outputs import Outputs
 
+# Business names for clusters, from the one whose customers return most often.
+SEGMENT_NAMES = ("VIPs", "Potential Loyalists", "Occasional Buyers", "At-Risk", "Churned")
+
 
 def _segmentation(spark: SparkSession, data_dir: str, settings: Settings) -> Segmentation:
     return Study.read(spark, data_dir, METHOD_NAMES, settings).segmentation
@@ -71,6 +77,31 @@ def cluster_profile_report(
     return Study.read(spark, data_dir, [settings.method], settings).profiles(settings.method)
 
 
+def named_cluster_profiles(
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = DEFAULTS,
+    methods: Sequence[str] = tuple(METHOD_NAMES),
+    names: Sequence[str] = SEGMENT_NAMES,
+    order_by: str = "return_rate",
+    ascending: bool = False,
+) -> DataFrame:
+    """Profile the clusters of several methods, and order and name them by their return rate.
+
+    One row per ``algorithm`` and cluster, with the figures of ``cluster_profile_report``. Within an
+    algorithm, ``order_no`` follows the figure ``order_by``, with nulls last and ties going to the
+    smaller cluster number. The ``names`` are handed out, and revenue is cumulated, in that order.
+    """
+    if not methods or not set(methods) <= set(METHOD_NAMES):
+        raise ValueError(f"methods must be some of {', '.join(METHOD_NAMES)}")
+    if order_by not in PROFILE_FIGURES:
+        raise ValueError(f"order_by must be one of {', '.join(PROFILE_FIGURES)}")
+    figure = F.round(order_by, 9)
+    order = figure.asc_nulls_last() if ascending else figure.desc_nulls_last()
+    study = Study.read(spark, data_dir, dict.fromkeys(methods), settings)
+    return study.ranked_profiles(names, order)
+
+
 def train_data_export(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:

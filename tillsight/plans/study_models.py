@@ -5,22 +5,34 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillsight.operators import metrics
+from tillsight.functions.dates import wall_clock
+from tillsight.operators import metrics, rfmt
+from tillsight.operators.cleaning import valid_lines
+from tillsight.operators.models.cluster_model import SCORES, ClusterModel
 from tillsight.operators.models.experiments import BEST_MODEL_TYPE, Experiment
 from tillsight.operators.models.logistic import fit_logistic, score_logistic
+from tillsight.operators.segments import SEGMENT
 from tillsight.operators.splitting import MODEL_FEATURES, split_plan
+from tillsight.plans.evaluation import SET_UP
 from tillsight.plans.inputs import Purchases
 from tillsight.plans.study import (
     MODELLED_METHODS,
     PAST_MODEL_FEATURES,
     Study,
+    plain_and_balanced,
     pooled_confusion,
     save_global_results,
     save_segment_results,
 )
 from tillsight.reporting import report
+from tillsight.runtime import checkpointed, concurrently, small_frame
 from tillsight.settings import DEFAULTS, Settings
 from tillsight.sources.outputs import Outputs
+from tillsight.sources.tables import as_table, read_table
+
+_FORWARD_SCHEMA = (
+    "customer_id bigint, cluster int, cluster_score double, global_score double, actual int"
+)
 
 
 def _global_experiment(
@@ -31,6 +43,10 @@ def _global_experiment(
     return Experiment.prepare(examples, PAST_MODEL_FEATURES, balanced=balanced, settings=settings)
 
 
+def _has_both_classes(examples: DataFrame) -> bool:
+    return examples.select("will_return").distinct().count() == 2
+
+
 def global_baseline(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -83,6 +99,39 @@ def cluster_based_models_balanced(
     return save_segment_results(Outputs(spark, output_dir), results, balanced=True)
 
 
+def study_score_log(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Log every test prediction of the study's models, in the form that the evaluation jobs read.
+
+    One row per test customer, scheme ("global" or a clustering) and model type, with and without
+    rebalancing; saved as ``score_log``. Segments that cannot be split go to ``untrained_segments``.
+    Each set-up's pooled results go to ``confusion_matrices`` and ``class_reports``.
+    """
+    outputs = Outputs(spark, output_dir)
+    study = Study.read(spark, data_dir, MODELLED_METHODS, settings)
+    examples = study.global_examples().unionByName(study.segment_examples())
+    by, balanced = [*SEGMENT, "balanced"], F.col("balanced")
+    experiment = Experiment.prepare(
+        plain_and_balanced(examples), PAST_MODEL_FEATURES, by, balanced, settings
+    )
+    logged = outputs.save("score_log", as_table(experiment.predictions(), "score_log"))
+
+    def publish(name: str, title: str, summary: DataFrame) -> None:
+        report(title, outputs.export(name, summary).orderBy(summary.columns))
+
+    untrained = split_plan(examples, SEGMENT).where("status != 'ok'").drop("n_train", "n_test")
+    counts = checkpointed(metrics.confusion_counts(logged, SET_UP))
+    cells, classes = metrics.confusion_cells(counts, SET_UP), metrics.class_report(counts, SET_UP)
+    concurrently(
+        spark,
+        lambda: publish("untrained_segments", "Segments that cannot be trained", untrained),
+        lambda: publish("confusion_matrices", "Pooled confusion matrix of every set-up", cells),
+        lambda: publish("class_reports", "Metrics per class of every set-up", classes),
+    )
+    return logged
+
+
 def best_model_confusion(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -121,9 +170,39 @@ def score_next_window(
     """
     purchases = Purchases.read(spark, data_dir, settings.forecast_days)
     examples = purchases.examples.withColumnRenamed("monetary_past", "monetary")
-    has_both_classes = examples.select("will_return").distinct().count() == 2
+    has_both_classes = _has_both_classes(examples)
 
     outputs = Outputs(spark, output_dir)
     model = outputs.save("repurchase_model", fit_logistic(examples).where(F.lit(has_both_classes)))
     scores = score_logistic(purchases.features.select("customer_id", *MODEL_FEATURES), model)
     return outputs.save("next_window_scores", metrics.with_predicted(scores.dropna(subset="score")))
+
+
+def cluster_model_forward_test(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Save a cluster-then-predict model, score all current customers and test it on the feed.
+
+    The model learns from the whole last labelled window, and is read back before it scores. Returns
+    each customer's ``cluster``, their probability of buying under that cluster's model and under
+    the global one, and as ``actual`` whether the feed shows that they did. The feed affects nothing
+    else. There are no rows unless the labelled window has both classes.
+    """
+    outputs = Outputs(spark, output_dir)
+    purchases = Purchases.read(spark, data_dir, settings.forecast_days)
+    examples = purchases.examples.withColumnRenamed("monetary_past", "monetary")
+    if not _has_both_classes(examples):
+        return outputs.save("forward_scores", small_frame(spark, [], _FORWARD_SCHEMA))
+    ClusterModel.fit(examples, settings).save(outputs)
+    scores = ClusterModel.load(outputs).score(purchases.features)
+
+    feed = valid_lines(read_table(spark, data_dir, "invoice_feed"))
+    start = wall_clock(rfmt.latest(purchases.totals, "last_ts"))
+    tested = scores.join(rfmt.returners(feed, start, settings.forecast_days), "customer_id", "left")
+    tested = tested.selectExpr(*scores.columns, "coalesce(will_return, 0) AS actual")
+    saved = outputs.save("forward_scores", tested)
+
+    predictions = saved.unpivot("actual", list(SCORES), "model", "score")
+    results = metrics.binary_metrics(predictions, ["model"]).select("model", "f1_score", "roc_auc")
+    report("Scores against the feed's outcomes", results.orderBy("model"))
+    return saved

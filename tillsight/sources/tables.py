@@ -69,8 +69,12 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table, check that its columns are there and give them their declared types."""
+    return as_table(spark.read.parquet(table_path(data_dir, name)), name)
+
+
+def as_table(frame: DataFrame, name: str) -> DataFrame:
+    """Just the columns of the table of this name, in their declared order and types."""
     fields = TABLE_FIELDS[name]
-    frame = spark.read.parquet(table_path(data_dir, name))
     require_columns(frame, fields, name)
     return frame.selectExpr(*(f"cast({c} AS {kind}) AS {c}" for c, kind in fields.items()))
 

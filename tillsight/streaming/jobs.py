@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillsight.functions.dates import add_days, wall_clock
+from tillsight.functions.dates import wall_clock
 from tillsight.functions.numeric import stable_sum
 from tillsight.operators import metrics, rfmt
 from tillsight.operators.cleaning import clean_lines, valid_lines
@@ -183,14 +183,9 @@ def stream_repurchase_labels(
     def label(returners: DataFrame, version: int) -> None:
         table.upsert(returners.join(known, "customer_id", "left_semi"), version)
 
-    start, time = wall_clock(rfmt.latest(known, "last_ts")), F.col("invoice_ts")
-    returners = (
-        valid_lines(stream_table(spark, data_dir, "invoice_feed"))
-        .where((time > start) & (time <= add_days(start, settings.forecast_days)))
-        .groupBy("customer_id")
-        .agg(F.lit(1).alias("will_return"), F.min(time).alias("first_return_ts"))
-    )
-    run_stream(returners, label, table, interval)
+    feed = valid_lines(stream_table(spark, data_dir, "invoice_feed"))
+    start = wall_clock(rfmt.latest(known, "last_ts"))
+    run_stream(rfmt.returners(feed, start, settings.forecast_days), label, table, interval)
     return table.read()
 
 
