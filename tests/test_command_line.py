@@ -42,6 +42,8 @@ def test_run_saves_the_result_of_a_job_that_saves_nothing(spark, odd_dir, tmp_pa
         "knn_graph --conf key",
         "knn_graph --interval 1m",
         "segment_sizes --leak-free",
+        "fuzzy_segments --fuzzifiers 2 3",
+        "named_cluster_profiles --order-by luck",
     ],
 )
 def test_mistakes_end_with_a_usage_message(arguments, capsys):
@@ -103,3 +105,12 @@ def test_a_study_runs_on_iso_dates_and_profiles_another_method(spark, tmp_path):
     sizes = outputs.read("clustered_customers").groupBy("fuzzy_cluster").count()
     profiles = outputs.read("cluster_profiles").select("cluster", "n")
     assert set(profiles.collect()) == set(sizes.collect())
+
+
+def test_clusterings_names_and_display_order_can_be_chosen(spark, odd_dir, tmp_path):
+    options = "--methods kmeans --names Tiny Small --order-by n --ascending".split()
+    main(["run", "named_cluster_profiles", "--data", odd_dir, "--output", str(tmp_path), *options])
+    saved = Outputs(spark, str(tmp_path)).read("named_cluster_profiles")
+    rows = saved.orderBy("order_no").toPandas()
+    assert set(rows.algorithm) == {"K-Means"} and rows.n.is_monotonic_increasing
+    assert rows.segment_name.tolist() == ["Tiny", "Small", *map(str, rows.cluster[2:])]

@@ -20,6 +20,7 @@ from tillsight.plans import (
     study_models,
     training,
 )
+from tillsight.plans.study import PROFILE_FIGURES
 from tillsight.session import build_session
 from tillsight.settings import DEFAULTS, METHODS, Settings
 from tillsight.sources.exports import SEPARATOR
@@ -54,10 +55,24 @@ SETTING_OPTIONS = {
     "max_k": (["--max-k"], "most clusters on the elbow curve"),
     "fuzzifier": (["--fuzzifier"], "how much fuzzy clusters overlap"),
     "fuzzy_tolerance": (["--fuzzy-tolerance"], "membership change at which fuzzy c-means stops"),
+    "fuzzy_iterations": (["--fuzzy-iterations"], "most iterations of fuzzy c-means"),
     "method": (["--method"], f"the clustering to profile: {', '.join(METHODS)}"),
     "max_forest_rows": (["--max-forest-rows"], "most rows of a segment that a forest learns from"),
 }
 
+# Options of ``run`` that only some jobs take, under the names of their parameters.
+JOB_OPTIONS = {
+    "interval": {"help": 'keep a streaming job running, such as every "1 minute"'},
+    "files": {"nargs": "+", "help": "the export files or patterns to load, within the data folder"},
+    "separator": {"help": "the character between their fields"},
+    "date_formats": {"nargs": "+", "help": 'their accepted dates, such as "yyyy-MM-dd HH:mm"'},
+    "fuzzifiers": {"nargs": "+", "type": float, "help": "the fuzzifiers to compare"},
+    "methods": {"nargs": "+", "choices": METHODS, "help": "the clusterings to name and profile"},
+    "names": {"nargs": "+", "help": "the names of their clusters, in display order"},
+    "order_by": {"choices": PROFILE_FIGURES, "help": "the figure that gives the display order"},
+    "ascending": {"action": "store_const", "const": True, "help": "show its lowest value first"},
+}
+
 
 def available_jobs() -> dict[str, Callable[..., DataFrame]]:
     """Every public function that turns a session and a data folder into a DataFrame."""
@@ -91,8 +106,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
         parser.error(str(error))
     if options.command == "run":
         parameters = inspect.signature(available_jobs()[options.job]).parameters
-        for name, is_given in (("settings", settings != DEFAULTS), ("interval", options.interval)):
-            if is_given and name not in parameters:
+        for name in _given(options, settings):
+            if name not in parameters:
                 parser.error(f"{options.job} takes no {name}")
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("tillsight").setLevel(logging.INFO)
@@ -116,12 +131,16 @@ def main(arguments: Sequence[str] | None = None) -> None:
 def _run_job(spark: SparkSession, options: argparse.Namespace, settings: Settings) -> DataFrame:
     """Run a job with the options that it takes. If it saves nothing itself, save its result."""
     job = available_jobs()[options.job]
-    parameters = inspect.signature(job).parameters
-    offered = {"output_dir": options.output, "settings": settings, "interval": options.interval}
-    result = job(spark, options.data, **{k: v for k, v in offered.items() if k in parameters})
-    if "output_dir" in parameters:
-        return result
-    return Outputs(spark, options.output).save(options.job, result)
+    given = _given(options, settings)
+    if "output_dir" in inspect.signature(job).parameters:
+        return job(spark, options.data, output_dir=options.output, **given)
+    return Outputs(spark, options.output).save(options.job, job(spark, options.data, **given))
+
+
+def _given(options: argparse.Namespace, settings: Settings) -> dict[str, object]:
+    """The arguments of a job that the command line sets."""
+    given = {name: value for name in JOB_OPTIONS if (value := getattr(options, name)) is not None}
+    return given if settings == DEFAULTS else {"settings": settings, **given}
 
 
 def _pair(text: str) -> list[str]:
@@ -155,7 +174,8 @@ def _parser() -> argparse.ArgumentParser:
     run = commands.add_parser("run", parents=[shared], help="run one job on a data folder")
     run.add_argument("job", choices=available_jobs(), metavar="job", help="see the command list")
     run.add_argument("--data", required=True, help="the folder of the input tables")
-    run.add_argument("--interval", help='keep a streaming job running, such as every "1 minute"')
+    for name, details in JOB_OPTIONS.items():
+        run.add_argument(f"--{name.replace('_', '-')}", **details)
 
     study = commands.add_parser("study", parents=[shared], help="run everything on export files")
     study.add_argument("files", nargs="+", help="delimited files, folders or patterns")
