@@ -18,7 +18,7 @@ ASCII_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 # Names that the operators use for working columns and results.
 CLASHING_NAMES = (
     "fields digest row node component count id_hash text_hash answers queue grade side "
-    "ids spans kept n_tokens score"
+    "ids spans kept n_tokens score scores block shard"
 ).split()
 
 

@@ -75,6 +75,14 @@ def test_both_plans_agree_with_each_other_and_with_exact_counts(spark, order):
         assert row.score == pytest.approx(exact(row.text), rel=0.02, abs=0.7)
 
 
+def test_many_blocks_and_crowded_shards_change_no_score(spark):
+    rows = ODD_ROWS + [(n, prose(n % 3 and n, 100)) for n in range(200, 500)]
+    docs = documents(spark, rows)
+    model = fit_ngram_model(docs.where("doc_id % 2 = 0"), text_bytes_per_shard=10_000)
+    routed = score_texts(docs, model, max_broadcast_bytes=0, block_bytes=5_000)
+    assert bag(routed) == bag(score_texts(docs, model))
+
+
 def test_word_order_matters_to_the_model_but_not_to_the_baseline(spark):
     phrases = [prose(n, 5) for n in range(20)]
     texts = [" ".join(np.random.default_rng(n).choice(phrases, 20)) for n in range(201)]
@@ -87,8 +95,8 @@ def test_word_order_matters_to_the_model_but_not_to_the_baseline(spark):
 
 def test_empty_tables_give_an_empty_model_and_no_rows(spark):
     model = fit_ngram_model(documents(spark, []))
-    assert score_texts(documents(spark, []), model).collect() == []
     for limit in (0, 1000):
+        assert score_texts(documents(spark, []), model, limit).collect() == []
         (row,) = score_texts(documents(spark, [(1, "a b")]), model, limit).collect()
         assert row[3:] == (3, 0, 0, 0.0, 0.0)
 

@@ -12,11 +12,10 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tillsight.llm.arrays import (
-    listed,
     offsets_of,
     packed,
     positions_in,
@@ -35,6 +34,7 @@ from tillsight.llm.batches import (
     with_fields,
 )
 from tillsight.llm.bloom import build_filter, read_levels, typical_counts
+from tillsight.llm.joins import broadcast_if_small
 from tillsight.llm.words import Words, ngrams, padded
 from tillsight.runtime import stored
 
@@ -43,10 +43,14 @@ KEYS_PER_TALLY = 2_000_000
 # Small slabs leave a worker's memory to the filter.
 SCORING_SLAB_BYTES = 2**19
 MAX_BROADCAST_BYTES = 256 * 2**20
+BLOCK_BYTES = 4 * 2**20
+# What a row weighs beside its content, so that a block of empty texts is bounded too.
+ROW_BYTES = 32
 # The most weight that an order gets, and the count of a context at which it gets half of that.
 MAX_ORDER_WEIGHT = 0.5
 HALF_WEIGHT_COUNT = 50.0
 STORED_ARRAYS = ("filter", "tokens", "counts")
+QUESTION_FIELDS = "block long, shard long, n_keys long, keys binary"
 SCORE_FIELDS = "n_tokens long, n_known long, train_tokens long, base_score double, score double"
 
 
@@ -105,14 +109,17 @@ def fit_ngram_model(
 
 
 def score_texts(
-    docs: DataFrame, model: NgramModel, max_broadcast_bytes: int = MAX_BROADCAST_BYTES
+    docs: DataFrame,
+    model: NgramModel,
+    max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
+    block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """Add ``score``, the log10 probability of each whole ``text``, and figures to judge it by.
 
     These are ``n_tokens``, ``n_known`` (seen in training), ``train_tokens`` and ``base_score``,
     from exact add-one token counts. The model interpolates its orders, and trusts each the more the
     more often it saw the context. It is broadcast if it has at most ``max_broadcast_bytes``;
-    otherwise the n-grams travel to their shards, with the same results.
+    otherwise blocks of about ``block_bytes`` send their n-grams to the shards, with equal results.
 
     A null or empty text is just the end token. Every row stays, repeated ones too, and so does
     every column with another name. An empty table gives an empty table, and a model without
@@ -121,7 +128,7 @@ def score_texts(
     size = model.shards.agg(F.sum(8 * F.col("filter_size") + 16 * F.col("n_distinct"))).first()[0]
     if (size or 0) + 16 * model.totals.shards <= max_broadcast_bytes:
         return _score_with_broadcast(docs, model)
-    return _score_at_shards(docs, model)
+    return _score_at_shards(docs, model, block_bytes)
 
 
 def _score_with_broadcast(docs: DataFrame, model: NgramModel) -> DataFrame:
@@ -139,41 +146,63 @@ def _score_with_broadcast(docs: DataFrame, model: NgramModel) -> DataFrame:
     return with_fields(docs, scores)
 
 
-def _score_at_shards(docs: DataFrame, model: NgramModel) -> DataFrame:
+def _score_at_shards(docs: DataFrame, model: NgramModel, block_bytes: int) -> DataFrame:
+    """Deal the texts into blocks, each of which asks the shards about its distinct n-grams.
+
+    So a word travels once per block, however frequent it is. Shards are ranges of keys, so a
+    block's answers, in the order of the shards, line up with its sorted keys without naming them.
+    """
     totals = model.totals
 
-    def list_keys(texts: pa.Array) -> pa.ListArray:
-        keys, lengths = _ngram_keys(texts, totals.order)
-        return listed(keys.view(np.int64), lengths * totals.order)
+    def ask(block: pa.Table) -> pa.Table:
+        keys = np.sort(_ngram_keys(block["text"].combine_chunks(), totals.order)[0])
+        keys = keys[run_heads(keys)]
+        shards, lengths = np.unique(_shards_of(keys, totals.shards), return_counts=True)
+        places = {"block": pa.repeat(block["block"][0], len(shards)), "shard": shards}
+        return pa.table({**places, "n_keys": lengths, "keys": packed(keys, lengths)})
 
-    def answer(asked: pa.Table, shard: pa.Table) -> pa.Table:
-        keys = asked["key"].to_numpy().view(np.uint64)
+    def score(block: pa.Table, answered: pa.Table) -> pa.Table:
+        keys, lengths = _ngram_keys(block["text"].combine_chunks(), totals.order)
+        answers = unpacked(answered.sort_by("shard")["answers"], np.int64)[0]
+        places = np.unique(keys, return_inverse=True)[1]
+        return pa.table({"row": block["row"], "scores": _scores(answers[places], lengths, totals)})
+
+    row, found = unused_name(docs, "row"), unused_name(docs, "scores")
+    docs = stored(docs.withColumn(row, F.monotonically_increasing_id()), "numbered-texts")
+    texts = docs.select(F.col(row).alias("row"), whole_text())
+    size = texts.agg(F.sum(F.octet_length("text") + ROW_BYTES)).first()[0] or 1
+    texts = texts.withColumn("block", F.pmod(F.xxhash64("row"), math.ceil(size / block_bytes)))
+    asked = texts.groupBy("block").applyInArrow(ask, QUESTION_FIELDS)
+    answered = _answered(stored(asked, "ngrams"), model, block_bytes)
+    both = texts.groupBy("block").cogroup(answered.groupBy("block"))
+    scores = both.applyInArrow(score, f"row long, scores struct<{SCORE_FIELDS}>").toDF(row, found)
+    return with_fields(docs.join(scores, row), F.col(found)).drop(row, found)
+
+
+def _answered(asked: DataFrame, model: NgramModel, part_bytes: int) -> DataFrame:
+    """Replace ``keys`` by ``answers``. A shard that is asked much is copied to several groups."""
+
+    def answer(questions: pa.Table, shard: pa.Table) -> pa.Table:
+        keys, lengths = unpacked(questions["keys"], np.uint64)
+        keys, places = np.unique(keys, return_inverse=True)
         words, tokens, counts = (unpacked(shard[c], np.uint64)[0] for c in STORED_ARRAYS)
         starts, sizes = np.zeros(len(keys), np.int64), np.full(len(keys), len(words))
         levels = read_levels(np.append(words, np.uint64(0)), keys, starts, sizes)
-        return pa.table({"key": asked["key"], "answer": _answers(keys, levels, tokens, counts)})
+        answers = packed(_answers(keys, levels, tokens, counts)[places], lengths)
+        return questions.select(["block", "shard"]).append_column("answers", answers)
 
-    def score(answers: pa.ListArray) -> pa.StructArray:
-        lengths = answers.value_lengths().to_numpy().astype(np.int64) // totals.order
-        return _scores(answers.flatten().to_numpy(), lengths, totals)
+    needed = F.ceil(F.sum(8 * F.col("n_keys") + ROW_BYTES) / part_bytes).alias("parts")
+    crowded = asked.groupBy("shard").agg(needed).where(F.col("parts") > 1)
+    crowded = broadcast_if_small(stored(crowded, "crowded-shards"))
+    parts = F.coalesce("parts", F.lit(1))
 
-    row, found = unused_name(docs, "row"), unused_name(docs, "answers")
-    docs = stored(docs.withColumn(row, F.monotonically_increasing_id()), "numbered-texts")
-    keys = computed(whole_text(), lambda: list_keys, "array<long>").alias("keys")
-    asked = stored(docs.select(row, keys), "ngrams")
-    asked = asked.select(row, F.posexplode("keys").alias("place", "key"))
-    answers = (
-        asked.select("key")
-        .distinct()
-        .withColumn("shard", F.shiftright(F.shiftrightunsigned("key", 33) * totals.shards, 31))
-        .groupBy("shard")
-        .cogroup(model.shards.groupBy("shard"))
-        .applyInArrow(answer, "key long, answer long")
-    )
-    in_order = F.sort_array(F.collect_list(F.struct("place", "answer")))["answer"]
-    by_text = asked.join(answers, "key").groupBy(row).agg(in_order.alias(found))
-    scores = computed(F.col(found), lambda: score, SCORE_FIELDS)
-    return with_fields(docs.join(by_text, row), scores).drop(row, found)
+    def in_parts(rows: DataFrame, part: Column) -> GroupedData:
+        dealt = rows.join(crowded, "shard", "left").withColumn("part", part)
+        return dealt.drop("parts").groupBy("shard", "part")
+
+    questions = in_parts(asked, F.pmod("block", parts))
+    copies = in_parts(model.shards, F.explode(F.sequence(F.lit(0), parts - 1)))
+    return questions.cogroup(copies).applyInArrow(answer, "block long, shard long, answers binary")
 
 
 def _ngram_keys(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
