@@ -25,7 +25,8 @@ UNREAL_DATES = [
 FILES = {
     "usual": [HEADER, LINE, "", "\r", LINE],
     "reordered": [
-        '\N{BOM}Country;"Customer ID";Till;Price;InvoiceDate;Quantity;Description;StockCode;Invoice\r',
+        '\N{BOM}Country;"Customer ID";Till;Price;InvoiceDate;Quantity;'
+        "Description;StockCode;Invoice\r",
         "X;13085.0;9;1.5;2023-03-26 02:30:00;6;mug;A;1\r",
     ],
     "repeated_name": [f"{HEADER};Price;", f"{LINE};free;"],

@@ -139,7 +139,7 @@ def test_profiles_sum_up_the_kmeans_clusters(results, clustered, features, targe
     assert np.allclose(report.cumulative_pct, shares.cumsum())
 
 
-def test_the_clusters_of_every_method_are_named_by_return_rate(results, clustered, features, targets):
+def test_all_clusters_are_named_by_their_return_rate(results, clustered, features, targets):
     members = clustered.assign(revenue=features.monetary)
     members = members.merge(targets[["customer_id", "will_return"]], how="left")
     report = results[study_clusters.named_cluster_profiles].sort_values("order_no")
@@ -160,8 +160,8 @@ def test_the_clusters_of_every_method_are_named_by_return_rate(results, clustere
 
 def test_logged_scores_reproduce_the_results_of_all_four_approaches(results, targets):
     table = results.table(study_models.study_score_log)
-    expected_schema = as_arrow("score_log", []).schema
-    assert (table.schema.names, table.schema.types) == (expected_schema.names, expected_schema.types)
+    declared = as_arrow("score_log", []).schema
+    assert (table.schema.names, table.schema.types) == (declared.names, declared.types)
     logged = results[study_models.study_score_log].merge(targets, how="left")
     assert logged.notna().all(axis=None) and (logged.actual == logged.will_return).all()
     assert (logged.groupby(["scheme", "customer_id"]).size() == 8).all()

@@ -85,10 +85,8 @@ class ClusterModel:
         scored = score_trees(assigned, self._per_cluster(self.trees), SCORES, by=["cluster"])
 
         share = F.when(F.col("n_fit") == 0, F.col("n_returned") / F.col("n"))
-        shares = self._per_cluster(self.clusters).groupBy("cluster")
-        shares = shares.agg(
-            *(F.max(F.when(F.col("model") == name, share)).alias(f"{name}_share") for name in SCORES)
-        )
+        columns = (F.max(F.when(F.col("model") == s, share)).alias(f"{s}_share") for s in SCORES)
+        shares = self._per_cluster(self.clusters).groupBy("cluster").agg(*columns)
         return join_lookup(scored, shares, ["cluster"], spread_by=["customer_id"]).select(
             "customer_id",
             "cluster",

@@ -40,7 +40,8 @@ _HOUR_AND_MINUTE = r"([01]?\d|2[0-3]):[0-5]\d"
 EXPORTS_BY_HEADER = rf"""
     WITH split AS (
         SELECT file_name, line_no,
-               regexp_replace(line_text, if(line_no = 1, '^\x{{FEFF}}|\r$', '\r$'), '', 'g') AS text,
+               regexp_replace(line_text, if(line_no = 1, '^\x{{FEFF}}|\r$', '\r$'), '', 'g')
+                   AS text,
                if(regexp_full_match(text || ';', '({_FIELD};)+'),
                   regexp_extract_all(text || ';', '{_FIELD};', 1), NULL) AS quoted,
                [nullif(if(x[1] = '"', replace(x[2:-2], '""', '"'), x), '') FOR x IN quoted] AS cells
