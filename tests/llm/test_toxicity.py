@@ -58,6 +58,22 @@ def test_unseen_texts_get_their_grades(spark, model):
     assert bag(drop_toxic(docs, model), "doc_id") == Counter((n,) for n in range(2000, 2400, 4))
 
 
+def test_a_very_long_toxic_text_stays_toxic(spark, model):
+    text = " ".join(graded_text(n, 3) for n in range(10_000))
+    assert score_severity(documents(spark, [(0, text)]), model).first().grade == 3
+
+
+def test_a_toxic_passage_is_found_anywhere_in_a_long_clean_text(spark, model):
+    clean = prose(7, 20_037).split()
+    places = [0, *range(9_900, 10_100, 10), len(clean)]
+    rows = [(at, " ".join([*clean[:at], graded_text(at, 2), *clean[at:]])) for at in places]
+    assert bag(score_severity(documents(spark, rows), model), "toxic") == {(True,): len(rows)}
+
+
+def test_a_very_long_clean_text_stays(spark, model):
+    assert drop_toxic(documents(spark, [(0, prose(8, 1_000_000))]), model).count() == 1
+
+
 def test_odd_rows_are_scored_and_empty_texts_lowest(spark, model):
     docs = with_clashing_columns(documents(spark, ODD_ROWS))
     scored = score_severity(docs, model)

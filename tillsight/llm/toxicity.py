@@ -1,4 +1,8 @@
-"""Grading how toxic documents are, by ordinal regression on the words and stems that they use."""
+"""Grading how toxic documents are, by ordinal regression on the words and stems that they use.
+
+A text is as severe as its worst *window*. Windows overlap and cover every word, so no amount of
+other text dilutes an abusive passage. The whole text is a window too, for thinly spread abuse.
+"""
 
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -9,7 +13,15 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillsight.llm.arrays import listed, mixed, owners_of, positions_in, run_heads
+from tillsight.llm.arrays import (
+    listed,
+    mixed,
+    offsets_of,
+    owners_of,
+    positions_in,
+    ranges,
+    run_heads,
+)
 from tillsight.llm.batches import computed, limit_batches, record, slabs, whole_text, with_fields
 from tillsight.llm.joins import broadcast_if_small
 from tillsight.llm.ordinal import SparseRows, exceedance, fit_ordinal
@@ -18,8 +30,12 @@ from tillsight.llm.words import WITHOUT_PUNCTUATION, Words, string_hashes
 from tillsight.runtime import stored
 
 STEM_LENGTHS = (4, 5, 6)
-# Beyond about this many words, a cue weighs less with the square root of the text's length.
+# Beyond about this many words, a cue weighs less with the square root of the window's length.
 PIVOT_WORDS = 200
+WINDOW_WORDS = 200
+WINDOW_STEP = WINDOW_WORDS // 2
+# A harmless example teaches with this many of its windows, those that look most toxic.
+HARMLESS_WINDOWS = 8
 MAX_CUES = 2**16
 SEVERITY_FIELDS = "expected_severity double, grade int, toxic_probability double, toxic boolean"
 
@@ -47,8 +63,11 @@ def fit_severity(
     distinct text once. Spark counts all of their words and stems, and only the ``max_cues`` that go
     most clearly with toxic texts are collected.
 
+    A first fit on whole texts ranks all windows of each example. The model is then fitted to the
+    worst ones, so that its thresholds allow for the worst that long harmless texts hold.
+
     If the labels are mere flags, 0 or 1, the flagged texts are split evenly into the grades 1 to 3
-    by the weight of their cues in a first fit. Null and negative labels are skipped, and of
+    by the weight of their cues in the first fit. Null and negative labels are skipped, and of
     conflicting ones the highest counts. Without toxic examples, everything is found harmless.
     """
     if not 0 < max_cues <= MAX_CUES:
@@ -56,21 +75,20 @@ def fit_severity(
     limit_batches(docs.sparkSession)
     examples = _examples(docs, labels, max_examples)
     cues = _select_cues(examples, max_cues)
-    grades, counts, n_words = _collect_counts(examples, cues)
-    features = _features(counts, n_words)
-    weights, thresholds = fit_ordinal(features, grades, l1, l2)
+    weights, thresholds = fit_ordinal(*_collect_features(examples, cues), l1, l2)
+    features, grades = _collect_features(examples, cues, weights)
     if len(thresholds) == 1:
         evidence = features.times(weights)
         thirds = np.quantile(evidence[grades > 0], [1 / 3, 2 / 3])
         grades = grades * (1 + np.searchsorted(thirds, evidence))
-        weights, thresholds = fit_ordinal(features, grades, l1, l2)
+    weights, thresholds = fit_ordinal(features, grades, l1, l2)
     return SeverityModel(cues[weights > 0], weights[weights > 0], thresholds)
 
 
 def score_severity(
     docs: DataFrame, model: SeverityModel, min_probability: float = 0.5
 ) -> DataFrame:
-    """Add how severe each whole ``text`` is.
+    """Add how severe each ``text`` is in its worst window.
 
     That is ``expected_severity``, the median ``grade``, ``toxic_probability`` (of a grade above 0)
     and ``toxic``, which is true from ``min_probability`` on.
@@ -88,7 +106,10 @@ def drop_toxic(docs: DataFrame, model: SeverityModel, min_probability: float = 0
 
 def _severity(model: SeverityModel, min_probability: float) -> Column:
     def score(texts: pa.Array) -> pa.StructArray:
-        scores = _features(*_cue_counts(texts, model.cues)).times(model.weights)
+        words = Words.of(texts, WITHOUT_PUNCTUATION)
+        starts, sizes, n_windows = _windows(words.lengths)
+        by_window = _features(words, starts, sizes, model.cues).times(model.weights)
+        scores = np.maximum.reduceat(by_window, offsets_of(n_windows)[:-1])
         above = exceedance(scores, model.thresholds)
         probability = above[:, :1].sum(axis=1)
         return record(
@@ -148,31 +169,45 @@ def _select_cues(examples: DataFrame, limit: int) -> np.ndarray:
     return np.sort(np.array([row.feature for row in best.collect()], np.int64))
 
 
-def _collect_counts(
-    examples: DataFrame, cues: np.ndarray
-) -> tuple[np.ndarray, SparseRows, np.ndarray]:
-    """The grades, cue counts and lengths of the examples, in an order that their texts fix."""
+def _collect_features(
+    examples: DataFrame, cues: np.ndarray, weights: np.ndarray | None = None
+) -> tuple[SparseRows, np.ndarray]:
+    """The features and grades of the whole examples or, by ``weights``, of their worst windows.
 
-    def count(texts: pa.Array) -> pa.StructArray:
-        counts, n_words = _cue_counts(texts, cues)
-        lengths = np.bincount(counts.rows, minlength=len(texts))
-        return record(
-            n_words=n_words,
-            cues=listed(counts.columns.astype(np.int32), lengths),
-            counts=listed(counts.values.astype(np.int32), lengths),
-        )
+    They come in an order that the texts fix.
+    """
 
-    fields = "n_words long, cues array<int>, counts array<int>"
-    found = computed(F.col("text"), lambda: count, fields)
-    table = with_fields(examples, found).withColumn("text", F.xxhash64("text")).toArrow()
-    table = table.sort_by("text")
-    counts = SparseRows(
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for slab in slabs(batches):
+            words = Words.of(slab["text"], WITHOUT_PUNCTUATION)
+            starts, sizes, n_windows = _windows(words.lengths)
+            owners, chosen = owners_of(n_windows), offsets_of(n_windows)[:-1]
+            if weights is not None:
+                scores = _features(words, starts, sizes, cues).times(weights)
+                wanted = np.where(slab["grade"].to_numpy() > 0, 1, HARMLESS_WINDOWS)
+                worst_first = np.lexsort((-scores, owners))
+                chosen = worst_first[ranges(chosen, np.minimum(wanted, n_windows))]
+            found = _features(words, starts[chosen], sizes[chosen], cues)
+            lengths = np.bincount(found.rows, minlength=len(chosen))
+            yield pa.record_batch(
+                {
+                    "digest": slab["digest"].take(owners[chosen]),
+                    "grade": slab["grade"].take(owners[chosen]),
+                    "cues": listed(found.columns.astype(np.int32), lengths),
+                    "values": listed(found.values, lengths),
+                }
+            )
+
+    fields = "digest long, grade long, cues array<int>, values array<double>"
+    described = examples.withColumn("digest", F.xxhash64("text")).mapInArrow(describe, fields)
+    table = described.toArrow().sort_by("digest")
+    features = SparseRows(
         owners_of(pc.list_value_length(table["cues"]).to_numpy()),
         pc.list_flatten(table["cues"]).to_numpy(),
-        pc.list_flatten(table["counts"]).to_numpy(),
+        pc.list_flatten(table["values"]).to_numpy(),
         (len(table), len(cues)),
     )
-    return table["grade"].to_numpy(), counts, table["n_words"].to_numpy()
+    return features, table["grade"].to_numpy()
 
 
 def _word_features(vocabulary: pa.Array) -> Iterator[np.ndarray]:
@@ -186,17 +221,27 @@ def _word_features(vocabulary: pa.Array) -> Iterator[np.ndarray]:
         yield hashes[stems.indices.to_numpy()] * (lengths >= length)
 
 
-def _cue_counts(texts: pa.Array, cues: np.ndarray) -> tuple[SparseRows, np.ndarray]:
-    """How often each text uses each cue, and how many words it has."""
-    words = Words.of(texts, WITHOUT_PUNCTUATION)
-    owners, uses = owners_of(words.lengths), []
+def _windows(n_words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each window's start among all words and its size, and how many windows each text has.
+
+    A text's first window is the whole of it, and its last one ends with its last word.
+    """
+    beyond = np.maximum(n_words - WINDOW_WORDS, 0)
+    counts = np.where(beyond > 0, 2 + (beyond + WINDOW_STEP - 1) // WINDOW_STEP, 1)
+    text, number = owners_of(counts), ranges(np.zeros_like(counts), counts)
+    starts = offsets_of(n_words)[text] + np.clip((number - 1) * WINDOW_STEP, 0, beyond[text])
+    return starts, np.where(number > 0, WINDOW_WORDS, n_words[text]), counts
+
+
+def _features(words: Words, starts: np.ndarray, sizes: np.ndarray, cues: np.ndarray) -> SparseRows:
+    """What each cue is worth in each window, by its count there and the window's size."""
+    uses = []
     for hashes in _word_features(words.vocabulary):
         columns = positions_in(cues, hashes)[words.ids]
-        uses.append(owners[columns >= 0] << 32 | columns[columns >= 0])
+        places = np.flatnonzero(columns >= 0)
+        first, end = np.searchsorted(places, [starts, starts + sizes])
+        uses.append(owners_of(end - first) << 32 | columns[places[ranges(first, end - first)]])
     cells, counts = np.unique(np.concatenate(uses), return_counts=True)
-    return SparseRows(*np.divmod(cells, 2**32), counts, (len(texts), len(cues))), words.lengths
-
-
-def _features(counts: SparseRows, n_words: np.ndarray) -> SparseRows:
-    values = (1 + np.log(counts.values)) / np.sqrt(1 + n_words[counts.rows] / PIVOT_WORDS)
-    return SparseRows(counts.rows, counts.columns, values, counts.shape)
+    rows, columns = np.divmod(cells, 2**32)
+    values = (1 + np.log(counts)) / np.sqrt(1 + sizes[rows] / PIVOT_WORDS)
+    return SparseRows(rows, columns, values, (len(starts), len(cues)))
