@@ -107,6 +107,29 @@ def test_countless_small_sources_share_a_queue(spark):
     assert len(pieces) <= 500 + max(piece.sequence_id for piece in pieces)
 
 
+def test_small_sources_keep_their_own_shares_beside_a_large_one(spark, monkeypatch):
+    small = [None, *(f"host{n}" for n in range(149))]
+    rows = [(n, prose(n, 20 + n % 70), (small + ["web"] * 75)[n % 225]) for n in range(1800)]
+    pieces = pack(documents(spark, rows, 1)).collect()
+    monkeypatch.setattr(packing, "TOKENS_PER_BUCKET", 5000)
+    assert bag(pack(documents(spark, rows[::-1], 7))) == Counter(map(tuple, pieces))
+
+    assert_gapless(pieces, 256)
+    expected, spelled = {key: ids_of(text) for key, text, _ in rows}, defaultdict(list)
+    for piece in sorted(pieces, key=lambda piece: piece.start):
+        assert piece.start == len(spelled[piece.doc_id])
+        assert piece.doc_tokens == len(expected[piece.doc_id])
+        spelled[piece.doc_id] += np.frombuffer(piece.ids, "<u4").tolist()
+    assert spelled == expected
+
+    sequences = tokens_by_source(pieces)
+    sizes = Counter(source for key, _, source in rows for _ in expected[key])
+    for source, size in sizes.items():
+        served = np.cumsum([sequence[source] for sequence in sequences])
+        due = 256 * size / sizes.total() * np.arange(1, len(sequences) + 1)
+        assert np.abs(served - due).max() <= 1.25 * 64
+
+
 def test_the_schedule_is_that_of_a_running_deficit_counter():
     shares = [Fraction(5, 16), Fraction(1, 16), Fraction(10, 16)]
     deficits, served, history = [Fraction(0)] * 3, [0] * 3, []

@@ -4,6 +4,9 @@ Each source is a queue of tokens, and deficit round-robin serves them: in every
 its share of one sequence, gives as many whole tokens as it has earned, and carries the deficit into
 the next round. The state after any number of rounds has a closed form. So each task places its own
 documents from their positions in their queues, and deficits carry across tasks as well.
+
+Small sources may be countless, so they reach that schedule through one shared queue. A second
+round-robin fills it: each gives a short turn whenever its running sum falls behind its share.
 """
 
 from collections.abc import Iterator, Mapping
@@ -31,6 +34,9 @@ PLACING_SLAB_BYTES = 2**19
 TOKENS_PER_BUCKET = 2**17
 MAX_BUCKET_BITS = 20
 MAX_OWN_QUEUES = 128
+# The longest turn in the shared queue, for each sequence of a window.
+SHARED_TURN_TOKENS = 64
+TURN_FIELDS = "start long, doc_tokens long, n_tokens long, due double, ids binary"
 PIECE_FIELDS = "start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 
 
@@ -98,7 +104,8 @@ def pack_documents(
 
     ``shares`` gives sources their target part of each sequence, until they run dry. The others
     split the rest by their sizes, so that by default every sequence mirrors the corpus. Those under
-    1/128 of the corpus, and the null source, share one queue. Each queue is shuffled by ``seed``.
+    1/128 of the corpus, and the null source, save their part up for turns of at most 64 tokens, and
+    so stay within about one turn of their target. Each source is shuffled by ``seed``.
     If the mix need only hold over several ``sequences_per_window``, pieces get that much longer.
 
     A null or empty text is just the end id, and a long one spans many sequences. Each row is packed
@@ -111,8 +118,21 @@ def pack_documents(
     file = TokenizerFile.read(docs.sparkSession, tokenizer_path)
     id_type = np.dtype("<u2" if max(file.open().size - 1, end_id) < 2**16 else "<u4")
     encoded = stored(_encoded(docs, file, end_id, id_type), "token-ids")
-    queue, schedule = _queues(encoded, shares, window)
-    queued = _positions(encoded.withColumn("queue", queue), int(schedule.sizes.sum()), seed)
+    queue, schedule, n_sharing = _queues(encoded, shares, window)
+    rows = encoded.withColumns(
+        {
+            "queue": queue,
+            "draw": F.xxhash64(F.lit(seed), "doc_id", "n_tokens"),
+            "start": F.lit(0).cast("long"),
+            "doc_tokens": F.col("n_tokens"),
+        }
+    )
+    if n_sharing > 1:
+        shared, turn = len(schedule.sizes) - 1, SHARED_TURN_TOKENS * sequences_per_window
+        is_shared = F.col("queue") == shared
+        turns = _shared_turns(rows.where(is_shared), int(schedule.sizes[shared]), turn, id_type)
+        rows = rows.where(~is_shared).unionByName(turns.withColumn("queue", F.lit(shared)))
+    queued = _positions(rows, int(schedule.sizes.sum()))
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for slab in slabs(batches, "ids", PLACING_SLAB_BYTES):
@@ -155,16 +175,15 @@ def _encoded(docs: DataFrame, file: TokenizerFile, end_id: int, id_type: np.dtyp
     ).withColumn("n_tokens", (F.octet_length("ids") / id_type.itemsize).cast("long"))
 
 
-def _queues(encoded: DataFrame, shares: dict[str, float], window: int) -> tuple[Column, RoundRobin]:
-    """The number of each row's queue, and the schedule. The shared queue comes last."""
-    total = encoded.agg(F.sum("n_tokens")).first()[0] or 0
+def _queues(
+    encoded: DataFrame, shares: dict[str, float], window: int
+) -> tuple[Column, RoundRobin, int]:
+    """The number of each row's queue, the schedule, and how many sources share the last queue."""
+    sources = encoded.groupBy("source").agg(F.sum("n_tokens").alias("size"))
+    total, n_sources = sources.agg(F.coalesce(F.sum("size"), F.lit(0)), F.count("*")).first()
     is_large = F.col("size") * MAX_OWN_QUEUES >= total
-    own = sorted(
-        encoded.groupBy("source")
-        .agg(F.sum("n_tokens").alias("size"))
-        .where(F.col("source").isNotNull() & (is_large | F.col("source").isin(list(shares))))
-        .collect()
-    )
+    has_queue = F.col("source").isNotNull() & (is_large | F.col("source").isin(list(shares)))
+    own = sorted(sources.where(has_queue).collect())
     sizes = np.array([*(row.size for row in own), total - sum(row.size for row in own)], np.int64)
     asked = np.array([*(shares.get(row.source, 0.0) for row in own), 0.0])
     by_size = (1 - asked.sum()) * sizes / max(sizes[asked == 0].sum(), 1)
@@ -172,29 +191,65 @@ def _queues(encoded: DataFrame, shares: dict[str, float], window: int) -> tuple[
 
     names = F.lit([row.source for row in own]).cast("array<string>")
     place = F.array_position(names, F.col("source"))
-    return F.when(place > 0, place - 1).otherwise(len(own)), RoundRobin(sizes, targets, window)
+    queue = F.when(place > 0, place - 1).otherwise(len(own))
+    return queue, RoundRobin(sizes, targets, window), n_sources - len(own)
 
 
-def _positions(encoded: DataFrame, total_tokens: int, seed: int) -> DataFrame:
-    """Add ``position``, the tokens ahead of a document in its queue.
+def _shared_turns(docs: DataFrame, total_tokens: int, turn: int, id_type: np.dtype) -> DataFrame:
+    """Cut documents into turns of at most ``turn`` tokens, whose ``draw`` says when they are due.
+
+    Each source earns all its tokens between the times 0 and 1, and a turn is due once its deficit
+    covers a part of the turn. That part differs by source, or equal ones would all come at once.
+    """
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for slab in slabs(batches, "ids", PLACING_SLAB_BYTES):
+            ids, doc_tokens = unpacked(slab["ids"], id_type)
+            counts = (doc_tokens + turn - 1) // turn
+            doc, starts = owners_of(counts), turn * ranges(np.zeros_like(counts), counts)
+            lengths = np.minimum(doc_tokens[doc] - starts, turn)
+            part = slab["queue"].to_numpy()[doc] % 2**32 / 2**32
+            earned = slab["position"].to_numpy()[doc] + starts + part * lengths
+            yield pa.record_batch(
+                {
+                    "doc_id": slab["doc_id"].take(doc),
+                    "source": slab["source"].take(doc),
+                    "start": starts,
+                    "doc_tokens": doc_tokens[doc],
+                    "n_tokens": lengths,
+                    "due": earned / slab["queue_size"].to_numpy()[doc],
+                    "ids": packed(ids, lengths),
+                }
+            )
+
+    by_source = _positions(docs.withColumn("queue", F.xxhash64("source")), total_tokens)
+    turns = by_source.mapInArrow(cut, f"doc_id long, source string, {TURN_FIELDS}")
+    draw = ((F.col("due") - 0.5) * 2.0**64).cast("long")
+    return stored(turns.withColumn("draw", draw).drop("due"), "shared-turns")
+
+
+def _positions(rows: DataFrame, total_tokens: int) -> DataFrame:
+    """Add ``position``, the tokens ahead of a row in its queue by ``draw``, and ``queue_size``.
 
     Sums run within buckets of the shuffled order and then over the buckets, so that even the
     largest source is spread over all tasks.
     """
     bits = min(max((total_tokens // TOKENS_PER_BUCKET).bit_length(), 1), MAX_BUCKET_BITS)
-    draw = F.xxhash64(F.lit(seed), "doc_id", "n_tokens")
-    rows = encoded.withColumns({"draw": draw, "bucket": F.shiftright(draw, 64 - bits)})
+    rows = rows.withColumn("bucket", F.shiftright("draw", 64 - bits))
     buckets = rows.groupBy("queue", "bucket").agg(F.sum("n_tokens").alias("size"))
     ahead = F.sum("size").over(Window.partitionBy("queue").orderBy("bucket")) - F.col("size")
-    buckets = stored(buckets.select("queue", "bucket", ahead.alias("ahead")), "queue-buckets")
+    whole = F.sum("size").over(Window.partitionBy("queue"))
+    buckets = buckets.select("queue", "bucket", ahead.alias("ahead"), whole.alias("queue_size"))
+    buckets = stored(buckets, "queue-buckets")
     within = (
         Window.partitionBy("queue", "bucket")
         .orderBy("draw", "doc_id", "source", "ids")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     position = F.col("ahead") + F.sum("n_tokens").over(within) - F.col("n_tokens")
+    columns = ["doc_id", "source", "start", "doc_tokens", "queue", "queue_size", "ids"]
     return rows.join(broadcast_if_small(buckets), ["queue", "bucket"]).select(
-        "doc_id", "source", "queue", position.alias("position"), "ids"
+        *columns, position.alias("position")
     )
 
 
@@ -202,9 +257,9 @@ def _pieces(
     docs: pa.RecordBatch, schedule: RoundRobin, size: int, id_type: np.dtype
 ) -> pa.RecordBatch:
     """Join a document's turns where nothing lies between them, and cut them where sequences end."""
-    ids, doc_tokens = unpacked(docs["ids"], id_type)
+    ids, n_tokens = unpacked(docs["ids"], id_type)
     doc, places, lengths = schedule.turns(
-        docs["queue"].to_numpy(), docs["position"].to_numpy(), doc_tokens
+        docs["queue"].to_numpy(), docs["position"].to_numpy(), n_tokens
     )
     heads = run_heads(doc, places + lengths - np.cumsum(lengths))
     doc, places, lengths = doc[heads], places[heads], run_sums(lengths, run_lengths(heads))
@@ -213,14 +268,14 @@ def _pieces(
     run, sequences = owners_of(counts), ranges(places // size, counts)
     begin = np.maximum(places[run], sequences * size)
     lengths = np.minimum((places + lengths)[run], (sequences + 1) * size) - begin
-    doc = doc[run]
+    doc, origins = doc[run], np.cumsum(n_tokens) - n_tokens - docs["start"].to_numpy()
     return pa.record_batch(
         {
             "doc_id": docs["doc_id"].take(doc),
             "source": docs["source"].take(doc),
-            "start": np.cumsum(lengths) - lengths - (np.cumsum(doc_tokens) - doc_tokens)[doc],
+            "start": np.cumsum(lengths) - lengths - origins[doc],
             "length": lengths,
-            "doc_tokens": doc_tokens[doc],
+            "doc_tokens": docs["doc_tokens"].take(doc),
             "sequence_id": sequences,
             "offset": begin - sequences * size,
             "ids": packed(ids.astype("<u4"), lengths),
