@@ -177,6 +177,18 @@ def test_spectral_embeds_each_point_of_a_large_connected_graph(spark):
     assert cuts[0] <= 1.1 * cuts[1]
 
 
+def test_spectral_reaches_the_exact_eigenvectors_from_a_very_coarse_start(spark, monkeypatch):
+    monkeypatch.setattr(coarsening, "COARSEST_NODES", 40)
+    cloud = np.random.default_rng(0).uniform(size=(1500, 4)) * [30, 1, 1, 1]
+    weights, points = brute_force.neighbour_weights(cloud), PointSet(as_frame(spark, cloud), AXES)
+    roots = np.sqrt(weights.sum(axis=1))[:, None]
+    exact = np.linalg.eigh(weights / roots / roots.T).eigenvectors[:, -4:]
+
+    embedded = spectral.spectral_embedding(points).toPandas().set_index("customer_id").sort_index()
+    cosines = np.linalg.svdvals(np.linalg.qr(embedded.to_numpy() * roots).Q.T @ exact)
+    assert cosines.min() > 0.999
+
+
 def test_spectral_separates_rings_through_several_levels(spark, monkeypatch):
     monkeypatch.setattr(coarsening, "COARSEST_NODES", 200)
     angle, ring = np.linspace(0, 2 * np.pi, 1200), np.arange(1200) % 2

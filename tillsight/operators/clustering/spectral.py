@@ -4,9 +4,10 @@ Every point is embedded by the graph's smoothest eigenvectors, and k-means clust
 The vectors come from subspace iteration on the full edge list: a step averages each node's
 neighbours, a cycle of steps forms a Chebyshev filter, and a Rayleigh-Ritz projection follows. The
 lowest eigenvalues lie so close together that a random start would need thousands of steps, so the
-start is taken from a coarsened graph.
+start is taken from a coarsened graph. Cycles go on until the residuals on the full graph are small.
 """
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,12 +25,14 @@ from tillsight.runtime import checkpointed
 from tillsight.settings import GRAPH_NEIGHBOURS, N_CLUSTERS, SEED
 
 SPARE_VECTORS = 4
-STEPS_PER_CYCLE = 6
+STEPS_PER_CHECKPOINT = 6
 MAX_CYCLES = 30
-# The filter damps at least the eigenvalues from this one up.
-LEAST_DAMPED = 0.05
-# The eigenvalues add up to the relaxed normalised cut. Cycles go on while they lower it this much.
-LEAST_GAIN = 0.25
+# A cycle takes as many steps as it needs to damp the unwanted eigenvectors by this factor.
+DAMPING = 5
+# A residual over its eigenvalue's gap to the unwanted ones bounds their part in the vector.
+TOLERANCE = 0.1
+# Eigenvalues and residuals under this are taken for 0.
+NEGLIGIBLE = 1e-6
 # Surplus copies of one point are held in so many nodes.
 NODES_PER_CROWD = 128
 
@@ -58,13 +61,12 @@ def spectral_embedding(
     degrees = edges.groupBy("other").agg(F.sum("weight").alias("degree"))
     walks = checkpointed(edges.join(degrees, "other"))
 
-    vectors, before = rough_eigenvectors(edges, k + SPARE_VECTORS, seed), np.inf
+    vectors = rough_eigenvectors(edges, k + SPARE_VECTORS, seed)
     for _ in range(MAX_CYCLES):
         ritz, values, residuals = _ritz_vectors(walks, checkpointed(vectors))
-        if residuals[:k].max() < 1e-6 or values[:k].sum() > (1 - LEAST_GAIN) * before:
+        if (residuals < np.maximum(TOLERANCE * (values[-1] - values), NEGLIGIBLE))[:k].all():
             break
-        vectors = _filtered(walks, ritz, lowest=np.clip(values[-1], LEAST_DAMPED, 1))
-        before = values[:k].sum()
+        vectors = _filtered(walks, ritz, lowest=np.clip(values[-1], NEGLIGIBLE, 1))
     else:
         log.warning("The eigenvectors have not settled in %d cycles", MAX_CYCLES)
     # Rounding keeps the order of a sum from deciding a tie.
@@ -99,14 +101,27 @@ def _edges(placed: DataFrame, key: str) -> DataFrame:
 
 def _filtered(walks: DataFrame, vectors: DataFrame, lowest: float) -> DataFrame:
     """Damp the eigenvalues from ``lowest`` to 2, with a step for each root of the polynomial."""
-    roots = lowest + (2 - lowest) * (1 - np.polynomial.chebyshev.chebpts1(STEPS_PER_CYCLE)) / 2
-    for root in map(double_sql, roots):
+    steps = math.ceil(math.acosh(DAMPING) / math.acosh((2 + lowest) / (2 - lowest)))
+    roots = lowest + (2 - lowest) * (1 - np.polynomial.chebyshev.chebpts1(steps)) / 2
+    for step, root in enumerate(map(double_sql, _far_apart(roots))):
+        if step and step % STEPS_PER_CHECKPOINT == 0:
+            vectors = checkpointed(vectors)
         share = f"(weight / degree + if(node = other, {root} - 1, 0)) / {root}"
         sums = (F.expr(f"sum({share} * {name}) AS {name}") for name in vectors.columns[1:])
         vectors = walks.join(vectors, "node").groupBy(F.col("other").alias("node")).agg(*sums)
     return vectors
 
 
+def _far_apart(roots: np.ndarray) -> Iterator[float]:
+    """The roots in Leja's order, in which no run of steps blows rounding errors up."""
+    remoteness = np.zeros(len(roots))
+    while len(roots):
+        place = remoteness.round(6).argmax()
+        root, roots = roots[place], np.delete(roots, place)
+        remoteness = np.delete(remoteness, place) + np.log(np.abs(roots - root))
+        yield root
+
+
 def _ritz_vectors(walks: DataFrame, vectors: DataFrame) -> tuple[DataFrame, np.ndarray, np.ndarray]:
     """The best eigenvectors within the span of ``vectors``, their eigenvalues and residuals."""
     own = vectors.columns[1:]
