@@ -51,6 +51,21 @@ def test_boosting_across_tasks_grows_the_trees_that_one_task_would(spark, monkey
     assert len(in_memory) == 4 * 21
 
 
+def test_an_unsegmented_fit_is_boosted_across_tasks(spark, monkeypatch):
+    rows, models = spark.createDataFrame(customers(6000)), {"flat": Boosting(2, n_trees=4)}
+    in_memory = fit_trees(rows.selectExpr("*", "0 AS part"), models, by=["part"]).drop("part")
+    grow, counts = trees.grow_across_tasks, []
+
+    def count_and_grow(growths, points):
+        counts.append(points.count)
+        grow(growths, points)
+
+    monkeypatch.setattr(trees, "grow_across_tasks", count_and_grow)
+    assert sorted(fit_trees(rows, models).collect()) == sorted(in_memory.collect())
+    assert counts == [6000]
+    assert fit_trees(rows.where("false"), models).isEmpty()
+
+
 def test_the_forest_learns_from_no_more_rows_than_the_setting_allows(spark):
     frame = spark.createDataFrame(customers(3000))
     fitted = fit_trees(frame, {"forest": Forest(10)}, settings=Settings(max_forest_rows=40))

@@ -1,8 +1,9 @@
 """Fitting forests and boosted trees for every segment, and scoring any rows with them.
 
 Boosting learns from all rows of a segment, in passes that sum its statistics over the partitions.
-A segment that fits in a task is spared the passes and gets the very same trees. Unpruned trees grow
-with their data, so a forest learns from at most ``max_forest_rows`` examples of each segment.
+In a segmented fit, segments that fit in a task grow side by side and get the very same trees.
+Unpruned trees grow with their data, so a forest learns from at most ``max_forest_rows`` examples of
+each segment.
 """
 
 from collections.abc import Iterator, Mapping, Sequence
@@ -56,7 +57,7 @@ def fit_trees(
     sizes = rows.groupBy(*by).agg(F.count("*").alias("_n"), F.avg("will_return").alias("_rate"))
     rows = join_lookup(rows, sizes, by, spread_by=["_draw"])
     boosted = {name: model for name, model in models.items() if isinstance(model, Boosting)}
-    large = rows.where(F.col("_n") > MAX_ROWS_BOOSTED_IN_MEMORY)
+    large = rows.where(~_is_small_segment(by))
     tables = _fit_across_tasks(large, boosted, features, by) if boosted else []
     return checkpointed(
         reduce(DataFrame.unionByName, tables, _fit_in_tasks(rows, models, features, by, settings))
@@ -110,7 +111,7 @@ def _fit_in_tasks(
     for name, model in models.items():
         shares = min(cores, model.n_trees) if isinstance(model, Forest) else 1
         parts += [(name, range(share, model.n_trees, shares)) for share in range(shares)]
-        is_used = F.col("_n") <= MAX_ROWS_BOOSTED_IN_MEMORY
+        is_used = _is_small_segment(by)
         if isinstance(model, Forest):
             is_used = _is_drawn(settings.max_forest_rows)
         numbers = F.sequence(F.lit(len(parts) - shares), F.lit(len(parts) - 1))
@@ -158,6 +159,11 @@ def _fit_across_tasks(
         yield checkpointed(spark.createDataFrame(pa.concat_tables(tables)))
 
 
+def _is_small_segment(by: Sequence[str]) -> Column:
+    """Never true without segments, where one task would do all the work."""
+    return F.col("_n") <= (MAX_ROWS_BOOSTED_IN_MEMORY if by else 0)
+
+
 def _is_drawn(limit: int) -> Column:
     """True for somewhat more than the ``limit`` rows of a segment that have the lowest draws."""
     return F.col("_draw") * F.col("_n") < 1.1 * limit + 100
