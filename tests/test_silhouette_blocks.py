@@ -46,6 +46,10 @@ def test_distant_blocks_of_the_ring_count_exactly_once(spark, monkeypatch):
         assert own.silhouette.to_numpy() == pytest.approx(expected, abs=1e-9)
 
 
+def test_more_blocks_take_hardly_more_disk(spark, monkeypatch):
+    assert disk_growth(spark, monkeypatch, lambda values: values) < 1.5
+
+
 def test_ranking_schemes_over_more_blocks_takes_hardly_more_disk(spark, monkeypatch):
     def ranking(values):
         return silhouette.rank_schemes(silhouette.segment_means(values))
