@@ -23,7 +23,7 @@ def lines(spark):
     return spark.createDataFrame(as_arrow("invoice_lines", rows))
 
 
-@pytest.mark.parametrize("step", [cleaning.clean_lines])
+@pytest.mark.parametrize("step", [cleaning.clean_lines, cleaning.audit_lines])
 def test_no_task_holds_more_than_its_share_of_distinct_lines(lines, monkeypatch, step):
     expected = step(lines).toArrow()
     for module in (runtime, copies):
