@@ -19,3 +19,19 @@ def test_boosting_sends_the_driver_splits_and_not_histograms(spark, monkeypatch)
     monkeypatch.setattr(type(rows), "collect", weigh_and_collect)
     assert trees.fit_trees(rows, {"deep": Boosting(6, penalty=1.0, n_trees=2)}).count() == 2
     assert 0 < sum(sizes) < 50_000
+
+
+def test_many_segments_of_like_rows_share_their_passes_and_keep_their_trees(spark, monkeypatch):
+    rows = spark.createDataFrame(customers(9000).round(1)).selectExpr("*", "customer_id % 12 part")
+    models = {"flat": Boosting(2, n_trees=3), "deep": Boosting(3, penalty=1.0, n_trees=3)}
+    in_memory = sorted(trees.fit_trees(rows, models, by=["part"]).collect())
+    grow, counts = trees.grow_across_tasks, []
+
+    def count_and_grow(growths, binned):
+        counts.append(binned.count)
+        grow(growths, binned)
+
+    monkeypatch.setattr(trees, "grow_across_tasks", count_and_grow)
+    monkeypatch.setattr(trees, "MAX_ROWS_BOOSTED_IN_MEMORY", 100)
+    assert sorted(trees.fit_trees(rows, models, by=["part"]).collect()) == in_memory
+    assert counts == [9000]
