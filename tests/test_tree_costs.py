@@ -2,9 +2,13 @@
 
 import pickle
 
+import numpy as np
+import pyarrow as pa
+
 from tests.test_trees import customers
 from tillsight.operators.models import trees
 from tillsight.operators.models.boosting import Boosting
+from tillsight.operators.models.tree import LEAF
 
 
 def test_boosting_sends_the_driver_splits_and_not_histograms(spark, monkeypatch):
@@ -35,3 +39,21 @@ def test_many_segments_of_like_rows_share_their_passes_and_keep_their_trees(spar
     monkeypatch.setattr(trees, "MAX_ROWS_BOOSTED_IN_MEMORY", 100)
     assert sorted(trees.fit_trees(rows, models, by=["part"]).collect()) == in_memory
     assert counts == [9000]
+
+
+def test_scoring_makes_no_copy_of_a_forest(monkeypatch):
+    feature = np.repeat(np.array([0, LEAF], np.int16), [4095, 4096])
+    value = np.concatenate([np.full(4095, 0.5), np.linspace(0, 1 / 20, 4096)])
+    tree = {"model": "forest", "is_log_odds": False, "feature": feature, "value": value}
+    nodes = pa.Table.from_pylist([{**tree, "tree": number} for number in reversed(range(20))])
+    values, held, predict = np.array([[0.0, 1.0] * 25]), [], trees.Tree.predict
+
+    def weigh_and_predict(tree, some):
+        held.append(pa.total_allocated_bytes())
+        return predict(tree, some)
+
+    monkeypatch.setattr(trees.Tree, "predict", weigh_and_predict)
+    monkeypatch.setattr(trees, "ROWS_SCORED_AT_ONCE", 16)
+    before = pa.total_allocated_bytes()
+    assert trees._probabilities(nodes, "forest", values).to_pylist() == values[0].tolist()
+    assert max(held) - before < nodes.nbytes / 10
