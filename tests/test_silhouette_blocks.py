@@ -55,3 +55,13 @@ def test_ranking_schemes_over_more_blocks_takes_hardly_more_disk(spark, monkeypa
         return silhouette.rank_schemes(silhouette.segment_means(values))
 
     assert disk_growth(spark, monkeypatch, ranking) < 1.5
+
+
+def test_only_ids_and_sums_are_shuffled_once_the_blocks_are_saved(spark, monkeypatch):
+    monkeypatch.setattr(silhouette, "MAX_BLOCK_ROWS", 1500)
+    frame = spark.createDataFrame(members(4000).query("scheme == 'sides'"))
+    result, before = silhouette.exact_silhouettes(frame, AXES), shuffle_files(spark)
+    assert len(result.collect()) == 4000
+    shuffled = sum(file.stat().st_size for file in shuffle_files(spark) - before)
+    # A member has a double for each of three blocks and two segments, and two numbers of its own.
+    assert shuffled < 4000 * 8 * (3 * 2 + 2)
