@@ -57,3 +57,22 @@ def test_scoring_makes_no_copy_of_a_forest(monkeypatch):
     before = pa.total_allocated_bytes()
     assert trees._probabilities(nodes, "forest", values).to_pylist() == values[0].tolist()
     assert max(held) - before < nodes.nbytes / 10
+
+
+def test_boosting_collects_thresholds_and_no_examples(spark, monkeypatch):
+    rows = spark.createDataFrame(customers(30_000)).selectExpr("*", "customer_id % 3 part")
+    sizes = []
+
+    def weighing(fetch):
+        def weigh_and_fetch(frame):
+            found = fetch(frame)
+            sizes.append(len(pickle.dumps(found)))
+            return found
+
+        return weigh_and_fetch
+
+    for name in ("collect", "toArrow", "toPandas"):
+        monkeypatch.setattr(type(rows), name, weighing(getattr(type(rows), name)))
+    monkeypatch.setattr(trees, "MAX_ROWS_BOOSTED_IN_MEMORY", 100)
+    assert trees.fit_trees(rows, {"flat": Boosting(2, n_trees=2)}, by=["part"]).count() == 6
+    assert 0 < sum(sizes) < 50_000
