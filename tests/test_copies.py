@@ -31,3 +31,15 @@ def test_no_task_holds_more_than_its_share_of_distinct_lines(lines, monkeypatch,
     found = step(lines).withColumn("task", F.spark_partition_id()).toArrow()
     assert_same_rows(found.drop_columns("task"), expected)
     assert found["task"].to_pandas().value_counts().max() <= TASK_ROWS
+
+
+@pytest.mark.parametrize("step", [cleaning.clean_lines, cleaning.audit_lines])
+def test_lines_go_through_python_only_if_one_would_crowd_a_task(lines, monkeypatch, capsys, step):
+    ordinary = lines.where("invoice IS DISTINCT FROM '0'")
+    expected = step(ordinary).toArrow()
+    for module in (runtime, copies):
+        monkeypatch.setattr(module, "MAX_ROWS_PER_TASK", 5 * TASK_ROWS)
+    assert_same_rows(step(ordinary), expected)
+    for given, is_crowded in ((ordinary, False), (lines, True)):
+        step(given).explain()
+        assert ("MapInArrow" in capsys.readouterr().out) == is_crowded
