@@ -13,6 +13,7 @@ from tillsight.plans import lines
 TASK_ROWS = 40
 JOBS = [
     lines.approx_outlier_thresholds,
+    lines.capped_lines,
 ]
 
 

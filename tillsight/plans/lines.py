@@ -9,7 +9,7 @@ from tillsight.operators.incremental import LineStore
 from tillsight.operators.rfmt import AMOUNTS
 from tillsight.plans.inputs import Purchases
 from tillsight.reporting import report
-from tillsight.runtime import checkpointed, stored, widened
+from tillsight.runtime import checkpointed, stored_for_grouping, widened
 from tillsight.sources import exports, headed_exports
 from tillsight.sources.outputs import Outputs
 from tillsight.sources.tables import LINE_COLUMNS, read_table, table_path
@@ -35,7 +35,8 @@ def load_export_files(
 def clean_with_report(lines: DataFrame, columns: Sequence[str] = CLEAN_COLUMNS) -> DataFrame:
     """These columns of the clean lines, saved, with a report of how many lines each rule left."""
     of_customers, guests = cleaning.audit_without_guests(lines)
-    audited = stored(of_customers.select(*columns, "copies", "reason"), "audited-lines")
+    audited = of_customers.select(*columns, "copies", "reason")
+    audited = stored_for_grouping(audited, "audited-lines")
     funnel = cleaning.funnel(audited.unionByName(guests, allowMissingColumns=True))
     report("Lines left after each cleaning rule", funnel)
     return cleaning.kept_lines(audited)
