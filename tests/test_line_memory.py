@@ -8,7 +8,7 @@ from tests.purchases import write_purchases
 from tests.support import assert_same_rows, write_tables
 from tillsight import runtime
 from tillsight.operators import cleaning, copies
-from tillsight.plans import lines, study_clusters, study_models
+from tillsight.plans import clusters, lines, study_clusters, study_models
 
 TASK_ROWS = 40
 JOBS = [
@@ -16,6 +16,7 @@ JOBS = [
     lines.capped_lines,
     study_clusters.cluster_profile_report,
     study_models.score_next_window,
+    clusters.segment_migration,
 ]
 
 
