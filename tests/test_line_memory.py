@@ -17,6 +17,7 @@ JOBS = [
     study_clusters.cluster_profile_report,
     study_models.score_next_window,
     clusters.segment_migration,
+    lines.iqr_outlier_lines,
 ]
 
 
