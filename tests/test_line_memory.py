@@ -18,6 +18,7 @@ JOBS = [
     study_models.score_next_window,
     clusters.segment_migration,
     lines.iqr_outlier_lines,
+    lines.iqr_outlier_report,
 ]
 
 
