@@ -19,6 +19,7 @@ JOBS = [
     clusters.segment_migration,
     lines.iqr_outlier_lines,
     lines.iqr_outlier_report,
+    lines.outlier_thresholds,
 ]
 
 
