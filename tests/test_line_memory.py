@@ -8,7 +8,7 @@ from tests.purchases import write_purchases
 from tests.support import assert_same_rows, write_tables
 from tillsight import runtime
 from tillsight.operators import cleaning, copies
-from tillsight.plans import clusters, customers, lines, study_clusters, study_models
+from tillsight.plans import clusters, customers, inputs, lines, study_clusters, study_models
 
 TASK_ROWS = 40
 JOBS = [
@@ -21,6 +21,7 @@ JOBS = [
     lines.iqr_outlier_report,
     lines.outlier_thresholds,
     customers.repurchase_targets,
+    customers.repurchase_targets_at_cutoff,
 ]
 
 
