@@ -8,7 +8,7 @@ from tillsight.operators.incremental import CustomerStore
 from tillsight.plans.inputs import Purchases
 from tillsight.settings import DEFAULTS, Settings
 from tillsight.sources.outputs import Outputs
-from tillsight.sources.tables import read_table
+from tillsight.sources.tables import read_for_shuffling, read_table
 
 COMPARED_WINDOWS = (30, 60, 90, 180)
 
@@ -32,7 +32,7 @@ def temporal_split(
     Returns a row per period with the cutoff, its lines, invoices and customers, and its first and
     last time.
     """
-    raw = read_table(spark, data_dir, "invoice_lines")
+    raw = read_for_shuffling(spark, data_dir, "invoice_lines")
     cutoff = rfmt.forecast_cutoff(valid_lines(raw), settings.forecast_days)
     lines = rfmt.with_period(clean_lines(raw), cutoff)
     saved = Outputs(spark, output_dir).save("lines_by_period", lines, partition_by=["period_name"])
@@ -81,6 +81,6 @@ def upsert_rfmt(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     """
     outputs = Outputs(spark, output_dir)
     store = CustomerStore(spark, outputs.path("customer_store"))
-    store.initialise(read_table(spark, data_dir, "invoice_lines"))
+    store.initialise(read_for_shuffling(spark, data_dir, "invoice_lines"))
     store.update(read_table(spark, data_dir, "invoice_feed"))
     return outputs.save("current_features", store.features())

@@ -12,7 +12,7 @@ from tillsight.reporting import report
 from tillsight.runtime import checkpointed, stored_for_grouping, widened
 from tillsight.sources import exports, headed_exports
 from tillsight.sources.outputs import Outputs
-from tillsight.sources.tables import LINE_COLUMNS, read_table, table_path
+from tillsight.sources.tables import LINE_COLUMNS, read_for_shuffling, read_table, table_path
 
 CLEAN_COLUMNS = (*LINE_COLUMNS, "invoice_ts")
 PRODUCT_LINE_COLUMNS = ("invoice", "stock_code", "customer_id", "invoice_ts", *AMOUNTS)
@@ -97,7 +97,7 @@ def clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     What is left are purchases that can be tied to a customer and a time. Returns their eight fields
     unchanged, and that time as ``invoice_ts``.
     """
-    return clean_with_report(read_table(spark, data_dir, "invoice_lines"))
+    return clean_with_report(read_for_shuffling(spark, data_dir, "invoice_lines"))
 
 
 def missing_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,7 +115,8 @@ def cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per rule in the order in which they apply, after step 0 with the raw count. A rule that
     suddenly removes far more than usual points to a broken export.
     """
-    return cleaning.funnel(cleaning.audit_lines(read_table(spark, data_dir, "invoice_lines")))
+    lines = read_for_shuffling(spark, data_dir, "invoice_lines")
+    return cleaning.funnel(cleaning.audit_lines(lines))
 
 
 def rejected_lines(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -124,7 +125,7 @@ def rejected_lines(spark: SparkSession, data_dir: str, output_dir: str | None =
     One row per distinct line and reason, with the copies removed for it as ``n_rows``. Together
     with the clean lines this accounts for every raw line.
     """
-    audited = cleaning.audit_lines(read_table(spark, data_dir, "invoice_lines"))
+    audited = cleaning.audit_lines(read_for_shuffling(spark, data_dir, "invoice_lines"))
     removed = cleaning.removed_lines(audited).hint("rebalance", "reason")
     return Outputs(spark, output_dir).save("rejected_lines", removed, partition_by=["reason"])
 
@@ -145,7 +146,7 @@ def approx_outlier_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
     Cheaper than ``outlier_thresholds`` because the clean lines are not saved. Each percentile is
     off by at most 0.02% of the lines.
     """
-    lines = cleaning.clean_lines(read_table(spark, data_dir, "invoice_lines"))
+    lines = cleaning.clean_lines(read_for_shuffling(spark, data_dir, "invoice_lines"))
     return outliers.estimate_limits(lines, AMOUNTS)
 
 
@@ -190,6 +191,6 @@ def merge_new_lines(spark: SparkSession, data_dir: str, output_dir: str | None =
     "export", or "feed" if it came later. No line is too late to be added.
     """
     store = LineStore(spark, Outputs(spark, output_dir).path("lines"))
-    store.initialise(read_table(spark, data_dir, "invoice_lines"))
+    store.initialise(read_for_shuffling(spark, data_dir, "invoice_lines"))
     store.merge(read_table(spark, data_dir, "invoice_feed"))
     return store.read()

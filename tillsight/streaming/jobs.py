@@ -17,7 +17,7 @@ from tillsight.runtime import checkpointed, widened
 from tillsight.settings import DEFAULTS, Settings
 from tillsight.sources import exports
 from tillsight.sources.outputs import Outputs
-from tillsight.sources.tables import LINE_COLUMNS, read_table, stream_table
+from tillsight.sources.tables import LINE_COLUMNS, read_for_shuffling, read_table, stream_table
 from tillsight.sources.versioned import AppendTable, KeyedTable
 from tillsight.streaming.runner import run_stream
 
@@ -94,7 +94,7 @@ def stream_segment_assignment(
     """
     outputs = Outputs(spark, output_dir)
     store = CustomerStore(spark, outputs.path("assignment_store"))
-    store.initialise(read_table(spark, data_dir, "invoice_lines"))
+    store.initialise(read_for_shuffling(spark, data_dir, "invoice_lines"))
     if not outputs.has("assignment_scaler"):
         fitted = Scaler.fit(store.features(), rfmt.FEATURES)
         outputs.save("assignment_scaler", fitted.to_frame(spark))
