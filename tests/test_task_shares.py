@@ -9,13 +9,14 @@ from tests.purchases import write_purchases
 from tests.support import assert_same_rows, write_tables
 from tillsight import runtime
 from tillsight.operators import cleaning, copies
-from tillsight.plans import lines
+from tillsight.plans import lines, study_clusters
 from tillsight.sources import tables
 
 TASK_ROWS = 40
 FILE_ROWS = 10
 JOBS = [
     lines.approx_outlier_thresholds,
+    study_clusters.cluster_profile_report,
 ]
 
 
@@ -62,3 +63,25 @@ def test_the_scans_together_read_every_line_once(spark, many_files, monkeypatch)
     limit_tasks(monkeypatch, TASK_ROWS)
     table = spark, many_files, "invoice_lines"
     assert_same_rows(tables.read_for_shuffling(*table), tables.read_table(*table))
+
+
+JOINING_JOBS = [
+    study_clusters.cluster_profile_report,
+]
+
+
+@pytest.mark.parametrize("job", JOINING_JOBS)
+def test_a_task_joins_a_bounded_share_of_the_customers(spark, many_files, monkeypatch, job):
+    frames, joined = type(spark.range(0)), []
+    join = frames.join
+
+    def note_join(frame, other, on, *arguments):
+        result = join(frame, other, on, *arguments)
+        if on == "customer_id":
+            joined.append(result)
+        return result
+
+    monkeypatch.setattr(frames, "join", note_join)
+    monkeypatch.setattr(runtime, "MAX_ROWS_PER_TASK", TASK_ROWS)
+    assert job(spark, many_files).count() > 0
+    assert max(map(largest_task, joined)) <= 1.5 * TASK_ROWS
