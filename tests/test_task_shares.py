@@ -9,7 +9,7 @@ from tests.purchases import write_purchases
 from tests.support import assert_same_rows, write_tables
 from tillsight import runtime
 from tillsight.operators import cleaning, copies
-from tillsight.plans import lines, study_clusters
+from tillsight.plans import lines, study_clusters, study_models
 from tillsight.sources import tables
 
 TASK_ROWS = 40
@@ -17,6 +17,7 @@ FILE_ROWS = 10
 JOBS = [
     lines.approx_outlier_thresholds,
     study_clusters.cluster_profile_report,
+    study_models.score_next_window,
 ]
 
 
@@ -85,3 +86,38 @@ def test_a_task_joins_a_bounded_share_of_the_customers(spark, many_files, monkey
     monkeypatch.setattr(runtime, "MAX_ROWS_PER_TASK", TASK_ROWS)
     assert job(spark, many_files).count() > 0
     assert max(map(largest_task, joined)) <= 1.5 * TASK_ROWS
+
+
+SUMMING_JOBS = [
+    study_models.score_next_window,
+]
+
+
+@pytest.mark.parametrize("job", SUMMING_JOBS)
+def test_a_task_sums_a_bounded_share_of_the_invoices(spark, many_files, monkeypatch, job):
+    groups, invoices = type(spark.range(0).groupBy()), []
+    agg = groups.agg
+
+    def note_sums(grouped, *sums):
+        result = agg(grouped, *sums)
+        if {"invoice", "monetary"} <= set(result.columns):
+            invoices.append(result)
+        return result
+
+    monkeypatch.setattr(groups, "agg", note_sums)
+    limit_tasks(monkeypatch, TASK_ROWS)
+    assert job(spark, many_files).count() > 0
+    assert max(map(largest_task, invoices)) <= 3 * TASK_ROWS
+
+
+@pytest.mark.parametrize(
+    ("customer", "invoice"),
+    [("id % 997", "id"), ("if(id % 2 = 0, 0, id)", "id"), ("if(id % 2 = 0, 0, id)", "NULL")],
+)
+def test_no_huge_account_or_invoice_is_dealt_to_one_task(spark, monkeypatch, customer, invoice):
+    rows = spark.range(0, 2000, numPartitions=10)
+    rows = rows.selectExpr(f"{customer} AS customer_id", f"string({invoice}) AS invoice")
+    limit_tasks(monkeypatch, 200)
+    dealt = copies.dealt_for_grouping(rows, rows.columns)
+    assert_same_rows(dealt, rows)
+    assert largest_task(dealt) <= 300
