@@ -16,6 +16,7 @@ from tillsight.functions.distances import (
 )
 from tillsight.functions.numeric import all_finite
 from tillsight.operators.clustering.fuzzy import with_memberships
+from tillsight.operators.lookups import join_large
 from tillsight.runtime import collect_bounded, small_frame
 
 MAX_CENTRES = 1000
@@ -68,7 +69,8 @@ class Centres:
         """How many customers went from each centre to each other. Newcomers come from -1."""
         before = self.assign(earlier).selectExpr("customer_id", "centre_id AS from_centre")
         after = self.assign(present).selectExpr("customer_id", "centre_id AS to_centre")
-        moves = after.join(before, "customer_id", "left").fillna({"from_centre": NO_CENTRE})
+        both = join_large(after, before, "customer_id", present.count(), "left")
+        moves = both.fillna({"from_centre": NO_CENTRE})
         counts = moves.groupBy("from_centre", "to_centre").agg(F.count("*").alias("n_customers"))
         leaving = F.sum("n_customers").over(Window.partitionBy("from_centre"))
         return counts.withColumn("from_share", F.col("n_customers") / leaving)
