@@ -2,6 +2,7 @@
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from tests.odd_tables import odd_tables
@@ -72,6 +73,48 @@ def test_the_scans_together_read_every_line_once(spark, many_files, monkeypatch)
     assert_same_rows(tables.read_for_shuffling(*table), tables.read_table(*table))
 
 
+@pytest.fixture(scope="module")
+def one_file(many_files, tmp_path_factory):
+    """The same made-up purchases as the row groups of a single file."""
+    folder = tmp_path_factory.mktemp("one-file")
+    pq.write_table(
+        pq.read_table(tables.table_path(many_files, "invoice_lines")),
+        tables.table_path(folder, "invoice_lines"),
+        row_group_size=FILE_ROWS,
+        write_statistics=False,
+    )
+    return write_tables(folder, profile_centres=odd_tables()["profile_centres"])
+
+
+SPLITTING_JOBS = [
+    clusters.segment_migration,
+]
+
+
+@pytest.mark.parametrize("job", SPLITTING_JOBS)
+def test_a_task_reads_a_bounded_share_of_one_large_file(spark, one_file, monkeypatch, job):
+    expected, distinct_rows, read = job(spark, one_file).toArrow(), cleaning.distinct_rows, []
+
+    def note_distinct_rows(frame, *arguments):
+        read.append(frame)
+        return distinct_rows(frame, *arguments)
+
+    monkeypatch.setattr(cleaning, "distinct_rows", note_distinct_rows)
+    monkeypatch.setattr(runtime, "MAX_ROWS_PER_TASK", TASK_ROWS)
+    assert_same_rows(job(spark, one_file), expected)
+    assert max(map(largest_task, read)) <= 3 * TASK_ROWS
+
+
+def test_splitting_a_file_leaves_the_session_as_it_was(spark, one_file, monkeypatch):
+    limit_tasks(monkeypatch, TASK_ROWS)
+    table, settings = (spark, one_file, "invoice_lines"), spark.conf.getAll
+    split = tables.read_for_shuffling(*table)
+    assert_same_rows(split, tables.read_table(*table))
+    assert split.sparkSession is spark is SparkSession.active()
+    assert SparkSession.builder.getOrCreate() is spark
+    assert spark.conf.getAll == settings
+
+
 JOINING_JOBS = [
     study_clusters.cluster_profile_report,
     clusters.segment_migration,
