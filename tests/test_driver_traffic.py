@@ -3,8 +3,11 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.purchases import write_purchases
+from tests.support import assert_same_rows
+from tillsight.operators import lookups
 from tillsight.operators.clustering import coarsening
 from tillsight.operators.models import trees
 from tillsight.operators.models.boosting import Boosting
@@ -35,3 +38,34 @@ def test_no_table_of_customers_is_broadcast(spark, tmp_path, monkeypatch, capsys
     plans = capsys.readouterr().out
     joins = re.findall(r"(\w+Join)\S* \[(?:customer_id|node|other|parent)#", plans)
     assert set(joins) == {"SortMergeJoin"}
+
+
+def test_tables_of_segments_are_broadcast_by_a_single_number(spark, tmp_path, monkeypatch, capsys):
+    frames = type(spark.range(0))
+    checkpoint = frames.checkpoint
+
+    def save_and_explain(frame):
+        saved = checkpoint(frame)
+        frame.explain()
+        return saved
+
+    monkeypatch.setattr(frames, "checkpoint", save_and_explain)
+    monkeypatch.setattr(trees, "MAX_ROWS_BOOSTED_IN_MEMORY", 0)
+    monkeypatch.setitem(trees.TREE_MODELS, "deep_boosting", Boosting(2, n_trees=1))
+    study_models.best_model_confusion(spark, write_purchases(tmp_path, 700)).checkpoint()
+    keys = re.findall(r"BroadcastHashJoin \[(.*?)\], ", capsys.readouterr().out)
+    assert keys and all(re.fullmatch(r"xxhash64\([^()]*\)", key) for key in keys)
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+@pytest.mark.parametrize("fingerprints", [2, 2**62])
+def test_a_small_join_is_exact_even_if_fingerprints_collide(spark, monkeypatch, how, fingerprints):
+    name = "nullif(string(id % 4), '0') AS name"
+    rows = spark.range(60).selectExpr("id", name, "int(nullif(id % 5, 0)) AS part")
+    lookup = spark.range(0, 30, 3).union(spark.range(3, 8))
+    lookup = lookup.selectExpr("id AS value", "nullif(id % 5, 0) AS part", name)
+    keys, xxhash64 = ["name", "part"], F.xxhash64
+    monkeypatch.setattr(F, "xxhash64", lambda *key: F.pmod(xxhash64(*key), F.lit(fingerprints)))
+    joined, expected = lookups.join_small(rows, lookup, keys, how), rows.join(lookup, keys, how)
+    assert joined.dtypes == expected.dtypes
+    assert_same_rows(joined, expected)
